@@ -6,8 +6,17 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from countyweave.operators.constraints import Load
-from countyweave.plans import health, homelessness, panel, prices, reports, staging
-from countyweave.plans.star import COUNTY_YEAR, Geography, StarSchema, national_by_year
+from countyweave.plans import health, homelessness, panel, prices, reports, staging, tables
+from countyweave.plans.star import (
+    COUNTY_YEAR,
+    Geography,
+    ReportTables,
+    StarSchema,
+    county_health,
+    direct_report_tables,
+    national_by_year,
+)
+from countyweave.session import in_parallel
 from countyweave.settings import DEFAULTS, Settings
 from countyweave.sources import raw
 
@@ -42,6 +51,11 @@ class Dataset:
             self._raw[name] = rows
         return self._raw[name]
 
+    def with_all_feeds(self) -> "Dataset":
+        """Open the raw tables of all five feeds at once, as listing files and reading a schema takes a while."""
+        in_parallel(self.spark, self.raw, raw.FEED_TABLES)
+        return self
+
     @cached_property
     def health(self) -> DataFrame:
         """Staged health estimates."""
@@ -88,9 +102,19 @@ class Dataset:
         return StarSchema(self, self.settings)
 
     @cached_property
-    def health_by_state(self) -> DataFrame:
-        """The health fact with each county's state."""
-        return reports.with_state(self.star.fact_health.accepted, self.star.dim_county.accepted)
+    def report_tables(self) -> ReportTables:
+        """What reports read, straight from the raw tables."""
+        return direct_report_tables(self.with_all_feeds(), self.settings)
+
+    @cached_property
+    def county_health(self) -> DataFrame:
+        """The rows of the health fact with each county's name and state."""
+        return county_health(self.health, self.settings.value_type)
+
+    @cached_property
+    def fact_health(self) -> DataFrame:
+        """The rows of the health fact, without ids."""
+        return self.county_health.select(tables.FACT_HEALTH.columns)
 
     @cached_property
     def price_indexes(self) -> DataFrame:
@@ -115,10 +139,11 @@ class Dataset:
     @cached_property
     def panel(self) -> DataFrame:
         """Health, prices, national context, population and homelessness per county and year."""
+        bridge = self.with_all_feeds().geography.bridge_to_any_county.accepted
         return panel.build_panel(
-            self.health_by_state,
+            self.county_health,
             self.price_growth,
             national_by_year(self.national_series),
             health.populations(self.raw(raw.HEALTH_MEASURES), COUNTY_YEAR),
-            reports.allocate_to_counties(self.star.bridge.accepted, self.homelessness_history.accepted),
+            reports.allocate_to_counties(bridge, self.homelessness_history.accepted),
         )

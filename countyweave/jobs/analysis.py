@@ -31,7 +31,7 @@ def worsening_counties(
 ) -> DataFrame:
     """Find each state's counties where mental health worsened most while home prices rose."""
     data = Dataset(spark, input_dir, settings)
-    return panel.most_worsened(data.health_by_state, data.price_indexes, first_year, last_year, count)
+    return panel.most_worsened(data.county_health, data.price_indexes, first_year, last_year, count)
 
 
 def growth_quintile_outcomes(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -50,7 +50,7 @@ def outcome_correlations(
 def state_regressions(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Fit a line of poor mental health on county price growth for every state and year."""
     data = Dataset(spark, input_dir, settings)
-    pairs = panel.growth_and_mental_health(data.health_by_state, data.price_growth)
+    pairs = panel.growth_and_mental_health(data.county_health, data.price_growth)
     lines = fit_lines(pairs, ["state_abbr", "year"], "growth_pct", "poor_mental_health_pct")
     return lines.withColumnRenamed("row_count", "county_count")
 
@@ -65,7 +65,7 @@ def bootstrap_correlation(
 ) -> DataFrame:
     """Put an interval around the correlation of price growth and poor mental health by resampling counties."""
     data = Dataset(spark, input_dir, settings)
-    pairs = panel.growth_and_mental_health(data.star.fact_health.accepted, data.price_growth)
+    pairs = panel.growth_and_mental_health(data.fact_health, data.price_growth)
     interval = bootstrap_pearson(pairs, "county_fips", "growth_pct", "poor_mental_health_pct", resamples, seed)
     return interval.withColumnsRenamed({"row_count": "pair_count", "unit_count": "county_count"})
 

@@ -55,7 +55,7 @@ def audit_join_sample(spark: SparkSession, input_dir: str, count: int = 10, sett
 
 def audit_load_counts(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Gather a run's control figures in one row: staged rows, counties, years, and pairs around pruning."""
-    data = Dataset(spark, input_dir, settings)
+    data = Dataset(spark, input_dir, settings).with_all_feeds()
     return side_by_side(
         [
             data.health.selectExpr(
@@ -81,8 +81,8 @@ def audit_dropped_rows(spark: SparkSession, input_dir: str, settings: Settings =
         raw.PIT_COUNTS: staging.homelessness_rules(settings.sheet_year),
         raw.COC_CROSSWALK: staging.crosswalk_rules(),
     }
-    outcomes = {name: audits.row_outcomes(raw.read_table(spark, input_dir, name), rules[name]) for name in rules}
-    return stack_labelled(outcomes, "source_table")
+    data = Dataset(spark, input_dir).with_all_feeds()
+    return stack_labelled({name: audits.row_outcomes(data.raw(name), rules[name]) for name in rules}, "source_table")
 
 
 def audit_county_coverage(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -103,7 +103,7 @@ def health_outliers(
     spark: SparkSession, input_dir: str, threshold: float = 5.0, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Flag mental health values far from their state's median, such as slipped decimal points."""
-    return health.outliers(Dataset(spark, input_dir, settings).health_by_state, threshold)
+    return health.outliers(Dataset(spark, input_dir, settings).county_health, threshold)
 
 
 def suggest_county_codes(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

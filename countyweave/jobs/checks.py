@@ -18,18 +18,18 @@ def check_unique(spark: SparkSession, input_dir: str, settings: Settings = DEFAU
 
 def check_foreign_keys(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Find the staged counties, CoCs and years that have no row in their dimension."""
-    return checks.staged_orphans(Dataset(spark, input_dir, settings).star)
+    return checks.staged_orphans(Dataset(spark, input_dir, settings).with_all_feeds().star)
 
 
 def check_not_null(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Count the missing values in every required column, and store the rows that lack one."""
-    loads = in_parallel(spark, Load.materialized, Dataset(spark, input_dir, settings).star.loads)
+    loads = in_parallel(spark, Load.materialized, Dataset(spark, input_dir, settings).with_all_feeds().star.loads)
     TableStore(spark, output_dir).report("missing_values", checks.rows_with_nulls(loads))
     return checks.null_counts(loads)
 
 
 def check_domains(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Find text that is too long and numbers that are too large for their warehouse columns."""
-    return checks.values_out_of_range(Dataset(spark, input_dir, settings).star.loads)
+    return checks.values_out_of_range(Dataset(spark, input_dir, settings).with_all_feeds().star.loads)

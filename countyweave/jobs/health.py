@@ -18,7 +18,7 @@ def health_carry_forward(
     spark: SparkSession, input_dir: str, max_age: int = 2, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Fill measures that appear only in some years with the county's most recent value."""
-    return health.carry_forward(Dataset(spark, input_dir, settings).star.fact_health.accepted, max_age)
+    return health.carry_forward(Dataset(spark, input_dir, settings).fact_health, max_age)
 
 
 def approx_county_coverage(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

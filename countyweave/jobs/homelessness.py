@@ -34,9 +34,8 @@ def homelessness_trend(spark: SparkSession, input_dir: str) -> DataFrame:
 def coc_year_profile(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Carry county health and price growth up to CoCs, where homelessness is counted and not estimated."""
     data = Dataset(spark, input_dir, settings)
-    return homelessness.coc_profiles(
-        data.homelessness_history.accepted, data.star.bridge.accepted, data.star.fact_health.accepted, data.price_growth
-    )
+    history, bridge = data.homelessness_history.accepted, data.star.bridge.accepted
+    return homelessness.coc_profiles(history, bridge, data.star.fact_health.accepted, data.price_growth)
 
 
 def population_allocation(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

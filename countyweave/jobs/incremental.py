@@ -32,7 +32,7 @@ def append_fact_health(
     The batch reaches back to the year before, so that counties which reported late are picked up.
     """
     warehouse = Warehouse(spark, output_dir)
-    fact = materialize(Dataset(spark, input_dir, settings).star.fact_health.accepted, "fact-health")
+    fact = materialize(Dataset(spark, input_dir, settings).fact_health, "fact-health")
     if not warehouse.has(tables.FACT_HEALTH.name):
         warehouse.publish([Load(tables.FACT_HEALTH, fact.where(F.col("year") < year), keys_are_unique=True)])
     return warehouse.insert(Load(tables.FACT_HEALTH, fact.where(F.col("year") >= year - 1), keys_are_unique=True))
@@ -50,8 +50,8 @@ def reload_health_year(
     store = TableStore(spark, output_dir)
     if not store.has(HEALTH_BY_YEAR):
         earlier = Dataset(spark, input_dir, settings, health_as_of=cutoff)
-        store.replace(HEALTH_BY_YEAR, earlier.star.fact_health.accepted, partition_by=["year"])
-    return store.replace_year(HEALTH_BY_YEAR, Dataset(spark, input_dir, settings).star.fact_health.accepted, year)
+        store.replace(HEALTH_BY_YEAR, earlier.fact_health, partition_by=["year"])
+    return store.replace_year(HEALTH_BY_YEAR, Dataset(spark, input_dir, settings).fact_health, year)
 
 
 def upsert_health_corrections(
@@ -77,6 +77,6 @@ def fact_health_changes(
     """Show what a full reload changes in the health fact, against a load that ran at the cutoff."""
 
     def fact(as_of: datetime | None) -> DataFrame:
-        return Dataset(spark, input_dir, settings, health_as_of=as_of).star.fact_health.accepted
+        return Dataset(spark, input_dir, settings, health_as_of=as_of).fact_health
 
     return health.fact_changes(*in_parallel(spark, fact, [cutoff, None]))

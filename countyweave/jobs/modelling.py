@@ -42,7 +42,7 @@ def impute_sleep(
     """Estimate poor sleep where it isn't published, and for one held-out year that shows how well that works."""
     data, store = Dataset(spark, input_dir, settings), TableStore(spark, output_dir)
     measures = materialize(features.other_measures(data.health), "measures")
-    examples, inputs = features.sleep_examples(data.star.fact_health.accepted, measures, held_out_year)
+    examples, inputs = features.sleep_examples(data.fact_health, measures, held_out_year)
     examples = materialize(examples, "examples")
     wanted = F.isnull("actual") | (F.col("year") == held_out_year)
     training = examples.where(~wanted)

@@ -23,7 +23,7 @@ def state_summary(
 ) -> DataFrame:
     """Report health, housing cost and estimated homelessness per state and year, from the raw tables."""
     filters = requests.parse_arguments(spark, state, year)
-    summary = reports.summarize_states(Dataset(spark, input_dir, settings).star.report_tables)
+    summary = reports.summarize_states(Dataset(spark, input_dir, settings).report_tables)
     return requests.filter_summary(summary, *filters)
 
 
@@ -38,7 +38,7 @@ def stored_state_summary(
 def state_summary_requests(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Check every logged call for the state summary and say how many rows it gets."""
     data = Dataset(spark, input_dir, settings)
-    return requests.answer_requests(data.raw(raw.REPORT_REQUESTS), reports.summarize_states(data.star.report_tables))
+    return requests.answer_requests(data.raw(raw.REPORT_REQUESTS), reports.summarize_states(data.report_tables))
 
 
 def state_summary_json(
@@ -46,7 +46,7 @@ def state_summary_json(
 ) -> DataFrame:
     """Export one JSON response per distinct valid filter among the logged calls, one document to a line."""
     data = Dataset(spark, input_dir, settings)
-    summary = reports.summarize_states(data.star.report_tables)
+    summary = reports.summarize_states(data.report_tables)
     responses = materialize(requests.build_responses(data.raw(raw.REPORT_REQUESTS), summary), "responses")
     folder = TableStore(spark, output_dir).path("state_summary_json")
     responses.write.options(**_KEEP_NULLS).json(folder, mode="overwrite", encoding="UTF-8")
@@ -66,7 +66,7 @@ def county_allocation(spark: SparkSession, input_dir: str, settings: Settings =
 
 def county_detail(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List every county-year that has health and housing values, once for each CoC that it overlaps."""
-    return reports.detail_counties(Dataset(spark, input_dir, settings).star.report_tables)
+    return reports.detail_counties(Dataset(spark, input_dir, settings).report_tables)
 
 
 def county_detail_first(

@@ -1,10 +1,10 @@
 """Keys, required values and column limits for Parquet tables, which enforce none of their own."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from countyweave.functions.rounding import to_decimal, to_whole
@@ -87,13 +87,16 @@ class Load:
             return self
         return replace(self, candidates=materialize(self.candidates, self.spec.name), is_materialized=True)
 
+    @property
+    def is_fit(self) -> str:
+        """SQL that holds for the candidates without a fault of their own."""
+        return " AND ".join(f"NOT ({fault.condition})" for fault in self._faults) or "true"
+
     @cached_property
     def accepted(self) -> DataFrame:
         """The rows that the table takes, rounded into its column types."""
         stored = [f"{value} AS {name}" for name, value in self._stored_values.items()]
-        rows = self.candidates
-        if self._faults:
-            rows = rows.where(" AND ".join(f"NOT ({fault.condition})" for fault in self._faults))
+        rows = self.candidates.where(self.is_fit)
         for name, parent in self.parents.items():
             known = rows.join(parent.select(name), name, "left_semi")
             rows = known if name in self._required else known.unionByName(rows.where(f"{name} IS NULL"))
@@ -172,24 +175,41 @@ def _conversion(column: Field, offered_type: str) -> str:
     raise TypeError(f"Column {column.name} is {offered_type} and cannot be stored as {column.type}")
 
 
+def aggregate_with_dimension(rows: DataFrame, spec: TableSpec, grain: Sequence[str], *values: Column) -> DataFrame:
+    """Aggregate rows per dimension key and ``grain``, joined to the dimension that the same rows would load.
+
+    The dimension accepts a key if its fit rows all agree. That is judged on the aggregated rows, which
+    saves a second pass over ``rows``. A key must have few values of ``grain``, as it has of years.
+    """
+    described = ", ".join(name for name in spec.columns if name not in spec.key)
+    spelling = f"if({Load(spec, rows).is_fit}, struct({described}), NULL)"
+    extremes = [F.expr(f"min({spelling}) AS _first"), F.expr(f"max({spelling}) AS _last")]
+    grouped = rows.groupBy(*spec.key, *grain).agg(*values, *extremes)
+    of_key = Window.partitionBy(*spec.key)
+    judged = grouped.withColumns({"_first": F.min("_first").over(of_key), "_last": F.max("_last").over(of_key)})
+    return judged.where("_first = _last").select(*grouped.columns[: -len(extremes)], "_first.*")
+
+
 def repeated_keys(rows: DataFrame, key: tuple[str, ...]) -> DataFrame:
     """The keys that several rows hold, with their ``row_count``. A key with a null part never repeats."""
     counted = rows.dropna(subset=key).groupBy(*key).agg(F.expr("count(*) AS row_count"))
     return counted.where("row_count > 1")
 
 
-def orphans(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
+def orphans(rows: DataFrame, parents: Mapping[str, DataFrame], copies: str = "1") -> DataFrame:
     """Per ``column_name``, each non-null ``orphan_value`` that its parent lacks, with its ``row_count``.
 
     All columns are counted in one pass over ``rows``, and only distinct values meet the parents.
+    If ``rows`` are already aggregated, ``copies`` names how many rows each stands for.
     """
 
-    def as_text(frame: DataFrame, names: list[str]) -> DataFrame:
+    def as_text(frame: DataFrame, names: list[str], *carry: str) -> DataFrame:
         pairs = ", ".join(f"'{name}', string({name})" for name in names)
-        return frame.selectExpr(f"stack({len(names)}, {pairs}) AS (column_name, orphan_value)")
+        return frame.selectExpr(f"stack({len(names)}, {pairs}) AS (column_name, orphan_value)", *carry)
 
     value = ["column_name", "orphan_value"]
-    counted = as_text(rows, list(parents)).dropna().groupBy(*value).agg(F.expr("count(*) AS row_count"))
+    cells = as_text(rows, list(parents), f"{copies} AS _copies").where("orphan_value IS NOT NULL")
+    counted = cells.groupBy(*value).agg(F.expr("sum(_copies) AS row_count"))
     for name, parent in parents.items():
         counted = counted.join(as_text(parent, [name]), value, "left_anti")
     return counted

@@ -40,11 +40,8 @@ def summarize_states(star: ReportTables) -> DataFrame:
     Homelessness is brought to one row per county and year before it is joined, so a county in several
     CoCs counts once in every mean. A measure without values is null, never 0.
     """
-    county_years = (
-        with_state(star.fact_health, star.dim_county)
-        .join(star.fact_housing, COUNTY_YEAR, "left")
-        .join(allocate_to_counties(star.bridge, star.fact_homelessness), COUNTY_YEAR, "left")
-    )
+    allocation = allocate_to_counties(star.bridge, star.fact_homelessness)
+    county_years = star.county_health.join(star.fact_housing, COUNTY_YEAR, "left").join(allocation, COUNTY_YEAR, "left")
     figures = {
         "average_poor_mental_health_pct": exact_mean("poor_mental_health_pct"),
         "average_poor_sleep_pct": exact_mean("poor_sleep_pct"),
@@ -61,11 +58,7 @@ def summarize_states(star: ReportTables) -> DataFrame:
 
 def detail_counties(star: ReportTables) -> DataFrame:
     """Each county-year with health and housing, once per overlapping CoC, with that CoC's whole total."""
-    overlaps = (
-        star.fact_health.join(star.fact_housing, COUNTY_YEAR)
-        .join(star.dim_county, "county_fips")
-        .join(star.bridge, "county_fips", "left")
-    )
+    overlaps = star.county_health.join(star.fact_housing, COUNTY_YEAR).join(star.bridge, "county_fips", "left")
     counted = spread_join(overlaps, star.fact_homelessness, ["coc_code", "year"], "left")
     return counted.select("county_fips", "coc_code", "county_name", "state_abbr", *DETAIL_VALUES)
 

@@ -1,12 +1,13 @@
 """Deriving the star schema from the staging tables."""
 
+from collections.abc import Sequence
 from functools import cached_property
 from typing import NamedTuple, Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from countyweave.operators.constraints import Load
+from countyweave.operators.constraints import Load, aggregate_with_dimension
 from countyweave.operators.frames import literal_rows, pivot_mean
 from countyweave.operators.skew import spread_join
 from countyweave.plans import tables
@@ -26,31 +27,48 @@ class Staged(Protocol):
 
 
 class ReportTables(NamedTuple):
-    """The tables of the star schema that reports read."""
+    """Reports start from ``county_health``, the health fact with name and state, and look up the rest."""
 
-    dim_county: DataFrame
+    county_health: DataFrame
     bridge: DataFrame
-    fact_health: DataFrame
     fact_housing: DataFrame
     fact_homelessness: DataFrame
 
 
 def without_nation(health: DataFrame) -> DataFrame:
     """Drop the rows for the country as a whole. Rows without a state stay, for the load to report."""
-    return health.where(~F.col("state_abbr").eqNullSafe(NATION))
+    return health.where(f"state_abbr IS DISTINCT FROM '{NATION}'")
 
 
-def digest_health(health: DataFrame) -> DataFrame:
+def digest_health(health: DataFrame, value_type: str) -> DataFrame:
     """Reduce staged health rows to sums and counts per county spelling and year.
 
     The health feed is by far the largest. This one pass serves both dimensions and the fact, and
     shrinks a county with very many rows before anything is shuffled.
     """
-    parts = [F.expr("count(measure_id) AS measured_rows")]
+    parts = [F.expr("count(*) AS staged_rows"), F.expr("count(measure_id) AS measured_rows")]
     for measure, name in HEALTH_MEASURES.items():
         parts.append(F.expr(f"sum(if(measure_id = '{measure}', data_value, NULL)) AS {name}_sum"))
         parts.append(F.expr(f"count_if(measure_id = '{measure}') AS {name}_rows"))
-    return without_nation(health).groupBy("county_fips", "county_name", "state_abbr", "year").agg(*parts)
+    of_type = without_nation(health).where(F.col("data_value_type") == value_type)
+    return of_type.groupBy("county_fips", "county_name", "state_abbr", "year").agg(*parts)
+
+
+def _health_values(value_type: str) -> list[Column]:
+    """Aggregates from the digest to the health fact. A county-year with only other measures gets two nulls."""
+    means = [F.expr(f"try_divide(sum({name}_sum), sum({name}_rows)) AS {name}") for name in HEALTH_MEASURES.values()]
+    return [*means, F.lit(value_type).alias("data_value_type"), F.expr("sum(measured_rows) > 0 AS measured")]
+
+
+def _measured(county_years: DataFrame) -> DataFrame:
+    return county_years.where("measured AND county_fips IS NOT NULL AND year IS NOT NULL").drop("measured")
+
+
+def county_health(health: DataFrame, value_type: str) -> DataFrame:
+    """The rows of the health fact with their county's name and state, without building either table first."""
+    digest = digest_health(health, value_type)
+    county_years = aggregate_with_dimension(digest, tables.DIM_COUNTY, ["year"], *_health_values(value_type))
+    return Load(tables.COUNTY_HEALTH, _measured(county_years), keys_are_unique=True).accepted
 
 
 def national_by_year(housing: DataFrame) -> DataFrame:
@@ -63,6 +81,17 @@ def national_by_year(housing: DataFrame) -> DataFrame:
     return F.broadcast(pivot_mean(national, ["year"], "measure_name", "value", names))
 
 
+def county_housing(housing: DataFrame, years: Sequence[int]) -> DataFrame:
+    """The mean price index per county code and year, with that year's national rate and rent beside it."""
+    housing = housing.where(F.col("year").isin(list(years)))
+    return (
+        housing.where("rate_geography_level = 'county'")
+        .groupBy(COUNTY_YEAR)
+        .agg(F.expr("'county' AS rate_geography_level"), F.expr("avg(value) AS housing_price_index"))
+        .join(national_by_year(housing), "year", "left")
+    )
+
+
 class Geography:
     """The loads that tie homelessness counts to counties. They need no health values, only the places."""
 
@@ -84,11 +113,16 @@ class Geography:
         """Continuums of Care, the regions for which homelessness is counted."""
         return Load(tables.DIM_COC, self.staged.homelessness.select(tables.DIM_COC.columns).distinct())
 
+    @cached_property
+    def bridge_to_any_county(self) -> Load:
+        """The bridge before unknown counties are pruned, which is enough to look up known ones."""
+        return Load(tables.BRIDGE, self._of_known_cocs(self.staged.crosswalk))
+
     @cached_property
     def bridge(self) -> Load:
         """Weighted pairs of known CoCs and known counties. Weights are not rescaled after pruning."""
-        pairs = spread_join(self.staged.crosswalk, self.dim_county.accepted, ["county_fips"], "left_semi")
-        return Load(tables.BRIDGE, self._of_known_cocs(pairs))
+        pairs = self.bridge_to_any_county.candidates
+        return Load(tables.BRIDGE, spread_join(pairs, self.dim_county.accepted, ["county_fips"], "left_semi"))
 
     @cached_property
     def fact_homelessness(self) -> Load:
@@ -114,8 +148,7 @@ class StarSchema(Geography):
     @cached_property
     def county_rows(self) -> DataFrame:
         """The digest of the health rows."""
-        of_type = self.staged.health.where(F.col("data_value_type") == self.settings.value_type)
-        return materialize(digest_health(of_type), "health-digest")
+        return materialize(digest_health(self.staged.health, self.settings.value_type), "health-digest")
 
     @cached_property
     def dim_year(self) -> Load:
@@ -126,28 +159,18 @@ class StarSchema(Geography):
 
     @cached_property
     def fact_health(self) -> Load:
-        """Mean poor mental health and poor sleep per county and year; null where only other measures exist."""
-        measured = self.county_rows.where("county_fips IS NOT NULL AND year IS NOT NULL AND measured_rows > 0")
-        means = [
-            F.expr(f"try_divide(sum({name}_sum), sum({name}_rows)) AS {name}") for name in HEALTH_MEASURES.values()
-        ]
-        wide = measured.groupBy(COUNTY_YEAR).agg(*means, F.lit(self.settings.value_type).alias("data_value_type"))
+        """Mean poor mental health and poor sleep per county and year."""
+        wide = _measured(self.county_rows.groupBy(COUNTY_YEAR).agg(*_health_values(self.settings.value_type)))
         return Load(tables.FACT_HEALTH, wide, {"county_fips": self.dim_county.accepted}, keys_are_unique=True)
 
     @cached_property
     def fact_housing(self) -> Load:
-        """The price index per known county and year, with that year's national rate and rent beside it."""
-        housing = self.staged.housing.where(F.col("year").isin(list(self.settings.housing_years)))
-        indexes = (
-            housing.where("rate_geography_level = 'county'")
-            .groupBy(COUNTY_YEAR)
-            .agg(F.expr("'county' AS rate_geography_level"), F.expr("avg(value) AS housing_price_index"))
-        )
+        """Housing costs per known county and year."""
+        wide = county_housing(self.staged.housing, self.settings.housing_years)
         # An inner join, since Spark would move a semi join below the aggregate and onto the raw rows.
-        known = indexes.join(self.dim_county.accepted.select("county_fips"), "county_fips")
-        wide = known.join(national_by_year(housing), "year", "left")
+        known = wide.join(self.dim_county.accepted.select("county_fips"), "county_fips")
         four_digit_years = F.broadcast(self.dim_year.accepted)
-        return Load(tables.FACT_HOUSING, wide, {"year": four_digit_years}, keys_are_unique=True)
+        return Load(tables.FACT_HOUSING, known, {"year": four_digit_years}, keys_are_unique=True)
 
     @property
     def loads(self) -> list[Load]:
@@ -162,13 +185,18 @@ class StarSchema(Geography):
             self.fact_homelessness,
         ]
 
-    @property
-    def report_tables(self) -> ReportTables:
-        """The accepted rows, for reports that don't go through a stored warehouse."""
-        return ReportTables(
-            self.dim_county.accepted,
-            self.bridge.accepted,
-            self.fact_health.accepted,
-            self.fact_housing.accepted,
-            self.fact_homelessness.accepted,
-        )
+
+def direct_report_tables(staged: Staged, settings: Settings) -> ReportTables:
+    """The tables for reports that don't go through a stored warehouse, as one plan that writes nothing.
+
+    The bridge and the housing rows aren't pruned against the county and year dimensions. No report can
+    tell, as they are looked up only by the counties and years of the health fact, which are all known.
+    """
+    geography = Geography(staged)
+    housing = county_housing(staged.housing, settings.housing_years)
+    return ReportTables(
+        county_health(staged.health, settings.value_type),
+        geography.bridge_to_any_county.accepted,
+        Load(tables.FACT_HOUSING, housing, keys_are_unique=True).accepted,
+        geography.fact_homelessness.accepted,
+    )

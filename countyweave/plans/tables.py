@@ -88,6 +88,11 @@ FACT_HOMELESSNESS = TableSpec(
 )
 STAR_TABLES = (DIM_COUNTY, DIM_YEAR, DIM_COC, BRIDGE, FACT_HEALTH, FACT_HOUSING, FACT_HOMELESSNESS)
 
+COUNTY_HEALTH = TableSpec(
+    "county_health",
+    (*FACT_HEALTH.fields, Field("county_name", "string"), Field("state_abbr", "string")),
+    key=FACT_HEALTH.key,
+)
 HOMELESSNESS_HISTORY = TableSpec(
     "homelessness_history",
     (_COC, _YEAR, Field("count_type_flag", "string"), *_COUNTS),

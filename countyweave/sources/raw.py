@@ -12,6 +12,8 @@ SOURCE_FILES = "source_files"
 SOURCE_ADDRESSES = "source_addresses"
 REPORT_REQUESTS = "report_requests"
 
+FEED_TABLES = (HEALTH_MEASURES, SERIES_OBSERVATIONS, COUNTY_HPI, PIT_COUNTS, COC_CROSSWALK)
+
 STREAM_SCHEMAS = {
     HEALTH_MEASURES: (
         "row_id bigint, data_year string, state_abbr string, location_name string, location_id string, "

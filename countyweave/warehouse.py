@@ -53,8 +53,9 @@ class Warehouse(TableStore):
 
     def report_tables(self) -> ReportTables:
         """The stored tables that reports read."""
-        specs = (tables.DIM_COUNTY, tables.BRIDGE, tables.FACT_HEALTH, tables.FACT_HOUSING, tables.FACT_HOMELESSNESS)
-        return ReportTables(*map(self.table, specs))
+        county_health = self.table(tables.FACT_HEALTH).join(self.table(tables.DIM_COUNTY), "county_fips")
+        looked_up = (tables.BRIDGE, tables.FACT_HOUSING, tables.FACT_HOMELESSNESS)
+        return ReportTables(county_health, *map(self.table, looked_up))
 
     def create_absent_tables(self, specs: Sequence[TableSpec] = tables.STAR_TABLES) -> None:
         """Create, empty and typed, the tables that aren't there yet."""
