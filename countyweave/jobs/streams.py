@@ -62,19 +62,12 @@ def stream_county_allocation(
     pace: Pace = CATCH_UP,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Keep county homelessness estimates current as counts and recounts arrive.
-
-    The bridge is stored when the stream first starts, so that all estimates rest on the same weights.
-    """
-    store, bridge_name = TableStore(spark, output_dir), "live_county_homelessness_bridge"
-    if not store.has(bridge_name):
-        store.replace(bridge_name, Dataset(spark, input_dir, settings).geography.bridge.accepted)
+    """Keep county homelessness estimates current as counts and recounts arrive."""
+    bridge = Dataset(spark, input_dir, settings).geography.bridge.accepted
     rows = raw.stream_table(spark, input_dir, raw.PIT_COUNTS, pace.files_per_batch)
-    return queries.maintain_county_estimates(
-        staging.clean_homelessness(rows, carry=["landed_at", "row_id"]),
-        store.read(bridge_name, tables.BRIDGE.schema),
-        StreamTarget(store, "live_county_homelessness", pace),
-    )
+    sheets = staging.clean_homelessness(rows, carry=["landed_at", "row_id"])
+    target = StreamTarget(TableStore(spark, output_dir), "live_county_homelessness", pace)
+    return queries.maintain_county_estimates(sheets, bridge, target)
 
 
 def stream_arrival_monitor(

@@ -41,6 +41,12 @@ def side_by_side(frames: Iterable[DataFrame]) -> DataFrame:
     return stacked.agg(*(F.max(name).alias(name) for name in stacked.columns))
 
 
+def same_rows(first: DataFrame, second: DataFrame) -> bool:
+    """Whether both hold the same rows equally often."""
+    signed = stack([first.withColumn("_sign", F.lit(1)), second.withColumn("_sign", F.lit(-1))])
+    return signed.groupBy(first.columns).agg(F.expr("sum(_sign) AS _balance")).where("_balance <> 0").isEmpty()
+
+
 def pivot_mean(rows: DataFrame, index: Sequence[str], by: str, value: str, names: Mapping[str | int, str]) -> DataFrame:
     """Long to wide: per ``index``, the mean ``value`` for each label of ``by``, in column ``names[label]``.
 

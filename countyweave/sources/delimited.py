@@ -20,6 +20,7 @@ NULL_TOKENS = ("", "NA", "N/A", "n/a", "NULL", "NaN")
 
 # Only a quote at the start of a cell opens a quotation. Possessive quantifiers keep matching linear.
 _CELL = r'(?:"(?:[^"]++|"")*+"|(?!"))[^,\r\n]*+'
+_QUOTED_CELL = r'(?s)"((?:[^"]++|"")*+)"(.*)'
 _RECORD = rf"(?=[^\r\n]){_CELL}(?:,{_CELL})*+"
 _WHOLE_FILE = rf"\A{_CELL}(?:[,\r\n]{_CELL})*+\z"
 
@@ -44,8 +45,8 @@ def _cells(record: Column) -> Column:
 
 
 def _unquoted(cell: Column) -> Column:
-    # Past the opening quote, a doubled quote stands for one and the closing quote for none.
-    return F.when(cell.startswith('"'), F.regexp_replace(cell, r'\A"|"("?)', "$1")).otherwise(cell)
+    inside, after = (F.regexp_extract(cell, _QUOTED_CELL, part) for part in (1, 2))
+    return F.when(cell.startswith('"'), F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)).otherwise(cell)
 
 
 def _value(position: int) -> Column:

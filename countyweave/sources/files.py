@@ -45,15 +45,16 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     """All non-empty files under a folder.
 
     A file's label, which is its series id or sheet year, is the name of its sub-folder or else its own
-    name without the extension. Its id is a hash of its path within the folder.
+    name without the extension; percent escapes are undone. Its id is a hash of its path within the folder.
     """
     found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
     depth = len([part for part in paths.qualified(spark, folder).split("/") if part])
     parts = f"slice(array_remove(split(path, '/'), ''), {depth + 1}, length(path)) AS parts"
+    label = r"if(size(parts) > 1, parts[0], regexp_replace(parts[0], r'\.[^.]*\z', ''))"
     return found.selectExpr(parts, "content").selectExpr(
         "xxhash64(parts) AS file_id",
         "array_join(parts, '/') AS file_name",
-        r"if(size(parts) > 1, parts[0], regexp_replace(parts[0], r'\.[^.]*\z', '')) AS file_label",
+        f"coalesce(try_url_decode(replace({label}, '+', '%2B')), {label}) AS file_label",
         "content AS file_bytes",
     )
 

@@ -45,12 +45,20 @@ class KeyedTable:
         if version is None:
             version = earlier[-1][0] + 1 if earlier else 0
         written = (version, self._write(changes, version, CHANGES if earlier else SNAPSHOT))
-        if len(earlier) >= self.snapshot_every:
+        if len(earlier) >= self.snapshot_every and not paths.is_complete(self.spark, self._folder(version, SNAPSHOT)):
             self._write(self._merged([*earlier, written]), version, SNAPSHOT)
         return self._merged([written])
 
+    def restate(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of the latest version."""
+        live = self._live_versions()
+        self._write(rows, live[-1][0] if live else 0, SNAPSHOT)
+
+    def _folder(self, version: int, kind: str) -> str:
+        return f"{self.path}/{version:010d}-{kind}"
+
     def _write(self, rows: DataFrame, version: int, kind: str) -> str:
-        folder = f"{self.path}/{version:010d}-{kind}"
+        folder = self._folder(version, kind)
         rows.select(self.schema.names).write.parquet(folder, mode="overwrite")
         return folder
 

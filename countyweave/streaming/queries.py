@@ -4,12 +4,11 @@ None has a watermark, since corrections arrive years late and must still count.
 built-in aggregates, which reduce a hot key before the shuffle.
 """
 
-from collections.abc import Callable, Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from countyweave.functions.parsing import is_number
+from countyweave.operators.frames import same_rows
 from countyweave.operators.ordering import latest_per_key
 from countyweave.operators.skew import spread_join
 from countyweave.plans.health import county_measurements
@@ -17,7 +16,8 @@ from countyweave.plans.homelessness import COC_YEAR
 from countyweave.plans.series import REVISION_ORDER
 from countyweave.plans.star import COUNTY_YEAR
 from countyweave.settings import HEALTH_MEASURES
-from countyweave.streaming.runner import StreamTarget
+from countyweave.storage.scratch import materialize
+from countyweave.streaming.runner import Rollup, StreamTarget
 
 
 def append_new_health_rows(identified: DataFrame, target: StreamTarget) -> DataFrame:
@@ -63,11 +63,20 @@ def maintain_annual_means(observations: DataFrame, target: StreamTarget) -> Data
             )
         )
 
-    return _maintain_rollup(current, day, recompute, series_year, target)
+    return Rollup(target, current, day, recompute, series_year).maintain()
 
 
 def maintain_county_estimates(sheets: DataFrame, bridge: DataFrame, target: StreamTarget) -> DataFrame:
-    """Keep each county's share of its CoCs' latest counts; a recount replaces the count before it."""
+    """Keep each county's share of its CoCs' latest counts; a recount replaces the count before it.
+
+    The bridge is fixed while the stream runs and is stored beside the table. If a run starts with a
+    different one, all estimates are first worked out anew, so that they never rest on mixed weights.
+    """
+    bridge_name, stored_bridge = f"{target.name}_bridge", None
+    if target.store.has(bridge_name):
+        bridge, stored_bridge = materialize(bridge, "bridge"), target.store.read(bridge_name, bridge.schema)
+    else:
+        bridge = target.store.replace(bridge_name, bridge)
     arrival_order = ["landed_at", "row_id"]
     counts = sheets.select(*COC_YEAR, *arrival_order, "total_homeless_count").dropna(subset="total_homeless_count")
 
@@ -82,28 +91,8 @@ def maintain_county_estimates(sheets: DataFrame, bridge: DataFrame, target: Stre
             )
         )
 
-    return _maintain_rollup(latest_per_key(counts, COC_YEAR, arrival_order), COC_YEAR, recompute, COUNTY_YEAR, target)
-
-
-def _maintain_rollup(
-    details: DataFrame,
-    detail_key: Sequence[str],
-    recompute: Callable[[DataFrame, DataFrame], DataFrame],
-    rollup_key: Sequence[str],
-    target: StreamTarget,
-) -> DataFrame:
-    """Keep an aggregate over rows that later rows replace, which a single streaming query cannot do.
-
-    The current details are kept in a table of their own. From that table and the details that a batch
-    changed, ``recompute`` gives the affected rows of the rollup afresh.
-    """
-    detail_table = target.keyed_table(details.schema, detail_key, "_details")
-    nothing = detail_table.read(before=0)
-    rollup_table = target.keyed_table(recompute(nothing, nothing).schema, rollup_key)
-
-    def apply(changes: DataFrame, batch: int) -> None:
-        changed = detail_table.upsert(changes, batch)
-        rollup_table.upsert(recompute(detail_table.read(), changed), batch)
-
-    target.on_changes(details, apply)
-    return rollup_table.read()
+    rollup = Rollup(target, latest_per_key(counts, COC_YEAR, arrival_order), COC_YEAR, recompute, COUNTY_YEAR)
+    if stored_bridge is not None and not same_rows(bridge, stored_bridge):
+        rollup.rebuild()
+        target.store.replace(bridge_name, bridge)
+    return rollup.maintain()

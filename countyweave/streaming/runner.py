@@ -75,3 +75,39 @@ class StreamTarget:
             query.awaitTermination()
         finally:
             query.stop()
+
+
+class Rollup:
+    """An aggregate over rows that later rows replace, which a single streaming query cannot keep.
+
+    The stream ``details`` gives the current detail rows, which are kept in a table of their own. From that
+    table and the details that a batch changed, ``recompute`` gives the affected rows of the rollup afresh.
+    """
+
+    def __init__(
+        self,
+        target: StreamTarget,
+        details: DataFrame,
+        detail_key: Sequence[str],
+        recompute: Callable[[DataFrame, DataFrame], DataFrame],
+        key: Sequence[str],
+    ):
+        self.target = target
+        self.details = details
+        self.recompute = recompute
+        self.detail_table = target.keyed_table(details.schema, detail_key, "_details")
+        nothing = self.detail_table.read(before=0)
+        self.table = target.keyed_table(recompute(nothing, nothing).schema, key)
+
+    def maintain(self) -> DataFrame:
+        """Run the stream and return the rollup."""
+        self.target.on_changes(self.details, self._apply)
+        return self.table.read()
+
+    def rebuild(self) -> None:
+        """Work out the whole rollup anew from the stored details."""
+        self.table.restate(self.recompute(self.detail_table.read(), self.detail_table.read()))
+
+    def _apply(self, changes: DataFrame, batch: int) -> None:
+        changed = self.detail_table.upsert(changes, batch)
+        self.table.upsert(self.recompute(self.detail_table.read(), changed), batch)
