@@ -1,9 +1,11 @@
 """One folder of raw tables, and everything that the jobs derive from it."""
 
+from collections.abc import Collection
 from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from countyweave.operators.constraints import Load
 from countyweave.plans import health, homelessness, panel, prices, reports, staging, tables
@@ -71,11 +73,20 @@ class Dataset:
         """Staged county price indexes."""
         return staging.clean_hpi(self.raw(raw.COUNTY_HPI))
 
+    def county_hpi_in(self, years: Collection[int]) -> DataFrame:
+        """Staged county price indexes of some years. The sheet reaches back decades further than most jobs."""
+        return staging.clean_hpi(staging.of_years(self.raw(raw.COUNTY_HPI), "hpi_year", years))
+
     @cached_property
-    def housing(self) -> DataFrame:
-        """National and county housing rows in one long table."""
+    def housing_history(self) -> DataFrame:
+        """National and county housing rows of all years in one long table."""
         return self.national_series.unionByName(self.county_hpi)
 
+    @cached_property
+    def housing(self) -> DataFrame:
+        """The same without the county rows of years that aren't loaded."""
+        return self.national_series.unionByName(self.county_hpi_in(self.settings.housing_years))
+
     @cached_property
     def homelessness(self) -> DataFrame:
         """The staged homelessness sheet of the configured year."""
@@ -93,8 +104,8 @@ class Dataset:
 
     @cached_property
     def geography(self) -> Geography:
-        """Counties, CoCs, the bridge and the counts, for jobs that need no health or housing values."""
-        return Geography(self)
+        """The dimensions, the bridge and the counts, for jobs that need no health or housing values."""
+        return Geography(self, self.settings)
 
     @cached_property
     def star(self) -> StarSchema:
@@ -126,10 +137,15 @@ class Dataset:
         """The price indexes with their yearly growth."""
         return prices.with_growth(self.price_indexes)
 
-    def price_growth_between(self, first_year: int, last_year: int) -> DataFrame:
+    def price_growth_in(self, years: Collection[int]) -> DataFrame:
         """The growth of some years only. Spark cannot move such a filter past the window by itself."""
-        needed = self.price_indexes.where(f"year BETWEEN {first_year - 1:d} AND {last_year:d}")
-        return prices.with_growth(needed).where(f"year >= {first_year:d}")
+        needed = self.county_hpi_in([year - back for year in years for back in (0, 1)])
+        return prices.with_growth(prices.annual_indexes(needed)).where(F.col("year").isin(list(years)))
+
+    @cached_property
+    def health_years(self) -> list[int]:
+        """The years that the health feed names."""
+        return health.named_years(self.raw(raw.HEALTH_MEASURES))
 
     @cached_property
     def homelessness_history(self) -> Load:
@@ -139,11 +155,16 @@ class Dataset:
     @cached_property
     def panel(self) -> DataFrame:
         """Health, prices, national context, population and homelessness per county and year."""
+        return self.panel_in(self.with_all_feeds().health_years)
+
+    def panel_in(self, years: Collection[int]) -> DataFrame:
+        """Some years of the panel. Only the county dimension depends on the rows of other years."""
+        wanted = F.col("year").isin(list(years))
         bridge = self.with_all_feeds().geography.bridge_to_any_county.accepted
         return panel.build_panel(
-            self.county_health,
-            self.price_growth,
+            self.county_health.where(wanted),
+            self.price_growth_in(years),
             national_by_year(self.national_series),
-            health.populations(self.raw(raw.HEALTH_MEASURES), COUNTY_YEAR),
-            reports.allocate_to_counties(bridge, self.homelessness_history.accepted),
+            health.populations(staging.of_years(self.raw(raw.HEALTH_MEASURES), "data_year", years), COUNTY_YEAR),
+            reports.allocate_to_counties(bridge, self.homelessness_history.accepted.where(wanted)),
         )

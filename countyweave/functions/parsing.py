@@ -6,7 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Spark's casts alone are too lenient: they take 'NaN' and '1d' as numbers and '2020-7' as a date.
-NUMBER = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
+# A cell has to pass both its pattern and the cast.
+NUMBER_CHARACTERS = r"\A[ .+-]*[0-9][0-9 .eE+-]*\z"
 YEAR = r"\A[0-9]{4}\z"
 DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
@@ -21,9 +22,9 @@ def as_column(column: Column | str) -> Column:
 
 
 def is_number(text: Column | str) -> Column:
-    """Whether the cell is a finite decimal number, possibly with an exponent or spaces around it."""
+    """True only for a finite decimal number, possibly with an exponent or spaces around it."""
     text = as_column(text)
-    return text.rlike(NUMBER) & (F.abs(text.try_cast("double")) < math.inf)
+    return text.rlike(NUMBER_CHARACTERS) & (F.abs(text.try_cast("double")) < math.inf)
 
 
 def parse_number(text: Column | str) -> Column:

@@ -1,20 +1,33 @@
 """Rounding with halves away from zero, as SQL text so that it also fits into constraint checks."""
 
+from decimal import Decimal
+
 # A sum of doubles differs in its last bits with the order of the rows. Rounding to this many places
 # first keeps such noise from deciding a tie, so that results don't depend on the partitioning.
 SETTLE_PLACES = 8
 
 
-def to_decimal(value: str, decimal_type: str) -> str:
-    """SQL that rounds a double into ``decimal_type``, giving null if it doesn't fit."""
-    return f"try_cast(try_cast({value} AS decimal(38, {SETTLE_PLACES})) AS {decimal_type})"
-
+def to_units(value: str, places: int = 0) -> str:
+    """SQL that settles a double and rounds it to a bigint count of its last place; null if that overflows.
 
-def to_whole(value: str, integer_type: str = "int") -> str:
-    """SQL that rounds a double into ``integer_type``, giving null if it doesn't fit."""
-    return f"try_cast(round({value}) AS {integer_type})"
+    Settling only moves the point from which a value rounds up, so both roundings are one addition.
+    Spark's own ``round`` and decimal casts print every double as text, at four times the cost.
+    """
+    half = Decimal("0.5") + Decimal("0.5").scaleb(places - SETTLE_PLACES)
+    return f"try_cast(({value}) * 1e{places:d} + sign({value}) * {half}D AS bigint)"
 
 
 def to_places(value: str, places: int) -> str:
     """SQL that rounds a double to ``places`` and leaves it a double."""
-    return f"double({to_decimal(value, f'decimal(38, {places})')})"
+    return f"{to_units(value, places)} / 1e{places:d}"
+
+
+def to_decimal(value: str, decimal_type: str) -> str:
+    """SQL that rounds a double into a ``decimal_type`` of up to 18 digits, giving null if it doesn't fit."""
+    places = int(decimal_type.removesuffix(")").partition(",")[2])
+    return f"try_cast({to_units(value, places)} * {Decimal(1).scaleb(-places):f}BD AS {decimal_type})"
+
+
+def to_whole(value: str, integer_type: str = "int") -> str:
+    """SQL that rounds a published number, which needs no settling, into ``integer_type`` or else to null."""
+    return f"try_cast(round({value}) AS {integer_type})"

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from countyweave.dataset import Dataset
 from countyweave.operators.regression import bootstrap_pearson, fit_lines
-from countyweave.plans import panel
+from countyweave.plans import panel, prices
 from countyweave.settings import DEFAULTS, Settings
 from countyweave.storage.store import TableStore
 
@@ -31,7 +31,8 @@ def worsening_counties(
 ) -> DataFrame:
     """Find each state's counties where mental health worsened most while home prices rose."""
     data = Dataset(spark, input_dir, settings)
-    return panel.most_worsened(data.county_health, data.price_indexes, first_year, last_year, count)
+    indexes = prices.annual_indexes(data.county_hpi_in([first_year, last_year]))
+    return panel.most_worsened(data.county_health, indexes, first_year, last_year, count)
 
 
 def growth_quintile_outcomes(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -44,13 +45,14 @@ def outcome_correlations(
 ) -> DataFrame:
     """Correlate each outcome with price growth in the same year and in earlier years."""
     data = Dataset(spark, input_dir, settings)
-    return panel.lagged_correlations(data.panel, data.price_growth, lags)
+    growth = data.price_growth_in([year - lag for year in data.health_years for lag in lags])
+    return panel.lagged_correlations(data.panel, growth, lags)
 
 
 def state_regressions(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Fit a line of poor mental health on county price growth for every state and year."""
     data = Dataset(spark, input_dir, settings)
-    pairs = panel.growth_and_mental_health(data.county_health, data.price_growth)
+    pairs = panel.growth_and_mental_health(data.county_health, data.price_growth_in(data.health_years))
     lines = fit_lines(pairs, ["state_abbr", "year"], "growth_pct", "poor_mental_health_pct")
     return lines.withColumnRenamed("row_count", "county_count")
 
@@ -65,7 +67,7 @@ def bootstrap_correlation(
 ) -> DataFrame:
     """Put an interval around the correlation of price growth and poor mental health by resampling counties."""
     data = Dataset(spark, input_dir, settings)
-    pairs = panel.growth_and_mental_health(data.fact_health, data.price_growth)
+    pairs = panel.growth_and_mental_health(data.fact_health, data.price_growth_in(data.health_years))
     interval = bootstrap_pearson(pairs, "county_fips", "growth_pct", "poor_mental_health_pct", resamples, seed)
     return interval.withColumnsRenamed({"row_count": "pair_count", "unit_count": "county_count"})
 
@@ -74,4 +76,4 @@ def peer_counties(
     spark: SparkSession, input_dir: str, year: int = 2023, count: int = 5, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Find each county's closest peers in size, price growth and mental health."""
-    return panel.peers(Dataset(spark, input_dir, settings).panel, year, count)
+    return panel.peers(Dataset(spark, input_dir, settings).panel_in([year]), count)

@@ -22,7 +22,7 @@ def preview_counties(spark: SparkSession, input_dir: str, settings: Settings = D
 
 def profile_housing(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show the rows and years of each staged housing measure."""
-    return audits.housing_profile(Dataset(spark, input_dir, settings).housing)
+    return audits.housing_profile(Dataset(spark, input_dir, settings).housing_history)
 
 
 def profile_homelessness(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -35,6 +35,11 @@ def audit_weights(spark: SparkSession, input_dir: str) -> DataFrame:
     return audits.weight_check(Dataset(spark, input_dir).crosswalk)
 
 
+def audit_county_shares(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Check that each county's percentages add up to the whole county, which the weights per CoC hide."""
+    return audits.county_shares(Dataset(spark, input_dir).crosswalk_percentages)
+
+
 def audit_unmatched(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the counted CoCs that the crosswalk lacks, whose people reach no county."""
     data = Dataset(spark, input_dir, settings)
@@ -56,10 +61,11 @@ def audit_join_sample(spark: SparkSession, input_dir: str, count: int = 10, sett
 def audit_load_counts(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Gather a run's control figures in one row: staged rows, counties, years, and pairs around pruning."""
     data = Dataset(spark, input_dir, settings).with_all_feeds()
+    digest = data.star.health_digest
     return side_by_side(
         [
-            data.health.selectExpr(
-                "count(*) AS health_rows",
+            digest.selectExpr(
+                "coalesce(sum(staged_rows), 0) AS health_rows",
                 "count(DISTINCT county_fips) AS health_counties",
                 "sort_array(collect_set(year)) AS health_years",
             ),
@@ -67,7 +73,7 @@ def audit_load_counts(spark: SparkSession, input_dir: str, settings: Settings =
             data.county_hpi.selectExpr("count(*) AS hpi_rows", "count(DISTINCT county_fips) AS hpi_counties"),
             data.homelessness.selectExpr("count(*) AS homelessness_rows"),
             data.crosswalk_percentages.selectExpr("count(*) AS pairs_before"),
-            data.geography.bridge.candidates.selectExpr("count(*) AS pairs_after"),
+            data.star.bridge.candidates.selectExpr("count(*) AS pairs_after"),
         ]
     )
 
@@ -88,8 +94,8 @@ def audit_dropped_rows(spark: SparkSession, input_dir: str, settings: Settings =
 def audit_county_coverage(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show for every county code which sources have it and whether it reached the dimension."""
     data = Dataset(spark, input_dir, settings)
-    known = data.geography.dim_county.accepted
-    return audits.county_coverage(data.health, data.county_hpi, data.crosswalk_percentages, known)
+    digest, known = data.star.health_digest, data.star.dim_county.accepted
+    return audits.county_coverage(digest, data.county_hpi, data.crosswalk_percentages, known)
 
 
 def reconcile_allocation(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

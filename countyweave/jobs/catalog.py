@@ -20,6 +20,7 @@ from countyweave.jobs import (
     refresh,
     reports,
     staging,
+    stored,
     streams,
 )
 
@@ -34,6 +35,7 @@ MODULES = (
     database,
     streams,
     reports,
+    stored,
     audits,
     checks,
     health,

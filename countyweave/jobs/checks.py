@@ -3,17 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from countyweave.dataset import Dataset
-from countyweave.operators.constraints import Load
 from countyweave.plans import checks
-from countyweave.session import in_parallel
 from countyweave.settings import DEFAULTS, Settings
 from countyweave.storage.store import TableStore
 
 
 def check_unique(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Find the keys that several candidate rows claim, in the four tables where that can happen."""
-    geography = Dataset(spark, input_dir, settings).geography
-    return checks.key_repeats([geography.dim_county, geography.dim_coc, geography.bridge, geography.fact_homelessness])
+    star = Dataset(spark, input_dir, settings).star
+    return checks.key_repeats([star.dim_county, star.dim_coc, star.bridge, star.fact_homelessness])
 
 
 def check_foreign_keys(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -25,7 +23,7 @@ def check_not_null(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Count the missing values in every required column, and store the rows that lack one."""
-    loads = in_parallel(spark, Load.materialized, Dataset(spark, input_dir, settings).with_all_feeds().star.loads)
+    loads = Dataset(spark, input_dir, settings).with_all_feeds().star.materialized_loads()
     TableStore(spark, output_dir).report("missing_values", checks.rows_with_nulls(loads))
     return checks.null_counts(loads)
 

@@ -1,10 +1,11 @@
 """Health: views of the estimates beyond the two measures of the fact table."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from countyweave.dataset import Dataset
 from countyweave.plans import health, staging
-from countyweave.settings import AGE_ADJUSTED, CRUDE, DEFAULTS, Settings
+from countyweave.settings import AGE_ADJUSTED, CRUDE, DEFAULTS, HEALTH_MEASURES, Settings
 from countyweave.sources import raw
 
 
@@ -21,6 +22,12 @@ def health_carry_forward(
     return health.carry_forward(Dataset(spark, input_dir, settings).fact_health, max_age)
 
 
+def significant_health_changes(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Find the changes in mental health and sleep that exceed the estimates' published uncertainty."""
+    wanted = (F.col("data_value_type") == settings.value_type) & F.col("measure_id").isin(*HEALTH_MEASURES)
+    return health.clear_changes(raw.read_table(spark, input_dir, raw.HEALTH_MEASURES).where(wanted))
+
+
 def approx_county_coverage(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Estimate the distinct counties by measure, state and year, with all subtotals."""
     return health.coverage_cube(Dataset(spark, input_dir, settings).health)

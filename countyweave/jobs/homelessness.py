@@ -31,6 +31,13 @@ def homelessness_trend(spark: SparkSession, input_dir: str) -> DataFrame:
     return homelessness.trends(Dataset(spark, input_dir).homelessness_history.accepted)
 
 
+def state_homelessness_history(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Follow each state's homelessness over all sheets, with the share of people who have no shelter."""
+    data = Dataset(spark, input_dir, settings)
+    bridge, counties = data.geography.bridge_to_any_county.accepted, data.geography.dim_county.accepted
+    return homelessness.state_estimates(data.homelessness_history.accepted, bridge, counties)
+
+
 def coc_year_profile(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Carry county health and price growth up to CoCs, where homelessness is counted and not estimated."""
     data = Dataset(spark, input_dir, settings)

@@ -19,9 +19,12 @@ def series_annual_means(spark: SparkSession, input_dir: str, settings: Settings
 
 def series_monthly_filled(spark: SparkSession, input_dir: str) -> DataFrame:
     """Put the latest revisions of all series on one gap-free monthly calendar."""
-    rows = raw.read_table(spark, input_dir, raw.SERIES_OBSERVATIONS)
-    observations = staging.clean_observations(rows, staging.observation_rules(date.min), series.REVISION_ORDER)
-    return series.fill_months(observations)
+    return series.fill_months(_all_releases(spark, input_dir))
+
+
+def series_revisions(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Measure how far each series' first releases were from its latest ones, to know when a reload matters."""
+    return series.revision_sizes(_all_releases(spark, input_dir))
 
 
 def housing_context_fallback(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -41,6 +44,11 @@ def hpi_gap_fill(spark: SparkSession, input_dir: str) -> DataFrame:
     return prices.fill_gaps(Dataset(spark, input_dir).price_indexes)
 
 
+def hpi_drawdowns(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Find each county's deepest fall in home prices, from peak to trough, and when prices had recovered."""
+    return prices.deepest_falls(Dataset(spark, input_dir).price_indexes)
+
+
 def state_hpi_chained(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Build state price indexes that neither base years nor newly covered counties distort."""
     data = Dataset(spark, input_dir, settings)
@@ -55,6 +63,11 @@ def affordability_index(
     return prices.affordability(data.price_indexes, national_by_year(data.national_series), base_year)
 
 
+def _all_releases(spark: SparkSession, input_dir: str) -> DataFrame:
+    rows = raw.read_table(spark, input_dir, raw.SERIES_OBSERVATIONS)
+    return staging.clean_observations(rows, staging.observation_rules(date.min), series.REVISION_ORDER)
+
+
 def _annual_means(data: Dataset) -> DataFrame:
     rules = staging.observation_rules(data.settings.start_date)
     return series.annual_means(staging.clean_observations(data.raw(raw.SERIES_OBSERVATIONS), rules))

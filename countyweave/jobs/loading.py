@@ -19,7 +19,7 @@ def load_dim_year(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Rebuild the year dimension from the health years and the year of the homelessness sheet."""
-    return Warehouse(spark, output_dir).reload(Dataset(spark, input_dir, settings).star.dim_year)
+    return Warehouse(spark, output_dir).reload(Dataset(spark, input_dir, settings).geography.dim_year)
 
 
 def load_dim_coc(
@@ -36,7 +36,6 @@ def load_bridge(
     data, warehouse = Dataset(spark, input_dir, settings), Warehouse(spark, output_dir)
     load = data.geography.bridge.materialized()
     pairs = count_tables(
-        spark,
         pairs_before={load.spec.name: data.crosswalk_percentages},
         pairs_after={load.spec.name: load.candidates},
     )

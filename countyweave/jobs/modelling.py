@@ -93,7 +93,7 @@ def cluster_housing_markets(
     """Sort the counties with an unbroken recent price history into types of market by their yearly growth."""
     axis_of = {year: f"growth_{year}" for year in range(first_year, last_year + 1)}
     axes = list(axis_of.values())
-    recent = Dataset(spark, input_dir).price_growth_between(first_year, last_year)
+    recent = Dataset(spark, input_dir).price_growth_in(axis_of.keys())
     points = pivot_mean(recent, ["county_fips"], "year", "growth_pct", axis_of).dropna()
     assigned = clustering.assign_clusters(points, "county_fips", axes, count, seed)
     means = TableStore(spark, output_dir).replace("housing_market_types", clustering.cluster_means(assigned, axes))

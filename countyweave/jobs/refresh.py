@@ -26,7 +26,7 @@ TASKS = {
 
 _STAGED_ROWS = {
     tables.STAGED_HEALTH: attrgetter("health"),
-    tables.STAGED_HOUSING: attrgetter("housing"),
+    tables.STAGED_HOUSING: attrgetter("housing_history"),
     tables.STAGED_HOMELESSNESS: attrgetter("homelessness"),
     tables.STAGED_CROSSWALK: attrgetter("crosswalk"),
 }
@@ -66,7 +66,6 @@ def refresh_strict(
     if published:
         warehouse.publish(validation.loads)
     counts = count_tables(
-        spark,
         candidate_count={load.spec.name: load.candidates for load in validation.loads},
         rejected_count=validation.rejected,
         stored_count=warehouse.star_tables(),

@@ -9,7 +9,6 @@ from countyweave.settings import DEFAULTS, Settings
 from countyweave.sources import raw
 from countyweave.storage.scratch import materialize
 from countyweave.storage.store import TableStore
-from countyweave.warehouse import Warehouse
 
 _KEEP_NULLS = {"ignoreNullFields": "false"}
 
@@ -27,12 +26,9 @@ def state_summary(
     return requests.filter_summary(summary, *filters)
 
 
-def stored_state_summary(
-    spark: SparkSession, input_dir: str, state: str | None = None, year: str | int | None = None
-) -> DataFrame:
-    """Report the state summary from a refreshed warehouse, reading only the year that is asked for."""
-    filters = requests.parse_arguments(spark, state, year)
-    return requests.filter_summary(reports.summarize_states(Warehouse(spark, input_dir).report_tables()), *filters)
+def state_summary_coverage(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Count the counties behind each figure of the state summary, since a mean may rest on very few."""
+    return reports.summary_coverage(Dataset(spark, input_dir, settings).report_tables)
 
 
 def state_summary_requests(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

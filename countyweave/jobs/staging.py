@@ -35,7 +35,8 @@ def stage_housing(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Replace the staging table that holds national series and county price indexes together."""
-    return TableStore(spark, output_dir).replace(tables.STAGED_HOUSING, Dataset(spark, input_dir, settings).housing)
+    housing = Dataset(spark, input_dir, settings).housing_history
+    return TableStore(spark, output_dir).replace(tables.STAGED_HOUSING, housing)
 
 
 def stage_homelessness(

@@ -52,7 +52,7 @@ def stream_annual_means(
     rows = raw.stream_table(spark, input_dir, raw.SERIES_OBSERVATIONS, pace.files_per_batch)
     rules = staging.observation_rules(settings.start_date)
     target = StreamTarget(TableStore(spark, output_dir), "live_annual_means", pace)
-    return queries.maintain_annual_means(staging.clean_observations(rows, rules, series.REVISION_ORDER), target)
+    return queries.AnnualMeans(staging.clean_observations(rows, rules, series.REVISION_ORDER), target).maintain()
 
 
 def stream_county_allocation(
@@ -65,7 +65,7 @@ def stream_county_allocation(
     """Keep county homelessness estimates current as counts and recounts arrive."""
     bridge = Dataset(spark, input_dir, settings).geography.bridge.accepted
     rows = raw.stream_table(spark, input_dir, raw.PIT_COUNTS, pace.files_per_batch)
-    sheets = staging.clean_homelessness(rows, carry=["landed_at", "row_id"])
+    sheets = staging.clean_homelessness(rows, carry=queries.ARRIVAL_ORDER)
     target = StreamTarget(TableStore(spark, output_dir), "live_county_homelessness", pace)
     return queries.maintain_county_estimates(sheets, bridge, target)
 

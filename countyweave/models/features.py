@@ -7,12 +7,12 @@ from countyweave.operators.frames import pivot_mean
 from countyweave.plans.health import county_measurements
 from countyweave.plans.homelessness import COC_YEAR
 from countyweave.plans.star import COUNTY_YEAR
+from countyweave.settings import SHELTERED_ONLY
 
 MENTAL_HEALTH = ["years_on", "growth", "usual_growth", "log_population"]
 HOMELESSNESS = ["above_recent", "above_usual", "drift", "sheltered_only", "growth_pct"]
 PRICE_GROWTH = ["growth_pct", "growth_before", "growth_two_before", "usual_growth"]
 
-SHELTERED_ONLY = "Sheltered-Only Count"
 MAX_SLEEP_PREDICTORS = 32
 # A measure with fewer rows than this share of the commonest one is most likely a misspelling.
 MIN_MEASURE_SHARE = 0.05

@@ -21,12 +21,18 @@ REPEATED_KEY = "repeated_key"
 
 @dataclass(frozen=True)
 class Field:
-    """A stored column. ``max_length`` limits text, not counting trailing spaces."""
+    """A stored column.
+
+    Attributes:
+        max_length: The limit for text, not counting trailing spaces.
+        references: The table whose key, a column of the same name, has to hold each non-null value.
+    """
 
     name: str
     type: str
     required: bool = False
     max_length: int | None = None
+    references: "TableSpec | None" = None
 
 
 @dataclass(frozen=True)
@@ -44,11 +50,25 @@ class TableSpec:
         """The column names, without the id."""
         return [column.name for column in self.fields]
 
+    @property
+    def stored_fields(self) -> tuple[Field, ...]:
+        """The columns as stored, with the id."""
+        return (Field("id", "bigint", required=True), *self.fields) if self.numbered else self.fields
+
     @property
     def schema(self) -> str:
         """The stored columns as a DDL string."""
-        columns = [f"{column.name} {column.type}" for column in self.fields]
-        return ", ".join(["id bigint", *columns] if self.numbered else columns)
+        return ", ".join(f"{column.name} {column.type}" for column in self.stored_fields)
+
+    @property
+    def unique_keys(self) -> list[tuple[str, ...]]:
+        """The primary key, then any other combination of columns that no two rows share."""
+        return [("id",), self.key] if self.numbered else [self.key]
+
+    @property
+    def references(self) -> dict[str, "TableSpec"]:
+        """For each column that points into another table, that table."""
+        return {column.name: column.references for column in self.fields if column.references is not None}
 
 
 @dataclass(frozen=True)
@@ -72,20 +92,21 @@ class Load:
         candidates: The offered rows, with their numbers not yet rounded.
         parents: For a column, the table that must hold each of its non-null values exactly once.
         keys_are_unique: The candidates were grouped by the key, so a check would find nothing.
-        is_materialized: The candidates are a written table.
+        written: The candidates as a written table, each with the ``reason`` that rejects it on its own.
     """
 
     spec: TableSpec
     candidates: DataFrame
     parents: Mapping[str, DataFrame] = field(default_factory=dict)
     keys_are_unique: bool = False
-    is_materialized: bool = False
+    written: DataFrame | None = None
 
     def materialized(self) -> "Load":
-        """The same load with its candidates computed once, for callers that look at them repeatedly."""
-        if self.is_materialized:
+        """The same load with its candidates computed and screened once, for callers that look repeatedly."""
+        if self.written is not None:
             return self
-        return replace(self, candidates=materialize(self.candidates, self.spec.name), is_materialized=True)
+        written = materialize(self._screened, self.spec.name)
+        return replace(self, candidates=written.drop("reason"), written=written)
 
     @property
     def is_fit(self) -> str:
@@ -96,30 +117,20 @@ class Load:
     def accepted(self) -> DataFrame:
         """The rows that the table takes, rounded into its column types."""
         stored = [f"{value} AS {name}" for name, value in self._stored_values.items()]
-        rows = self.candidates.where(self.is_fit)
-        for name, parent in self.parents.items():
-            known = rows.join(parent.select(name), name, "left_semi")
-            rows = known if name in self._required else known.unionByName(rows.where(f"{name} IS NULL"))
-        rows = rows.selectExpr(*stored)
+        rows = self._screened.where("reason IS NULL").selectExpr(*stored)
         if self.keys_are_unique:
             return rows
-        values = [F.expr(f"max({name}) AS {name}") for name in self.spec.columns if name not in self.spec.key]
+        values = [F.expr(f"first({name}) AS {name}") for name in self.spec.columns if name not in self.spec.key]
         per_key = rows.groupBy(*self.spec.key).agg(F.expr("count(*) AS _holders"), *values)
         return per_key.where("_holders = 1").selectExpr(*self.spec.columns)
 
     @cached_property
     def rejected(self) -> DataFrame:
         """The other candidates, as they were offered, each with the first ``reason`` that applies."""
-        rows, faults = self.candidates, list(self._faults)
-        for name, parent in self.parents.items():
-            rows = rows.join(parent.selectExpr(name, f"true AS _known_{name}"), name, "left")
-            faults.append(Fault(ORPHAN, name, f"{name} IS NOT NULL AND _known_{name} IS NULL"))
-        reasons = [f"if({fault.condition}, '{fault.problem}: {fault.column}', NULL)" for fault in faults]
-        judged = rows.selectExpr(*self.spec.columns, f"coalesce({', '.join([*reasons, 'string(NULL)'])}) AS reason")
-        faulty = judged.where("reason IS NOT NULL")
+        faulty = self._screened.where("reason IS NOT NULL")
         if self.keys_are_unique:
             return faulty
-        fit = judged.where("reason IS NULL")
+        fit = self._screened.where("reason IS NULL")
         clashing = spread_join(fit, repeated_keys(fit, self.spec.key), self.spec.key, "left_semi")
         return faulty.unionByName(clashing.withColumn("reason", F.lit(REPEATED_KEY)))
 
@@ -140,6 +151,18 @@ class Load:
         long = counts.unpivot("candidate_count", self._required, "column_name", "null_count")
         return long.select("column_name", "candidate_count", "null_count")
 
+    @cached_property
+    def _screened(self) -> DataFrame:
+        """The candidates, each with the first ``reason`` that rejects it whatever the others are, or null."""
+        if self.written is not None:
+            return self.written
+        rows, faults = self.candidates, list(self._faults)
+        for name, parent in self.parents.items():
+            rows = rows.join(parent.selectExpr(name, f"true AS _known_{name}"), name, "left")
+            faults.append(Fault(ORPHAN, name, f"{name} IS NOT NULL AND _known_{name} IS NULL"))
+        reasons = [f"if({fault.condition}, '{fault.problem}: {fault.column}', NULL)" for fault in faults]
+        return rows.selectExpr(*self.spec.columns, f"coalesce({', '.join([*reasons, 'string(NULL)'])}) AS reason")
+
     @cached_property
     def _required(self) -> list[str]:
         return [column.name for column in self.spec.fields if column.required]

@@ -57,18 +57,18 @@ def pivot_mean(rows: DataFrame, index: Sequence[str], by: str, value: str, names
     return rows.groupBy(*index).agg(*means)
 
 
-def count_tables(spark: SparkSession, **figures: Mapping[str, DataFrame]) -> DataFrame:
+def count_tables(**figures: Mapping[str, DataFrame]) -> DataFrame:
     """Count the rows of many tables in one job.
 
     Each keyword becomes a column, and maps a ``table_name`` to the rows to count for it. A table that
     is empty or is missing under a keyword counts 0.
     """
-    names = dict.fromkeys(name for tables in figures.values() for name in tables)
-    every_table = literal_rows(spark, [(name, None) for name in names], "table_name string, figure string")
-    tagged = [
-        rows.select(F.lit(name).alias("table_name"), F.lit(figure).alias("figure"))
-        for figure, tables in figures.items()
-        for name, rows in tables.items()
+    counted = [(figure, name) for figure, tables in figures.items() for name in tables]
+    tagged = stack(figures[figure][name].selectExpr(f"{tag} AS tag") for tag, (figure, name) in enumerate(counted))
+    counts = tagged.selectExpr(*(f"count_if(tag = {tag}) AS count_{tag}" for tag in range(len(counted))))
+    count_of = dict(zip(counted, counts.columns, strict=True))
+    lines = [
+        f"struct('{name}', {', '.join(count_of.get((figure, name), '0L') + f' AS {figure}' for figure in figures)})"
+        for name in dict.fromkeys(name for _, name in counted)
     ]
-    counts = [F.count_if(F.col("figure") == figure).alias(figure) for figure in figures]
-    return stack([every_table, *tagged]).groupBy("table_name").agg(*counts)
+    return counts.selectExpr(f"inline(array({', '.join(lines)}))").toDF("table_name", *figures)

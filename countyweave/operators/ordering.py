@@ -9,17 +9,19 @@ from countyweave.operators.frames import literal_rows
 from countyweave.storage.scratch import materialize
 
 TOP_SALTS = 256
+# Up to this count, Spark lets each task send only its own winners into a ranking window.
+GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
-def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], *extras: Column) -> DataFrame:
-    """The row of each key that is greatest in ``order``, with any ``extras`` aggregated over the key.
+def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], **totals: Column) -> DataFrame:
+    """The row of each key that is greatest in ``order``. Columns named in ``totals`` are aggregated instead.
 
-    This is an aggregate, so a hot key is reduced before the shuffle, and it also runs on a stream.
+    This is an aggregate, so a hot key is reduced before the shuffle.
     """
-    others = [name for name in rows.columns if name not in (*key, *order)]
-    latest = rows.groupBy(*key).agg(F.max(F.struct(*order, *others)).alias("_latest"), *extras)
-    restored = [name if name in key else f"_latest.{name}" for name in rows.columns]
-    return latest.select(*restored, *latest.columns[len(key) + 1 :])
+    others = [name for name in rows.columns if name not in (*key, *order, *totals)]
+    aggregated = [total.alias(name) for name, total in totals.items()]
+    latest = rows.groupBy(*key).agg(F.max(F.struct(*order, *others)).alias("_latest"), *aggregated)
+    return latest.select([name if name in (*key, *totals) else f"_latest.{name}" for name in rows.columns])
 
 
 def top_per_group(
@@ -27,12 +29,15 @@ def top_per_group(
 ) -> DataFrame:
     """The first ``count`` rows of each group, with their ``place`` from 1.
 
-    A group is cut into parts by the hash of ``identity``, and only the winners of the parts meet.
+    A group never meets whole in one task: only the winners of its parts do. The parts are the tasks that
+    hold its rows, or for a count too large for Spark to do that, slices by the hash of ``identity``.
     """
-    part = F.pmod(F.xxhash64(identity), F.lit(TOP_SALTS))
-    for scope in ([*group, part], group):
+    scopes = [group]
+    if count > int(rows.sparkSession.conf.get(GROUP_LIMIT_SETTING)):
+        scopes.insert(0, [*group, F.pmod(F.xxhash64(identity), F.lit(TOP_SALTS))])
+    for scope in scopes:
         place = F.row_number().over(Window.partitionBy(*scope).orderBy(*order))
-        rows = rows.withColumn("place", place).where(F.col("place") <= count)
+        rows = rows.withColumn("place", place).where(f"place <= {count:d}")
     return rows
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from countyweave.functions.aggregates import pearson, varies
 from countyweave.operators.frames import literal_rows
-from countyweave.operators.skew import with_group_totals
+from countyweave.operators.skew import deal_out, with_group_totals
 from countyweave.storage.scratch import materialize
 
 # Below this sum of squares, the intercepts have used up all variation of the regressor.
@@ -130,7 +130,8 @@ def bootstrap_pearson(rows: DataFrame, unit: str, x: str, y: str, resamples: int
     ).first()
     centred = rows.withColumns({"x": F.col("x") - F.lit(whole.mean_x), "y": F.col("y") - F.lit(whole.mean_y)})
     moments = {"n": "1D", "x": "x", "y": "y", "xx": "x * x", "yy": "y * y", "xy": "x * y"}
-    units = centred.groupBy(unit).agg(*(F.expr(f"sum({term}) AS {name}") for name, term in moments.items()))
+    sums = [F.expr(f"sum({term}) AS {name}") for name, term in moments.items()]
+    units = deal_out(centred.groupBy(unit).agg(*sums), unit)
     times = " ".join(f"WHEN chance < {bound!r}D THEN {draws}" for draws, bound in enumerate(_POISSON_CDF))
     correlations = (
         units.selectExpr("*", f"explode(sequence(1, {resamples:d})) AS resample")

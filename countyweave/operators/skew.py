@@ -15,12 +15,16 @@ def spread_join(many: DataFrame, few: DataFrame, keys: Sequence[str], how: str =
     Each row of ``many`` gets a salt from its own values, so that a retried task sends it to the same
     place, and ``few`` is repeated for every salt. The salt also brings both sides to the join straight
     from a shuffle, which is the only shape in which adaptive execution will split a partition that is
-    still too large. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    still too large. ``how`` is ``inner``, ``left``, ``right``, ``left_semi`` or ``left_anti``.
     """
     cores = many.sparkSession.sparkContext.defaultParallelism
     salts = min(MAX_SALTS, max(MIN_SALTS, cores // 3))
     salted = many.selectExpr("*", f"int(pmod(xxhash64(*), {salts})) AS _salt")
-    repeated = few.selectExpr("*", f"explode(sequence(0, {salts - 1})) AS _salt")
+    if how == "right":
+        # Only the salts in use, or each of the others would come out as a row without a match.
+        repeated = few.join(salted.select(*keys, "_salt").distinct(), list(keys), "left")
+    else:
+        repeated = few.selectExpr("*", f"explode(sequence(0, {salts - 1})) AS _salt")
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
@@ -30,3 +34,11 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) ->
     Rows with a null key belong to no group and get nulls.
     """
     return spread_join(rows, rows.groupBy(*keys).agg(*totals), keys, "left")
+
+
+def deal_out(rows: DataFrame, identity: str) -> DataFrame:
+    """Spread rows over all shuffle partitions, for work that is far heavier than their size suggests.
+
+    Left to itself, adaptive execution would merge such small partitions into a few long tasks.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), identity)

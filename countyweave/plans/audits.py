@@ -12,6 +12,8 @@ from countyweave.plans.staging import Rules
 
 # The band in which a CoC's weights count as summing to one.
 WEIGHT_SUM_BAND = (0.999, 1.001)
+# The band in which a county's percentages count as covering it once.
+COUNTY_SHARE_BAND = (99, 101)
 
 
 def _year_range() -> list[Column]:
@@ -57,6 +59,22 @@ def weight_check(crosswalk: DataFrame) -> DataFrame:
     return weight_sums(crosswalk).selectExpr("count(*) AS checked_cocs", "count_if(is_off) AS off_cocs")
 
 
+def county_shares(percentages: DataFrame) -> DataFrame:
+    """Per county, its CoCs, the percentage of it that they cover together and whether that is the whole.
+
+    A pair that is listed more than once counts with its largest percentage.
+    """
+    pairs = percentages.dropna(subset="coc_code").groupBy("county_fips", "coc_code")
+    counties = (
+        pairs.agg(F.expr("max(percentage) AS percentage"))
+        .groupBy("county_fips")
+        .agg(F.expr("count(*) AS coc_count"), F.expr("round(sum(percentage), 4) AS covered_pct"))
+    )
+    covered, (low, high) = F.col("covered_pct"), COUNTY_SHARE_BAND
+    status = F.when(covered < low, "under").when(covered > high, "over").otherwise("complete")
+    return counties.withColumn("status", status)
+
+
 def _by_coc(rows: DataFrame, other: DataFrame, how: str) -> DataFrame:
     return spread_join(rows, other.select("coc_code").distinct(), ["coc_code"], how)
 

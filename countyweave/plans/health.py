@@ -28,6 +28,11 @@ def county_measurements(health: DataFrame) -> DataFrame:
     return without_nation(health).where("county_fips IS NOT NULL AND year IS NOT NULL AND measure_id IS NOT NULL")
 
 
+def named_years(raw: DataFrame) -> list[int]:
+    """The distinct years of the raw rows. Years have four digits, which bounds the list."""
+    return sorted(raw.agg(F.collect_set(parse_year("data_year"))).first()[0])
+
+
 def populations(raw: DataFrame, by: Sequence[str]) -> DataFrame:
     """The largest positive ``population`` that any raw row states, per county or per county and year."""
     stated = raw.select(
@@ -38,14 +43,14 @@ def populations(raw: DataFrame, by: Sequence[str]) -> DataFrame:
     return stated.groupBy(*by).agg(F.expr("max(population) AS population")).where("population > 0")
 
 
-def latest_releases(raw: DataFrame) -> DataFrame:
-    """The newest release of each cell. One without a number stays, with a null value: it withdraws the cell."""
+def latest_releases(raw: DataFrame, numbers: Sequence[str] = ("data_value",)) -> DataFrame:
+    """The ``numbers`` of each cell's newest release. One without a value stays, as null: it withdraws the cell."""
     releases = raw.select(
         pad_county_code("location_id").alias("county_fips"),
         parse_year("data_year").alias("year"),
         "measure_id",
         "data_value_type",
-        parse_number("data_value").alias("data_value"),
+        *(parse_number(name).alias(name) for name in numbers),
         "row_id",
         "released_at",
     )
@@ -59,6 +64,29 @@ def newer_releases(arrived: DataFrame, stored: DataFrame) -> DataFrame:
     return compared.where(f"stored IS NULL OR {release} > stored").drop("stored")
 
 
+def clear_changes(raw: DataFrame) -> DataFrame:
+    """The changes between a county's successive estimates of a measure whose confidence intervals don't touch.
+
+    Only each cell's newest release counts, and only if its interval contains its value.
+    """
+    numbers = ["data_value", "low_confidence_limit", "high_confidence_limit"]
+    series = Window.partitionBy("county_fips", "measure_id", "data_value_type").orderBy("year")
+    apart = "low_confidence_limit > before.high_confidence_limit OR high_confidence_limit < before.low_confidence_limit"
+    return (
+        latest_releases(without_nation(raw), numbers)
+        .where("data_value BETWEEN low_confidence_limit AND high_confidence_limit")
+        .withColumn("before", F.lag(F.struct("year", *numbers)).over(series))
+        .where(apart)
+        .selectExpr(
+            *COUNTY_YEAR,
+            "measure_id",
+            "data_value",
+            "before.year AS previous_year",
+            "data_value - before.data_value AS change",
+        )
+    )
+
+
 def fact_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """The county-years that were added, removed or changed between two health facts, with both values."""
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from countyweave.functions.aggregates import weighted_mean
-from countyweave.functions.rounding import to_decimal
+from countyweave.functions.rounding import to_units
 from countyweave.operators.allocation import apportion, fit_rates
 from countyweave.operators.components import connected_components
 from countyweave.operators.constraints import Load
@@ -15,6 +15,7 @@ from countyweave.operators.ordering import latest_per_key
 from countyweave.operators.skew import spread_join, with_group_totals
 from countyweave.plans import tables
 from countyweave.plans.star import COUNTY_YEAR
+from countyweave.settings import FULL_COUNT
 from countyweave.storage.scratch import materialize
 
 PAIR = ["coc_code", "county_fips"]
@@ -70,6 +71,29 @@ def trends(history: DataFrame) -> DataFrame:
     )
 
 
+def state_estimates(history: DataFrame, bridge: DataFrame, dim_county: DataFrame) -> DataFrame:
+    """Per state and year, its CoCs, its share of their counts and the part of it that has no shelter.
+
+    That part is taken from full counts only, as a sheltered-only count says nothing about it. The bridge
+    is reduced to one weight per CoC and state before it meets the years.
+    """
+    located = spread_join(bridge, dim_county.select("county_fips", "state_abbr"), ["county_fips"])
+    weights = located.groupBy("coc_code", "state_abbr").agg(F.expr("sum(overlap_ratio) AS weight"))
+    comparable = f"count_type_flag = '{FULL_COUNT}' AND sheltered_count BETWEEN 0 AND total_homeless_count"
+    counts = history.selectExpr("*", f"if({comparable}, total_homeless_count, NULL) AS full_count")
+    unsheltered, counted = "double(sum(weight * (full_count - sheltered_count)))", "double(sum(weight * full_count))"
+    return (
+        weights.join(counts, "coc_code")
+        .groupBy("state_abbr", "year")
+        .agg(
+            F.expr("count(*) AS coc_count"),
+            F.expr("double(sum(weight * total_homeless_count)) AS estimated_homeless_count"),
+            F.expr("double(sum(weight * sheltered_count)) AS estimated_sheltered_count"),
+            F.expr(f"try_divide({unsheltered}, {counted}) AS unsheltered_share"),
+        )
+    )
+
+
 def coc_means(bridge: DataFrame, county_years: DataFrame, values: Sequence[str]) -> DataFrame:
     """Per CoC and year, the mean of each value over the counties that have it, weighted by their overlap."""
     means = [weighted_mean(name, "overlap_ratio").alias(name) for name in values]
@@ -96,7 +120,7 @@ def inhabited_overlaps(bridge: DataFrame, crosswalk: DataFrame, populations: Dat
     ``crosswalk`` has the published percentages, which say how much of a county's population to take.
     """
     percentages = crosswalk.groupBy(PAIR).agg(F.expr("max(percentage) AS percentage"))
-    residents = f"bigint({to_decimal('population * percentage / 100', 'decimal(18,0)')}) AS residents"
+    residents = f"{to_units('population * percentage / 100')} AS residents"
     overlaps = (
         spread_join(bridge.join(percentages, PAIR), populations, ["county_fips"])
         .selectExpr(*PAIR, residents)

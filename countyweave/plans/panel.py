@@ -138,10 +138,10 @@ def growth_effects(panel: DataFrame) -> DataFrame:
     )
 
 
-def peers(panel: DataFrame, year: int, count: int) -> DataFrame:
-    """Each county's most similar counties of a year by standardized mental health, price growth and log size."""
+def peers(panel_year: DataFrame, count: int) -> DataFrame:
+    """Each county's most similar counties in one year, by standardized mental health, price growth and log size."""
     axes = ["poor_mental_health_pct", "growth_pct", "log_population"]
-    described = panel.where(F.col("year") == year).withColumn("log_population", F.ln("population"))
+    described = panel_year.withColumn("log_population", F.ln("population"))
     counties = materialize(described.select("county_fips", *axes).dropna(), "counties")
     scales = counties.agg(*(F.struct(F.avg(name), F.stddev_pop(name)).alias(name) for name in axes)).first()
     standardized = [

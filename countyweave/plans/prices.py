@@ -7,11 +7,13 @@ can. Windows here run over one county's or state's yearly rows, which the calend
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from countyweave.functions.rounding import to_decimal, to_places
+from countyweave.functions.rounding import to_places
 from countyweave.plans.reports import with_state
 from countyweave.plans.star import COUNTY_YEAR
 
 LOAN_MONTHS = 360
+# The largest index that the housing fact can store.
+MAX_INDEX = 99_999_999.99
 
 
 def _county_history() -> WindowSpec:
@@ -25,14 +27,15 @@ def _in_base_year(value: str, base_year: int) -> Column:
 
 def _with_previous_index(indexes: DataFrame) -> DataFrame:
     """Add the index of the ``previous`` calendar year, which is null after a gap."""
-    return indexes.withColumn("previous", F.max("housing_price_index").over(_county_history().rangeBetween(-1, -1)))
+    year_before, index_before = (F.lag(name).over(_county_history()) for name in ("year", "housing_price_index"))
+    return indexes.withColumn("previous", F.when(year_before == F.expr("year - 1"), index_before))
 
 
 def annual_indexes(hpi: DataFrame) -> DataFrame:
     """One two-place index per county and year. Indexes that aren't positive or can't be stored are left out."""
-    index = F.expr(f"double({to_decimal('avg(value)', 'decimal(10,2)')}) AS housing_price_index")
+    index = F.expr(f"{to_places('avg(value)', 2)} AS housing_price_index")
     dated = hpi.where("county_fips IS NOT NULL AND year IS NOT NULL")
-    return dated.groupBy(COUNTY_YEAR).agg(index).where("housing_price_index > 0")
+    return dated.groupBy(COUNTY_YEAR).agg(index).where(f"housing_price_index BETWEEN 0.01D AND {MAX_INDEX}D")
 
 
 def with_growth(indexes: DataFrame) -> DataFrame:
@@ -63,6 +66,26 @@ def fill_gaps(indexes: DataFrame) -> DataFrame:
     )
 
 
+def deepest_falls(indexes: DataFrame) -> DataFrame:
+    """For each county whose prices ever fell, the deepest fall from an earlier peak and the year it was made up.
+
+    Of equally deep falls the first counts. ``recovery_year`` is null while prices remain below the peak.
+    """
+    history = _county_history()
+    record_year = F.expr("if(housing_price_index = peak, year, NULL)")
+    falls = (
+        indexes.withColumn("peak", F.max("housing_price_index").over(history))
+        .withColumn("peak_year", F.max(record_year).over(history))
+        .withColumn("recovery_year", F.min(record_year).over(history.orderBy(F.desc("year"))))
+        .where("housing_price_index < peak")
+        .withColumn("drawdown_pct", F.expr(to_places("100 * (1 - housing_price_index / peak)", 4)))
+        .withColumn("place", F.row_number().over(history.orderBy(F.desc("drawdown_pct"), "year")))
+    )
+    return falls.where("place = 1").selectExpr(
+        "county_fips", "peak_year", "year AS trough_year", "drawdown_pct", "recovery_year"
+    )
+
+
 def chain_state_indexes(indexes: DataFrame, dim_county: DataFrame) -> DataFrame:
     """A state index chained from the geometric mean growth of the counties present in both years of a link."""
     links = with_state(_with_previous_index(indexes).where("previous IS NOT NULL"), dim_county)

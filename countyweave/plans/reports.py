@@ -1,6 +1,6 @@
 """Reports over the star schema."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from countyweave.functions.aggregates import exact_mean
@@ -34,14 +34,19 @@ def with_state(rows: DataFrame, dim_county: DataFrame) -> DataFrame:
     return rows.join(dim_county.select("county_fips", "state_abbr"), "county_fips")
 
 
-def summarize_states(star: ReportTables) -> DataFrame:
-    """Health, housing cost and estimated homelessness per state and year, over counties with a health row.
+def _by_state_and_year(star: ReportTables) -> GroupedData:
+    """The county-years that have a health row, with their housing costs and estimated homelessness.
 
     Homelessness is brought to one row per county and year before it is joined, so a county in several
-    CoCs counts once in every mean. A measure without values is null, never 0.
+    CoCs counts once.
     """
     allocation = allocate_to_counties(star.bridge, star.fact_homelessness)
     county_years = star.county_health.join(star.fact_housing, COUNTY_YEAR, "left").join(allocation, COUNTY_YEAR, "left")
+    return county_years.groupBy(F.expr("state_abbr AS state"), "year")
+
+
+def summarize_states(star: ReportTables) -> DataFrame:
+    """Health, housing cost and estimated homelessness per state and year. A measure without values is null."""
     figures = {
         "average_poor_mental_health_pct": exact_mean("poor_mental_health_pct"),
         "average_poor_sleep_pct": exact_mean("poor_sleep_pct"),
@@ -50,15 +55,27 @@ def summarize_states(star: ReportTables) -> DataFrame:
         "average_rent": exact_mean("average_rent"),
         "estimated_homeless_count": F.expr("round(sum(estimated_homeless_count), 2)"),
     }
-    return county_years.groupBy(F.expr("state_abbr AS state"), "year").agg(
+    return _by_state_and_year(star).agg(
         F.expr("count(*) AS county_count"),
         *(figure.cast("double").alias(name) for name, figure in figures.items()),
     )
 
 
+def summary_coverage(star: ReportTables) -> DataFrame:
+    """Per row of the state summary, how many of its counties have each of the values that it reports."""
+    return _by_state_and_year(star).agg(
+        F.expr("count(*) AS county_count"),
+        F.expr("count(poor_mental_health_pct) AS mental_health_counties"),
+        F.expr("count(poor_sleep_pct) AS sleep_counties"),
+        F.expr("count(housing_price_index) AS price_counties"),
+        F.expr("count(estimated_homeless_count) AS homelessness_counties"),
+    )
+
+
 def detail_counties(star: ReportTables) -> DataFrame:
     """Each county-year with health and housing, once per overlapping CoC, with that CoC's whole total."""
-    overlaps = star.county_health.join(star.fact_housing, COUNTY_YEAR).join(star.bridge, "county_fips", "left")
+    county_years = star.county_health.join(star.fact_housing, COUNTY_YEAR).drop("id")
+    overlaps = spread_join(star.bridge, county_years, ["county_fips"], "right")
     counted = spread_join(overlaps, star.fact_homelessness, ["coc_code", "year"], "left")
     return counted.select("county_fips", "coc_code", "county_name", "state_abbr", *DETAIL_VALUES)
 

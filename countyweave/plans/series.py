@@ -50,6 +50,23 @@ def fill_months(observations: DataFrame) -> DataFrame:
     return filled.withColumn("year_ratio", F.try_divide("value", year_before))
 
 
+def revision_sizes(observations: DataFrame) -> DataFrame:
+    """Per series, its dates, those whose latest value differs from the first release, and by how much.
+
+    The three sizes are over the revised dates. A ``mean_revision`` far from zero shows a biased first release.
+    """
+    release = f"struct({', '.join(REVISION_ORDER)})"
+    revision = F.expr(f"max_by(value, {release}) - min_by(value, {release}) AS revision")
+    days = observations.groupBy("series_id", "day").agg(revision).withColumn("revision", F.nullifzero("revision"))
+    return days.groupBy("series_id").agg(
+        F.expr("count(*) AS date_count"),
+        F.expr("count(revision) AS revised_dates"),
+        F.expr("avg(revision) AS mean_revision"),
+        F.expr("avg(abs(revision)) AS mean_absolute_revision"),
+        F.expr("max(abs(revision)) AS largest_revision"),
+    )
+
+
 def most_local_context(county_years: DataFrame, means: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per county-year, the mortgage rate and the rent from county series, else state ones, else national ones.
 

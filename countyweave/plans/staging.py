@@ -7,7 +7,7 @@ front, such as a file or row id.
 """
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
 from functools import reduce
 
@@ -86,6 +86,11 @@ def _kept(raw: DataFrame, needed: Sequence[str], rules: Rules) -> DataFrame:
     return raw.where(reduce(operator.and_, rules.values()))
 
 
+def of_years(raw: DataFrame, year_cell: str, years: Iterable[int]) -> DataFrame:
+    """The raw rows of some years. Unlike a filter on the parsed year, this one reaches the scan."""
+    return raw.where(F.col(year_cell).isin([f"{year:04d}" for year in sorted(set(years))]))
+
+
 def clean_health(raw: DataFrame, *value_types: str, carry: Sequence[str] = ()) -> DataFrame:
     """Health estimates of the given value types, one row per raw row, national rows included."""
     return _kept(raw, HEALTH_CELLS, health_rules(*value_types)).select(

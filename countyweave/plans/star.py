@@ -11,6 +11,7 @@ from countyweave.operators.constraints import Load, aggregate_with_dimension
 from countyweave.operators.frames import literal_rows, pivot_mean
 from countyweave.operators.skew import spread_join
 from countyweave.plans import tables
+from countyweave.session import in_parallel
 from countyweave.settings import HEALTH_MEASURES, NATION, NATIONAL_MEASURES, Settings
 from countyweave.storage.scratch import materialize
 
@@ -18,7 +19,7 @@ COUNTY_YEAR = ["county_fips", "year"]
 
 
 class Staged(Protocol):
-    """The four staging tables, whether stored or derived on the fly."""
+    """The four staging tables, whether stored or derived on the fly. Years that aren't loaded may be absent."""
 
     health: DataFrame
     housing: DataFrame
@@ -50,7 +51,7 @@ def digest_health(health: DataFrame, value_type: str) -> DataFrame:
     for measure, name in HEALTH_MEASURES.items():
         parts.append(F.expr(f"sum(if(measure_id = '{measure}', data_value, NULL)) AS {name}_sum"))
         parts.append(F.expr(f"count_if(measure_id = '{measure}') AS {name}_rows"))
-    of_type = without_nation(health).where(F.col("data_value_type") == value_type)
+    of_type = health.where(F.col("data_value_type") == value_type)
     return of_type.groupBy("county_fips", "county_name", "state_abbr", "year").agg(*parts)
 
 
@@ -66,7 +67,7 @@ def _measured(county_years: DataFrame) -> DataFrame:
 
 def county_health(health: DataFrame, value_type: str) -> DataFrame:
     """The rows of the health fact with their county's name and state, without building either table first."""
-    digest = digest_health(health, value_type)
+    digest = digest_health(without_nation(health), value_type)
     county_years = aggregate_with_dimension(digest, tables.DIM_COUNTY, ["year"], *_health_values(value_type))
     return Load(tables.COUNTY_HEALTH, _measured(county_years), keys_are_unique=True).accepted
 
@@ -93,10 +94,11 @@ def county_housing(housing: DataFrame, years: Sequence[int]) -> DataFrame:
 
 
 class Geography:
-    """The loads that tie homelessness counts to counties. They need no health values, only the places."""
+    """The dimensions, and the loads that tie homelessness counts to counties. None needs a health value."""
 
-    def __init__(self, staged: Staged):
+    def __init__(self, staged: Staged, settings: Settings):
         self.staged = staged
+        self.settings = settings
 
     @cached_property
     def county_rows(self) -> DataFrame:
@@ -108,6 +110,13 @@ class Geography:
         """Counties. A code with two valid spellings is rejected rather than guessed."""
         return Load(tables.DIM_COUNTY, self.county_rows.select(tables.DIM_COUNTY.columns).distinct())
 
+    @cached_property
+    def dim_year(self) -> Load:
+        """The years of the health rows, and the year of the homelessness sheet."""
+        years = self.county_rows.select("year")
+        sheet_year = literal_rows(years.sparkSession, [(self.settings.sheet_year,)], years.schema)
+        return Load(tables.DIM_YEAR, years.union(sheet_year).distinct(), keys_are_unique=True)
+
     @cached_property
     def dim_coc(self) -> Load:
         """Continuums of Care, the regions for which homelessness is counted."""
@@ -141,21 +150,15 @@ class StarSchema(Geography):
     rows were pruned against the dimension, or the dimension was drawn from the same rows.
     """
 
-    def __init__(self, staged: Staged, settings: Settings):
-        super().__init__(staged)
-        self.settings = settings
-
     @cached_property
-    def county_rows(self) -> DataFrame:
-        """The digest of the health rows."""
+    def health_digest(self) -> DataFrame:
+        """The digest of all health rows, as a written table."""
         return materialize(digest_health(self.staged.health, self.settings.value_type), "health-digest")
 
     @cached_property
-    def dim_year(self) -> Load:
-        """The years of the health rows, and the year of the homelessness sheet."""
-        years = self.county_rows.select("year")
-        sheet_year = literal_rows(years.sparkSession, [(self.settings.sheet_year,)], years.schema)
-        return Load(tables.DIM_YEAR, years.union(sheet_year).distinct(), keys_are_unique=True)
+    def county_rows(self) -> DataFrame:
+        """The counties' part of the digest."""
+        return without_nation(self.health_digest)
 
     @cached_property
     def fact_health(self) -> Load:
@@ -185,6 +188,13 @@ class StarSchema(Geography):
             self.fact_homelessness,
         ]
 
+    def materialized_loads(self) -> list[Load]:
+        """Compute all seven loads now. The dimensions go first, so that the others read them as written."""
+        spark = self.county_rows.sparkSession
+        dimensions = [self.dim_county, self.dim_year, self.dim_coc]
+        self.dim_county, self.dim_year, self.dim_coc = in_parallel(spark, Load.materialized, dimensions)
+        return in_parallel(spark, Load.materialized, self.loads)
+
 
 def direct_report_tables(staged: Staged, settings: Settings) -> ReportTables:
     """The tables for reports that don't go through a stored warehouse, as one plan that writes nothing.
@@ -192,7 +202,7 @@ def direct_report_tables(staged: Staged, settings: Settings) -> ReportTables:
     The bridge and the housing rows aren't pruned against the county and year dimensions. No report can
     tell, as they are looked up only by the counties and years of the health fact, which are all known.
     """
-    geography = Geography(staged)
+    geography = Geography(staged, settings)
     housing = county_housing(staged.housing, settings.housing_years)
     return ReportTables(
         county_health(staged.health, settings.value_type),

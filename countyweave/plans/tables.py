@@ -23,19 +23,14 @@ STAGING_SCHEMAS = {
     STAGED_CROSSWALK: "coc_code string, county_fips string, overlap_ratio double",
 }
 
-_COUNTY = Field("county_fips", "string", required=True, max_length=5)
 _COC = Field("coc_code", "string", required=True, max_length=10)
 _YEAR = Field("year", "int", required=True)
 _COUNTS = (Field("total_homeless_count", "int"), Field("sheltered_count", "int"))
 
-# A code that points into a dimension needs no length limit of its own: the dimension has judged it.
-_KNOWN_COUNTY = Field("county_fips", "string", required=True)
-_KNOWN_COC = Field("coc_code", "string", required=True)
-
 DIM_COUNTY = TableSpec(
     "dim_county",
     (
-        _COUNTY,
+        Field("county_fips", "string", required=True, max_length=5),
         Field("county_name", "string", required=True, max_length=100),
         Field("state_abbr", "string", required=True, max_length=2),
     ),
@@ -47,6 +42,12 @@ DIM_COC = TableSpec(
     (_COC, Field("coc_name", "string", required=True, max_length=150)),
     key=("coc_code",),
 )
+
+# A code that points into a dimension needs no length limit of its own: the dimension has judged it.
+_KNOWN_COUNTY = Field("county_fips", "string", required=True, references=DIM_COUNTY)
+_KNOWN_COC = Field("coc_code", "string", required=True, references=DIM_COC)
+_KNOWN_YEAR = Field("year", "int", required=True, references=DIM_YEAR)
+
 BRIDGE = TableSpec(
     "bridge_coc_county",
     (_KNOWN_COC, _KNOWN_COUNTY, Field("overlap_ratio", "decimal(5,4)", required=True)),
@@ -56,7 +57,7 @@ FACT_HEALTH = TableSpec(
     "fact_mental_health",
     (
         _KNOWN_COUNTY,
-        _YEAR,
+        _KNOWN_YEAR,
         Field("poor_mental_health_pct", "decimal(5,2)"),
         Field("poor_sleep_pct", "decimal(5,2)"),
         Field("data_value_type", "string", max_length=30),
@@ -68,8 +69,8 @@ FACT_HEALTH = TableSpec(
 FACT_HOUSING = TableSpec(
     "fact_housing",
     (
-        Field("county_fips", "string"),
-        _YEAR,
+        Field("county_fips", "string", references=DIM_COUNTY),
+        _KNOWN_YEAR,
         Field("rate_geography_level", "string", required=True, max_length=10),
         Field("housing_price_index", "decimal(10,2)"),
         Field("mortgage_rate_30yr", "decimal(5,2)"),
@@ -81,7 +82,7 @@ FACT_HOUSING = TableSpec(
 )
 FACT_HOMELESSNESS = TableSpec(
     "fact_homelessness",
-    (_KNOWN_COC, _YEAR, *_COUNTS),
+    (_KNOWN_COC, _KNOWN_YEAR, *_COUNTS),
     key=("coc_code", "year"),
     numbered=True,
     partition_by=("year",),

@@ -1,7 +1,8 @@
 """Starting a Spark session and running independent actions on it side by side."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -16,6 +17,7 @@ RECOMMENDED = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -28,6 +30,19 @@ def start_session(name: str = "countyweave", config: Mapping[str, str] | None =
     return SparkSession.builder.appName(name).config(map={**RECOMMENDED, **(config or {})}).getOrCreate()
 
 
+@contextmanager
+def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, apply those ``settings`` that the session has no value of its own for."""
+    unchosen = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unchosen:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unchosen:
+            spark.conf.unset(name)
+
+
 def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Apply ``action`` to all items at once, so that small Spark jobs don't leave the cluster idle.
 

@@ -1,10 +1,12 @@
 """Tables in a relational database, over JDBC."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from contextlib import closing
 from dataclasses import dataclass, field
 from itertools import pairwise
 from urllib.parse import unquote, urlsplit
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from countyweave.storage import paths
@@ -12,6 +14,7 @@ from countyweave.storage.scratch import runs_locally, scratch_dir
 
 SETTING_PREFIX = "spark.countyweave.jdbc."
 ROWS_PER_EXCHANGE = 10_000
+WRITE_ATTEMPTS = 3
 
 
 @dataclass(frozen=True)
@@ -37,13 +40,31 @@ class Database:
         address = url or setting("url") or _embedded_url(spark)
         return cls(spark, address, credentials, int(setting("connections") or cls.connections))
 
-    def replace(self, table: str, rows: DataFrame) -> None:
-        """Replace a table, schema included."""
-        self._write(table, rows, "overwrite")
+    def has(self, table: str) -> bool:
+        """Whether the table can be read. No catalog query is common to all databases."""
+        try:
+            self.execute([f"SELECT 1 FROM {table} WHERE 1 = 0"])
+        except Py4JJavaError:
+            return False
+        return True
+
+    def replace(self, table: str, rows: DataFrame, column_types: Mapping[str, str] | None = None) -> None:
+        """Replace a table, schema included. ``column_types`` overrides the types that Spark would choose.
+
+        Every task commits on its own, so one that is lost just after its commit and then repeated leaves
+        its rows twice. That shows in the count, and the table is written anew.
+        """
+        declared = ", ".join(f"{name} {kind}" for name, kind in (column_types or {}).items())
+        sent = rows.count()
+        for _ in range(WRITE_ATTEMPTS):
+            self._write(table, rows, "overwrite", {"createTableColumnTypes": declared} if declared else {})
+            if (arrived := self.count(table)) == sent:
+                return
+        raise RuntimeError(f"{sent} rows were sent to {table}, but it holds {arrived}")
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows to a table by column name."""
-        self._write(table, rows, "append")
+        self._write(table, rows, "append", {})
 
     def read(self, table: str, split_by: str | None = None, cuts: Sequence[float] = ()) -> DataFrame:
         """Read a table, in one task per range between the ``cuts`` of the numeric column ``split_by``.
@@ -53,7 +74,7 @@ class Database:
         """
         ranges = None
         if split_by is not None and cuts:
-            column, bounds = self._quoted(split_by), [f"{cut:.16e}" for cut in sorted(set(cuts))]
+            column, bounds = self.quoted(split_by), [f"{cut:.16e}" for cut in sorted(set(cuts))]
             ranges = [
                 f"{column} < {bounds[0]} OR {column} IS NULL",
                 *(f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(bounds)),
@@ -65,15 +86,37 @@ class Database:
         """Have the database run a query of its own dialect."""
         return self.spark.read.format("jdbc").options(url=self.url, query=sql, **self._options).load()
 
+    def count(self, table: str) -> int:
+        """Have the database count a table's rows."""
+        return int(self.query(f"SELECT count(*) AS row_count FROM {table}").first()[0])
+
+    def execute(self, statements: Iterable[str]) -> None:
+        """Run statements as one transaction, which Spark's own reader and writer cannot do."""
+        java = self.spark._jvm.java
+        login = java.util.Properties()
+        login.update(self.credentials)
+        with closing(java.sql.DriverManager.getConnection(self.url, login)) as connection:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    with closing(connection.createStatement()) as cursor:
+                        cursor.execute(statement)
+            except BaseException:
+                connection.rollback()
+                raise
+            connection.commit()
+
+    def quoted(self, *names: str) -> str:
+        """A list of column names, quoted as Spark quotes them in the tables that it creates."""
+        mark = "`" if self.url.startswith(("jdbc:mysql:", "jdbc:mariadb:")) else '"'
+        return ", ".join(f"{mark}{name}{mark}" for name in names)
+
     @property
     def _options(self) -> dict[str, str]:
         return {**self.credentials, "batchsize": str(ROWS_PER_EXCHANGE), "fetchsize": str(ROWS_PER_EXCHANGE)}
 
-    def _write(self, table: str, rows: DataFrame, mode: str) -> None:
-        rows.write.jdbc(self.url, table, mode, {**self._options, "numPartitions": str(self.connections)})
-
-    def _quoted(self, name: str) -> str:
-        return f"`{name}`" if self.url.startswith(("jdbc:mysql:", "jdbc:mariadb:")) else f'"{name}"'
+    def _write(self, table: str, rows: DataFrame, mode: str, options: Mapping[str, str]) -> None:
+        rows.repartition(self.connections).write.jdbc(self.url, table, mode, {**self._options, **options})
 
 
 def _embedded_url(spark: SparkSession) -> str:

@@ -21,8 +21,9 @@ NULL_TOKENS = ("", "NA", "N/A", "n/a", "NULL", "NaN")
 # Only a quote at the start of a cell opens a quotation. Possessive quantifiers keep matching linear.
 _CELL = r'(?:"(?:[^"]++|"")*+"|(?!"))[^,\r\n]*+'
 _QUOTED_CELL = r'(?s)"((?:[^"]++|"")*+)"(.*)'
-_RECORD = rf"(?=[^\r\n]){_CELL}(?:,{_CELL})*+"
-_WHOLE_FILE = rf"\A{_CELL}(?:[,\r\n]{_CELL})*+\z"
+_WHOLE_RECORD = rf"\A{_CELL}(?:,{_CELL})*+\z"
+# Plain runs, quotations and stray quotes up to a line break. An open quotation takes the rest of the file.
+_RECORD = r'(?:[^"\r\n]++|(?<![^,\r\n])"(?:[^"]++|"")*+"?|")++'
 
 # Windows-1252 is Latin-1 but for the bytes 0x80 to 0x9F, five of which mean nothing.
 _HIGH_BYTES = {chr(code): bytes([code]).decode(WINDOWS_1252, "ignore") for code in range(0x80, 0xA0)}
@@ -41,7 +42,9 @@ def decode(content: str, encoding: str) -> Column:
 
 
 def _cells(record: Column) -> Column:
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_CELL}),"))
+    """The cells with their quotes still on. Most records have none, and a plain split is far cheaper."""
+    matched = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_CELL}),"))
+    return F.when(record.contains('"'), matched).otherwise(F.split(record, ","))
 
 
 def _unquoted(cell: Column) -> Column:
@@ -49,8 +52,8 @@ def _unquoted(cell: Column) -> Column:
     return F.when(cell.startswith('"'), F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)).otherwise(cell)
 
 
-def _value(position: int) -> Column:
-    cell = F.expr(f"get(cells, positions[{position}] - 1)")
+def _value(position: Column) -> Column:
+    cell = F.try_element_at("cells", position)
     return F.when(~cell.isin(*NULL_TOKENS, *(f'"{token}"' for token in NULL_TOKENS)), _unquoted(cell))
 
 
@@ -61,26 +64,25 @@ def parse_csv(files: DataFrame, columns: Mapping[str, str], encoding: str = UTF_
     may hold commas, doubled quotes and line breaks.
     """
     texts = without_byte_order_mark(files).withColumn("text", decode("file_bytes", encoding))
-    text = F.col("text")
-    damage = (
+    reason = (
         F.when(F.isnull("file_bytes"), NO_CONTENT)
-        .when(F.isnull(text), UNDECODABLE)
-        .when(~text.rlike(_WHOLE_FILE), OPEN_QUOTE)
+        .when(F.isnull("records"), UNDECODABLE)
+        .when(~F.expr("try_element_at(records, -1)").rlike(_WHOLE_RECORD), OPEN_QUOTE)
+        .when(F.expr("coalesce(array_min(positions), 0) = 0"), MISSING_HEADER)
     )
-    split = texts.select(
-        *FILE_COLUMNS, damage.alias("reason"), F.regexp_extract_all(text, F.lit(_RECORD), 0).alias("records")
-    )
-    positions = F.array(*(F.array_position("header", header).cast("int") for header in columns))
-    lacks_header = F.expr("coalesce(array_min(positions), 0) = 0")
     headed = (
-        split.withColumn("header", F.transform(_cells(F.get("records", 0)), _unquoted))
-        .withColumn("positions", positions)
-        .withColumn("reason", F.coalesce("reason", F.when(lacks_header, MISSING_HEADER)))
+        texts.withColumn("records", F.regexp_extract_all("text", F.lit(_RECORD), 0))
+        .withColumn("header", F.transform(_cells(F.get("records", 0)), _unquoted))
+        .withColumn("positions", F.array(*(F.array_position("header", header).cast("int") for header in columns)))
+        .withColumn("reason", reason)
     )
     body = "explode_outer(if(reason IS NULL, slice(records, 2, size(records)), NULL)) AS record"
+    # One loop over the positions. An expression per column would make more code than the JVM compiles.
+    values = F.when(F.isnull("reason"), F.transform("positions", _value))
     return (
         headed.selectExpr(*FILE_COLUMNS, "reason", "positions", body)
         .where("reason IS NOT NULL OR record IS NOT NULL")
         .withColumn("cells", _cells(F.col("record")))
-        .select(*FILE_COLUMNS, "reason", *(_value(at).alias(name) for at, name in enumerate(columns.values())))
+        .withColumn("picked", values)
+        .selectExpr(*FILE_COLUMNS, "reason", *(f"picked[{at}] AS {name}" for at, name in enumerate(columns.values())))
     )

@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from countyweave.operators.skew import deal_out, with_group_totals
 from countyweave.sources import raw
 from countyweave.storage import paths
 from countyweave.storage.scratch import materialize
@@ -36,7 +37,8 @@ def read_feed(spark: SparkSession, input_dir: str, feed: str) -> DataFrame:
     input_dir = input_dir.rstrip("/")
     if paths.exists(spark, raw.table_path(input_dir, raw.SOURCE_FILES)):
         table = raw.read_table(spark, input_dir, raw.SOURCE_FILES)
-        return table.where(F.col("feed") == feed).select(*FILE_COLUMNS, "file_bytes")
+        # A feed's files may sit together in a few row groups, and parsing one costs far more than moving it.
+        return deal_out(table.where(F.col("feed") == feed).select(*FILE_COLUMNS, "file_bytes"), "file_id")
     by_feed = any(paths.exists(spark, f"{input_dir}/{name}") for name in FEEDS)
     return read_folder(spark, f"{input_dir}/{feed}" if by_feed else input_dir)
 
@@ -72,3 +74,25 @@ def separate(parser_output: DataFrame) -> Parsed:
         records=rows.where("reason IS NULL").drop("reason"),
         unreadable=rows.where("reason IS NOT NULL").select(*FILE_COLUMNS, "reason"),
     )
+
+
+def inventory(files: DataFrame, parser_output: DataFrame) -> DataFrame:
+    """Per file, its size, its records or the ``reason`` why it has none, and the file that it is a ``copy_of``.
+
+    Of the files with the same content, the one with the smallest id counts as the original.
+    """
+    digests = files.selectExpr(
+        "file_id", "file_name", "bigint(octet_length(file_bytes)) AS byte_count", "sha2(file_bytes, 256) AS digest"
+    )
+    compared = with_group_totals(materialize(digests, "digests"), ["digest"], F.expr("min(file_id) AS original"))
+    outcomes = parser_output.groupBy("file_id").agg(
+        F.expr("count_if(reason IS NULL) AS record_count"), F.expr("max(reason) AS reason")
+    )
+    return compared.join(outcomes, "file_id", "left").selectExpr(
+        "file_id",
+        "file_name",
+        "byte_count",
+        "coalesce(record_count, 0) AS record_count",
+        "reason",
+        "nullif(original, file_id) AS copy_of",
+    )

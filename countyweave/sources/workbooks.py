@@ -36,8 +36,7 @@ class UnreadableWorkbook(Exception):
 def parse_workbooks(files: DataFrame, sheet: str, header_row: int, columns: Mapping[str, str]) -> DataFrame:
     """Parse one sheet of each workbook into text columns. ``columns`` maps needed headers to column names.
 
-    The files are dealt out over the cluster first, as parsing one costs far more than moving it. A task
-    holds the rows of one sheet at a time, which the format limits to about a million.
+    A task holds the rows of one sheet at a time, which the format limits to about a million.
     """
     headers, names = list(columns), ["reason", *columns.values()]
 
@@ -54,27 +53,27 @@ def parse_workbooks(files: DataFrame, sheet: str, header_row: int, columns: Mapp
                     yield pa.RecordBatch.from_arrays([*origin.columns, *cells], [*FILE_COLUMNS, *names])
 
     schema = ", ".join(["file_id bigint", *(f"{name} string" for name in (*FILE_COLUMNS[1:], *names))])
-    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return files.repartition(tasks, "file_id").mapInArrow(parse, schema)
+    return files.mapInArrow(parse, schema)
 
 
 def read_sheet(content: bytes | None, sheet: str, header_row: int, headers: Sequence[str]) -> list[tuple]:
     """The cells under ``headers``, as text, for every row of the sheet below ``header_row``."""
     if content is None:
         raise UnreadableWorkbook(NO_CONTENT)
-    positions, rows = None, []
+    wanted, rows = None, []
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            for number, cells in _sheet_rows(archive, sheet):
+            part, shared = _find_sheet(archive, sheet)
+            for number, cells in _sheet_rows(archive, part):
                 if number == header_row:
-                    position_of = {text: position for position, text in reversed(cells.items())}
-                    if position_of.keys() >= set(headers):
-                        positions = [position_of[header] for header in headers]
-                elif positions is not None:
-                    rows.append(tuple(cells.get(position) for position in positions))
+                    column_of = {_cell_text(cell, shared): column for column, cell in reversed(cells.items())}
+                    if column_of.keys() >= set(headers):
+                        wanted = [column_of[header] for header in headers]
+                elif wanted is not None:
+                    rows.append(tuple([_cell_text(cells.get(column), shared) for column in wanted]))
     except _DAMAGE as error:
         raise UnreadableWorkbook(INVALID_WORKBOOK) from error
-    if positions is None:
+    if wanted is None:
         raise UnreadableWorkbook(MISSING_HEADER)
     return rows
 
@@ -89,8 +88,8 @@ def _related_parts(archive: zipfile.ZipFile, part: str) -> dict[str, str]:
     return targets
 
 
-def _sheet_rows(archive: zipfile.ZipFile, sheet: str) -> Iterator[tuple[int, dict[int, str | None]]]:
-    """The sheet's rows as their number and their cells by column number."""
+def _find_sheet(archive: zipfile.ZipFile, sheet: str) -> tuple[str, list[str]]:
+    """The part that holds the sheet, and the texts that its cells refer to by number."""
     book = _related_parts(archive, "")["officeDocument"]
     parts = _related_parts(archive, book)
     links = {
@@ -104,23 +103,27 @@ def _sheet_rows(archive: zipfile.ZipFile, sheet: str) -> Iterator[tuple[int, dic
     shared = []
     if "sharedStrings" in parts:
         shared = [_rich_text(item) for item in ElementTree.fromstring(archive.read(parts["sharedStrings"]))]
+    return parts[links[sheet]], shared
+
+
+def _sheet_rows(archive: zipfile.ZipFile, part: str) -> Iterator[tuple[int, dict[str, ElementTree.Element]]]:
+    """Each row's number and its cells by column letters. One without an address follows the one before."""
     number = 0
-    with archive.open(parts[links[sheet]]) as stream:
+    with archive.open(part) as stream:
         for _, element in ElementTree.iterparse(stream):
             if element.tag.endswith("}row"):
-                number, column, cells = int(element.get("r", number + 1)), 0, {}
+                number, column, cells = int(element.get("r", number + 1)), "", {}
                 for cell in element:
-                    column = _column_number(cell.get("r", "").rstrip(digits)) or column + 1
-                    cells[column] = _cell_text(cell, shared)
+                    column = cell.get("r", "").rstrip(digits) or _next_column(column)
+                    cells[column] = cell
                 yield number, cells
                 element.clear()
 
 
-def _column_number(letters: str) -> int:
-    number = 0
-    for letter in letters:
-        number = 26 * number + ord(letter) - ord("A") + 1
-    return number
+def _next_column(letters: str) -> str:
+    stem = letters.rstrip("Z")
+    advanced = stem[:-1] + chr(ord(stem[-1]) + 1) if stem else "A"
+    return advanced + "A" * (len(letters) - len(stem))
 
 
 def _rich_text(item: ElementTree.Element) -> str:
@@ -132,12 +135,14 @@ def _rich_text(item: ElementTree.Element) -> str:
     )
 
 
-def _cell_text(cell: ElementTree.Element, shared: Sequence[str]) -> str | None:
+def _cell_text(cell: ElementTree.Element | None, shared: Sequence[str]) -> str | None:
+    if cell is None:
+        return None
     kind = cell.get("t", "n")
     if kind == "inlineStr":
         return _rich_text(cell)
-    value = next((child.text for child in cell if child.tag.endswith("}v")), None)
-    if value is None or kind == "e":
+    value = cell.findtext(cell.tag.removesuffix("c") + "v")
+    if not value or kind == "e":
         return None
     if kind == "s":
         return shared[int(value)]

@@ -59,7 +59,7 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> str:
         folder = self._folder(version, kind)
-        rows.select(self.schema.names).write.parquet(folder, mode="overwrite")
+        rows.select(self.schema.names).write.options(**paths.MARK_COMPLETE).parquet(folder, mode="overwrite")
         return folder
 
     def _merged(self, versions: list[tuple[int, str]]) -> DataFrame:

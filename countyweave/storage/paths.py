@@ -3,6 +3,8 @@
 from pyspark.sql import SparkSession
 
 COMPLETE_MARKER = "_SUCCESS"
+# Writer options that leave the marker even where the cluster has turned it off.
+MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 def _resolve(spark: SparkSession, location: str):

@@ -42,13 +42,14 @@ class TableStore:
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace a table with ``rows``: its schema, and also the partitions that ``rows`` lacks."""
-        writer = rows.write.option("partitionOverwriteMode", "static")
+        writer = rows.write.options(partitionOverwriteMode="static", **paths.MARK_COMPLETE)
         writer.parquet(self.path(name), mode="overwrite", partitionBy=list(partition_by))
         return self.read(name, rows.schema)
 
     def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Add ``rows`` to a table of the same columns."""
-        rows.write.parquet(self.path(name), mode="append", partitionBy=list(partition_by))
+        writer = rows.write.options(**paths.MARK_COMPLETE)
+        writer.parquet(self.path(name), mode="append", partitionBy=list(partition_by))
         return self.read(name, rows.schema)
 
     def replace_year(self, name: str, rows: DataFrame, year: int) -> DataFrame:

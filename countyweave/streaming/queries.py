@@ -1,6 +1,6 @@
 """What the streams compute. No result depends on the order of arrival or on the split into batches.
 
-None has a watermark, since corrections arrive years late and must still count. State is held by Spark's
+None has a watermark, since corrections arrive years late and must still count. Rows meet in Spark's
 built-in aggregates, which reduce a hot key before the shuffle.
 """
 
@@ -19,6 +19,8 @@ from countyweave.settings import HEALTH_MEASURES
 from countyweave.storage.scratch import materialize
 from countyweave.streaming.runner import Rollup, StreamTarget
 
+ARRIVAL_ORDER = ["landed_at", "row_id"]
+
 
 def append_new_health_rows(identified: DataFrame, target: StreamTarget) -> DataFrame:
     """Append each staged row the first time that its ``row_id`` is delivered."""
@@ -46,44 +48,55 @@ def maintain_arrival_figures(raw: DataFrame, target: StreamTarget, late_after_da
     return target.upsert(weekly, ["week_start", "state_abbr"])
 
 
-def maintain_annual_means(observations: DataFrame, target: StreamTarget) -> DataFrame:
-    """Keep each series' annual mean over the latest revision of every date."""
-    day, series_year = ["series_id", "day"], ["series_id", "year"]
-    dated = observations.withColumn("year", F.year("day"))
-    current = latest_per_key(dated, day, REVISION_ORDER, F.expr("min(value) < max(value) AS revised"))
+class AnnualMeans(Rollup):
+    """Each series' annual mean over the latest revision of every date."""
 
-    def recompute(days: DataFrame, changed: DataFrame) -> DataFrame:
-        return (
-            days.join(changed.select(series_year).distinct(), series_year)
-            .groupBy(series_year)
-            .agg(
-                F.expr("avg(value) AS value"),
-                F.expr("count(*) AS date_count"),
-                F.expr("count_if(revised) AS revised_dates"),
-            )
+    detail_key = ("series_id", "day")
+    key = ("series_id", "year")
+
+    def __init__(self, observations: DataFrame, target: StreamTarget):
+        days = observations.selectExpr("*", "year(day) AS year", "value AS lowest", "value AS highest")
+        super().__init__(days, target)
+
+    def merge(self, details: DataFrame) -> DataFrame:
+        """A date's latest release, with the range of all values that it ever had."""
+        extremes = {"lowest": F.min("lowest"), "highest": F.max("highest")}
+        return latest_per_key(details, self.detail_key, REVISION_ORDER, **extremes)
+
+    def summarize(self, details: DataFrame, changed: DataFrame | None = None) -> DataFrame:
+        """Per series and year, the mean, the dates and how many of them were revised."""
+        if changed is not None:
+            details = details.join(changed.select(*self.key).distinct(), list(self.key))
+        return details.groupBy(*self.key).agg(
+            F.expr("avg(value) AS value"),
+            F.expr("count(*) AS date_count"),
+            F.expr("count_if(lowest < highest) AS revised_dates"),
         )
 
-    return Rollup(target, current, day, recompute, series_year).maintain()
 
+class CountyEstimates(Rollup):
+    """Each county's share of its CoCs' latest counts."""
 
-def maintain_county_estimates(sheets: DataFrame, bridge: DataFrame, target: StreamTarget) -> DataFrame:
-    """Keep each county's share of its CoCs' latest counts; a recount replaces the count before it.
+    detail_key = COC_YEAR
+    key = COUNTY_YEAR
 
-    The bridge is fixed while the stream runs and is stored beside the table. If a run starts with a
-    different one, all estimates are first worked out anew, so that they never rest on mixed weights.
-    """
-    bridge_name, stored_bridge = f"{target.name}_bridge", None
-    if target.store.has(bridge_name):
-        bridge, stored_bridge = materialize(bridge, "bridge"), target.store.read(bridge_name, bridge.schema)
-    else:
-        bridge = target.store.replace(bridge_name, bridge)
-    arrival_order = ["landed_at", "row_id"]
-    counts = sheets.select(*COC_YEAR, *arrival_order, "total_homeless_count").dropna(subset="total_homeless_count")
-
-    def recompute(totals: DataFrame, changed: DataFrame) -> DataFrame:
-        affected = spread_join(bridge, changed.select(COC_YEAR), ["coc_code"]).select(COUNTY_YEAR).distinct()
+    def __init__(self, sheets: DataFrame, bridge: DataFrame, target: StreamTarget):
+        self.bridge = bridge
+        counts = sheets.select(*COC_YEAR, *ARRIVAL_ORDER, "total_homeless_count")
+        super().__init__(counts.dropna(subset="total_homeless_count"), target)
+
+    def merge(self, details: DataFrame) -> DataFrame:
+        """A recount replaces the count before it."""
+        return latest_per_key(details, COC_YEAR, ARRIVAL_ORDER)
+
+    def summarize(self, details: DataFrame, changed: DataFrame | None = None) -> DataFrame:
+        """Per county and year, its counted CoCs and the sum of its shares in them."""
+        links, on = self.bridge, ["coc_code"]
+        if changed is not None:
+            affected = spread_join(links, changed.select(COC_YEAR), on).select(COUNTY_YEAR).distinct()
+            links, on = links.join(affected, "county_fips"), COC_YEAR
         return (
-            spread_join(bridge.join(affected, "county_fips"), totals, COC_YEAR)
+            spread_join(links, details, on)
             .groupBy(COUNTY_YEAR)
             .agg(
                 F.expr("count(*) AS coc_count"),
@@ -91,8 +104,19 @@ def maintain_county_estimates(sheets: DataFrame, bridge: DataFrame, target: Stre
             )
         )
 
-    rollup = Rollup(target, latest_per_key(counts, COC_YEAR, arrival_order), COC_YEAR, recompute, COUNTY_YEAR)
-    if stored_bridge is not None and not same_rows(bridge, stored_bridge):
-        rollup.rebuild()
-        target.store.replace(bridge_name, bridge)
-    return rollup.maintain()
+
+def maintain_county_estimates(sheets: DataFrame, bridge: DataFrame, target: StreamTarget) -> DataFrame:
+    """Keep the county estimates current under a bridge that is fixed while the stream runs.
+
+    The bridge is stored beside the table. If a run starts with a different one, all estimates are first
+    worked out anew, so that they never rest on mixed weights.
+    """
+    store, name = target.store, f"{target.name}_bridge"
+    if not store.has(name):
+        return CountyEstimates(sheets, store.replace(name, bridge), target).maintain()
+    bridge = materialize(bridge, "bridge")
+    estimates = CountyEstimates(sheets, bridge, target)
+    if not same_rows(bridge, store.read(name, bridge.schema)):
+        estimates.rebuild()
+        store.replace(name, bridge)
+    return estimates.maintain()

@@ -1,5 +1,6 @@
 """Running a streaming query into a table store, with its progress kept beside the table."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -7,11 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from countyweave.session import defaults
 from countyweave.storage.keyed import KeyedTable
 from countyweave.storage.store import TableStore
 
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-ON_DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Rows may be any number of years late, so state is never dropped and must not live on the heap.
+# Counting its rows would cost a lookup on every write.
+ON_DISK_STATE = {
+    STATE_STORE_SETTING: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -47,67 +54,69 @@ class StreamTarget:
     def upsert(self, aggregate: DataFrame, key: Sequence[str]) -> DataFrame:
         """Upsert the groups that each micro-batch changes and return the table."""
         table = self.keyed_table(aggregate.schema, key)
-        self.on_changes(aggregate, table.upsert)
+        self.for_each_batch(aggregate, table.upsert)
         return table.read()
 
     def keyed_table(self, schema: StructType, key: Sequence[str], suffix: str = "") -> KeyedTable:
         """The table itself, or with a ``suffix`` a helper table beside it."""
         return KeyedTable(self.store.spark, self.store.path(self.name + suffix), schema, key)
 
-    def on_changes(self, aggregate: DataFrame, apply: Callable[[DataFrame, int], object]) -> None:
-        """Hand each micro-batch's changed groups and its number to ``apply``, which a restart may repeat."""
-        self._run(aggregate.writeStream.outputMode("update").foreachBatch(apply))
+    def for_each_batch(self, stream: DataFrame, apply: Callable[[DataFrame, int], object]) -> None:
+        """Hand each micro-batch's new or changed rows and its number to ``apply``, which a restart may repeat."""
+        self._run(stream.writeStream.outputMode("update").foreachBatch(apply))
 
     def _run(self, writer: DataStreamWriter) -> None:
         trigger = {"processingTime": self.pace.interval} if self.pace.interval else {"availableNow": True}
         writer = writer.trigger(**trigger).option("checkpointLocation", self.store.path(f"_streams/{self.name}"))
-        # Rows may be any number of years late, so state is never dropped and must not live on the heap.
-        conf = self.store.spark.conf
-        unchosen = conf.get(STATE_STORE_SETTING, None) is None
-        if unchosen:
-            conf.set(STATE_STORE_SETTING, ON_DISK_STATE)
-        try:
+        with defaults(self.store.spark, ON_DISK_STATE):
             query = writer.start()
-        finally:
-            if unchosen:
-                conf.unset(STATE_STORE_SETTING)
         try:
             query.awaitTermination()
         finally:
             query.stop()
 
 
-class Rollup:
-    """An aggregate over rows that later rows replace, which a single streaming query cannot keep.
+class Rollup(ABC):
+    """An aggregate over detail rows that later rows replace, which a single streaming query cannot keep.
 
-    The stream ``details`` gives the current detail rows, which are kept in a table of their own. From that
-    table and the details that a batch changed, ``recompute`` gives the affected rows of the rollup afresh.
+    The current details are kept in a table of their own, so the stream itself needs no state. Each
+    micro-batch is merged into that table, and the rows of the rollup that it affects are worked out afresh.
     """
 
-    def __init__(
-        self,
-        target: StreamTarget,
-        details: DataFrame,
-        detail_key: Sequence[str],
-        recompute: Callable[[DataFrame, DataFrame], DataFrame],
-        key: Sequence[str],
-    ):
+    detail_key: Sequence[str]
+    key: Sequence[str]
+
+    def __init__(self, arrivals: DataFrame, target: StreamTarget):
+        self.arrivals = arrivals
         self.target = target
-        self.details = details
-        self.recompute = recompute
-        self.detail_table = target.keyed_table(details.schema, detail_key, "_details")
-        nothing = self.detail_table.read(before=0)
-        self.table = target.keyed_table(recompute(nothing, nothing).schema, key)
+        self.details = target.keyed_table(arrivals.schema, self.detail_key, "_details")
+        self.table = target.keyed_table(self.summarize(self.details.read(before=0)).schema, self.key)
+
+    @abstractmethod
+    def merge(self, details: DataFrame) -> DataFrame:
+        """Reduce details to the current one of each key. Their order and repeats must not matter."""
+
+    @abstractmethod
+    def summarize(self, details: DataFrame, changed: DataFrame | None = None) -> DataFrame:
+        """The rollup of the current details: all of it, or the rows that the ``changed`` details affect."""
 
     def maintain(self) -> DataFrame:
         """Run the stream and return the rollup."""
-        self.target.on_changes(self.details, self._apply)
+        self.target.for_each_batch(self.arrivals, self._apply)
         return self.table.read()
 
     def rebuild(self) -> None:
         """Work out the whole rollup anew from the stored details."""
-        self.table.restate(self.recompute(self.detail_table.read(), self.detail_table.read()))
+        self.table.restate(self.summarize(self.details.read()))
 
-    def _apply(self, changes: DataFrame, batch: int) -> None:
-        changed = self.detail_table.upsert(changes, batch)
-        self.table.upsert(self.recompute(self.detail_table.read(), changed), batch)
+    def _apply(self, rows: DataFrame, batch: int) -> None:
+        if batch == 0:
+            self.table.upsert(self.summarize(self.details.upsert(self.merge(rows), batch)), batch)
+            return
+        arrived = self.merge(rows).persist()
+        try:
+            earlier = self.details.read(before=batch).join(arrived, list(self.detail_key), "left_semi")
+            changed = self.details.upsert(self.merge(earlier.unionByName(arrived)), batch)
+        finally:
+            arrived.unpersist()
+        self.table.upsert(self.summarize(self.details.read(), changed), batch)

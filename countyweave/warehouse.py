@@ -86,15 +86,14 @@ class Warehouse(TableStore):
         spec, stored = load.spec, self.table(load.spec)
         stored_keys = stored.select(*spec.key, F.lit(ALREADY_STORED).alias("reason"))
         offered = materialize(load.candidates.join(stored_keys, list(spec.key), "left"), spec.name)
-        fresh = replace(load, candidates=offered.where("reason IS NULL").drop("reason"))
+        fresh = replace(load, candidates=offered.where("reason IS NULL").drop("reason"), written=None)
         self.quarantine(spec.name, stack([fresh.rejected, offered.where("reason IS NOT NULL")]))
         last_id = stored.agg(F.max("id")).first()[0] if spec.numbered else None
         return self.append(spec.name, _final_rows(fresh, (last_id or 0) + 1), spec.partition_by)
 
     def validate(self, settings: Settings) -> Validation:
         """Judge all seven loads from the stored staging tables. No table of the star schema is touched."""
-        star = StarSchema(StoredStaging(*self.staging_tables().values()), settings)
-        loads = in_parallel(self.spark, Load.materialized, star.loads)
+        loads = StarSchema(StoredStaging(*self.staging_tables().values()), settings).materialized_loads()
         rejected = in_parallel(self.spark, lambda load: self.quarantine(load.spec.name, load.rejected), loads)
         return Validation(loads, {load.spec.name: rows for load, rows in zip(loads, rejected, strict=True)})
 
@@ -111,7 +110,7 @@ class Warehouse(TableStore):
 
     def row_counts(self, **more: dict[str, DataFrame]) -> DataFrame:
         """The ``row_count`` of all eleven tables as stored, beside any ``more`` figures per table."""
-        return count_tables(self.spark, row_count=self.staging_tables() | self.star_tables(), **more)
+        return count_tables(row_count=self.staging_tables() | self.star_tables(), **more)
 
     def _write(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
         return self.replace(spec.name, rows, spec.partition_by)

@@ -118,6 +118,10 @@ def write_tables(folder: Path, seed: int) -> str:
     ]
     states = [None, "", "aa", "AA", "bB", "éx", "ZZ", "A1", " AA", "AA\n", "A", "'; DROP TABLE x --"]
     years = [None, "", " ", "0", "-0", "2023", " +02022 ", "23", "-1", "2023.0", "x", "9" * 18, "9" * 19, "٢٠٢٣"]
+    limits = random.Random(seed)
+    for row in health:
+        row["low_confidence_limit"] = limits.choice([*map(str, range(11, 19)), None, "-inf", "1d"])
+        row["high_confidence_limit"] = limits.choice([*map(str, range(14, 22)), "", "1e999", " 2e1 "])
     return write_raw(
         folder,
         health_measures=delivered(health),

@@ -1,12 +1,15 @@
 """Fixtures that all tests share."""
 
 import os
+import shutil
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from countyweave.jobs.refresh import refresh_warehouse
 from tests import worked_example
+from tests.support import assert_same_rows
 
 # Tests run many small plans once each, for which the JVM's first compiler alone is faster.
 QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
@@ -48,6 +51,21 @@ def example_dir(tmp_path_factory) -> str:
     return worked_example.write_tables(tmp_path_factory.mktemp("example"))
 
 
+@pytest.fixture(scope="session")
+def refreshed(spark, example_dir, tmp_path_factory) -> str:
+    """The warehouse of the worked example."""
+    folder = str(tmp_path_factory.mktemp("warehouse"))
+    counts = refresh_warehouse(spark, example_dir, folder)
+    assert_same_rows(counts, [(name, rows, 0) for name, rows in worked_example.ROW_COUNTS.items()])
+    return folder
+
+
+@pytest.fixture
+def loaded(refreshed, tmp_path) -> str:
+    """A copy of that warehouse that a test may change."""
+    return str(shutil.copytree(refreshed, tmp_path / "warehouse"))
+
+
 @pytest.fixture
 def conf(spark):
     """Change session settings for one test."""

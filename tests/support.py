@@ -19,7 +19,7 @@ from countyweave.jobs.definitions import definition
 COLUMNS = {
     "health_measures": (
         "row_id data_year state_abbr location_name location_id measure_id data_value_type data_value "
-        "total_population released_at landed_at"
+        "low_confidence_limit high_confidence_limit total_population released_at landed_at"
     ),
     "county_hpi": "row_id state_abbr county_name fips_code hpi_year hpi",
     "series_observations": "row_id series_id obs_date obs_value released_at landed_at",

@@ -1,11 +1,16 @@
 """JDBC, against the embedded database that ships with Spark. The credentials are made up for the tests."""
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
-from countyweave.jobs.database import database_round_trip
+from countyweave.jobs.database import database_round_trip, publish_to_database
 from countyweave.operators.frames import literal_rows
+from countyweave.plans.tables import STAR_TABLES
 from countyweave.sources.database import SETTING_PREFIX, Database
+from countyweave.storage.relational import publish_tables
+from countyweave.warehouse import Warehouse
 from tests.support import assert_same_rows, defined, plan_of, rows_of
+from tests.worked_example import STAR
 
 
 @pytest.fixture
@@ -33,3 +38,26 @@ def test_the_database_selects_the_years_and_a_second_trip_doubles_nothing(spark,
     assert "PushedFilters: [*In(year, [2022,2023])]" in plan_of(selected)
     assert_same_rows(selected, defined("database_round_trip", example_dir))
     assert_same_rows(database.read("staged_housing"), defined("stage_housing", example_dir))
+
+
+def test_rows_that_a_repeated_task_doubled_are_written_anew(spark, database, monkeypatch):
+    write, attempts = Database._write, []
+
+    def double_at_first(self, table, rows, *options):
+        write(self, table, rows if attempts else rows.union(rows), *options)
+        attempts.append(table)
+
+    monkeypatch.setattr(Database, "_write", double_at_first)
+    database.replace("kept", spark.range(3))
+    assert_same_rows(database.read("kept"), [(0,), (1,), (2,)])
+
+
+def test_a_published_warehouse_is_replaced_whole_or_not_at_all(spark, refreshed, database):
+    for _ in range(2):
+        assert_same_rows(publish_to_database(spark, refreshed), [(name, len(rows)) for name, rows in STAR.items()])
+    star = Warehouse(spark, refreshed).star_tables()
+    with pytest.raises(Py4JJavaError, match="foreign key"):
+        publish_tables(database, STAR_TABLES, star | {"dim_year": star["dim_year"].where("year = 2023")})
+    for name, rows in STAR.items():
+        assert_same_rows(database.read(name), rows)
+        assert not database.has(f"{name}_incoming")

@@ -1,7 +1,10 @@
 """Parsing of raw cells, rounding and aggregates."""
 
+import random
+import re
 from datetime import date
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -35,12 +38,34 @@ def test_cells_parse_strictly(spark, conf, function, expected, ansi):
     assert applied(spark, function, expected) == expected
 
 
+def test_every_short_cell_is_a_number_exactly_if_it_is_written_like_one(spark):
+    cells = ["".join(letters) for length in range(6) for letters in product("1.e+- d", repeat=length)]
+    grammar = re.compile(r" *[+-]?(\d+\.?\d*|\.\d+)(e[+-]?\d+)? *")
+    expected = {cell: float(cell) if grammar.fullmatch(cell) else None for cell in cells}
+    assert applied(spark, parsing.parse_number, cells) == expected
+
+
 def test_decimals_round_halves_away_from_zero_despite_noise(spark):
     expected = {1.005: "1.01", -1.005: "-1.01", 6.624999999999: "6.63", 6.6249999: "6.62", 999.994: "999.99"}
     expected = {value: Decimal(text) for value, text in expected.items()} | dict.fromkeys([999.995, 1e300, float("inf")])
     assert applied(spark, lambda cell: F.expr(rounding.to_decimal(cell, "decimal(5,2)")), expected, "double") == expected
 
 
+@pytest.mark.parametrize("places", [0, 2, 4])
+def test_rounding_by_arithmetic_equals_rounding_decimals_twice(spark, places):
+    chance = random.Random(places)
+    ties = [Decimal(10 * chance.randrange(10**digits) + 5).scaleb(-places - 1) for digits in range(10) for _ in range(99)]
+    near = [tie - Decimal(gap) for tie in ties if tie < 10_000 for gap in ("1e-12", "4e-9", "6e-9", "1e-7")]
+    values = [sign * float(value) for value in [*ties, *near, *(tie / 7 for tie in ties)] for sign in (1, -1)]
+
+    def twice(value: float) -> float:
+        settled = Decimal(repr(value)).quantize(Decimal("1e-8"), ROUND_HALF_UP)
+        return float(settled.quantize(Decimal(1).scaleb(-places), ROUND_HALF_UP))
+
+    found = applied(spark, lambda cell: F.expr(rounding.to_places(cell, places)), values, "double")
+    assert found == {value: twice(value) for value in values}
+
+
 def test_whole_numbers_round_halves_away_from_zero(spark):
     expected = {2.5: 3, -2.5: -3, 0.49: 0, 2147483647.4: 2147483647, 2147483647.5: None, -2147483648.5: None}
     assert applied(spark, lambda cell: F.expr(rounding.to_whole(cell)), expected, "double") == expected

@@ -36,7 +36,7 @@ def scores(chance) -> pd.DataFrame:
     return pd.DataFrame([*rows, ("alone", 300, 1)], columns=["team", "member", "score"])
 
 
-@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("how", ["inner", "left", "right", "left_semi", "left_anti"])
 def test_spread_join_equals_a_plain_join(spark, how):
     many = spark.range(200).selectExpr("nullif(if(id < 100, 0, id % 9), 8) AS key", "id % 50 AS payload")
     few = literal_rows(spark, [(0, "a"), (0, "b"), (3, "c"), (None, "d"), (99, "e")], "key bigint, label string")
@@ -75,8 +75,11 @@ def test_tied_values_share_their_mean_rank(spark, scores):
     assert_same_rows(ranked.select("member", "score_rank"), list(zip(scores["member"], expected, strict=True)))
 
 
-def test_top_per_group_keeps_the_best_of_each(spark, scores):
+@pytest.mark.parametrize(("group_limit", "reduction"), [(1000, "4, Partial"), (3, "xxhash64")])
+def test_top_per_group_keeps_the_best_of_each_without_gathering_it(spark, conf, scores, group_limit, reduction):
+    conf({ordering.GROUP_LIMIT_SETTING: group_limit})
     top = ordering.top_per_group(spark.createDataFrame(scores), ["team"], ["score", "member"], 4, "member")
+    assert reduction in plan_of(top)
     best = scores.sort_values(["score", "member"]).groupby("team").head(4)
     assert_same_rows(top, list(best.assign(place=best.groupby("team").cumcount() + 1).itertuples(index=False)))
 
@@ -220,7 +223,7 @@ def test_bootstrap_needs_three_units_and_variation(spark, unit, y, units):
 
 
 def test_empty_tables_are_counted_too(spark):
-    counts = count_tables(spark, kept={"a": spark.range(3), "b": spark.range(0)}, lost={"a": spark.range(1)})
+    counts = count_tables(kept={"a": spark.range(3), "b": spark.range(0)}, lost={"a": spark.range(1)})
     assert_same_rows(counts, [("a", 3, 1), ("b", 0, 0)])
 
 

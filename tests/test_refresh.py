@@ -1,6 +1,5 @@
 """Refreshing the warehouse of the worked example: fully, strictly and after a stop."""
 
-import shutil
 from datetime import date
 from pathlib import Path
 
@@ -8,14 +7,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from countyweave import Settings, cli
-from countyweave.jobs import loading, refresh, reports, staging
+from countyweave.jobs import loading, refresh, staging
 from countyweave.plans import tables
 from countyweave.settings import AGE_ADJUSTED
 from countyweave.warehouse import Warehouse
-from tests.support import assert_same_rows, plan_of, rows_of
-from tests.worked_example import STAGED_ROWS, STAR, STATE_SUMMARY, write_tables
-
-ROW_COUNTS = STAGED_ROWS | {name: len(rows) for name, rows in STAR.items()}
+from tests.support import assert_same_rows, rows_of
+from tests.worked_example import ROW_COUNTS, STAGED_ROWS, STAR, write_tables
 
 
 def assert_example_star(spark, folder: str) -> None:
@@ -27,20 +24,6 @@ def changed(where: dict, **values):
     return lambda rows: [row | values if where.items() <= row.items() else row for row in rows]
 
 
-@pytest.fixture(scope="module")
-def refreshed(spark, example_dir, tmp_path_factory) -> str:
-    folder = str(tmp_path_factory.mktemp("warehouse"))
-    counts = refresh.refresh_warehouse(spark, example_dir, folder)
-    assert_same_rows(counts, [(name, rows, 0) for name, rows in ROW_COUNTS.items()])
-    return folder
-
-
-@pytest.fixture
-def loaded(refreshed, tmp_path) -> str:
-    """A copy of the refreshed warehouse that a test may change."""
-    return str(shutil.copytree(refreshed, tmp_path / "warehouse"))
-
-
 def test_refresh_stores_the_hand_worked_tables_with_their_types(spark, refreshed):
     assert_example_star(spark, refreshed)
     for spec in tables.STAR_TABLES:
@@ -48,15 +31,6 @@ def test_refresh_stores_the_hand_worked_tables_with_their_types(spark, refreshed
         assert dict(in_files) == {column.name: column.type for column in spec.fields}
 
 
-def test_stored_summary_reads_only_the_year_that_is_asked_for(spark, refreshed):
-    assert rows_of(reports.stored_state_summary(spark, refreshed)) == STATE_SUMMARY
-    one_year = reports.stored_state_summary(spark, refreshed, "aa", 2023)
-    fact_scans = [line for line in plan_of(one_year).splitlines() if "FileScan" in line and "year#" in line]
-    assert len(fact_scans) == 3
-    assert all("= 2023" in line.split("PartitionFilters")[1] for line in fact_scans)
-    assert rows_of(one_year) == STATE_SUMMARY[1:2]
-
-
 def test_a_second_refresh_changes_nothing(spark, example_dir, loaded):
     assert cli.main(["refresh_strict", example_dir, "--output-dir", loaded]) == 0
     assert_example_star(spark, loaded)

@@ -7,8 +7,8 @@ import pytest
 
 from countyweave.jobs import streams
 from countyweave.streaming.runner import STATE_STORE_SETTING, Pace
-from tests import awkward
-from tests.support import COLUMNS, assert_same_rows, defined
+from tests import awkward, worked_example
+from tests.support import COLUMNS, assert_same_rows, defined, raw_table, rows_of
 
 
 @pytest.mark.parametrize(
@@ -48,3 +48,14 @@ def test_stream_resumes_without_losing_or_repeating_rows(spark, conf, tmp_path,
     assert_same_rows(land_and_run(), defined(job.__name__, whole))
     assert spark.conf.get(STATE_STORE_SETTING, None) is None
     assert spark.streams.active == []
+
+
+def test_county_estimates_follow_a_changed_bridge(spark, conf, tmp_path):
+    conf({"spark.sql.shuffle.partitions": 2})
+    input_dir, output = worked_example.write_tables(tmp_path / "in"), str(tmp_path / "out")
+    before = rows_of(streams.stream_county_allocation(spark, input_dir, output))
+    fewer_pairs = raw_table("coc_crosswalk", worked_example.TABLES["coc_crosswalk"][1:])
+    pq.write_table(fewer_pairs, tmp_path / "in" / "coc_crosswalk.parquet")
+    after = rows_of(streams.stream_county_allocation(spark, input_dir, output))
+    assert len(after) < len(before)
+    assert_same_rows(after, defined("stream_county_allocation", input_dir))

@@ -7,11 +7,9 @@ from collections.abc import Callable
 from pathlib import Path
 
 from countyweave.plans import feeds
-from countyweave.settings import AGE_ADJUSTED, CRUDE
+from countyweave.settings import AGE_ADJUSTED, CRUDE, FULL_COUNT
 from tests.support import records, sheet_xml, workbook, write_raw
 
-FULL_COUNT = "Sheltered and Unsheltered Count"
-
 TABLES = {
     "health_measures": records(
         "data_year state_abbr location_name location_id measure_id data_value_type data_value",
@@ -101,6 +99,7 @@ STAR = {
 }
 
 STAGED_ROWS = {"staged_health": 7, "staged_housing": 9, "staged_homelessness": 3, "staged_crosswalk": 7}
+ROW_COUNTS = STAGED_ROWS | {name: len(rows) for name, rows in STAR.items()}
 
 
 def write_tables(folder: Path, **changes: Callable[[list[dict]], list[dict]]) -> str:
