@@ -25,7 +25,7 @@ def stream_stage_health(
     """Stage health rows as they land, each delivered row exactly once."""
     rows = raw.stream_table(spark, input_dir, raw.HEALTH_MEASURES, pace.files_per_batch)
     target = StreamTarget(TableStore(spark, output_dir), "live_staged_health", pace)
-    return queries.append_new_health_rows(staging.clean_health(rows, settings.value_type, carry=["row_id"]), target)
+    return target.append_once(staging.clean_health(rows, settings.value_type, carry=["row_id"]), "row_id")
 
 
 def stream_fact_health(

@@ -15,7 +15,7 @@ from countyweave.operators.skew import spread_join
 from countyweave.storage.scratch import materialize
 
 SAMPLE_PER_CELL = 16
-MAX_SAMPLE = 1_000_000
+MAX_SAMPLE = 200_000
 MAX_DISTANCES_AT_ONCE = 2_000_000
 
 
@@ -97,8 +97,10 @@ def _search(points: DataFrame, axes: list[str], count: int, cell_size: int) -> D
 def _plan_cells(points: DataFrame, axes: list[str], count: int, cell_size: int) -> Cut | int:
     """Cut a sample at its medians for as long as both sides keep more than ``count`` points."""
     per_cell = max(SAMPLE_PER_CELL, 2 * (count + 1))
-    size = min(MAX_SAMPLE, per_cell * math.ceil(points.count() / cell_size))
-    sample = points.orderBy(F.xxhash64("point")).limit(size).select(axes).toArrow().to_pandas().to_numpy()
+    total = max(points.count(), 1)
+    size = min(MAX_SAMPLE, per_cell * math.ceil(total / cell_size))
+    drawn = points.where(F.pmod(F.xxhash64("point"), F.lit(total)) < size)
+    sample = drawn.select(axes).toArrow().to_pandas().to_numpy()
     numbers = itertools.count()
 
     def cut(spots: np.ndarray) -> Cut | int:

@@ -19,7 +19,9 @@ def spread_join(many: DataFrame, few: DataFrame, keys: Sequence[str], how: str =
     """
     cores = many.sparkSession.sparkContext.defaultParallelism
     salts = min(MAX_SALTS, max(MIN_SALTS, cores // 3))
-    salted = many.selectExpr("*", f"int(pmod(xxhash64(*), {salts})) AS _salt")
+    # A recomputed sum of doubles may differ in its last bits, so doubles must not decide where a row goes.
+    stable = ", ".join(name for name, kind in many.dtypes if kind not in ("double", "float") or name in keys)
+    salted = many.selectExpr("*", f"int(pmod(xxhash64({stable}), {salts})) AS _salt")
     if how == "right":
         # Only the salts in use, or each of the others would come out as a row without a match.
         repeated = few.join(salted.select(*keys, "_salt").distinct(), list(keys), "left")

@@ -22,11 +22,6 @@ from countyweave.streaming.runner import Rollup, StreamTarget
 ARRIVAL_ORDER = ["landed_at", "row_id"]
 
 
-def append_new_health_rows(identified: DataFrame, target: StreamTarget) -> DataFrame:
-    """Append each staged row the first time that its ``row_id`` is delivered."""
-    return target.append(identified.dropDuplicates(["row_id"]))
-
-
 def maintain_health_means(health: DataFrame, target: StreamTarget) -> DataFrame:
     """Keep the running means of the health measures per county and year."""
     means = [

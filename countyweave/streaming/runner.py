@@ -5,10 +5,12 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from countyweave.operators.frames import literal_rows
 from countyweave.session import defaults
+from countyweave.storage import paths
 from countyweave.storage.keyed import KeyedTable
 from countyweave.storage.store import TableStore
 
@@ -46,10 +48,29 @@ class StreamTarget:
         self.name = name
         self.pace = pace
 
-    def append(self, rows: DataFrame) -> DataFrame:
-        """Append the stream's rows exactly once and return the table."""
-        self._run(rows.writeStream.format("parquet").option("path", self.store.path(self.name)))
-        return self.store.spark.read.schema(rows.schema).parquet(self.store.path(self.name))
+    def append_once(self, rows: DataFrame, identity: str) -> DataFrame:
+        """Append each row the first time that it arrives, and return the table. Equal identities are copies.
+
+        Every micro-batch writes a partition of its own, which a restart may write again. The table is its
+        own memory of what has arrived: streaming ``dropDuplicates`` would hold every identity a second
+        time, and would send all copies of a row to one task.
+        """
+        spark, folder = self.store.spark, self.store.path(self.name)
+
+        def stored() -> DataFrame:
+            return spark.read.schema(rows.schema).parquet(folder)
+
+        def append(arrived: DataFrame, batch: int) -> None:
+            new = arrived.distinct()
+            if batch > 0:
+                # Identities rise with time, so their range lets the scan skip most of the table.
+                low, high = arrived.agg(F.min(identity), F.max(identity)).first()
+                earlier = stored().where((F.col("batch") < batch) & F.col(identity).between(low, high))
+                new = new.join(earlier, identity, "left_anti")
+            self.store.replace(f"{self.name}/batch={batch}", new)
+
+        self.for_each_batch(rows, append)
+        return stored().drop("batch") if paths.exists(spark, folder) else literal_rows(spark, [], rows.schema)
 
     def upsert(self, aggregate: DataFrame, key: Sequence[str]) -> DataFrame:
         """Upsert the groups that each micro-batch changes and return the table."""
@@ -63,13 +84,10 @@ class StreamTarget:
 
     def for_each_batch(self, stream: DataFrame, apply: Callable[[DataFrame, int], object]) -> None:
         """Hand each micro-batch's new or changed rows and its number to ``apply``, which a restart may repeat."""
-        self._run(stream.writeStream.outputMode("update").foreachBatch(apply))
-
-    def _run(self, writer: DataStreamWriter) -> None:
         trigger = {"processingTime": self.pace.interval} if self.pace.interval else {"availableNow": True}
-        writer = writer.trigger(**trigger).option("checkpointLocation", self.store.path(f"_streams/{self.name}"))
+        writer = stream.writeStream.outputMode("update").foreachBatch(apply).trigger(**trigger)
         with defaults(self.store.spark, ON_DISK_STATE):
-            query = writer.start()
+            query = writer.start(checkpointLocation=self.store.path(f"_streams/{self.name}"))
         try:
             query.awaitTermination()
         finally:
