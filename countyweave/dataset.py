@@ -1,6 +1,6 @@
 """One folder of raw tables, and everything that the jobs derive from it."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from datetime import datetime
 from functools import cached_property
 
@@ -23,39 +23,38 @@ from countyweave.settings import DEFAULTS, Settings
 from countyweave.sources import raw
 
 
-def landed_before(cutoff: datetime) -> str:
-    """SQL for the rows that had arrived by ``cutoff``, which like ``landed_at`` is UTC without a zone."""
-    return f"landed_at < TIMESTAMP_NTZ '{cutoff.isoformat()}'"
-
-
 class Dataset:
     """The lineage from raw tables to the analysis panel. Each step is planned when first asked for.
 
-    Attributes:
-        health_as_of: Use only the health rows that had landed before this time.
+    ``given`` has raw tables by name that take the place of those in the folder, such as parsed files.
     """
 
     def __init__(
-        self, spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, health_as_of: datetime | None = None
+        self,
+        spark: SparkSession,
+        input_dir: str,
+        settings: Settings = DEFAULTS,
+        given: Mapping[str, DataFrame] | None = None,
     ):
         self.spark = spark
         self.input_dir = input_dir
         self.settings = settings
-        self.health_as_of = health_as_of
-        self._raw: dict[str, DataFrame] = {}
+        self._raw = dict(given or {})
 
     def raw(self, name: str) -> DataFrame:
         """A raw table."""
         if name not in self._raw:
-            rows = raw.read_table(self.spark, self.input_dir, name)
-            if name == raw.HEALTH_MEASURES and self.health_as_of is not None:
-                rows = rows.where(landed_before(self.health_as_of))
-            self._raw[name] = rows
+            self._raw[name] = raw.read_table(self.spark, self.input_dir, name)
         return self._raw[name]
 
+    def with_health_as_of(self, cutoff: datetime) -> "Dataset":
+        """The same data with only the health rows that had landed before ``cutoff``."""
+        earlier = self.raw(raw.HEALTH_MEASURES).where(raw.landed_before(cutoff))
+        return Dataset(self.spark, self.input_dir, self.settings, self._raw | {raw.HEALTH_MEASURES: earlier})
+
     def with_all_feeds(self) -> "Dataset":
         """Open the raw tables of all five feeds at once, as listing files and reading a schema takes a while."""
-        in_parallel(self.spark, self.raw, raw.FEED_TABLES)
+        in_parallel(self.spark, self.raw, raw.TABLE_OF_FEED.values())
         return self
 
     @cached_property
@@ -68,6 +67,11 @@ class Dataset:
         """Staged annual means of the national series."""
         return staging.national_annual_means(self.raw(raw.SERIES_OBSERVATIONS), self.settings)
 
+    @cached_property
+    def undated_observations(self) -> DataFrame:
+        """The observations of the national series that staging leaves out for want of a valid date."""
+        return staging.undated_observations(self.raw(raw.SERIES_OBSERVATIONS), self.settings)
+
     @cached_property
     def county_hpi(self) -> DataFrame:
         """Staged county price indexes."""
@@ -145,7 +149,7 @@ class Dataset:
     @cached_property
     def health_years(self) -> list[int]:
         """The years that the health feed names."""
-        return health.named_years(self.raw(raw.HEALTH_MEASURES))
+        return sorted(health.rows_per_year(self.raw(raw.HEALTH_MEASURES)))
 
     @cached_property
     def homelessness_history(self) -> Load:

@@ -8,10 +8,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countyweave.dataset import Dataset, landed_before
+from countyweave.dataset import Dataset
 from countyweave.operators.constraints import Load
 from countyweave.plans import health, tables
-from countyweave.session import in_parallel
 from countyweave.settings import DEFAULTS, Settings
 from countyweave.sources import raw
 from countyweave.storage.keyed import KeyedTable
@@ -47,11 +46,10 @@ def reload_health_year(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Bring one year of a health table that was loaded at the cutoff up to date; other years stay as they are."""
-    store = TableStore(spark, output_dir)
+    data, store = Dataset(spark, input_dir, settings), TableStore(spark, output_dir)
     if not store.has(HEALTH_BY_YEAR):
-        earlier = Dataset(spark, input_dir, settings, health_as_of=cutoff)
-        store.replace(HEALTH_BY_YEAR, earlier.fact_health, partition_by=["year"])
-    return store.replace_year(HEALTH_BY_YEAR, Dataset(spark, input_dir, settings).fact_health, year)
+        store.replace(HEALTH_BY_YEAR, data.with_health_as_of(cutoff).fact_health, partition_by=["year"])
+    return store.replace_year(HEALTH_BY_YEAR, data.fact_health, year)
 
 
 def upsert_health_corrections(
@@ -63,7 +61,7 @@ def upsert_health_corrections(
     withdraws the cell. The table remembers withdrawals, so an old release that lands late revives nothing.
     """
     rows = raw.read_table(spark, input_dir, raw.HEALTH_MEASURES)
-    early = F.expr(landed_before(cutoff))
+    early = raw.landed_before(cutoff)
     batches = [health.latest_releases(rows.where(landed)) for landed in (early, ~early)]
     table = KeyedTable(spark, TableStore(spark, output_dir).path(CURRENT_HEALTH), batches[0].schema, health.CELL)
     for batch in batches:
@@ -75,8 +73,5 @@ def fact_health_changes(
     spark: SparkSession, input_dir: str, cutoff: datetime = EARLIER_LOAD, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Show what a full reload changes in the health fact, against a load that ran at the cutoff."""
-
-    def fact(as_of: datetime | None) -> DataFrame:
-        return Dataset(spark, input_dir, settings, health_as_of=as_of).fact_health
-
-    return health.fact_changes(*in_parallel(spark, fact, [cutoff, None]))
+    data = Dataset(spark, input_dir, settings)
+    return health.fact_changes(data.with_health_as_of(cutoff).fact_health, data.fact_health)

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from countyweave.dataset import Dataset
-from countyweave.operators.frames import count_tables
 from countyweave.settings import DEFAULTS, Settings
 from countyweave.warehouse import Warehouse
 
@@ -35,11 +34,7 @@ def load_bridge(
     """Rebuild the weighted bridge between known CoCs and counties, and report how many pairs were pruned."""
     data, warehouse = Dataset(spark, input_dir, settings), Warehouse(spark, output_dir)
     load = data.geography.bridge.materialized()
-    pairs = count_tables(
-        pairs_before={load.spec.name: data.crosswalk_percentages},
-        pairs_after={load.spec.name: load.candidates},
-    )
-    warehouse.report("bridge_pruning", pairs)
+    warehouse.report_pruning(data.crosswalk_percentages, load)
     return warehouse.reload(load)
 
 

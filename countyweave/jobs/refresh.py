@@ -3,7 +3,6 @@
 import hashlib
 from collections.abc import Callable
 from contextlib import suppress
-from operator import attrgetter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +10,6 @@ from pyspark.sql import functions as F
 from countyweave.dataset import Dataset
 from countyweave.operators.frames import count_tables, literal_rows, stack
 from countyweave.plans import tables
-from countyweave.session import in_parallel
 from countyweave.settings import DEFAULTS, Settings
 from countyweave.storage.journal import Journal
 from countyweave.warehouse import Warehouse
@@ -24,13 +22,6 @@ TASKS = {
     LOAD_TASK: [spec.name for spec in tables.STAR_TABLES],
 }
 
-_STAGED_ROWS = {
-    tables.STAGED_HEALTH: attrgetter("health"),
-    tables.STAGED_HOUSING: attrgetter("housing_history"),
-    tables.STAGED_HOMELESSNESS: attrgetter("homelessness"),
-    tables.STAGED_CROSSWALK: attrgetter("crosswalk"),
-}
-
 
 class _Stopped(Exception):
     """Ends a run at the point where it was asked to stop."""
@@ -43,7 +34,8 @@ def refresh_warehouse(
 
     A second run over the same inputs changes nothing, ids included.
     """
-    warehouse = _staged_warehouse(Dataset(spark, input_dir, settings), output_dir)
+    warehouse = Warehouse(spark, output_dir)
+    warehouse.stage_all(Dataset(spark, input_dir, settings))
     validation = warehouse.validate(settings)
     warehouse.publish(validation.loads)
     return warehouse.row_counts(rejected_count=validation.rejected)
@@ -57,7 +49,8 @@ def refresh_strict(
     Returns per table its candidates, rejected and stored rows, and whether the load was ``published``.
     The violations are summed up in ``reports/violations``.
     """
-    warehouse = _staged_warehouse(Dataset(spark, input_dir, settings), output_dir)
+    warehouse = Warehouse(spark, output_dir)
+    warehouse.stage_all(Dataset(spark, input_dir, settings))
     warehouse.create_absent_tables()
     validation = warehouse.validate(settings)
     reasons = stack(rows.select("table_name", "reason") for rows in validation.rejected.values())
@@ -114,14 +107,6 @@ def _fingerprint(data: Dataset) -> str:
     return hashlib.sha256(repr((data.input_dir.rstrip("/"), data.settings)).encode()).hexdigest()[:16]
 
 
-def _staged_warehouse(data: Dataset, output_dir: str | None) -> Warehouse:
-    """Write the staging tables, which don't depend on each other, all at once."""
-    warehouse = Warehouse(data.spark, output_dir)
-    Journal(warehouse).end()
-    in_parallel(data.spark, lambda table: warehouse.replace(table, _STAGED_ROWS[table](data)), _STAGED_ROWS)
-    return warehouse
-
-
 def _run_tasks(data: Dataset, warehouse: Warehouse, after_table: Callable[[str], None]) -> dict[str, int]:
     """Run the unfinished tasks in order. A task counts as finished only once all its tables are written."""
     journal = Journal(warehouse)
@@ -133,7 +118,7 @@ def _run_tasks(data: Dataset, warehouse: Warehouse, after_table: Callable[[str],
             warehouse.publish(warehouse.validate(data.settings).loads, after_table)
         else:
             for table in written:
-                warehouse.replace(table, _STAGED_ROWS[table](data))
+                warehouse.stage(table, data)
                 after_table(table)
         journal.finish_task(task)
     journal.end()

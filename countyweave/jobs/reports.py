@@ -1,7 +1,6 @@
 """Reports: the state summary and the county views behind it."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from countyweave.dataset import Dataset
 from countyweave.plans import reports, requests
@@ -10,8 +9,6 @@ from countyweave.sources import raw
 from countyweave.storage.scratch import materialize
 from countyweave.storage.store import TableStore
 
-_KEEP_NULLS = {"ignoreNullFields": "false"}
-
 
 def state_summary(
     spark: SparkSession,
@@ -45,13 +42,8 @@ def state_summary_json(
     summary = reports.summarize_states(data.report_tables)
     responses = materialize(requests.build_responses(data.raw(raw.REPORT_REQUESTS), summary), "responses")
     folder = TableStore(spark, output_dir).path("state_summary_json")
-    responses.write.options(**_KEEP_NULLS).json(folder, mode="overwrite", encoding="UTF-8")
-    return responses.select(
-        F.expr("filters.state AS state_filter"),
-        F.expr("filters.year AS year_filter"),
-        "result_count",
-        F.to_json(F.struct("*"), _KEEP_NULLS).alias("document"),
-    )
+    responses.write.options(**requests.JSON_OPTIONS).json(folder, mode="overwrite", encoding="UTF-8")
+    return requests.as_documents(responses)
 
 
 def county_allocation(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

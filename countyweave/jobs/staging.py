@@ -3,17 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from countyweave.dataset import Dataset
-from countyweave.plans import audits, staging, tables
+from countyweave.plans import tables
 from countyweave.settings import DEFAULTS, Settings
 from countyweave.sources import raw
-from countyweave.storage.store import TableStore
+from countyweave.warehouse import Warehouse
 
 
 def stage_health(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Replace the staging table of health estimates with the usable rows of one value type."""
-    return TableStore(spark, output_dir).replace(tables.STAGED_HEALTH, Dataset(spark, input_dir, settings).health)
+    return Warehouse(spark, output_dir).stage(tables.STAGED_HEALTH, Dataset(spark, input_dir, settings))
 
 
 def stage_national_series(
@@ -21,8 +21,7 @@ def stage_national_series(
 ) -> DataFrame:
     """Average the national mortgage rate and rent index per year, and quarantine undated observations."""
     data = Dataset(spark, input_dir, settings)
-    undated = staging.undated_observations(data.raw(raw.SERIES_OBSERVATIONS), settings)
-    TableStore(spark, output_dir).quarantine(raw.SERIES_OBSERVATIONS, undated)
+    Warehouse(spark, output_dir).quarantine(raw.SERIES_OBSERVATIONS, data.undated_observations)
     return data.national_series
 
 
@@ -35,21 +34,16 @@ def stage_housing(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Replace the staging table that holds national series and county price indexes together."""
-    housing = Dataset(spark, input_dir, settings).housing_history
-    return TableStore(spark, output_dir).replace(tables.STAGED_HOUSING, housing)
+    return Warehouse(spark, output_dir).stage(tables.STAGED_HOUSING, Dataset(spark, input_dir, settings))
 
 
 def stage_homelessness(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Replace the staging table of homelessness counts with the CoC lines of one year's sheet."""
-    sheet = Dataset(spark, input_dir, settings).homelessness
-    return TableStore(spark, output_dir).replace(tables.STAGED_HOMELESSNESS, sheet)
+    return Warehouse(spark, output_dir).stage(tables.STAGED_HOMELESSNESS, Dataset(spark, input_dir, settings))
 
 
 def stage_crosswalk(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace the staging table of CoC-to-county weights, and report the CoCs whose weights are off."""
-    store = TableStore(spark, output_dir)
-    staged = store.replace(tables.STAGED_CROSSWALK, Dataset(spark, input_dir).crosswalk)
-    store.report("crosswalk_weights", audits.weight_check(staged))
-    return staged
+    return Warehouse(spark, output_dir).stage(tables.STAGED_CROSSWALK, Dataset(spark, input_dir))

@@ -16,6 +16,14 @@ def stored_state_summary(
     return requests.filter_summary(reports.summarize_states(Warehouse(spark, input_dir).report_tables()), *filters)
 
 
+def stored_state_response(
+    spark: SparkSession, input_dir: str, state: str | None = None, year: str | int | None = None
+) -> DataFrame:
+    """Answer one call for the state summary as a JSON document of its filters, row count and rows."""
+    summary = stored_state_summary(spark, input_dir, state, year)
+    return requests.as_documents(requests.build_responses(requests.single_request(spark, state, year), summary))
+
+
 def stored_county_detail(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the county-years of a refreshed warehouse, once for each CoC that they overlap."""
     return reports.detail_counties(Warehouse(spark, input_dir).report_tables())

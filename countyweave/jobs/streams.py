@@ -7,7 +7,7 @@ the last one stopped, without losing a row or counting one twice.
 from pyspark.sql import DataFrame, SparkSession
 
 from countyweave.dataset import Dataset
-from countyweave.plans import series, staging, tables
+from countyweave.plans import series, staging
 from countyweave.settings import DEFAULTS, Settings
 from countyweave.sources import raw
 from countyweave.storage.store import TableStore

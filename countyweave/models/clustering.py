@@ -3,15 +3,18 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from countyweave.session import in_parallel
 from countyweave.storage.scratch import materialize
 
 POINTS_PER_TASK = 100_000
 MAX_ITERATIONS = 100
+# One start may waste a cluster on a mild outlier; the best of a few hardly ever does.
+STARTS = 3
 
 
 def assign_clusters(points: DataFrame, identity: str, axes: Sequence[str], count: int, seed: int) -> DataFrame:
@@ -26,8 +29,15 @@ def assign_clusters(points: DataFrame, identity: str, axes: Sequence[str], count
         return points.withColumn("cluster", F.lit(1))
     laid_out = points.repartition(math.ceil(size / POINTS_PER_TASK), identity).sortWithinPartitions(identity)
     assembler = VectorAssembler(inputCols=list(axes), outputCol="features")
-    # A far outlier takes a whole seeding step for itself, so there are more steps than clusters.
-    model = KMeans(k=count, seed=seed, initSteps=count + 1, maxIter=MAX_ITERATIONS).fit(assembler.transform(laid_out))
+    training = assembler.transform(laid_out)
+
+    def fit(start: int) -> KMeansModel:
+        # A far outlier takes a whole seeding step for itself, so there are more steps than clusters.
+        return KMeans(k=count, seed=seed * STARTS + start, initSteps=count + 1, maxIter=MAX_ITERATIONS).fit(training)
+
+    # Costs are compared to nine digits, so that rounding noise doesn't choose between equal fits.
+    fits = in_parallel(points.sparkSession, fit, range(STARTS))
+    model = min(fits, key=lambda fitted: float(f"{fitted.summary.trainingCost:.9g}"))
     return model.transform(assembler.transform(points)).selectExpr(*points.columns, "prediction + 1 AS cluster")
 
 

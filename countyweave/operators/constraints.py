@@ -201,7 +201,7 @@ def _conversion(column: Field, offered_type: str) -> str:
 def aggregate_with_dimension(rows: DataFrame, spec: TableSpec, grain: Sequence[str], *values: Column) -> DataFrame:
     """Aggregate rows per dimension key and ``grain``, joined to the dimension that the same rows would load.
 
-    The dimension accepts a key if its fit rows all agree. That is judged on the aggregated rows, which
+    The dimension accepts a key if its fit rows all agree. That is decided on the aggregated rows, which
     saves a second pass over ``rows``. A key must have few values of ``grain``, as it has of years.
     """
     described = ", ".join(name for name in spec.columns if name not in spec.key)
@@ -209,8 +209,8 @@ def aggregate_with_dimension(rows: DataFrame, spec: TableSpec, grain: Sequence[s
     extremes = [F.expr(f"min({spelling}) AS _first"), F.expr(f"max({spelling}) AS _last")]
     grouped = rows.groupBy(*spec.key, *grain).agg(*values, *extremes)
     of_key = Window.partitionBy(*spec.key)
-    judged = grouped.withColumns({"_first": F.min("_first").over(of_key), "_last": F.max("_last").over(of_key)})
-    return judged.where("_first = _last").select(*grouped.columns[: -len(extremes)], "_first.*")
+    compared = grouped.withColumns({"_first": F.min("_first").over(of_key), "_last": F.max("_last").over(of_key)})
+    return compared.where("_first = _last").select(*grouped.columns[: -len(extremes)], "_first.*")
 
 
 def repeated_keys(rows: DataFrame, key: tuple[str, ...]) -> DataFrame:

@@ -87,11 +87,26 @@ def with_positions(rows: DataFrame, group: Sequence[str], order: Sequence[Column
     return placed.select(*rows.columns, F.expr("_serial + _shift AS position"), "group_size")
 
 
-def with_mean_ranks(rows: DataFrame, group: Sequence[str], values: Sequence[str], identity: str) -> DataFrame:
-    """Add ``<value>_rank`` within the group for each of the non-null ``values``. Ties share their mean rank."""
-    cells = rows.unpivot([*group, identity], list(values), "_column", "_value")
-    placed = with_positions(cells, [*group, "_column"], ["_value", identity])
-    ranks = placed.groupBy(*group, "_column", "_value").agg(F.expr("avg(position) AS _rank"))
+def with_mean_ranks(rows: DataFrame, group: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Add ``<value>_rank`` within the group for each of the non-null ``values``. Ties share their mean rank.
+
+    Only the distinct values are sorted, each with its number of rows. There may be nearly as many as
+    rows, so the join back is not salted; adaptive execution splits the rows of a common value.
+    """
+    ranking = [*group, "_column"]
+    cells = rows.unpivot(list(group), list(values), "_column", "_value")
+    tallies = _sorted_slices(cells.groupBy(cells.columns).agg(F.expr("count(*) AS _rows")), cells.columns)
+
+    def rows_before(within: Sequence[str], order: str) -> Column:
+        return F.sum("_rows").over(Window.partitionBy(*within).orderBy(order)) - F.col("_rows")
+
+    of_slice = [*ranking, "_slice"]
+    sizes = tallies.groupBy(of_slice).agg(F.expr("sum(_rows) AS _rows"))
+    ranks = (
+        tallies.withColumn("_in_slice", rows_before(of_slice, "_value"))
+        .join(sizes.select(*of_slice, rows_before(ranking, "_slice").alias("_earlier")), of_slice)
+        .selectExpr(*cells.columns, "_earlier + _in_slice + (_rows + 1) / 2 AS _rank")
+    )
     for name in values:
         of_column = ranks.where(F.col("_column") == name)
         rows = rows.join(of_column.selectExpr(*group, f"_value AS {name}", f"_rank AS {name}_rank"), [*group, name])

@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 MIN_SALTS = 4
 MAX_SALTS = 16
@@ -12,22 +11,24 @@ MAX_SALTS = 16
 def spread_join(many: DataFrame, few: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join in which a key may be hot in ``many`` but has only a few rows in ``few``.
 
-    Each row of ``many`` gets a salt from its own values, so that a retried task sends it to the same
-    place, and ``few`` is repeated for every salt. The salt also brings both sides to the join straight
-    from a shuffle, which is the only shape in which adaptive execution will split a partition that is
-    still too large. ``how`` is ``inner``, ``left``, ``right``, ``left_semi`` or ``left_anti``.
+    Each row of ``many`` gets a salt and ``few`` is repeated for every salt. The salt comes from the row's
+    values and its partition, which parts even identical copies and is the same in a retried task. It also
+    brings both sides to the join straight from a shuffle, the only shape in which adaptive execution will
+    split a partition that is still too large. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
-    cores = many.sparkSession.sparkContext.defaultParallelism
-    salts = min(MAX_SALTS, max(MIN_SALTS, cores // 3))
-    # A recomputed sum of doubles may differ in its last bits, so doubles must not decide where a row goes.
-    stable = ", ".join(name for name, kind in many.dtypes if kind not in ("double", "float") or name in keys)
-    salted = many.selectExpr("*", f"int(pmod(xxhash64({stable}), {salts})) AS _salt")
-    if how == "right":
-        # Only the salts in use, or each of the others would come out as a row without a match.
-        repeated = few.join(salted.select(*keys, "_salt").distinct(), list(keys), "left")
-    else:
-        repeated = few.selectExpr("*", f"explode(sequence(0, {salts - 1})) AS _salt")
-    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    repeated = few.selectExpr("*", f"explode(sequence(0, {_salt_count(many) - 1})) AS _salt")
+    return _salted(many, "spark_partition_id()").join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def fan_out_join(few: DataFrame, many: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left join in which one row of ``few`` may meet a large share of the distinct rows of ``many``.
+
+    Adaptive execution cannot split that side of an outer join. A row of ``few`` is repeated only for
+    the salts that its key has in use, since every other one would come out as a row without a match.
+    """
+    salted = _salted(many)
+    repeated = few.join(salted.select(*keys, "_salt").distinct(), list(keys), "left")
+    return repeated.join(salted, [*keys, "_salt"], "left").drop("_salt")
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
@@ -44,3 +45,13 @@ def deal_out(rows: DataFrame, identity: str) -> DataFrame:
     Left to itself, adaptive execution would merge such small partitions into a few long tasks.
     """
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), identity)
+
+
+def _salt_count(rows: DataFrame) -> int:
+    return min(MAX_SALTS, max(MIN_SALTS, rows.sparkSession.sparkContext.defaultParallelism // 3))
+
+
+def _salted(rows: DataFrame, *more: str) -> DataFrame:
+    # A recomputed sum of doubles may differ in its last bits, so doubles must not decide where a row goes.
+    stable = [name for name, kind in rows.dtypes if kind not in ("double", "float")]
+    return rows.selectExpr("*", f"int(pmod(xxhash64({', '.join([*stable, *more])}), {_salt_count(rows)})) AS _salt")

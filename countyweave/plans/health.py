@@ -28,9 +28,11 @@ def county_measurements(health: DataFrame) -> DataFrame:
     return without_nation(health).where("county_fips IS NOT NULL AND year IS NOT NULL AND measure_id IS NOT NULL")
 
 
-def named_years(raw: DataFrame) -> list[int]:
-    """The distinct years of the raw rows. Years have four digits, which bounds the list."""
-    return sorted(raw.agg(F.collect_set(parse_year("data_year"))).first()[0])
+def rows_per_year(raw: DataFrame) -> dict[int, int]:
+    """Count the raw rows that have a year. Years have four digits, which bounds the result."""
+    spellings = raw.groupBy("data_year").count()
+    counts = spellings.groupBy(parse_year("data_year")).sum("count").collect()
+    return {year: rows for year, rows in counts if year is not None}
 
 
 def populations(raw: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -109,7 +109,7 @@ def lagged_correlations(panel: DataFrame, growth: DataFrame, lags: Sequence[int]
     group = ["outcome", "lag_years", "year"]
     defined = F.expr("count(*) >= 3") & varies("growth_pct") & varies("settled")
     return (
-        with_mean_ranks(pairs, group, ["growth_pct", "settled"], "county_fips")
+        with_mean_ranks(pairs, group, ["growth_pct", "settled"])
         .groupBy(group)
         .agg(
             F.expr("count(*) AS county_count"),

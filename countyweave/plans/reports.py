@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from countyweave.functions.aggregates import exact_mean
 from countyweave.operators.allocation import allocate
-from countyweave.operators.skew import spread_join
+from countyweave.operators.skew import fan_out_join, spread_join
 from countyweave.plans.star import COUNTY_YEAR, ReportTables
 
 DETAIL_VALUES = [
@@ -75,7 +75,7 @@ def summary_coverage(star: ReportTables) -> DataFrame:
 def detail_counties(star: ReportTables) -> DataFrame:
     """Each county-year with health and housing, once per overlapping CoC, with that CoC's whole total."""
     county_years = star.county_health.join(star.fact_housing, COUNTY_YEAR).drop("id")
-    overlaps = spread_join(star.bridge, county_years, ["county_fips"], "right")
+    overlaps = fan_out_join(county_years, star.bridge, ["county_fips"])
     counted = spread_join(overlaps, star.fact_homelessness, ["coc_code", "year"], "left")
     return counted.select("county_fips", "coc_code", "county_name", "state_abbr", *DETAIL_VALUES)
 

@@ -15,6 +15,7 @@ COMPLAINTS = {
     "bad_state": "The state has to be two letters.",
     "bad_year": "The year has to be a whole number.",
 }
+JSON_OPTIONS = {"ignoreNullFields": "false"}
 
 # Structs are equal when their fields are equal or both null, so "no filter" joins like any other value.
 _FILTERS = "struct(state_filter AS state, year_filter AS year) AS filters"
@@ -44,12 +45,16 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     return requests.withColumn("status", status).withColumns(filters).drop("state_arg", "year_arg")
 
 
+def single_request(spark: SparkSession, state: str | None, year: str | int | None) -> DataFrame:
+    """One call as a table of requests."""
+    return literal_rows(spark, [(state, None if year is None else str(year))], "state_arg string, year_arg string")
+
+
 def parse_arguments(spark: SparkSession, state: str | None, year: str | int | None) -> tuple[str | None, int | None]:
     """The state and year filters of a single call. Raises :class:`BadArgument` for a malformed one."""
     if state is None and year is None:
         return None, None
-    arguments = [(state, None if year is None else str(year))]
-    call = parse_requests(literal_rows(spark, arguments, "state_arg string, year_arg string")).first()
+    call = parse_requests(single_request(spark, state, year)).first()
     if call.status in COMPLAINTS:
         raise BadArgument(COMPLAINTS[call.status])
     return call.state_filter, call.year_filter
@@ -102,3 +107,13 @@ def build_responses(requests: DataFrame, summary: DataFrame) -> DataFrame:
     lists = _under_each_filter(summary).groupBy("filters").agg(rows_in_order.alias("data"))
     answered = wanted.join(lists, "filters", "left").withColumn("data", F.expr("coalesce(data, array())"))
     return answered.selectExpr("filters", "bigint(size(data)) AS result_count", "data")
+
+
+def as_documents(responses: DataFrame) -> DataFrame:
+    """Each response's filters and count, and all of it as a JSON ``document`` that spells out its nulls."""
+    return responses.select(
+        F.expr("filters.state AS state_filter"),
+        F.expr("filters.year AS year_filter"),
+        "result_count",
+        F.to_json(F.struct("*"), JSON_OPTIONS).alias("document"),
+    )

@@ -1,7 +1,7 @@
 """Cleaning raw rows into the four staging tables.
 
 Staging drops only rows that are out of scope or carry no value. Repeats, unknown places and nulls stay,
-for the load to judge and for the audits to show. Each feed's conditions are kept as named rules, so that
+for the load to check and for the audits to show. Each feed's conditions are kept as named rules, so that
 the audit of dropped rows cannot drift from what staging does. ``carry`` names raw columns to keep in
 front, such as a file or row id.
 """

@@ -43,7 +43,7 @@ DIM_COC = TableSpec(
     key=("coc_code",),
 )
 
-# A code that points into a dimension needs no length limit of its own: the dimension has judged it.
+# A code that points into a dimension needs no length limit of its own: the dimension has checked it.
 _KNOWN_COUNTY = Field("county_fips", "string", required=True, references=DIM_COUNTY)
 _KNOWN_COC = Field("coc_code", "string", required=True, references=DIM_COC)
 _KNOWN_YEAR = Field("year", "int", required=True, references=DIM_YEAR)

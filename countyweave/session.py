@@ -11,31 +11,49 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# No result depends on these; they only make the jobs run better.
-RECOMMENDED = {
+# No result depends on any of these; they only make the jobs run better.
+AT_START = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+RECOMMENDED = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    "spark.sql.codegen.useIdInClassName": "false",
+}
 
 
 def start_session(name: str = "countyweave", config: Mapping[str, str] | None = None) -> SparkSession:
-    """Return the running session, or start one with the recommended settings and ``config`` on top."""
+    """Return the running session, or start one. Recommended settings yield to the cluster's and to ``config``."""
     running = SparkSession.getActiveSession()
     if running is not None:
         return running
-    return SparkSession.builder.appName(name).config(map={**RECOMMENDED, **(config or {})}).getOrCreate()
+    spark = SparkSession.builder.appName(name).config(map={**AT_START, **(config or {})}).getOrCreate()
+    _set_unchosen(spark, RECOMMENDED)
+    if runs_locally(spark):
+        _set_unchosen(spark, {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)})
+    return spark
 
 
-@contextmanager
-def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Within the block, apply those ``settings`` that the session has no value of its own for."""
+def runs_locally(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this one process."""
+    master = spark.conf.get("spark.master")
+    return master == "local" or master.startswith("local[")
+
+
+def _set_unchosen(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
     unchosen = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unchosen:
         spark.conf.set(name, settings[name])
+    return unchosen
+
+
+@contextmanager
+def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, apply those ``settings`` that the session has no value of its own for."""
+    unchosen = _set_unchosen(spark, settings)
     try:
         yield
     finally:
@@ -52,3 +70,8 @@ def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: It
     with ThreadPoolExecutor(max(len(items), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
     return [future.result() for future in futures]
+
+
+def together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Run different actions at once, as :func:`in_parallel` does, and return their results in order."""
+    return in_parallel(spark, lambda action: action(), actions)

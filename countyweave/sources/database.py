@@ -9,8 +9,9 @@ from urllib.parse import unquote, urlsplit
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
+from countyweave.session import runs_locally
 from countyweave.storage import paths
-from countyweave.storage.scratch import runs_locally, scratch_dir
+from countyweave.storage.scratch import scratch_dir
 
 SETTING_PREFIX = "spark.countyweave.jdbc."
 ROWS_PER_EXCHANGE = 10_000

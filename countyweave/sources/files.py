@@ -14,7 +14,6 @@ from countyweave.sources import raw
 from countyweave.storage import paths
 from countyweave.storage.scratch import materialize
 
-FEEDS = ("health", "series", "hpi", "pit", "crosswalk")
 FILE_COLUMNS = ["file_id", "file_name", "file_label"]
 
 NO_CONTENT = "no_content"
@@ -29,6 +28,12 @@ class Parsed(NamedTuple):
     unreadable: DataFrame
 
 
+def delivered_feeds(spark: SparkSession, input_dir: str) -> list[str]:
+    """The feeds that have a sub-folder, or all of them if the folder holds a ``source_files`` table."""
+    in_table = paths.exists(spark, raw.table_path(input_dir, raw.SOURCE_FILES))
+    return [feed for feed in raw.TABLE_OF_FEED if in_table or paths.exists(spark, f"{input_dir}/{feed}")]
+
+
 def read_feed(spark: SparkSession, input_dir: str, feed: str) -> DataFrame:
     """The files of one feed.
 
@@ -39,8 +44,7 @@ def read_feed(spark: SparkSession, input_dir: str, feed: str) -> DataFrame:
         table = raw.read_table(spark, input_dir, raw.SOURCE_FILES)
         # A feed's files may sit together in a few row groups, and parsing one costs far more than moving it.
         return deal_out(table.where(F.col("feed") == feed).select(*FILE_COLUMNS, "file_bytes"), "file_id")
-    by_feed = any(paths.exists(spark, f"{input_dir}/{name}") for name in FEEDS)
-    return read_folder(spark, f"{input_dir}/{feed}" if by_feed else input_dir)
+    return read_folder(spark, f"{input_dir}/{feed}" if delivered_feeds(spark, input_dir) else input_dir)
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:

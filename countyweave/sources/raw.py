@@ -1,6 +1,9 @@
 """The raw tables: what the publishers deliver, cell for cell as text, in one Parquet table per feed."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 HEALTH_MEASURES = "health_measures"
 COUNTY_HPI = "county_hpi"
@@ -12,7 +15,13 @@ SOURCE_FILES = "source_files"
 SOURCE_ADDRESSES = "source_addresses"
 REPORT_REQUESTS = "report_requests"
 
-FEED_TABLES = (HEALTH_MEASURES, SERIES_OBSERVATIONS, COUNTY_HPI, PIT_COUNTS, COC_CROSSWALK)
+TABLE_OF_FEED = {
+    "health": HEALTH_MEASURES,
+    "series": SERIES_OBSERVATIONS,
+    "hpi": COUNTY_HPI,
+    "pit": PIT_COUNTS,
+    "crosswalk": COC_CROSSWALK,
+}
 
 STREAM_SCHEMAS = {
     HEALTH_MEASURES: (
@@ -47,3 +56,8 @@ def stream_table(spark: SparkSession, input_dir: str, name: str, files_per_batch
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source refuses the path of a single file, but takes a pattern that matches only that path.
     return reader.parquet(table_path(input_dir, f"{{{name}}}"))
+
+
+def landed_before(cutoff: datetime) -> Column:
+    """Whether a row had arrived by ``cutoff``, which like ``landed_at`` is UTC without a zone."""
+    return F.expr(f"landed_at < TIMESTAMP_NTZ '{cutoff.isoformat()}'")

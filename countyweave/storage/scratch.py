@@ -5,13 +5,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-
+from countyweave.session import runs_locally
 
-def runs_locally(spark: SparkSession) -> bool:
-    """Whether all tasks run inside this one process."""
-    master = spark.conf.get("spark.master")
-    return master == "local" or master.startswith("local[")
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def scratch_dir(spark: SparkSession, label: str) -> str:

@@ -1,4 +1,4 @@
-"""The stored warehouse: writing validated loads into it and reading its tables back."""
+"""The stored warehouse: writing staged rows and validated loads into it, and reading its tables back."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import replace
@@ -7,13 +7,16 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from countyweave.dataset import Dataset
 from countyweave.operators.constraints import Load, TableSpec
 from countyweave.operators.frames import count_tables, literal_rows, stack
 from countyweave.operators.ordering import with_serial_ids
-from countyweave.plans import tables
+from countyweave.plans import audits, tables
 from countyweave.plans.star import ReportTables, StarSchema
-from countyweave.session import in_parallel
+from countyweave.session import in_parallel, together
 from countyweave.settings import Settings
+from countyweave.sources import raw
+from countyweave.storage.journal import Journal
 from countyweave.storage.scratch import materialize
 from countyweave.storage.store import TableStore
 
@@ -30,7 +33,7 @@ class StoredStaging(NamedTuple):
 
 
 class Validation(NamedTuple):
-    """The seven loads, judged but not yet stored, and each table's quarantined rows."""
+    """The seven loads, checked but not yet stored, and each table's quarantined rows."""
 
     loads: list[Load]
     rejected: dict[str, DataFrame]
@@ -62,14 +65,47 @@ class Warehouse(TableStore):
         absent = [spec for spec in specs if not self.has(spec.name)]
         in_parallel(self.spark, lambda spec: self._write(spec, literal_rows(self.spark, [], spec.schema)), absent)
 
+    def stage(self, table: str, data: Dataset) -> DataFrame:
+        """Replace one staging table, and keep beside it what its cleaning has to report."""
+        match table:
+            case tables.STAGED_HEALTH:
+                return self.replace(table, data.health)
+            case tables.STAGED_HOUSING:
+                housing, undated = data.housing_history, data.undated_observations
+                staged, _ = together(
+                    self.spark,
+                    lambda: self.replace(table, housing),
+                    lambda: self.quarantine(raw.SERIES_OBSERVATIONS, undated),
+                )
+                return staged
+            case tables.STAGED_HOMELESSNESS:
+                return self.replace(table, data.homelessness)
+            case tables.STAGED_CROSSWALK:
+                staged = self.replace(table, data.crosswalk)
+                self.report("crosswalk_weights", audits.weight_check(staged))
+                return staged
+        raise ValueError(f"There is no staging table named {table}")
+
+    def stage_all(self, data: Dataset) -> None:
+        """Replace the four staging tables at once. A stopped refresh cannot be resumed afterwards."""
+        Journal(self).end()
+        in_parallel(self.spark, lambda table: self.stage(table, data), tables.STAGING_SCHEMAS)
+
+    def report_pruning(self, crosswalk: DataFrame, bridge: Load) -> DataFrame:
+        """Keep the number of crosswalk pairs before and after those of unknown places were dropped."""
+        name = bridge.spec.name
+        pairs = count_tables(pairs_before={name: crosswalk}, pairs_after={name: bridge.candidates})
+        return self.report("bridge_pruning", pairs)
+
     def reload(self, load: Load) -> DataFrame:
         """Replace one table with the rows it accepts, restarting its ids, and quarantine the others."""
         load = load.materialized()
-        steps = [
+        stored, _ = together(
+            self.spark,
             lambda: self._write(load.spec, _final_rows(load)),
             lambda: self.quarantine(load.spec.name, load.rejected),
-        ]
-        return in_parallel(self.spark, lambda step: step(), steps)[0]
+        )
+        return stored
 
     def reload_year(self, load: Load, year: int) -> DataFrame:
         """Replace one year of a table without ids by a load of just that year."""
@@ -92,9 +128,14 @@ class Warehouse(TableStore):
         return self.append(spec.name, _final_rows(fresh, (last_id or 0) + 1), spec.partition_by)
 
     def validate(self, settings: Settings) -> Validation:
-        """Judge all seven loads from the stored staging tables. No table of the star schema is touched."""
-        loads = StarSchema(StoredStaging(*self.staging_tables().values()), settings).materialized_loads()
-        rejected = in_parallel(self.spark, lambda load: self.quarantine(load.spec.name, load.rejected), loads)
+        """Check all seven loads from the stored staging tables. No table of the star schema is touched."""
+        star = StarSchema(StoredStaging(*self.staging_tables().values()), settings)
+        loads = star.materialized_loads()
+        rejected, _ = together(
+            self.spark,
+            lambda: in_parallel(self.spark, lambda load: self.quarantine(load.spec.name, load.rejected), loads),
+            lambda: self.report_pruning(star.staged.crosswalk, star.bridge),
+        )
         return Validation(loads, {load.spec.name: rows for load, rows in zip(loads, rejected, strict=True)})
 
     def publish(self, loads: Sequence[Load], after_table: Callable[[str], None] | None = None) -> None:

@@ -7,8 +7,11 @@ from pathlib import Path
 from countyweave.settings import AGE_ADJUSTED, CRUDE
 from tests.support import write_raw
 
-NOT_NUMBERS = [None, "", " ", "*", ".", "NaN", "inf", "1d", "1f", "0x10", "17,5", "1e999", "5\n", "\t5", "٣", "1e", "+-1"]
+NOT_NUMBERS = [None, "", " ", "*", ".", "NaN", "inf", "1d", "1f", "0x10", "17,5", "1e999"]
+NOT_NUMBERS += ["5\n", "\t5", "٣", "1e", "+-1"]
 ODD_NUMBERS = ["0", "-0", "-1", " 7.5 ", "+.5", "5.", "1.005", "2.5e1", "999.994", "999.995", "-9999", "1e8", "1e40"]
+ODD_INDEXES = ["0", "0.004", "-1", "99999999.995", "1e40"]
+ODD_PERCENTAGES = ["0", "4e-3", "-90", "-100"]
 BAD_YEARS = [None, "", "'22", "2021-2022", " 2023", "2023\n", "+202", "20.0", "２０２３", "0999"]
 BAD_DATES = [None, "", "2021-02-30", "2020-7", "2022-01-01 ", "2022-01-01T00", "03/04/2021", "0000-01-01"]
 BAD_COCS = [None, "", "Total", "aa-500", "AA-500 ", "AA-500\n", "AA-5000", "AA-500A", "AA-501b"]
@@ -30,6 +33,9 @@ def write_tables(folder: Path, seed: int) -> str:
     def code(county: str) -> str | None:
         return mostly(pick([county, county.lstrip("0")]), [None, "", county + "9", county + " ", "99999"])
 
+    def day() -> str | None:
+        return mostly(f"{pick([2014, 2015, 2020, 2022, 2023])}-{pick(['01', '02', '12'])}-0{pick('18')}", BAD_DATES)
+
     def times() -> dict:
         released = datetime(2024, 6, 3) + timedelta(hours=12 * chance.randrange(70))
         return {"released_at": released, "landed_at": released + timedelta(hours=pick([0, 1, 168, 169, 900]))}
@@ -66,7 +72,7 @@ def write_tables(folder: Path, seed: int) -> str:
             "county_name": mostly(name, [None, name.upper(), name[1:], f" {name}é", "z" * 300, *NAMES], 0.5),
             "fips_code": code(county),
             "hpi_year": mostly(str(year), BAD_YEARS, 0.02),
-            "hpi": mostly(f"{chance.uniform(100, 130):.2f}", [*NOT_NUMBERS, "0", "0.004", "-1", "99999999.995", "1e40"]),
+            "hpi": mostly(f"{chance.uniform(100, 130):.2f}", NOT_NUMBERS + ODD_INDEXES),
         }
         for county, name, state in counties
         for year in range(2013, 2025)
@@ -85,7 +91,7 @@ def write_tables(folder: Path, seed: int) -> str:
     observations = [
         {
             "series_id": series,
-            "obs_date": mostly(f"{pick([2014, 2015, 2020, 2022, 2023])}-{pick(['01', '02', '12'])}-0{pick('18')}", BAD_DATES),
+            "obs_date": day(),
             "obs_value": mostly(f"{chance.uniform(2, 8):.2f}", [*NOT_NUMBERS, *ODD_NUMBERS[:-2]], 0.12),
             **times(),
         }
@@ -111,7 +117,7 @@ def write_tables(folder: Path, seed: int) -> str:
         {
             "coc_number": mostly(pick(cocs), BAD_COCS),
             "county_fips": code(county),
-            "pct_cnty_pop_coc": mostly(pick(["100", "50", "33.25"]), ["0", "4e-3", "-90", "-100", *NOT_NUMBERS[:4]], 0.2),
+            "pct_cnty_pop_coc": mostly(pick(["100", "50", "33.25"]), ODD_PERCENTAGES + NOT_NUMBERS[:4], 0.2),
         }
         for county, _, _ in counties
         for _ in range(pick([1, 1, 2, 3]))

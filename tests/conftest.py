@@ -26,6 +26,7 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "6g")
         .config("spark.driver.extraJavaOptions", f"{QUICK_COMPILER} -Dderby.system.home={folder}")
         .config("spark.sql.codegen.cache.maxEntries", "5000")
+        .config("spark.sql.codegen.useIdInClassName", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # Far from UTC, so that any dependence on the session's zone shows.
         .config("spark.sql.session.timeZone", "Pacific/Auckland")

@@ -24,7 +24,9 @@ COLUMNS = {
     "county_hpi": "row_id state_abbr county_name fips_code hpi_year hpi",
     "series_observations": "row_id series_id obs_date obs_value released_at landed_at",
     "series_catalog": "series_id measure_name rate_geography_level state_abbr county_fips",
-    "pit_counts": "row_id sheet_year coc_number coc_name count_types overall_homeless sheltered_total_homeless landed_at",
+    "pit_counts": (
+        "row_id sheet_year coc_number coc_name count_types overall_homeless sheltered_total_homeless landed_at"
+    ),
     "coc_crosswalk": "row_id coc_number county_fips pct_cnty_pop_coc",
     "source_files": "file_id feed file_name file_label file_bytes landed_at",
     "source_addresses": "file_id feed file_label address",
@@ -137,8 +139,11 @@ def workbook(sheets: Mapping[str, str], shared: Sequence[str] = ()) -> bytes:
     kinds = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 
     def links(*targets: tuple[str, str]) -> str:
-        listed = "".join(f'<Relationship Id="r{at}" Type="{kinds}/{kind}" Target="{to}"/>' for at, (kind, to) in enumerate(targets))
-        return f'<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">{listed}</Relationships>'
+        listed = "".join(
+            f'<Relationship Id="r{at}" Type="{kinds}/{kind}" Target="{to}"/>' for at, (kind, to) in enumerate(targets)
+        )
+        package = 'xmlns="http://schemas.openxmlformats.org/package/2006/relationships"'
+        return f"<Relationships {package}>{listed}</Relationships>"
 
     entries = "".join(f'<sheet name="{name}" r:id="r{at}"/>' for at, name in enumerate(sheets))
     targets = [("worksheet", f"worksheets/s{at}.xml") for at in range(len(sheets))]

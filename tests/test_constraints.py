@@ -12,7 +12,7 @@ SPEC = TableSpec(
     key=("code",),
 )
 OFFERED = "code string, region string, price double"
-JUDGED = [
+OUTCOMES = [
     (("a", "north", 1.005), None),
     (("bcd  ", None, None), None),
     ((None, "north", 500.0), "missing: code"),
@@ -30,7 +30,7 @@ JUDGED = [
 @pytest.fixture
 def load(spark) -> Load:
     regions = literal_rows(spark, [("north",), ("south",)], "region string")
-    return Load(SPEC, literal_rows(spark, [row for row, _ in JUDGED], OFFERED), {"region": regions})
+    return Load(SPEC, literal_rows(spark, [row for row, _ in OUTCOMES], OFFERED), {"region": regions})
 
 
 def test_accepted_rows_take_the_declared_types(load):
@@ -39,7 +39,7 @@ def test_accepted_rows_take_the_declared_types(load):
 
 
 def test_rejected_rows_keep_their_values_and_get_the_first_reason(load):
-    assert_same_rows(load.rejected, [(*row, reason) for row, reason in JUDGED if reason])
+    assert_same_rows(load.rejected, [(*row, reason) for row, reason in OUTCOMES if reason])
 
 
 def test_violations_list_every_broken_column(load):
@@ -48,7 +48,7 @@ def test_violations_list_every_broken_column(load):
 
 
 def test_nulls_are_counted_per_required_column(load):
-    assert_same_rows(load.null_counts(), [("code", len(JUDGED), 1)])
+    assert_same_rows(load.null_counts(), [("code", len(OUTCOMES), 1)])
 
 
 def test_nulls_are_no_orphans(load):

@@ -15,7 +15,8 @@ from tests.worked_example import STAR
 
 @pytest.fixture
 def database(spark, conf, tmp_path) -> Database:
-    settings = {"url": f"jdbc:derby:{tmp_path}/db;create=true", "user": "tester", "password": "made-up", "connections": 3}
+    url = f"jdbc:derby:{tmp_path}/db;create=true"
+    settings = {"url": url, "user": "tester", "password": "made-up", "connections": 3}
     conf({SETTING_PREFIX + name: value for name, value in settings.items()})
     return Database.from_config(spark)
 

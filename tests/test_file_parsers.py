@@ -84,7 +84,8 @@ def test_written_csv_reads_back(spark, quoting):
 
 
 def test_series_payloads(spark):
-    mixed = b'{"x": {"observations": 1},\n "observations": [{"value": 1.5, "date": "d", "y": []}, null, 3, {"value": "."}]}\n'
+    elements = b'{"value": 1.5, "date": "d", "y": []}, null, 3, {"value": "."}'
+    mixed = b'{"x": {"observations": 1},\n "observations": [' + elements + b"]}\n"
     cases = [
         (mixed, [(1, "d", "1.5"), (2, None, None), (3, None, None), (4, None, ".")]),
         (b'\xef\xbb\xbf{"observations": [{"value": null}]}', [(1, None, None)]),

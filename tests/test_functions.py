@@ -27,8 +27,8 @@ def applied(spark, function, values, kind="string") -> dict:
         (parsing.parse_count, {"1,000": 1000.0, "1,217.5": 1217.5, "1,2,3": 123.0, ",": None, "n/a": None}),
         (parsing.parse_year, dict.fromkeys([*BAD_YEARS, "202 ", "-202", "1e03", "202."]) | {"2023": 2023, "0999": 999}),
         (parsing.parse_date, dict.fromkeys([*BAD_DATES, "2023-02-29"]) | {"2024-02-29": date(2024, 2, 29)}),
-        (parsing.pad_county_code, {"1001": "01001", "59": "00059", "123456": "123456", "1E003": "1E003", " 1": "000 1"}),
-        (parsing.pad_county_code, {"": None, None: None, "é1": "000é1", "ééé": "00ééé"}),
+        (parsing.pad_county_code, {"1001": "01001", "59": "00059", "123456": "123456", "1E003": "1E003"}),
+        (parsing.pad_county_code, {" 1": "000 1", "": None, None: None, "é1": "000é1", "ééé": "00ééé"}),
         (parsing.is_coc_code, dict.fromkeys(BAD_COCS, False) | {None: None, "AA-500": True, "AA-501b": True}),
     ],
 )
@@ -47,14 +47,17 @@ def test_every_short_cell_is_a_number_exactly_if_it_is_written_like_one(spark):
 
 def test_decimals_round_halves_away_from_zero_despite_noise(spark):
     expected = {1.005: "1.01", -1.005: "-1.01", 6.624999999999: "6.63", 6.6249999: "6.62", 999.994: "999.99"}
-    expected = {value: Decimal(text) for value, text in expected.items()} | dict.fromkeys([999.995, 1e300, float("inf")])
-    assert applied(spark, lambda cell: F.expr(rounding.to_decimal(cell, "decimal(5,2)")), expected, "double") == expected
+    expected = {value: Decimal(text) for value, text in expected.items()}
+    expected |= dict.fromkeys([999.995, 1e300, float("inf")])
+    found = applied(spark, lambda cell: F.expr(rounding.to_decimal(cell, "decimal(5,2)")), expected, "double")
+    assert found == expected
 
 
 @pytest.mark.parametrize("places", [0, 2, 4])
 def test_rounding_by_arithmetic_equals_rounding_decimals_twice(spark, places):
     chance = random.Random(places)
-    ties = [Decimal(10 * chance.randrange(10**digits) + 5).scaleb(-places - 1) for digits in range(10) for _ in range(99)]
+    units = [chance.randrange(10**digits) for digits in range(10) for _ in range(99)]
+    ties = [Decimal(10 * unit + 5).scaleb(-places - 1) for unit in units]
     near = [tie - Decimal(gap) for tie in ties if tie < 10_000 for gap in ("1e-12", "4e-9", "6e-9", "1e-7")]
     values = [sign * float(value) for value in [*ties, *near, *(tie / 7 for tie in ties)] for sign in (1, -1)]
 
@@ -78,7 +81,8 @@ def test_exact_mean_is_not_tipped_by_a_near_tie(spark):
 
 def test_weighted_mean_leaves_out_the_weights_of_missing_values(spark):
     rows = [("a", 1.0, 1.0), ("a", 4.0, 2.0), ("a", None, 9.0), ("b", 1.0, 0.0), ("c", None, 1.0)]
-    means = literal_rows(spark, rows, "g string, v double, w double").groupBy("g").agg(aggregates.weighted_mean("v", "w"))
+    groups = literal_rows(spark, rows, "g string, v double, w double").groupBy("g")
+    means = groups.agg(aggregates.weighted_mean("v", "w"))
     assert dict(means.collect()) == {"a": 3.0, "b": None, "c": None}
 
 

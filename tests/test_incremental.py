@@ -24,7 +24,8 @@ def test_a_batch_is_appended_by_column_name_after_the_largest_id(spark, tmp_path
     warehouse, spec = Warehouse(spark, str(tmp_path)), tables.FACT_HOMELESSNESS
     warehouse.replace(spec.name, literal_rows(spark, [(7, "B", 2022, 10, 1)], spec.schema), spec.partition_by)
     batch = [(2.0, 20.5, 2023, "B"), (None, 30.0, 2022, "A"), (9.0, 99.0, 2022, "B"), (1e10, 1.0, 2023, "C")]
-    offered = literal_rows(spark, batch, "sheltered_count double, total_homeless_count double, year int, coc_code string")
+    reversed_columns = "sheltered_count double, total_homeless_count double, year int, coc_code string"
+    offered = literal_rows(spark, batch, reversed_columns)
     stored = warehouse.insert(Load(spec, offered))
     assert_same_rows(stored, [(7, "B", 2022, 10, 1), (8, "A", 2022, 30, None), (9, "B", 2023, 21, 2)])
     reasons = warehouse.read(f"quarantine/{spec.name}").select("coc_code", "reason")
@@ -52,7 +53,7 @@ def test_batches_of_corrections_may_come_in_any_order_and_twice(spark, tmp_path)
 
     old, new = datetime(2024, 1, 1), datetime(2024, 2, 1)
     drafts = batch("drafts", (1, "1", old, "10"), (2, "2", old, "20"), (3, "3", old, "*"), (4, "4", new, "40"))
-    corrections = batch("corrections", (5, "1", new, "11"), (6, "2", new, "*"), (7, "3", new, "31"), (8, "4", new, "41"))
+    corrections = batch("later", (5, "1", new, "11"), (6, "2", new, "*"), (7, "3", new, "31"), (8, "4", new, "41"))
     for number, batches in enumerate([(drafts, corrections), (corrections, drafts, drafts)]):
         for arrived in batches:
             current = incremental.upsert_health_corrections(spark, arrived, str(tmp_path / f"out{number}"))

@@ -49,8 +49,8 @@ def test_mental_health_beats_both_baselines(spark, input_dir, tmp_path):
     model, repeat = error(found["predicted"], tested[2023]), error(tested[2022], tested[2023])
     mean = error(np.nanmean(known.loc[:, :2022]), tested[2023])
     assert model < min(mean / 2, repeat)
-    figures = {"test_rows": len(tested), "model_error": model, "overall_mean_error": mean, "previous_year_error": repeat}
-    assert report(tmp_path) == pytest.approx(figures)
+    errors = {"model_error": model, "overall_mean_error": mean, "previous_year_error": repeat}
+    assert report(tmp_path) == pytest.approx({"test_rows": len(tested), **errors})
 
 
 def test_sleep_beats_the_mean_on_the_held_out_year(spark, input_dir, tmp_path):
@@ -116,7 +116,8 @@ def test_held_out_values_do_not_move_predictions(spark, data_root, tmp_path, job
     for path in original.iterdir():
         if path.stem != table:
             (tmp_path / path.name).symlink_to(path)
-    scrambled = f"if({held_out} AND TRY_CAST({column} AS DOUBLE) BETWEEN 1 AND 999, (1 + row_id % 90)::VARCHAR, {column})"
+    plausible = f"TRY_CAST({column} AS DOUBLE) BETWEEN 1 AND 999"
+    scrambled = f"if({held_out} AND {plausible}, (1 + row_id % 90)::VARCHAR, {column})"
     with connect(original) as connection:
         rows = connection.sql(f"SELECT * REPLACE ({scrambled} AS {column}) FROM {table}")
         rows.write_parquet(str(tmp_path / f"{table}.parquet"))
@@ -133,12 +134,14 @@ def test_awkward_tables_give_finite_results_and_empty_ones_none(spark, tmp_path,
 
 
 def test_a_stored_model_predicts_the_same_and_ignores_a_wild_label(spark, tmp_path):
-    rows = spark.range(200).selectExpr("id % 2 AS unit", "id DIV 10 AS x", "if(id = 7, 900, id DIV 10 + id % 2) * 1D AS y")
+    label = "if(id = 7, 900, id DIV 10 + id % 2) * 1D AS y"
+    rows = spark.range(200).selectExpr("id % 2 AS unit", "id DIV 10 AS x", label)
     store = TableStore(spark, str(tmp_path))
     fitted = fit_regression(rows, ["x"], "y", "unit").save(store, "line")
     unseen = literal_rows(spark, [(0, 4), (1, 4), (9, 4), (9, None), (9, 10**15)], "unit bigint, x bigint")
     assert_same_rows(Model.load(store, "line").predict(unseen), fitted.predict(unseen))
-    assert sorted(row.predicted for row in fitted.predict(unseen).collect()) == pytest.approx([4, 4.5, 5, 10, 32.8], abs=0.1)
+    predictions = sorted(row.predicted for row in fitted.predict(unseen).collect())
+    assert predictions == pytest.approx([4, 4.5, 5, 10, 32.8], abs=0.1)
 
 
 @pytest.mark.parametrize(("label", "chance"), [("true", 1.0), ("false", 0.0)])
@@ -148,7 +151,8 @@ def test_a_single_class_gives_a_constant_probability(spark, label, chance):
 
 
 def test_few_distinct_points_fill_all_clusters_whatever_the_layout(spark):
-    points = spark.range(400).selectExpr("id", "CASE id WHEN 0 THEN 1e9 WHEN 1 THEN 1e5 WHEN 2 THEN 1D ELSE 0D END AS x")
+    spots = "CASE id WHEN 0 THEN 1e9 WHEN 1 THEN 1e5 WHEN 2 THEN 1D ELSE 0D END AS x"
+    points = spark.range(400).selectExpr("id", spots)
     assigned = assign_clusters(points, "id", ["x"], 4, seed=0)
     assert sorted(row.cluster for row in assigned.drop("id").distinct().collect()) == [1, 2, 3, 4]
     assert_same_rows(assign_clusters(points.repartition(3), "id", ["x"], 4, seed=0), assigned)

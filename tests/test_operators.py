@@ -18,7 +18,7 @@ from countyweave.operators.components import connected_components
 from countyweave.operators.frames import count_tables, literal_rows, side_by_side
 from countyweave.operators.fuzzy import one_edit_matches
 from countyweave.operators.neighbours import nearest_neighbours
-from countyweave.operators.skew import spread_join
+from countyweave.operators.skew import fan_out_join, spread_join
 from tests.support import assert_same_rows, plan_of, rows_of
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
@@ -36,13 +36,25 @@ def scores(chance) -> pd.DataFrame:
     return pd.DataFrame([*rows, ("alone", 300, 1)], columns=["team", "member", "score"])
 
 
-@pytest.mark.parametrize("how", ["inner", "left", "right", "left_semi", "left_anti"])
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_spread_join_equals_a_plain_join(spark, how):
     many = spark.range(200).selectExpr("nullif(if(id < 100, 0, id % 9), 8) AS key", "id % 50 AS payload")
     few = literal_rows(spark, [(0, "a"), (0, "b"), (3, "c"), (None, "d"), (99, "e")], "key bigint, label string")
     assert_same_rows(spread_join(many, few, ["key"], how), many.join(few, "key", how))
 
 
+def test_fan_out_join_equals_a_left_join(spark):
+    many = spark.range(200).selectExpr("nullif(if(id < 190, 0, id % 9), 8) AS key", "id AS payload")
+    few = literal_rows(spark, [(0, "a"), (0, "b"), (3, "c"), (None, "d"), (99, "e")], "key bigint, label string")
+    assert_same_rows(fan_out_join(few, many, ["key"]), few.join(many, "key", "left"))
+
+
+def test_spread_join_parts_identical_copies(spark):
+    copies = spark.range(0, 6400, 1, 64).selectExpr("id DIV 6400 AS key")
+    joined = spread_join(copies, spark.range(3).toDF("key"), ["key"])
+    assert max(Counter(rows_of(joined.selectExpr("spark_partition_id()"))).values()) < 6400 * 2 / 3
+
+
 def test_spread_join_lets_adaptive_execution_split_identical_copies(spark, conf):
     conf(
         {
@@ -70,7 +82,7 @@ def test_positions_count_within_each_group(spark, scores):
 
 
 def test_tied_values_share_their_mean_rank(spark, scores):
-    ranked = ordering.with_mean_ranks(spark.createDataFrame(scores), ["team"], ["score"], "member")
+    ranked = ordering.with_mean_ranks(spark.createDataFrame(scores), ["team"], ["score"])
     expected = scores.groupby("team")["score"].rank()
     assert_same_rows(ranked.select("member", "score_rank"), list(zip(scores["member"], expected, strict=True)))
 
@@ -85,7 +97,8 @@ def test_top_per_group_keeps_the_best_of_each_without_gathering_it(spark, conf,
 
 
 def test_latest_per_key_keeps_the_nulls_of_the_latest_row(spark):
-    rows = literal_rows(spark, [("a", "x", 1), ("a", None, 2), (None, "y", 1), (None, "y", 1)], "k string, v string, t int")
+    versions = [("a", "x", 1), ("a", None, 2), (None, "y", 1), (None, "y", 1)]
+    rows = literal_rows(spark, versions, "k string, v string, t int")
     assert_same_rows(ordering.latest_per_key(rows, ["k"], ["t"]), [("a", None, 2), (None, "y", 1)])
 
 
@@ -119,7 +132,8 @@ def test_apportioning_follows_the_largest_remainders(spark, chance):
 def test_fitted_rates_follow_the_passes_and_lose_nothing(spark, chance):
     totals = {0: 900, 1: 0, 2: 35, 3: 1}
     pairs = {(chance.choice([0, 0, 1, 2, 3]), chance.randrange(25)) for _ in range(45)}
-    links = pd.DataFrame([(s, t, chance.randrange(1, 99), totals[s]) for s, t in pairs], columns=["s", "t", "w", "total"])
+    weighted = [(s, t, chance.randrange(1, 99), totals[s]) for s, t in pairs]
+    links = pd.DataFrame(weighted, columns=["s", "t", "w", "total"])
     rates = pd.Series(1.0, links["t"].unique())
     for _ in range(3):
         claims = links["w"] * links["t"].map(rates)
@@ -177,7 +191,8 @@ def test_lines_need_three_rows_and_a_varying_regressor(spark):
     x, y = np.transpose(groups["fit"])
     (slope, intercept), covariance = np.polyfit(x, y, 1, cov=True)
     fit = map(float, (slope, intercept, np.corrcoef(x, y)[0, 1] ** 2, covariance[0, 0] ** 0.5))
-    expected = [("fit", 4, *fit), ("short", 2, *[None] * 4), ("flat_x", 3, *[None] * 4), ("flat_y", 3, 0.0, 2.0, None, 0.0)]
+    expected = [("fit", 4, *fit), ("short", 2, *[None] * 4), ("flat_x", 3, *[None] * 4)]
+    expected.append(("flat_y", 3, 0.0, 2.0, None, 0.0))
     assert_same_rows(regression.fit_lines(rows, ["g"], "x", "y"), expected)
 
 
@@ -206,7 +221,8 @@ def test_bootstrap_agrees_with_drawing_whole_units(spark):
     generator = np.random.default_rng(3)
     x = generator.normal(size=(150, 1)) + generator.normal(scale=0.3, size=(150, 5))
     y = 0.5 * x + generator.normal(size=(150, 1))
-    draws = [np.corrcoef(x[units].ravel(), y[units].ravel())[0, 1] for units in generator.integers(150, size=(4000, 150))]
+    resamples = generator.integers(150, size=(4000, 150))
+    draws = [np.corrcoef(x[units].ravel(), y[units].ravel())[0, 1] for units in resamples]
     rows = spark.createDataFrame(pd.DataFrame({"unit": np.arange(150).repeat(5), "a": x.ravel(), "b": y.ravel()}))
     found = regression.bootstrap_pearson(rows, "unit", "a", "b", 1000, seed=1).first()
     assert found[:3] == (750, 150, pytest.approx(np.corrcoef(x.ravel(), y.ravel())[0, 1]))

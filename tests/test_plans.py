@@ -50,7 +50,8 @@ def test_state_summary_reads_the_health_feed_once_filtered_and_pruned(spark, exa
 def test_series_years_and_sheets_are_picked_at_the_scan(spark, example_dir):
     plan = plan_of(reports.state_summary(spark, example_dir))
     (series,) = scans(plan, "series_observations")
-    assert "In(series_id, [CUSR0000SEHA,MORTGAGE30US])" in series and "GreaterThanOrEqual(obs_date,2015-01-01)" in series
+    assert "In(series_id, [CUSR0000SEHA,MORTGAGE30US])" in series
+    assert "GreaterThanOrEqual(obs_date,2015-01-01)" in series
     (prices,) = scans(plan, "county_hpi")
     assert "In(hpi_year, [2022,2023])" in prices
     assert {"EqualTo(sheet_year,2023)" in scan for scan in scans(plan, "pit_counts")} == {True}

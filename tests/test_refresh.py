@@ -52,7 +52,10 @@ def test_a_refused_refresh_reports_its_violations_and_keeps_the_warehouse(spark,
         pit_counts=lambda rows: [*rows, rows[0]],
     )
     assert cli.main(["refresh_strict", input_dir, "--output-dir", loaded]) == cli.EXIT_FAILED
-    violations = [("fact_mental_health", "overflow: poor_mental_health_pct", 1), ("fact_homelessness", "repeated_key", 2)]
+    violations = [
+        ("fact_mental_health", "overflow: poor_mental_health_pct", 1),
+        ("fact_homelessness", "repeated_key", 2),
+    ]
     assert_same_rows(Warehouse(spark, loaded).read("reports/violations"), violations)
     assert_example_star(spark, loaded)
 
@@ -130,11 +133,11 @@ def test_a_failed_task_stops_the_run_and_only_the_same_refresh_resumes(spark, tm
     assert (set((output / tables.STAGED_HEALTH).iterdir()) == first_files) == (health_run == 1)
 
 
-def test_staging_and_loading_leave_their_reports(spark, example_dir, tmp_path):
-    warehouse = Warehouse(spark, str(tmp_path))
+def test_single_jobs_and_a_refresh_leave_the_same_reports(spark, example_dir, refreshed, tmp_path):
     for job in (staging.stage_national_series, staging.stage_crosswalk, loading.load_bridge):
-        job(spark, example_dir, warehouse.root)
-    undated = warehouse.read("quarantine/series_observations").select("obs_date", "reason")
-    assert rows_of(undated) == [("2023-02-30", "bad_date")]
-    assert rows_of(warehouse.read("reports/crosswalk_weights")) == [(4, 1)]
-    assert rows_of(warehouse.read("reports/bridge_pruning")) == [("bridge_coc_county", 7, 4)]
+        job(spark, example_dir, str(tmp_path))
+    for warehouse in (Warehouse(spark, str(tmp_path)), Warehouse(spark, refreshed)):
+        undated = warehouse.read("quarantine/series_observations").select("obs_date", "reason")
+        assert rows_of(undated) == [("2023-02-30", "bad_date")]
+        assert rows_of(warehouse.read("reports/crosswalk_weights")) == [(4, 1)]
+        assert rows_of(warehouse.read("reports/bridge_pruning")) == [("bridge_coc_county", 7, 4)]

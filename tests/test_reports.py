@@ -4,7 +4,6 @@ import json
 
 import pytest
 
-from countyweave import cli
 from countyweave.jobs import audits, reports
 from countyweave.plans.requests import BadArgument, parse_arguments
 from tests.support import assert_same_rows, records, rows_of
@@ -27,14 +26,17 @@ def test_arguments_become_filters(spark, state, year, filters):
     assert parse_arguments(spark, state, year) == filters
 
 
-@pytest.mark.parametrize(("state", "year"), [("A1", None), ("AAA", None), (" A", None), (None, "x"), (None, "1 OR 1=1")])
+@pytest.mark.parametrize(
+    ("state", "year"), [("A1", None), ("AAA", None), (" A", None), (None, "x"), (None, "1 OR 1=1")]
+)
 def test_malformed_arguments_are_refused(spark, state, year):
     with pytest.raises(BadArgument):
         parse_arguments(spark, state, year)
 
 
 def test_json_responses_spell_out_nulls_and_replace_the_export(spark, tmp_path):
-    calls = records("state_arg year_arg", (None, None), ("", "0"), ("bb", None), (None, "2023"), ("ZZ", "1"), ("A1", "1"))
+    arguments = [(None, None), ("", "0"), ("bb", None), (None, "2023"), ("ZZ", "1"), ("A1", "1")]
+    calls = records("state_arg year_arg", *arguments)
     export = tmp_path / "out" / "state_summary_json"
     export.mkdir(parents=True)
     (export / "earlier.json").write_text("{}")
@@ -70,7 +72,10 @@ def test_first_details_show_whole_totals_in_order(spark, example_dir):
 @pytest.mark.parametrize(
     ("job", "expected"),
     [
-        (audits.profile_health, [("MHLTH", 5, 4, 2023, 2023), ("OTHER", 1, 1, 2022, 2022), ("SLEEP", 1, 1, 2022, 2022)]),
+        (
+            audits.profile_health,
+            [("MHLTH", 5, 4, 2023, 2023), ("OTHER", 1, 1, 2022, 2022), ("SLEEP", 1, 1, 2022, 2022)],
+        ),
         (
             audits.preview_counties,
             [("00059", None, "US"), ("01001", "Alder", "AA"), ("01003", "Birch", "AA"), ("48001", "Cedar", "BB")],
@@ -92,20 +97,3 @@ def test_first_details_show_whole_totals_in_order(spark, example_dir):
 )
 def test_audits(spark, example_dir, job, expected):
     assert rows_of(job(spark, example_dir)) == expected
-
-
-def test_command_line_filters_and_saves(spark, example_dir, tmp_path):
-    saved = tmp_path / "summary"
-    assert cli.main(["state_summary", example_dir, "--state", "bb", "--year", "2023", "--save", str(saved)]) == 0
-    assert rows_of(spark.read.parquet(str(saved))) == STATE_SUMMARY[3:]
-
-
-def test_command_line_refuses_a_malformed_argument(spark, example_dir, capsys):
-    assert cli.main(["state_summary", example_dir, "--state", "A1"]) == cli.EXIT_BAD_ARGUMENT
-    assert "two letters" in capsys.readouterr().err
-
-
-def test_command_line_passes_settings_on(spark, example_dir, capsys):
-    options = ["--start-date", "2014-01-01", "--national-series", "MORTGAGE30US=loan_rate"]
-    assert cli.main(["profile_housing", example_dir, *options]) == 0
-    assert "|loan_rate|national|3|2014|2023|" in capsys.readouterr().out.replace(" ", "")

@@ -1,5 +1,6 @@
 """Reports, checks and free queries on the stored warehouse of the worked example."""
 
+import json
 from pathlib import Path
 
 from countyweave import cli
@@ -20,6 +21,13 @@ def test_summary_reads_only_the_year_that_is_asked_for(spark, refreshed):
     assert rows_of(one_year) == STATE_SUMMARY[1:2]
 
 
+def test_one_call_is_answered_as_a_document(spark, refreshed):
+    (answer,) = stored.stored_state_response(spark, refreshed, "bb", "2022").collect()
+    document = json.loads(answer.document)
+    assert [tuple(row.values()) for row in document.pop("data")] == STATE_SUMMARY[2:3]
+    assert document == {"filters": {"state": "BB", "year": 2022}, "result_count": 1}
+
+
 def test_detail_equals_that_of_the_raw_tables(spark, refreshed, example_dir):
     assert_same_rows(stored.stored_county_detail(spark, refreshed), defined("county_detail", example_dir))
 

@@ -95,7 +95,11 @@ STAR = {
         (2, "01001", 2023, "county", 210.5, 6.63, 395.5),
         (3, "01003", 2023, "county", 300.0, 6.63, 395.5),
     ],
-    "fact_homelessness": [(1, "AA-500", 2023, 1000, 600), (2, "BB-501", 2023, 300, 300), (3, "BB-502a", 2023, 50, None)],
+    "fact_homelessness": [
+        (1, "AA-500", 2023, 1000, 600),
+        (2, "BB-501", 2023, 300, 300),
+        (3, "BB-502a", 2023, 50, None),
+    ],
 }
 
 STAGED_ROWS = {"staged_health": 7, "staged_housing": 9, "staged_homelessness": 3, "staged_crosswalk": 7}
@@ -110,7 +114,9 @@ def write_tables(folder: Path, **changes: Callable[[list[dict]], list[dict]]) ->
 
 def files() -> dict[str, bytes]:
     """The example as downloaded files, by their path within a landing folder."""
-    prices = [[row["hpi"] and float(row["hpi"]), int(row["fips_code"]), int(row["hpi_year"])] for row in TABLES["county_hpi"]]
+    prices = [
+        [row["hpi"] and float(row["hpi"]), int(row["fips_code"]), int(row["hpi_year"])] for row in TABLES["county_hpi"]
+    ]
     sheet = sheet_xml({1: ["A title"], 6: ["HPI", "FIPS code", "Year"], **dict(enumerate(prices, 7))})
     content = {
         "health/health.csv": _csv("health_measures", feeds.HEALTH_HEADERS).encode("utf-8-sig"),
