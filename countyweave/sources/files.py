@@ -71,9 +71,8 @@ def without_byte_order_mark(files: DataFrame) -> DataFrame:
     return files.withColumn("file_bytes", content)
 
 
-def separate(parser_output: DataFrame) -> Parsed:
-    """Run a parser once and divide its rows into records and unreadable files."""
-    rows = materialize(parser_output, "parsed")
+def separate(rows: DataFrame) -> Parsed:
+    """Divide the stored output of a parser into records and unreadable files."""
     return Parsed(
         records=rows.where("reason IS NULL").drop("reason"),
         unreadable=rows.where("reason IS NOT NULL").select(*FILE_COLUMNS, "reason"),

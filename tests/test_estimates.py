@@ -20,8 +20,9 @@ def input_dir(request, data_root, tmp_path_factory) -> str:
     return awkward.write_tables(tmp_path_factory.mktemp("awkward"), seed=4)
 
 
-def test_county_coverage_is_close_in_every_subtotal(spark, data_root):
-    input_dir = data_root / "sf0.1"
+@pytest.mark.parametrize("tables", ["large", "awkward"])
+def test_county_coverage_is_close_in_every_subtotal(spark, data_root, tmp_path, tables):
+    input_dir = data_root / "sf0.1" if tables == "large" else awkward.write_tables(tmp_path, seed=4)
     with connect(input_dir) as connection:
         staged = defined("stage_health", input_dir).select(["measure_id", "state_abbr", "year", "county_fips"])
         connection.register("staged", staged.drop_null())
