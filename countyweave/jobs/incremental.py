@@ -65,7 +65,8 @@ def upsert_health_corrections(
     batches = [health.latest_releases(rows.where(landed)) for landed in (early, ~early)]
     table = KeyedTable(spark, TableStore(spark, output_dir).path(CURRENT_HEALTH), batches[0].schema, health.CELL)
     for batch in batches:
-        table.upsert(health.newer_releases(batch, table.read()))
+        changes = health.newer_releases(materialize(batch, "releases"), table.read()) if table.exists() else batch
+        table.upsert(changes)
     return table.read().where("data_value IS NOT NULL").drop("released_at")
 
 

@@ -47,6 +47,15 @@ def same_rows(first: DataFrame, second: DataFrame) -> bool:
     return signed.groupBy(first.columns).agg(F.expr("sum(_sign) AS _balance")).where("_balance <> 0").isEmpty()
 
 
+def look_up(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The stored rows whose key is in the batch.
+
+    If the batch comes from small files, Spark broadcasts its keys and scans the table without shuffling it.
+    An outer or anti join of the batch straight onto the table would always shuffle all of it.
+    """
+    return stored.join(batch.select(*key).distinct(), list(key), "left_semi")
+
+
 def pivot_mean(rows: DataFrame, index: Sequence[str], by: str, value: str, names: Mapping[str | int, str]) -> DataFrame:
     """Long to wide: per ``index``, the mean ``value`` for each label of ``by``, in column ``names[label]``.
 
@@ -67,8 +76,10 @@ def count_tables(**figures: Mapping[str, DataFrame]) -> DataFrame:
     tagged = stack(figures[figure][name].selectExpr(f"{tag} AS tag") for tag, (figure, name) in enumerate(counted))
     counts = tagged.selectExpr(*(f"count_if(tag = {tag}) AS count_{tag}" for tag in range(len(counted))))
     count_of = dict(zip(counted, counts.columns, strict=True))
-    lines = [
-        f"struct('{name}', {', '.join(count_of.get((figure, name), '0L') + f' AS {figure}' for figure in figures)})"
-        for name in dict.fromkeys(name for _, name in counted)
-    ]
-    return counts.selectExpr(f"inline(array({', '.join(lines)}))").toDF("table_name", *figures)
+
+    def line(name: str) -> str:
+        cells = ", ".join(f"{count_of.get((figure, name), '0L')} AS {figure}" for figure in figures)
+        return f"struct('{name}' AS table_name, {cells})"
+
+    names = dict.fromkeys(name for _, name in counted)
+    return counts.selectExpr(f"inline(array({', '.join(map(line, names))}))")

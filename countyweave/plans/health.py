@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from countyweave.functions.parsing import pad_county_code, parse_number, parse_year
+from countyweave.operators.frames import look_up
 from countyweave.operators.ordering import latest_per_key, median_and_deviation, top_per_group
 from countyweave.operators.skew import spread_join
 from countyweave.plans.star import COUNTY_YEAR, without_nation
@@ -62,7 +63,8 @@ def latest_releases(raw: DataFrame, numbers: Sequence[str] = ("data_value",)) ->
 def newer_releases(arrived: DataFrame, stored: DataFrame) -> DataFrame:
     """The arrived cells that are new, or were released after their stored state."""
     release = f"struct({', '.join(RELEASE_ORDER)})"
-    compared = arrived.join(stored.selectExpr(*CELL, f"{release} AS stored"), CELL, "left")
+    known = look_up(stored, arrived, CELL).selectExpr(*CELL, f"{release} AS stored")
+    compared = arrived.join(known, CELL, "left")
     return compared.where(f"stored IS NULL OR {release} > stored").drop("stored")
 
 

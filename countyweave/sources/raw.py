@@ -5,6 +5,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from countyweave.storage import paths
+
 HEALTH_MEASURES = "health_measures"
 COUNTY_HPI = "county_hpi"
 SERIES_OBSERVATIONS = "series_observations"
@@ -51,6 +53,8 @@ def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, input_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read a raw table as a stream of the files that land in it."""
+    if not paths.exists(spark, table_path(input_dir, name)):
+        raise FileNotFoundError(f"No raw table at {table_path(input_dir, name)}")
     reader = spark.readStream.schema(STREAM_SCHEMAS[name])
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -32,6 +32,10 @@ class KeyedTable:
         self.key = list(key)
         self.snapshot_every = snapshot_every
 
+    def exists(self) -> bool:
+        """Whether any version was written to its end."""
+        return bool(self._live_versions())
+
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before version ``before``."""
         return self._merged(self._live_versions(before))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from countyweave.operators.frames import literal_rows
+from countyweave.operators.frames import literal_rows, look_up
 from countyweave.session import defaults
 from countyweave.storage import paths
 from countyweave.storage.keyed import KeyedTable
@@ -66,7 +66,7 @@ class StreamTarget:
                 # Identities rise with time, so their range lets the scan skip most of the table.
                 low, high = arrived.agg(F.min(identity), F.max(identity)).first()
                 earlier = stored().where((F.col("batch") < batch) & F.col(identity).between(low, high))
-                new = new.join(earlier, identity, "left_anti")
+                new = new.join(look_up(earlier, arrived, [identity]), identity, "left_anti")
             self.store.replace(f"{self.name}/batch={batch}", new)
 
         self.for_each_batch(rows, append)
@@ -133,7 +133,7 @@ class Rollup(ABC):
             return
         arrived = self.merge(rows).persist()
         try:
-            earlier = self.details.read(before=batch).join(arrived, list(self.detail_key), "left_semi")
+            earlier = look_up(self.details.read(before=batch), arrived, self.detail_key)
             changed = self.details.upsert(self.merge(earlier.unionByName(arrived)), batch)
         finally:
             arrived.unpersist()

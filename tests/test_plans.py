@@ -5,6 +5,9 @@ import re
 import pytest
 
 from countyweave.jobs import analysis, audits, homelessness, housing, reports
+from countyweave.plans.health import latest_releases, newer_releases
+from countyweave.sources import raw
+from countyweave.storage.scratch import materialize
 from tests.support import plan_of
 
 
@@ -60,3 +63,10 @@ def test_series_years_and_sheets_are_picked_at_the_scan(spark, example_dir):
 def test_first_rows_are_taken_without_sorting_all(spark, example_dir):
     plan = plan_of(reports.county_detail_first(spark, example_dir))
     assert "TakeOrderedAndProject(limit=15" in plan and "rangepartitioning" not in plan
+
+
+def test_a_few_corrections_are_looked_up_without_shuffling_the_stored_table(spark, conf, data_root):
+    conf({"spark.sql.autoBroadcastJoinThreshold": "8k"})
+    rows = raw.read_table(spark, str(data_root / "sf0.01"), raw.HEALTH_MEASURES)
+    arrived, stored = (materialize(latest_releases(part), "releases") for part in (rows.where("row_id < 9"), rows))
+    assert re.search("BroadcastHashJoin .* LeftSemi", plan_of(newer_releases(arrived, stored)))

@@ -59,3 +59,10 @@ def test_county_estimates_follow_a_changed_bridge(spark, conf, tmp_path):
     after = rows_of(streams.stream_county_allocation(spark, input_dir, output))
     assert len(after) < len(before)
     assert_same_rows(after, defined("stream_county_allocation", input_dir))
+
+
+def test_an_absent_table_is_an_error_but_one_without_files_is_empty(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        streams.stream_stage_health(spark, str(tmp_path))
+    (tmp_path / "health_measures.parquet").mkdir()
+    assert streams.stream_stage_health(spark, str(tmp_path)).isEmpty()
