@@ -7,15 +7,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from countyweave.operators.skew import spread_join, with_group_totals
-from countyweave.storage.scratch import materialize
+from countyweave.storage.scratch import materialize, tidies_up
 
+# A task holds about this many nodes before it passes on what it has merged and starts afresh.
+MERGED_NODES = 250_000
 
+
+@tidies_up
 def connected_components(edges: DataFrame) -> DataFrame:
     """For edges in two columns, each ``node`` with its ``root``, the smallest node that it is connected to.
 
     Roots themselves get no row. Large-star and small-star steps (Kiveris et al., 2014) shorten chains
     geometrically, so long chains take few steps, and no step gathers a node's neighbours in one place.
-    Before each step the edges that happen to share a batch are merged on the spot.
+    Before each step the edges that happen to share a task are merged on the spot.
     """
     links = _merged(edges.toDF("node", "root").where("node <> root"))
     while not _all_stars(links):
@@ -42,18 +46,26 @@ def _all_stars(links: DataFrame) -> bool:
 
 
 def _merged(links: DataFrame) -> DataFrame:
-    return materialize(links.distinct().mapInArrow(_merge_within_batches, links.schema), "components")
+    return materialize(links.distinct().mapInArrow(_merge_within_task, links.schema), "components")
 
 
-def _merge_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _merge_within_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    parents = {}
     for batch in batches:
-        parents = {}
         for ends in zip(*batch.to_pydict().values(), strict=True):
             low, high = sorted(_find_root(parents, end) for end in ends)
             if low != high:
                 parents[high] = low
-        roots = [_find_root(parents, node) for node in parents]
-        yield pa.RecordBatch.from_pydict({"node": list(parents), "root": roots}, batch.schema)
+        if len(parents) >= MERGED_NODES:
+            yield _stars(parents, batch.schema)
+            parents = {}
+    if parents:
+        yield _stars(parents, batch.schema)
+
+
+def _stars(parents: dict, schema: pa.Schema) -> pa.RecordBatch:
+    roots = [_find_root(parents, node) for node in parents]
+    return pa.RecordBatch.from_pydict({"node": list(parents), "root": roots}, schema)
 
 
 def _find_root(parents: dict, node):

@@ -1,23 +1,30 @@
 """Joins and group totals that stay spread out when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-MIN_SALTS = 4
-MAX_SALTS = 16
+# A key can be hot only if it holds more than one in this many rows, so there are fewer hot keys than that.
+HOT_KEY_LIMIT = 1000
+# Salts for each task's worth of a hot key's rows. Several, because hashing deals the salts out unevenly.
+SALTS_PER_TASK = 4
 
 
 def spread_join(many: DataFrame, few: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join in which a key may be hot in ``many`` but has only a few rows in ``few``.
 
-    Each row of ``many`` gets a salt and ``few`` is repeated for every salt. The salt comes from the row's
-    values and its partition, which parts even identical copies and is the same in a retried task. It also
-    brings both sides to the join straight from a shuffle, the only shape in which adaptive execution will
-    split a partition that is still too large. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    Unless a side is small, one job first counts the keys of ``many``. Each hot key then gets salts in
+    proportion to its rows, and only its rows in ``few`` are repeated. A row's salt comes from its values
+    and its partition, which parts even identical copies and is the same in a retried task.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
-    repeated = few.selectExpr("*", f"explode(sequence(0, {_salt_count(many) - 1})) AS _salt")
-    return _salted(many, "spark_partition_id()").join(repeated, [*keys, "_salt"], how).drop("_salt")
+    salts = None if is_small(few) else _salts_per_key(many, keys)
+    if salts is None:
+        return many.join(few, list(keys), how)
+    repeated = few.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return _salted(many, salts, F.spark_partition_id()).join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
 def fan_out_join(few: DataFrame, many: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -26,8 +33,12 @@ def fan_out_join(few: DataFrame, many: DataFrame, keys: Sequence[str]) -> DataFr
     Adaptive execution cannot split that side of an outer join. A row of ``few`` is repeated only for
     the salts that its key has in use, since every other one would come out as a row without a match.
     """
-    salted = _salted(many)
-    repeated = few.join(salted.select(*keys, "_salt").distinct(), list(keys), "left")
+    salts = _salts_per_key(many, keys)
+    if salts is None:
+        return few.join(many, list(keys), "left")
+    salted = _salted(many, salts)
+    in_use = salted.where(salts > 1).select(*keys, "_salt").distinct()
+    repeated = few.join(in_use, list(keys), "left").fillna(0, "_salt")
     return repeated.join(salted, [*keys, "_salt"], "left").drop("_salt")
 
 
@@ -44,14 +55,40 @@ def deal_out(rows: DataFrame, identity: str) -> DataFrame:
 
     Left to itself, adaptive execution would merge such small partitions into a few long tasks.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), identity)
-
-
-def _salt_count(rows: DataFrame) -> int:
-    return min(MAX_SALTS, max(MIN_SALTS, rows.sparkSession.sparkContext.defaultParallelism // 3))
-
-
-def _salted(rows: DataFrame, *more: str) -> DataFrame:
-    # A recomputed sum of doubles may differ in its last bits, so doubles must not decide where a row goes.
-    stable = [name for name, kind in rows.dtypes if kind not in ("double", "float")]
-    return rows.selectExpr("*", f"int(pmod(xxhash64({', '.join([*stable, *more])}), {_salt_count(rows)})) AS _salt")
+    return rows.repartition(shuffle_partitions(rows), identity)
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of tasks among which the session divides a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether every table that ``rows`` is drawn from is within the session's limit for broadcasts."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return all(int(str(tables.apply(at).stats().sizeInBytes())) <= limit for at in range(tables.size()))
+
+
+def _salts_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """An expression for the number of salts of a row's key, 1 for an ordinary one. None if no key is hot."""
+    if is_small(rows):
+        return None
+    key = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in keys))
+    counts = rows.select(key.alias("key")).rollup("key").count()
+    largest = dict(counts.orderBy(F.desc("count")).limit(HOT_KEY_LIMIT).collect())
+    total, tasks = largest.pop(None, 0), shuffle_partitions(rows)
+    salts = [
+        f"{hashed}L, {min(count, math.ceil(SALTS_PER_TASK * tasks * count / total))}"
+        for hashed, count in largest.items()
+        if count > max(1, total / min(tasks, HOT_KEY_LIMIT))
+    ]
+    return F.coalesce(F.try_element_at(F.expr(f"map({', '.join(salts)})"), key), F.lit(1)) if salts else None
+
+
+def _salted(rows: DataFrame, salts: Column, *more: Column) -> DataFrame:
+    # A recomputed sum of doubles may differ in its last bits, and maps and variants cannot be hashed.
+    unfit = ("double", "float", "map<", "variant")
+    stable = [name for name, kind in rows.dtypes if not any(part in kind for part in unfit)]
+    salt = F.when(salts > 1, F.pmod(F.xxhash64(*stable, *more), salts)).otherwise(0)
+    return rows.withColumn("_salt", salt.cast("int"))

@@ -41,3 +41,9 @@ def create_marker(spark: SparkSession, location: str) -> None:
     """Create an empty file along with its folder. Fails if the file is already there."""
     file_system, path = _resolve(spark, location)
     file_system.create(path, False).close()
+
+
+def remove(spark: SparkSession, folder: str) -> None:
+    """Remove a folder with all that it holds. Only for folders that the caller itself made in this run."""
+    file_system, path = _resolve(spark, folder)
+    file_system.delete(path, True)

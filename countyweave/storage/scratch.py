@@ -2,23 +2,36 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import cache, wraps
+from typing import ParamSpec, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from countyweave.session import runs_locally
+from countyweave.storage import paths
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+Arguments = ParamSpec("Arguments")
+Result = TypeVar("Result")
+
+# The folders that materialize() has made during the innermost call of a function that tidies up.
+_made: ContextVar[dict[str, SparkSession]] = ContextVar("scratch_tables")
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the cluster names for checkpoints. Only a single-process session can do without one."""
+    root = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if root is None and not runs_locally(spark):
+        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that the whole cluster shares.")
+    return (root or _folder_of_local_sessions()).rstrip("/")
+
 
 def scratch_dir(spark: SparkSession, label: str) -> str:
     """Name a new folder that every executor can reach."""
-    root = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if root is None:
-        if not runs_locally(spark):
-            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that the whole cluster shares.")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="countyweave-"))
-        root = spark.sparkContext.getCheckpointDir()
-    return f"{root.rstrip('/')}/countyweave/{label}-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/countyweave/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -30,4 +43,41 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_dir(spark, label)
     rows.write.parquet(folder)
+    _made.get({})[folder] = spark
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def tidies_up(function: Callable[Arguments, Result]) -> Callable[Arguments, Result]:
+    """Have ``function`` remove the tables that it materialized, except those that its result still reads.
+
+    The result is a DataFrame or a tuple that holds some. Tables that stay become the concern of the
+    calling function, if that tidies up too. After a failure none stays.
+    """
+
+    @wraps(function)
+    def tidied(*args: Arguments.args, **kwargs: Arguments.kwargs) -> Result:
+        made, result = {}, None
+        outer = _made.set(made)
+        try:
+            result = function(*args, **kwargs)
+            return result
+        finally:
+            _made.reset(outer)
+            needed = _folders_read(result) if made else set()
+            for folder, spark in made.items():
+                if folder.rpartition("/")[2] in needed:
+                    _made.get({})[folder] = spark
+                else:
+                    paths.remove(spark, folder)
+
+    return tidied
+
+
+def _folders_read(result: object) -> set[str]:
+    frames = [part for part in (result if isinstance(result, tuple) else [result]) if isinstance(part, DataFrame)]
+    return {file.split("/")[-2] for rows in frames for file in rows.inputFiles()}
+
+
+@cache
+def _folder_of_local_sessions() -> str:
+    return tempfile.mkdtemp(prefix="countyweave-")
