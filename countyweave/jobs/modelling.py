@@ -13,7 +13,7 @@ from countyweave.models.scoring import area_under_roc, mean_absolute_errors
 from countyweave.operators.frames import pivot_mean
 from countyweave.plans import homelessness
 from countyweave.settings import DEFAULTS, Settings
-from countyweave.storage.scratch import materialize
+from countyweave.storage.scratch import materialize, tidies_up
 from countyweave.storage.store import TableStore
 
 
@@ -32,6 +32,7 @@ def predict_mental_health(
     return predictions.select("county_fips", "actual", "predicted")
 
 
+@tidies_up
 def impute_sleep(
     spark: SparkSession,
     input_dir: str,

@@ -3,42 +3,47 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from countyweave.operators.skew import deal_out
 from countyweave.session import in_parallel
 from countyweave.storage.scratch import materialize
 
-POINTS_PER_TASK = 100_000
 MAX_ITERATIONS = 100
+# A fit has settled when an iteration lowers its cost by less than this share.
+TOLERANCE = 1e-4
 # One start may waste a cluster on a mild outlier; the best of a few hardly ever does.
 STARTS = 3
 
+Centres = list[Sequence[float]]
+
 
 def assign_clusters(points: DataFrame, identity: str, axes: Sequence[str], count: int, seed: int) -> DataFrame:
     """Add a ``cluster`` from 1 to ``count``.
 
-    Spark's k-means draws its starting centres partition by partition. The points are therefore laid
-    out by their identity first, which leaves the seed as the only source of chance.
+    Spark's own k-means draws its starting centres partition by partition and accepts no others. Here they
+    are drawn by the hash of each point's identity, so the layout and the cluster's size play no part.
+    Every iteration is one aggregate over all tasks, of which one row per cluster is collected.
     """
-    points = materialize(points, "points")
-    size = points.count()
-    if size == 0 or count == 1:
+    points = materialize(deal_out(points, identity), "points")
+    if count == 1 or points.isEmpty():
         return points.withColumn("cluster", F.lit(1))
-    laid_out = points.repartition(math.ceil(size / POINTS_PER_TASK), identity).sortWithinPartitions(identity)
-    assembler = VectorAssembler(inputCols=list(axes), outputCol="features")
-    training = assembler.transform(laid_out)
 
-    def fit(start: int) -> KMeansModel:
-        # A far outlier takes a whole seeding step for itself, so there are more steps than clusters.
-        return KMeans(k=count, seed=seed * STARTS + start, initSteps=count + 1, maxIter=MAX_ITERATIONS).fit(training)
+    def fit(start: int) -> tuple[float, Centres]:
+        centres, cost = [], math.inf
+        for _ in range(MAX_ITERATIONS):
+            used = _topped_up(centres, points, identity, axes, count, seed * STARTS + start)
+            figures = F.array([F.avg(axis) for axis in axes]).alias("mean"), F.sum("gap").alias("cost")
+            clusters = sorted(_with_nearest(points, axes, used).groupBy("cluster").agg(*figures).collect())
+            centres = [list(map(_rounded, cluster.mean)) for cluster in clusters]
+            before, cost = cost, _rounded(sum(cluster.cost for cluster in clusters))
+            if len(centres) == len(used) and cost >= before * (1 - TOLERANCE):
+                break
+        return cost, used
 
-    # Costs are compared to nine digits, so that rounding noise doesn't choose between equal fits.
-    fits = in_parallel(points.sparkSession, fit, range(STARTS))
-    model = min(fits, key=lambda fitted: float(f"{fitted.summary.trainingCost:.9g}"))
-    return model.transform(assembler.transform(points)).selectExpr(*points.columns, "prediction + 1 AS cluster")
+    _, best = min(in_parallel(points.sparkSession, fit, range(STARTS)))
+    return _with_nearest(points, axes, best).drop("gap")
 
 
 def cluster_means(assigned: DataFrame, axes: Sequence[str]) -> DataFrame:
@@ -51,3 +56,35 @@ def with_distance_to_mean(assigned: DataFrame, means: DataFrame, axes: Sequence[
     """Add each point's Euclidean ``distance`` from its cluster's mean. ``means`` has one row per cluster."""
     squares = " + ".join(f"pow({axis} - mean_{axis}, 2)" for axis in axes)
     return assigned.join(F.broadcast(means), "cluster").selectExpr(*assigned.columns, f"sqrt({squares}) AS distance")
+
+
+def _topped_up(
+    centres: Centres, points: DataFrame, identity: str, axes: Sequence[str], count: int, seed: int
+) -> Centres:
+    """Draw further centres as k-means++ does, by squared distance, until there are enough or no point is left."""
+    centres = list(centres)
+    while len(centres) < count:
+        weighed = _with_nearest(points, axes, centres) if centres else points.withColumn("gap", F.lit(1.0))
+        draw = f"(shiftrightunsigned(xxhash64({seed:d}L, {len(centres)}, {identity}), 12) + 0.5D) / {2**52}"
+        bids = weighed.where("gap > 0").selectExpr(f"struct(ln({draw}) / gap, array({', '.join(axes)}) AS spot) AS bid")
+        winner = bids.agg(F.max("bid")).first()[0]
+        if winner is None:
+            break
+        centres.append(winner.spot)
+    return centres
+
+
+def _with_nearest(points: DataFrame, axes: Sequence[str], centres: Centres) -> DataFrame:
+    """Add the nearest centre's number as ``cluster`` and the squared distance to it as ``gap``."""
+
+    def option(number: int, centre: Sequence[float]) -> str:
+        squares = " + ".join(f"pow({axis} - ({float(at)!r}D), 2)" for axis, at in zip(axes, centre, strict=True))
+        return f"struct({squares} AS gap, {number} AS cluster)"
+
+    options = ", ".join(option(number, centre) for number, centre in enumerate(centres, 1))
+    return points.selectExpr("*", f"array_min(array({options})) AS nearest").select(*points.columns, "nearest.*")
+
+
+def _rounded(value: float) -> float:
+    """To nine digits, so that the order of summation decides nothing."""
+    return float(f"{value:.9g}")

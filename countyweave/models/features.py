@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from countyweave.operators.frames import pivot_mean
+from countyweave.operators.ordering import with_positions
+from countyweave.operators.skew import spread_join
 from countyweave.plans.health import county_measurements
 from countyweave.plans.homelessness import COC_YEAR
 from countyweave.plans.star import COUNTY_YEAR
@@ -13,9 +15,8 @@ MENTAL_HEALTH = ["years_on", "growth", "usual_growth", "log_population"]
 HOMELESSNESS = ["above_recent", "above_usual", "drift", "sheltered_only", "growth_pct"]
 PRICE_GROWTH = ["growth_pct", "growth_before", "growth_two_before", "usual_growth"]
 
-MAX_SLEEP_PREDICTORS = 32
-# A measure with fewer rows than this share of the commonest one is most likely a misspelling.
-MIN_MEASURE_SHARE = 0.05
+# Every measure has a feature of its own up to this many; any further ones share a feature with an earlier one.
+MEASURE_FEATURES = 512
 
 
 def mental_health_examples(panel: DataFrame, test_year: int) -> DataFrame:
@@ -43,19 +44,18 @@ def other_measures(health: DataFrame) -> DataFrame:
 def sleep_examples(fact_health: DataFrame, measures: DataFrame, test_year: int) -> tuple[DataFrame, list[str]]:
     """Each county-year with its ``actual`` poor sleep, if published, and the names of its features.
 
-    The features are the year and the common other measures. A county's mean of a measure stands in
+    The features are the year and all other measures, however rare. A county's mean of a measure stands in
     for a year in which it is missing.
     """
-    counted = measures.groupBy("measure_id").agg(F.expr("count(*) AS rows"))
-    commonest = counted.orderBy(F.desc("rows"), "measure_id").take(MAX_SLEEP_PREDICTORS)
-    common = sorted(row.measure_id for row in commonest if row.rows >= MIN_MEASURE_SHARE * commonest[0].rows)
-    names = {measure: f"measure_{number}" for number, measure in enumerate(common, 1)}
+    listed = with_positions(measures.select("measure_id").distinct(), [], ["measure_id"])
+    slots = listed.selectExpr("measure_id", f"(position - 1) % {MEASURE_FEATURES} AS slot")
+    names = {slot: f"measure_{slot + 1}" for slot in range(min(slots.count(), MEASURE_FEATURES))}
     examples = fact_health.selectExpr(
         *COUNTY_YEAR, "double(poor_sleep_pct) AS actual", f"year - {test_year:d} AS years_on"
     )
     if names:
         of_county = Window.partitionBy("county_fips")
-        wide = pivot_mean(measures, COUNTY_YEAR, "measure_id", "value", names)
+        wide = pivot_mean(spread_join(measures, slots, ["measure_id"]), COUNTY_YEAR, "slot", "value", names)
         filled = wide.withColumns({name: F.coalesce(name, F.avg(name).over(of_county)) for name in names.values()})
         examples = examples.join(filled, COUNTY_YEAR, "left")
     return examples, ["years_on", *names.values()]

@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from countyweave.storage.store import TableStore
 
-# Values further than this many interdecile ranges from the median are taken for data errors.
+# Values further than this many interdecile ranges from the median may be data errors, so their pull is limited.
 PLAUSIBLE_RANGES = 1.5
+SIGNIFICANT_BITS = 12
+REWEIGHTINGS = 2
 # Just enough ridge penalty to cope with features that move together.
 RIDGE = 1e-3
 # A unit's offset is shrunk as if it had this many further residuals of zero.
@@ -33,14 +35,20 @@ class Spread(NamedTuple):
         """SQL for the value within the bounds, or the median if it is null."""
         return f"least(greatest(coalesce({value}, {self.median!r}D), {self.low!r}D), {self.high!r}D)"
 
+    def trust(self, value: str) -> str:
+        """SQL for Huber's weight: 1 within the bounds, and beyond them falling with the distance from the median."""
+        distance, reach = f"abs({value} - ({self.median!r}D))", f"{self.high - self.median!r}D"
+        return f"if({distance} > {reach} AND {reach} > 0, {reach} / {distance}, 1D)"
+
 
 def measure_spreads(rows: DataFrame, names: Sequence[str]) -> dict[str, Spread]:
     """The spread of each column that has values.
 
-    Percentiles are exact, so that a fit is repeatable. They are taken in hundredths between -1000 and
-    1000, which bounds the histogram that the aggregate keeps. Columns must be scaled to suit that range.
+    Percentiles are exact, so that a fit is repeatable. They are taken on values rounded to a few significant
+    digits, which bounds the histogram that the aggregate keeps whatever the column's scale.
     """
-    coarse = "if({0} IS NULL, NULL, rint(100 * least(greatest(double({0}), -1000), 1000)) / 100)"
+    step = f"pow(2, floor(log2(abs(double({{0}})))) - {SIGNIFICANT_BITS})"
+    coarse = f"coalesce(rint(try_divide({{0}}, {step})) * {step}, double({{0}}))"
     found = rows.selectExpr(*(f"percentile({coarse.format(name)}, array(0, 0.1, 0.5, 0.9, 1))" for name in names))
     spreads = {}
     for name, points in zip(names, found.first(), strict=True):
@@ -84,21 +92,31 @@ class Model:
 
 
 def fit_regression(training: DataFrame, features: Sequence[str], label: str, unit: str | None = None) -> Model:
-    """Least squares in one distributed pass, on the rows whose label is plausible.
+    """Regression on every labelled row under Huber's loss, so that a wild label counts but cannot dominate.
 
-    With a ``unit`` column, each unit's mean residual is kept as its offset, as in a random-intercept model.
+    The loss is approached by a few passes of reweighted least squares, starting from the median. With a ``unit``
+    column, each unit's weighted mean residual is kept as its offset, as in a random-intercept model.
     """
+    training = training.dropna(subset=label)
     spreads = measure_spreads(training, [*features, label])
-    target = spreads.pop(label, Spread(0.0, 0.0, 0.0))
-    if target.low == target.high or not spreads:
-        return _constant(target.median)
-    plausible = training.where(F.col(label).between(target.low, target.high))
-    estimator = LinearRegression(labelCol=label, predictionCol="predicted", regParam=RIDGE, solver="normal")
-    pipeline = Pipeline(stages=[*_feature_stages(spreads), estimator]).fit(plausible)
-    if unit is None:
-        return Model(pipeline)
-    offset = F.expr(f"sum({label} - predicted) / (count(*) + {OFFSET_PRIOR}D) AS offset")
-    return Model(pipeline, pipeline.transform(plausible).groupBy(unit).agg(offset))
+    errors = spreads.pop(label, Spread(0.0, 0.0, 0.0))
+    if errors.low == errors.high or not spreads:
+        return _constant(errors.median)
+    estimator = LinearRegression(
+        labelCol=label, predictionCol="predicted", weightCol="trust", regParam=RIDGE, solver="normal"
+    )
+    residuals = training.withColumn("residual", F.col(label))
+    for remaining in reversed(range(REWEIGHTINGS)):
+        weighed = residuals.selectExpr(*training.columns, f"{errors.trust('residual')} AS trust")
+        pipeline = Pipeline(stages=[*_feature_stages(spreads), estimator]).fit(weighed)
+        if unit is None and not remaining:
+            return Model(pipeline)
+        residuals = pipeline.transform(training).selectExpr(*training.columns, f"{label} - predicted AS residual")
+        errors = measure_spreads(residuals, ["residual"])["residual"]
+    # A unit has too few rows to absorb even a bounded pull, so here a wild row's pull fades with its distance.
+    weight = f"pow({errors.trust('residual')}, 2)"
+    offset = F.expr(f"sum({weight} * residual) / (sum({weight}) + {OFFSET_PRIOR}D) AS offset")
+    return Model(pipeline, residuals.groupBy(unit).agg(offset))
 
 
 def fit_classifier(training: DataFrame, features: Sequence[str], label: str) -> Model:

@@ -7,9 +7,11 @@ import pandas as pd
 import pytest
 
 from countyweave.jobs import modelling
+from countyweave.models import features
 from countyweave.models.clustering import assign_clusters
 from countyweave.models.fitting import Model, fit_classifier, fit_regression
 from countyweave.operators.frames import literal_rows
+from countyweave.storage.scratch import materialize
 from countyweave.storage.store import TableStore
 from tests import awkward
 from tests.support import assert_same_rows, connect, defined, rows_of, write_raw
@@ -144,6 +146,24 @@ def test_a_stored_model_predicts_the_same_and_ignores_a_wild_label(spark, tmp_pa
     assert predictions == pytest.approx([4, 4.5, 5, 10, 32.8], abs=0.1)
 
 
+def test_large_labels_and_features_are_fitted_like_small_ones(spark):
+    rows = spark.range(200).selectExpr("5000 + id * 100 AS x", "2000D + id * 10 AS y")
+    found = fit_regression(rows, ["x"], "y").predict(rows).collect()
+    assert [row.predicted for row in found] == pytest.approx([row.y for row in found], abs=0.1)
+
+
+def test_a_rare_measure_among_many_carries_the_signal(spark):
+    counties = spark.range(600).selectExpr("id AS county_fips", "2018 AS year", "if(id < 21, id, 10) * 1D AS rare")
+    noise = "inline(transform(sequence(1, 40), m -> (string(m), pmod(xxhash64(county_fips, m), 9) * 1D)))"
+    common = counties.selectExpr("county_fips", "year", f"{noise} AS (measure_id, value)")
+    measures = common.union(counties.where("county_fips < 21").selectExpr("county_fips", "year", "'rare'", "rare"))
+    fact = counties.selectExpr("county_fips", "year", "20 + rare + county_fips % 2 AS poor_sleep_pct")
+    examples, inputs = features.sleep_examples(fact, measures, 2020)
+    examples = materialize(examples, "examples")
+    found = fit_regression(examples, inputs, "actual").predict(examples.where("county_fips < 21")).toPandas()
+    assert len(inputs) == 42 and error(found["predicted"], found["actual"]) < 1
+
+
 @pytest.mark.parametrize(("label", "chance"), [("true", 1.0), ("false", 0.0)])
 def test_a_single_class_gives_a_constant_probability(spark, label, chance):
     rows = spark.range(5).selectExpr("id AS x", f"{label} AS label")
