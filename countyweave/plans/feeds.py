@@ -1,9 +1,11 @@
 """The five feeds as files: each one's format, and the raw columns that its headers stand for."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from countyweave.functions.parsing import parse_date, parse_number, parse_year
 from countyweave.sources.delimited import UTF_8, WINDOWS_1252, parse_csv
+from countyweave.sources.files import Delivery, read_feed
+from countyweave.sources.large_files import parse_large_csv
 from countyweave.sources.payloads import parse_series
 from countyweave.sources.workbooks import parse_workbooks
 
@@ -29,21 +31,30 @@ HPI_HEADERS = {"FIPS code": "fips_code", "Year": "hpi_year", "HPI": "hpi"}
 HPI_SHEET = "county"
 HPI_HEADER_ROW = 6
 
+CSV_FEEDS = {
+    "health": (HEALTH_HEADERS, UTF_8),
+    "pit": (PIT_HEADERS, WINDOWS_1252),
+    "crosswalk": (CROSSWALK_HEADERS, WINDOWS_1252),
+}
+# A CSV file beyond this size is parsed in parts of about this size.
+PART_BYTES = 8 * 2**20
+
+
+def open_feed(spark: SparkSession, input_dir: str, feed: str) -> Delivery:
+    """A feed's files, of which the large ones are left unread if their format can be cut into parts."""
+    return read_feed(spark, input_dir, feed, PART_BYTES if feed in CSV_FEEDS else None)
+
 
-def parse_feed(feed: str, files: DataFrame) -> DataFrame:
+def parse_feed(feed: str, delivery: Delivery) -> DataFrame:
     """Parse a feed's files into the columns of its raw table, so that the same staging rules apply."""
-    match feed:
-        case "health":
-            return parse_csv(files, HEALTH_HEADERS, UTF_8)
-        case "series":
-            return parse_series(files)
-        case "hpi":
-            return parse_workbooks(files, HPI_SHEET, HPI_HEADER_ROW, HPI_HEADERS)
-        case "pit":
-            return parse_csv(files, PIT_HEADERS, WINDOWS_1252).withColumn("sheet_year", parse_year("file_label"))
-        case "crosswalk":
-            return parse_csv(files, CROSSWALK_HEADERS, WINDOWS_1252)
-    raise ValueError(f"Unknown feed: {feed}")
+    if feed == "series":
+        return parse_series(delivery.loaded)
+    if feed == "hpi":
+        return parse_workbooks(delivery.loaded, HPI_SHEET, HPI_HEADER_ROW, HPI_HEADERS)
+    rows = parse_csv(delivery.loaded, *CSV_FEEDS[feed])
+    if delivery.large is not None:
+        rows = rows.unionByName(parse_large_csv(delivery.large, *CSV_FEEDS[feed], PART_BYTES))
+    return rows.withColumn("sheet_year", parse_year("file_label")) if feed == "pit" else rows
 
 
 def typed_observations(records: DataFrame) -> DataFrame:

@@ -85,7 +85,7 @@ class Downloader:
         name = f"{feed}/{_folder_name(request['file_label'])}/{request['file_id']}.{EXTENSIONS[feed]}"
         file_system, root = FileSystem.from_uri(self.landing_uri)
         folder = posixpath.dirname(f"{root}/{name}")
-        draft = f"{folder}/.{uuid.uuid4().hex}"
+        draft = f"{folder}/.draft-{uuid.uuid4().hex}"
         file_system.create_dir(folder)
         with file_system.open_output_stream(draft, compression=None) as stream:
             stream.write(content)

@@ -4,11 +4,18 @@ The parsers in this package turn such rows into one row per record, with a null
 row per unreadable file, with the reason and no cells.
 """
 
+import hashlib
+import re
+from collections.abc import Iterator
 from typing import NamedTuple
+from urllib.parse import unquote
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from countyweave.operators.frames import literal_rows
 from countyweave.operators.skew import deal_out, with_group_totals
 from countyweave.sources import raw
 from countyweave.storage import paths
@@ -20,6 +27,16 @@ NO_CONTENT = "no_content"
 UNDECODABLE = "undecodable"
 MISSING_HEADER = "missing_header"
 
+# Files that are no deliveries: Spark's marker of a finished write, Hadoop's checksums and unfinished downloads.
+NO_DELIVERY = re.compile(r"_SUCCESS|\..*\.crc|\.draft.*|.*\._COPYING_")
+
+
+class Delivery(NamedTuple):
+    """A feed's files: those ``loaded`` with their bytes, and if there are any, ``large`` ones by ``address``."""
+
+    loaded: DataFrame
+    large: DataFrame | None = None
+
 
 class Parsed(NamedTuple):
     """What came out of a feed's files."""
@@ -34,7 +51,7 @@ def delivered_feeds(spark: SparkSession, input_dir: str) -> list[str]:
     return [feed for feed in raw.TABLE_OF_FEED if in_table or paths.exists(spark, f"{input_dir}/{feed}")]
 
 
-def read_feed(spark: SparkSession, input_dir: str, feed: str) -> DataFrame:
+def read_feed(spark: SparkSession, input_dir: str, feed: str, largest: int | None = None) -> Delivery:
     """The files of one feed.
 
     ``input_dir`` holds a ``source_files`` table, or one sub-folder per feed, or just the feed's files.
@@ -43,26 +60,65 @@ def read_feed(spark: SparkSession, input_dir: str, feed: str) -> DataFrame:
     if paths.exists(spark, raw.table_path(input_dir, raw.SOURCE_FILES)):
         table = raw.read_table(spark, input_dir, raw.SOURCE_FILES)
         # A feed's files may sit together in a few row groups, and parsing one costs far more than moving it.
-        return deal_out(table.where(F.col("feed") == feed).select(*FILE_COLUMNS, "file_bytes"), "file_id")
-    return read_folder(spark, f"{input_dir}/{feed}" if delivered_feeds(spark, input_dir) else input_dir)
+        return Delivery(deal_out(table.where(F.col("feed") == feed).select(*FILE_COLUMNS, "file_bytes"), "file_id"))
+    return read_folder(spark, f"{input_dir}/{feed}" if delivered_feeds(spark, input_dir) else input_dir, largest)
+
 
+def read_folder(spark: SparkSession, folder: str, largest: int | None = None) -> Delivery:
+    """All files under a folder. Those of more than ``largest`` bytes are only listed.
 
-def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """All non-empty files under a folder.
+    Spark's reader passes over empty files and names that start with a dot or an underscore, so what it
+    finds is held against a listing, and the rest is read by address.
 
     A file's label, which is its series id or sheet year, is the name of its sub-folder or else its own
     name without the extension; percent escapes are undone. Its id is a hash of its path within the folder.
     """
-    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
     depth = len([part for part in paths.qualified(spark, folder).split("/") if part])
-    parts = f"slice(array_remove(split(path, '/'), ''), {depth + 1}, length(path)) AS parts"
-    label = r"if(size(parts) > 1, parts[0], regexp_replace(parts[0], r'\.[^.]*\z', ''))"
-    return found.selectExpr(parts, "content").selectExpr(
-        "xxhash64(parts) AS file_id",
-        "array_join(parts, '/') AS file_name",
-        f"coalesce(try_url_decode(replace({label}, '+', '%2B')), {label}) AS file_label",
-        "content AS file_bytes",
-    )
+
+    def named(files: DataFrame, *more: str) -> DataFrame:
+        parts = f"slice(array_remove(split(path, '/'), ''), {depth + 1}, length(path)) AS parts"
+        label = r"if(size(parts) > 1, parts[0], regexp_replace(parts[0], r'\.[^.]*\z', ''))"
+        return files.selectExpr("*", parts).selectExpr(
+            "xxhash64(parts) AS file_id",
+            "array_join(parts, '/') AS file_name",
+            f"coalesce(try_url_decode(replace({label}, '+', '%2B')), {label}) AS file_label",
+            *more,
+        )
+
+    listing = [
+        (unquote(address), address, length)
+        for address, length in paths.list_files(spark, folder)
+        if not NO_DELIVERY.fullmatch(address.rpartition("/")[2])
+    ]
+    listed = named(literal_rows(spark, listing, "path string, address string, length bigint"), "address", "length")
+    fits = F.lit(True) if largest is None else F.col("length") <= largest
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder).where(fits)
+    loaded = named(found.where("length > 0"), "content AS file_bytes")
+    missed = listed.where(fits).join(loaded.select("file_name"), "file_name", "left_anti")
+    ranges = deal_out(missed, "file_id").selectExpr("*", "X'' AS lead", "0L AS start", "length AS end")
+    has_large = largest is not None and any(length > largest for *_, length in listing)
+    return Delivery(loaded.unionByName(read_ranges(ranges)), listed.where(~fits) if has_large else None)
+
+
+def open_file(address: str) -> pa.NativeFile:
+    """Open a file for reading inside a task."""
+    file_system, path = FileSystem.from_uri(address)
+    return file_system.open_input_file(path)
+
+
+def read_ranges(ranges: DataFrame) -> DataFrame:
+    """As ``file_bytes``, each row's ``lead`` and then the bytes from ``start`` to ``end`` at its ``address``."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for index, part in enumerate(batch.to_pylist()):
+                content = part["lead"]
+                if part["end"] > part["start"]:
+                    with open_file(part["address"]) as stream:
+                        content += stream.read_at(part["end"] - part["start"], part["start"])
+                yield batch.select(FILE_COLUMNS).slice(index, 1).append_column("file_bytes", pa.array([content]))
+
+    return ranges.mapInArrow(read, "file_id bigint, file_name string, file_label string, file_bytes binary")
 
 
 def without_byte_order_mark(files: DataFrame) -> DataFrame:
@@ -79,14 +135,16 @@ def separate(rows: DataFrame) -> Parsed:
     )
 
 
-def inventory(files: DataFrame, parser_output: DataFrame) -> DataFrame:
+def inventory(delivery: Delivery, parser_output: DataFrame) -> DataFrame:
     """Per file, its size, its records or the ``reason`` why it has none, and the file that it is a ``copy_of``.
 
     Of the files with the same content, the one with the smallest id counts as the original.
     """
-    digests = files.selectExpr(
+    digests = delivery.loaded.selectExpr(
         "file_id", "file_name", "bigint(octet_length(file_bytes)) AS byte_count", "sha2(file_bytes, 256) AS digest"
     )
+    if delivery.large is not None:
+        digests = digests.union(deal_out(delivery.large, "file_id").mapInArrow(_streamed_digests, digests.schema))
     compared = with_group_totals(materialize(digests, "digests"), ["digest"], F.expr("min(file_id) AS original"))
     outcomes = parser_output.groupBy("file_id").agg(
         F.expr("count_if(reason IS NULL) AS record_count"), F.expr("max(reason) AS reason")
@@ -99,3 +157,10 @@ def inventory(files: DataFrame, parser_output: DataFrame) -> DataFrame:
         "reason",
         "nullif(original, file_id) AS copy_of",
     )
+
+
+def _streamed_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for file in (file for batch in batches for file in batch.to_pylist()):
+        with open_file(file["address"]) as stream:
+            figures = {"byte_count": file["length"], "digest": hashlib.file_digest(stream, "sha256").hexdigest()}
+        yield pa.RecordBatch.from_pylist([{"file_id": file["file_id"], "file_name": file["file_name"], **figures}])

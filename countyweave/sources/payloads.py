@@ -11,6 +11,8 @@ NO_OBSERVATIONS = "no_observations"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # Elements stay text at first, so that one of the wrong shape doesn't void the whole list.
 _ENVELOPE = "document struct<observations: array<string>>, read_to_end boolean"
+# As text, a string that opens with a brace would pass for an object. It is no date or number, so it can be marked.
+_STRING_LIKE_OBJECT = r'"(?=(?:\s|\\[nrt]|\\u00[02].)*+(?:\{|\\u007[bB]))'
 
 
 def parse_series(files: DataFrame) -> DataFrame:
@@ -18,14 +20,15 @@ def parse_series(files: DataFrame) -> DataFrame:
 
     ``obs_date`` and ``obs_value`` are text, as in the raw table, and ``series_id`` is the file's label.
     """
-    text = F.expr("try_validate_utf8(string(file_bytes))")
-    # from_json ignores whatever follows the first value. A member after the document shows that nothing does.
+    text = F.regexp_replace(F.expr("try_validate_utf8(string(file_bytes))"), _STRING_LIKE_OBJECT, '"_')
+    # from_json ignores whatever follows the first value. Only a single value reads both as a member's and as a list's.
+    is_single = F.json_array_length(F.concat(F.lit("["), F.col("file_bytes").cast("string"), F.lit("]"))).eqNullSafe(1)
     enveloped = F.concat(F.lit('{"document": '), text, F.lit(', "read_to_end": true}'))
     parsed = without_byte_order_mark(files).withColumn("payload", F.from_json(enveloped, _ENVELOPE, _STRICT))
     reason = (
         F.when(F.isnull("file_bytes"), NO_CONTENT)
         .when(F.isnull("payload"), UNDECODABLE)
-        .when(F.isnull("payload.read_to_end"), INVALID_JSON)
+        .when(F.isnull("payload.read_to_end") | ~is_single, INVALID_JSON)
         .when(F.isnull("payload.document.observations"), NO_OBSERVATIONS)
     )
     elements = "posexplode_outer(if(reason IS NULL, payload.document.observations, NULL)) AS (offset, element)"

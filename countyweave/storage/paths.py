@@ -1,5 +1,7 @@
 """The few file system calls that Spark's readers and writers lack, for any file system Spark can reach."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 COMPLETE_MARKER = "_SUCCESS"
@@ -31,6 +33,26 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
+def list_files(spark: SparkSession, folder: str) -> Iterator[tuple[str, int]]:
+    """The URI and size of every file under a folder, whatever its name."""
+    file_system, path = _resolve(spark, folder)
+    pending = [path]
+    while pending:
+        for status in file_system.listStatus(pending.pop()):
+            if status.isDirectory():
+                pending.append(status.getPath())
+            else:
+                yield status.getPath().toUri().toASCIIString(), status.getLen()
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Move a folder to a place where there is none yet."""
+    file_system, path = _resolve(spark, target)
+    file_system.mkdirs(path.getParent())
+    if file_system.exists(path) or not file_system.rename(_resolve(spark, source)[1], path):
+        raise OSError(f"Could not move {source} to {target}")
+
+
 def qualified(spark: SparkSession, location: str) -> str:
     """``location`` as an absolute URI, which means the same in every process of the cluster."""
     file_system, path = _resolve(spark, location)

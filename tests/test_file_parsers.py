@@ -3,13 +3,14 @@
 import csv
 import io
 import random
-from itertools import product
+from itertools import pairwise, product
 
 import pytest
 
 from countyweave.operators.frames import literal_rows
 from countyweave.sources.delimited import NULL_TOKENS, UTF_8, WINDOWS_1252, parse_csv
 from countyweave.sources.files import read_folder
+from countyweave.sources.large_files import UnreadableFile, find_parts, parse_large_csv
 from countyweave.sources.payloads import parse_series
 from countyweave.sources.workbooks import UnreadableWorkbook, parse_workbooks, read_sheet
 from tests.support import assert_same_rows, sheet_xml, workbook
@@ -96,6 +97,8 @@ def test_series_payloads(spark):
         (b'{"observations": [{"date": "d"}]', "invalid_json"),
         (b'{"observations": [{"date": "d"}]} {}', "invalid_json"),
         (b'{"observations": [{"date": "d"}]}}', "invalid_json"),
+        (b'{"observations": [{"date": "d"}]}, "x": 1', "invalid_json"),
+        (rb'{"observations": [" {\"date\": \"d\"}"]}', [(1, None, None)]),
         (b"{'observations': [{}]}", "invalid_json"),
         (b'{"observations": [{"value": NaN}]}', "invalid_json"),
         (b'{"error_code": 429}', "no_observations"),
@@ -148,5 +151,31 @@ def test_files_in_a_folder_are_labelled_by_sub_folder_or_name(spark, tmp_path):
     (folder / "2023" / "counts.csv").write_bytes(b"1")
     (folder / "SERIES.A 1+.json").write_bytes(b"2")
     (folder / ".draft").write_bytes(b"3")
-    found = read_folder(spark, str(folder)).drop("file_id")
+    found = read_folder(spark, str(folder)).loaded.drop("file_id")
     assert_same_rows(found, [("2023/counts.csv", "2023", b"1"), ("SERIES.A 1+.json", "SERIES.A 1+", b"2")])
+
+
+def test_parts_hold_whole_records_wherever_the_blocks_end():
+    def records(content: bytes) -> list[list[str]]:
+        return [row for row in csv.reader(io.StringIO(content.decode(), newline="")) if row]
+
+    for length, part_bytes in product(range(8), (1, 3)):
+        for letters in product(b'x,"\n', repeat=length):
+            content = b"a,b\n" + bytes(letters)
+            if records(content + b"\nend")[-1] != ["end"]:
+                with pytest.raises(UnreadableFile, match="ends_inside_quotes"):
+                    find_parts(io.BytesIO(content), A_AND_B, UTF_8, part_bytes)
+                continue
+            _, ends = find_parts(io.BytesIO(content), A_AND_B, UTF_8, part_bytes)
+            assert [row for start, end in pairwise(ends) for row in records(content[start:end])] == records(content)[1:]
+
+
+def test_one_large_file_is_parsed_by_several_tasks(spark, tmp_path):
+    rows = [(f'line\r\n"{at}" é', str(at)) for at in range(500)]
+    with (tmp_path / "large.csv").open("w", encoding="utf-8-sig", newline="") as file:
+        csv.writer(file).writerows([list(A_AND_B), *rows])
+    delivery = read_folder(spark, str(tmp_path), largest=1_000)
+    parsed = parse_large_csv(delivery.large, A_AND_B, UTF_8, 1_000)
+    found = parsed.selectExpr("first", "second", "spark_partition_id()").collect()
+    assert_same_rows([row[:2] for row in found], rows)
+    assert len({row[2] for row in found}) > 2 and delivery.loaded.isEmpty()
