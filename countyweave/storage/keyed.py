@@ -49,9 +49,9 @@ class KeyedTable:
         if version is None:
             version = earlier[-1][0] + 1 if earlier else 0
         written = (version, self._write(changes, version, CHANGES if earlier else SNAPSHOT))
-        if len(earlier) >= self.snapshot_every and not paths.is_complete(self.spark, self._folder(version, SNAPSHOT)):
-            self._write(self._merged([*earlier, written]), version, SNAPSHOT)
-        return self._merged([written])
+        if len(earlier) >= self.snapshot_every:
+            self._compact([*earlier, written])
+        return self.spark.read.schema(self.schema).parquet(written[1]).select(self.schema.names)
 
     def restate(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the latest version."""
@@ -66,12 +66,19 @@ class KeyedTable:
         rows.select(self.schema.names).write.options(**paths.MARK_COMPLETE).parquet(folder, mode="overwrite")
         return folder
 
-    def _merged(self, versions: list[tuple[int, str]]) -> DataFrame:
+    def _compact(self, versions: list[tuple[int, str]]) -> None:
+        if not paths.is_complete(self.spark, self._folder(versions[-1][0], SNAPSHOT)):
+            self._write(self._merged(versions), versions[-1][0], SNAPSHOT)
+
+    def _snapshot(self, version: int, folder: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(folder)
+
+    def _merged(self, versions: list[tuple[int, str]], snapshot: DataFrame | None = None) -> DataFrame:
         """A snapshot with later changes laid over it. Few changes are broadcast, and the snapshot stays put."""
         if not versions:
             return literal_rows(self.spark, [], self.schema)
         reader = self.spark.read.schema(self.schema)
-        snapshot = reader.parquet(versions[0][1])
+        snapshot = self._snapshot(*versions[0]) if snapshot is None else snapshot
         if len(versions) == 1:
             return snapshot
         changes = stack(reader.parquet(folder).withColumn("_version", F.lit(number)) for number, folder in versions[1:])
@@ -86,10 +93,10 @@ class KeyedTable:
         for name in reversed(paths.list_names(self.spark, self.path)):
             number, _, kind = name.partition("-")
             folder = f"{self.path}/{name}"
-            if kind not in (SNAPSHOT, CHANGES) or (before is not None and int(number) >= before):
+            if not number.isdigit() or (before is not None and int(number) >= before):
                 continue
             if paths.is_complete(self.spark, folder):
                 live.append((int(number), folder))
-                if kind == SNAPSHOT:
+                if kind != CHANGES:
                     break
         return live[::-1]

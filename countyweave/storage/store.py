@@ -1,5 +1,6 @@
 """A folder of named Parquet tables."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,9 @@ from pyspark.sql.types import StructType
 from countyweave.storage import paths
 from countyweave.storage.scratch import scratch_dir
 
+INCOMING = "_incoming"
+REPLACED = "_replaced"
+
 
 class TableStore:
     """The output location of a job: one sub-folder per table, plus ``quarantine/`` and ``reports/``.
@@ -33,6 +37,7 @@ class TableStore:
         """Read a table, in the column order of ``schema`` if one is given. Refuses a partly written one."""
         if not self.has(name):
             raise FileNotFoundError(f"No complete table at {self.path(name)}")
+        self._finish_swaps(name)
         if schema is None:
             return self.spark.read.parquet(self.path(name))
         if isinstance(schema, str):
@@ -55,13 +60,16 @@ class TableStore:
     def replace_year(self, name: str, rows: DataFrame, year: int) -> DataFrame:
         """Replace one year of a table that is partitioned by year, leaving the other years' files alone.
 
-        The year's folder is written directly, because a dynamic overwrite would keep the old rows
-        when there are no new ones.
+        The new rows are written beside the table and take the year's place only once they are complete, so a
+        failed write changes nothing. The old rows stay under ``_replaced``, where readers don't look.
         """
-        if not self.has(name):
-            raise FileNotFoundError(f"No complete table at {self.path(name)}")
-        of_year = rows.where(F.col("year") == year).drop("year")
-        of_year.write.parquet(f"{self.path(name)}/year={year:d}", mode="overwrite")
+        self.read(name, rows.schema)
+        swap = f"{year:d}_{uuid.uuid4().hex}"
+        rows.where(F.col("year") == year).drop("year").write.parquet(self.path(f"{name}/{INCOMING}/{swap}"))
+        current = self.path(f"{name}/year={year:d}")
+        if paths.exists(self.spark, current):
+            paths.rename(self.spark, current, self.path(f"{name}/{REPLACED}/{swap}"))
+        paths.rename(self.spark, self.path(f"{name}/{INCOMING}/{swap}"), current)
         return self.read(name, rows.schema)
 
     def quarantine(self, name: str, rejected: DataFrame) -> DataFrame:
@@ -71,3 +79,10 @@ class TableStore:
     def report(self, name: str, figures: DataFrame) -> DataFrame:
         """Keep a job's control figures, in place of earlier ones."""
         return self.replace(f"reports/{name}", figures)
+
+    def _finish_swaps(self, name: str) -> None:
+        """Put a new year in its place if a run died just after it had moved the old one aside."""
+        for swap in paths.list_names(self.spark, self.path(f"{name}/{INCOMING}")):
+            if paths.exists(self.spark, self.path(f"{name}/{REPLACED}/{swap}")):
+                year = swap.partition("_")[0]
+                paths.rename(self.spark, self.path(f"{name}/{INCOMING}/{swap}"), self.path(f"{name}/year={year}"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from countyweave.functions.parsing import is_number
-from countyweave.operators.frames import same_rows
+from countyweave.operators.frames import look_up, same_rows
 from countyweave.operators.ordering import latest_per_key
 from countyweave.operators.skew import spread_join
 from countyweave.plans.health import county_measurements
@@ -58,10 +58,12 @@ class AnnualMeans(Rollup):
         extremes = {"lowest": F.min("lowest"), "highest": F.max("highest")}
         return latest_per_key(details, self.detail_key, REVISION_ORDER, **extremes)
 
-    def summarize(self, details: DataFrame, changed: DataFrame | None = None) -> DataFrame:
+    def revise(self, changed: DataFrame) -> DataFrame:
+        """The years of the series in which a date has changed."""
+        return self.summarize(look_up(self.details.read_near(changed), changed, self.key))
+
+    def summarize(self, details: DataFrame) -> DataFrame:
         """Per series and year, the mean, the dates and how many of them were revised."""
-        if changed is not None:
-            details = details.join(changed.select(*self.key).distinct(), list(self.key))
         return details.groupBy(*self.key).agg(
             F.expr("avg(value) AS value"),
             F.expr("count(*) AS date_count"),
@@ -84,12 +86,18 @@ class CountyEstimates(Rollup):
         """A recount replaces the count before it."""
         return latest_per_key(details, COC_YEAR, ARRIVAL_ORDER)
 
-    def summarize(self, details: DataFrame, changed: DataFrame | None = None) -> DataFrame:
+    def summarize(self, details: DataFrame) -> DataFrame:
         """Per county and year, its counted CoCs and the sum of its shares in them."""
-        links, on = self.bridge, ["coc_code"]
-        if changed is not None:
-            affected = spread_join(links, changed.select(COC_YEAR), on).select(COUNTY_YEAR).distinct()
-            links, on = links.join(affected, "county_fips"), COC_YEAR
+        return self._shares(self.bridge, details, ["coc_code"])
+
+    def revise(self, changed: DataFrame) -> DataFrame:
+        """The counties of the recounted CoCs, which need the counts of their other CoCs too."""
+        affected = spread_join(self.bridge, changed.select(COC_YEAR), ["coc_code"]).select(COUNTY_YEAR).distinct()
+        links = spread_join(self.bridge, affected, ["county_fips"])
+        return self._shares(links, self.details.read_near(links), COC_YEAR)
+
+    @staticmethod
+    def _shares(links: DataFrame, details: DataFrame, on: list[str]) -> DataFrame:
         return (
             spread_join(links, details, on)
             .groupBy(COUNTY_YEAR)

@@ -6,12 +6,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from countyweave.operators.frames import literal_rows, look_up
 from countyweave.session import defaults
 from countyweave.storage import paths
 from countyweave.storage.keyed import KeyedTable
+from countyweave.storage.partitioned import PartitionedTable
 from countyweave.storage.store import TableStore
 
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
@@ -74,14 +74,10 @@ class StreamTarget:
 
     def upsert(self, aggregate: DataFrame, key: Sequence[str]) -> DataFrame:
         """Upsert the groups that each micro-batch changes and return the table."""
-        table = self.keyed_table(aggregate.schema, key)
+        table = KeyedTable(self.store.spark, self.store.path(self.name), aggregate.schema, key)
         self.for_each_batch(aggregate, table.upsert)
         return table.read()
 
-    def keyed_table(self, schema: StructType, key: Sequence[str], suffix: str = "") -> KeyedTable:
-        """The table itself, or with a ``suffix`` a helper table beside it."""
-        return KeyedTable(self.store.spark, self.store.path(self.name + suffix), schema, key)
-
     def for_each_batch(self, stream: DataFrame, apply: Callable[[DataFrame, int], object]) -> None:
         """Hand each micro-batch's new or changed rows and its number to ``apply``, which a restart may repeat."""
         trigger = {"processingTime": self.pace.interval} if self.pace.interval else {"availableNow": True}
@@ -99,6 +95,7 @@ class Rollup(ABC):
 
     The current details are kept in a table of their own, so the stream itself needs no state. Each
     micro-batch is merged into that table, and the rows of the rollup that it affects are worked out afresh.
+    Both tables are partitioned, and a micro-batch reads only the partitions that it touches.
     """
 
     detail_key: Sequence[str]
@@ -107,16 +104,21 @@ class Rollup(ABC):
     def __init__(self, arrivals: DataFrame, target: StreamTarget):
         self.arrivals = arrivals
         self.target = target
-        self.details = target.keyed_table(arrivals.schema, self.detail_key, "_details")
-        self.table = target.keyed_table(self.summarize(self.details.read(before=0)).schema, self.key)
+        spark, folder = target.store.spark, target.store.path(target.name)
+        self.details = PartitionedTable(spark, f"{folder}_details", arrivals.schema, self.detail_key)
+        self.table = PartitionedTable(spark, folder, self.summarize(self.details.read(before=0)).schema, self.key)
 
     @abstractmethod
     def merge(self, details: DataFrame) -> DataFrame:
         """Reduce details to the current one of each key. Their order and repeats must not matter."""
 
     @abstractmethod
-    def summarize(self, details: DataFrame, changed: DataFrame | None = None) -> DataFrame:
-        """The rollup of the current details: all of it, or the rows that the ``changed`` details affect."""
+    def summarize(self, details: DataFrame) -> DataFrame:
+        """The rollup of some details."""
+
+    @abstractmethod
+    def revise(self, changed: DataFrame) -> DataFrame:
+        """The rows of the rollup that the ``changed`` details affect, from the stored details."""
 
     def maintain(self) -> DataFrame:
         """Run the stream and return the rollup."""
@@ -133,8 +135,8 @@ class Rollup(ABC):
             return
         arrived = self.merge(rows).persist()
         try:
-            earlier = look_up(self.details.read(before=batch), arrived, self.detail_key)
+            earlier = look_up(self.details.read_near(arrived, before=batch), arrived, self.detail_key)
             changed = self.details.upsert(self.merge(earlier.unionByName(arrived)), batch)
         finally:
             arrived.unpersist()
-        self.table.upsert(self.summarize(self.details.read(), changed), batch)
+        self.table.upsert(self.revise(changed), batch)

@@ -6,8 +6,10 @@ import pytest
 
 from countyweave.operators.frames import literal_rows
 from countyweave.session import in_parallel
+from countyweave.storage import paths
 from countyweave.storage.keyed import KeyedTable
-from countyweave.storage.scratch import scratch_dir
+from countyweave.storage.partitioned import PartitionedTable
+from countyweave.storage.scratch import materialize, scratch_dir, tidies_up
 from countyweave.storage.store import TableStore
 from tests.support import assert_same_rows
 
@@ -31,6 +33,52 @@ def test_replacing_a_year_with_nothing_empties_it(spark, tmp_path):
     assert_same_rows(store.replace_year("t", literal_rows(spark, [(2021, "c")], YEARLY), 2022), [(2021, "a")])
 
 
+def test_a_failed_reload_leaves_the_old_year_and_a_stopped_swap_is_finished(spark, tmp_path, monkeypatch):
+    store, old = TableStore(spark, str(tmp_path)), [(0, "a"), (1, "b")]
+    store.replace("t", literal_rows(spark, old, YEARLY), ["year"])
+    with pytest.raises(Exception, match="lost"):
+        store.replace_year("t", failing(spark), 0)
+    assert_same_rows(store.read("t", YEARLY), old)
+
+    def die_after_renaming(*arguments):
+        monkeypatch.undo()
+        paths.rename(*arguments)
+        raise InterruptedError
+
+    monkeypatch.setattr(paths, "rename", die_after_renaming)
+    with pytest.raises(InterruptedError):
+        store.replace_year("t", literal_rows(spark, [(0, "c")], YEARLY), 0)
+    assert_same_rows(store.read("t", YEARLY), [(0, "c"), (1, "b")])
+
+
+def test_a_partitioned_table_reads_and_compacts_only_what_a_batch_touches(spark, tmp_path):
+    columns = "code int, year int, value int"
+    expected = {(code, year): 0 for code in range(20) for year in (2021, 2022)}
+    everything = literal_rows(spark, [(*key, 0) for key in expected], columns)
+    table = PartitionedTable(spark, str(tmp_path), everything.schema, ["code", "year"], snapshot_every=2)
+    table.upsert(everything)
+    for version, key in enumerate([(3, 2022), (3, 2022), (4, 2023), (4, 2023), (3, 2022)], 1):
+        batch = literal_rows(spark, [(*key, version)], columns)
+        table.upsert(batch)
+        expected[key] = version
+    assert [len(list(patch.glob("part=*"))) for patch in tmp_path.glob("*-patch")] == [1, 1]
+    assert_same_rows(table.read(), [(*key, value) for key, value in expected.items()])
+    near = table.read_near(batch, before=5)
+    assert len(near.inputFiles()) == 1 and (3, 2022, 2) in near.collect()
+
+
+def test_only_the_scratch_tables_that_a_result_reads_stay(spark):
+    given, made = materialize(spark.range(3), "given"), []
+
+    @tidies_up
+    def job():
+        made.extend(in_parallel(spark, lambda label: materialize(given, label), ["spent", "read"]))
+        return made[1].where("id > 0")
+
+    assert job().count() == 2
+    assert [paths.exists(spark, rows.inputFiles()[0]) for rows in (given, *made)] == [True, False, True]
+
+
 def test_a_partly_written_table_is_not_read(spark, tmp_path):
     store = TableStore(spark, str(tmp_path))
     with pytest.raises(Exception, match="lost"):
