@@ -60,5 +60,5 @@ def fit_rates(links: DataFrame, source: str, target: str, weight: str, total: st
         fitted = summed.selectExpr("*", f"received / {weight} AS rate")
         if remaining:
             rates = materialize(fitted.select(target, "rate"), "rates")
-            claims = links.join(rates, target).selectExpr(*links.columns, f"{weight} * rate AS _claim")
+            claims = spread_join(links, rates, [target]).selectExpr(*links.columns, f"{weight} * rate AS _claim")
     return fitted

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from countyweave.functions.rounding import to_decimal, to_whole
 from countyweave.operators.frames import require_columns
+from countyweave.operators.ordering import number_slices, sorted_slices
 from countyweave.operators.skew import spread_join
 from countyweave.storage.scratch import materialize
 
@@ -17,6 +18,7 @@ TOO_LONG = "too_long"
 OVERFLOW = "overflow"
 ORPHAN = "orphan"
 REPEATED_KEY = "repeated_key"
+ALREADY_STORED = "already_stored"
 
 
 @dataclass(frozen=True)
@@ -37,13 +39,17 @@ class Field:
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A stored table. A ``numbered`` one starts with an ``id`` that counts its rows in key order."""
+    """A stored table. A ``numbered`` one starts with an ``id`` that counts its rows in key order.
+
+    Loads never repeat the ``key``. Unless ``key_is_enforced``, rows that were stored in other ways may.
+    """
 
     name: str
     fields: tuple[Field, ...]
     key: tuple[str, ...]
     numbered: bool = False
     partition_by: tuple[str, ...] = ()
+    key_is_enforced: bool = True
 
     @property
     def columns(self) -> list[str]:
@@ -63,13 +69,19 @@ class TableSpec:
     @property
     def unique_keys(self) -> list[tuple[str, ...]]:
         """The primary key, then any other combination of columns that no two rows share."""
-        return [("id",), self.key] if self.numbered else [self.key]
+        return ([("id",)] if self.numbered else []) + ([self.key] if self.key_is_enforced else [])
 
     @property
     def references(self) -> dict[str, "TableSpec"]:
         """For each column that points into another table, that table."""
         return {column.name: column.references for column in self.fields if column.references is not None}
 
+    def with_inherited_limits(self) -> "TableSpec":
+        """The same table, in which a column that points to another has that one's length limit."""
+        limits = {key.name: key.max_length for parent in self.references.values() for key in parent.fields}
+        fields = (replace(column, max_length=limits.get(column.name, column.max_length)) for column in self.fields)
+        return replace(self, fields=tuple(fields))
+
 
 @dataclass(frozen=True)
 class Fault:
@@ -84,14 +96,16 @@ class Fault:
 class Load:
     """Rows offered to a table, divided into those that it accepts and those that it rejects.
 
-    Rows with a fault of their own are rejected first, then those without a parent. Of the rest, all
-    that share a key are rejected, identical ones too: the data gives no ground for picking a winner.
+    Rows with a fault of their own are rejected first, then those without a parent, then those whose key is
+    stored already. Of the rest, all that share a key are rejected, identical ones too: the data gives no ground
+    for picking a winner.
 
     Attributes:
         spec: The table.
         candidates: The offered rows, with their numbers not yet rounded.
         parents: For a column, the table that must hold each of its non-null values exactly once.
         keys_are_unique: The candidates were grouped by the key, so a check would find nothing.
+        stored_keys: The keys that the table holds already, each once.
         written: The candidates as a written table, each with the ``reason`` that rejects it on its own.
     """
 
@@ -99,14 +113,35 @@ class Load:
     candidates: DataFrame
     parents: Mapping[str, DataFrame] = field(default_factory=dict)
     keys_are_unique: bool = False
+    stored_keys: DataFrame | None = None
     written: DataFrame | None = None
 
     def materialized(self) -> "Load":
-        """The same load with its candidates computed and screened once, for callers that look repeatedly."""
+        """The same load with its candidates computed and screened once, for callers that look repeatedly.
+
+        The candidates of a numbered table are sorted on the way, the accepted ones first, so that one written
+        table serves both the quarantine and the ids.
+        """
         if self.written is not None:
             return self
-        written = materialize(self._screened, self.spec.name)
-        return replace(self, candidates=written.drop("reason"), written=written)
+        if not self.spec.numbered:
+            written = materialize(self.screened, self.spec.name)
+            return replace(self, candidates=written.drop("reason"), written=written)
+        judged = self.screened
+        if not self.keys_are_unique:
+            repeated = repeated_keys(judged.where("reason IS NULL"), self.spec.key)
+            reason = f"coalesce(reason, if(row_count > 1, '{REPEATED_KEY}', NULL)) AS reason"
+            judged = spread_join(judged, repeated, self.spec.key, "left").selectExpr(*self.spec.columns, reason)
+        written = sorted_slices(judged, ["reason", *self.spec.key])
+        return replace(self, candidates=written.select(self.spec.columns), keys_are_unique=True, written=written)
+
+    def final_rows(self, first_id: int = 1) -> DataFrame:
+        """The accepted rows as they are stored: with ids, if the table is numbered."""
+        if not self.spec.numbered:
+            return self.accepted
+        stored = [f"{value} AS {name}" for name, value in self._stored_values.items()]
+        accepted = self.materialized().written.where("reason IS NULL")
+        return number_slices(accepted.selectExpr(*stored, "_slice", "_serial"), first_id)
 
     @property
     def is_fit(self) -> str:
@@ -117,7 +152,7 @@ class Load:
     def accepted(self) -> DataFrame:
         """The rows that the table takes, rounded into its column types."""
         stored = [f"{value} AS {name}" for name, value in self._stored_values.items()]
-        rows = self._screened.where("reason IS NULL").selectExpr(*stored)
+        rows = self.screened.where("reason IS NULL").selectExpr(*stored)
         if self.keys_are_unique:
             return rows
         values = [F.expr(f"first({name}) AS {name}") for name in self.spec.columns if name not in self.spec.key]
@@ -127,10 +162,10 @@ class Load:
     @cached_property
     def rejected(self) -> DataFrame:
         """The other candidates, as they were offered, each with the first ``reason`` that applies."""
-        faulty = self._screened.where("reason IS NOT NULL")
+        faulty = self.screened.where("reason IS NOT NULL")
         if self.keys_are_unique:
             return faulty
-        fit = self._screened.where("reason IS NULL")
+        fit = self.screened.where("reason IS NULL")
         clashing = spread_join(fit, repeated_keys(fit, self.spec.key), self.spec.key, "left_semi")
         return faulty.unionByName(clashing.withColumn("reason", F.lit(REPEATED_KEY)))
 
@@ -152,15 +187,18 @@ class Load:
         return long.select("column_name", "candidate_count", "null_count")
 
     @cached_property
-    def _screened(self) -> DataFrame:
+    def screened(self) -> DataFrame:
         """The candidates, each with the first ``reason`` that rejects it whatever the others are, or null."""
         if self.written is not None:
-            return self.written
+            return self.written.select(*self.spec.columns, "reason")
         rows, faults = self.candidates, list(self._faults)
         for name, parent in self.parents.items():
             rows = rows.join(parent.selectExpr(name, f"true AS _known_{name}"), name, "left")
             faults.append(Fault(ORPHAN, name, f"{name} IS NOT NULL AND _known_{name} IS NULL"))
         reasons = [f"if({fault.condition}, '{fault.problem}: {fault.column}', NULL)" for fault in faults]
+        if self.stored_keys is not None:
+            rows = rows.join(self.stored_keys.withColumn("_stored", F.lit(ALREADY_STORED)), list(self.spec.key), "left")
+            reasons.append("_stored")
         return rows.selectExpr(*self.spec.columns, f"coalesce({', '.join([*reasons, 'string(NULL)'])}) AS reason")
 
     @cached_property

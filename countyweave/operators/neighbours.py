@@ -1,7 +1,7 @@
 """Exact nearest neighbours in a few dimensions."""
 
 import itertools
-import math
+import pickle
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -34,9 +34,9 @@ def nearest_neighbours(
     """For each point, its ``count`` nearest others: ``place`` from 1, ``neighbour`` and Euclidean ``distance``.
 
     Space is cut into cells of about ``cell_size`` points, along the medians of a bounded sample, so cells
-    are small where points are dense. A point's home cell tells how far away its neighbours can be at
-    most, and the point then visits just the cells within that reach. The sample only balances the
-    work; the result is exact, with ties going to the smaller identity.
+    are small where points are dense. Cells that stay too large are cut again by samples of their own. A point's
+    home cell tells how far away its neighbours can be at most, and the point then visits just the cells within
+    that reach. The samples only balance the work; the result is exact, with ties going to the smaller identity.
     """
     axes = list(axes)
     points = points.select(F.col(identity).alias("point"), *axes)
@@ -55,10 +55,6 @@ def nearest_neighbours(
 def _search(points: DataFrame, axes: list[str], count: int, cell_size: int) -> DataFrame:
     cuts = _plan_cells(points, axes, count, cell_size)
 
-    def assign_home(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield batch.assign(home=_home_cells(cuts, batch[axes].to_numpy()))
-
     def send_out(residents: pd.DataFrame) -> pd.DataFrame:
         spots = residents[axes].to_numpy()
         reach = np.full(len(spots), np.inf)
@@ -85,7 +81,7 @@ def _search(points: DataFrame, axes: list[str], count: int, cell_size: int) -> D
     columns = ", ".join(f"{name} {kind}" for name, kind in points.dtypes)
     identity_type = dict(points.dtypes)["point"]
     return (
-        points.mapInPandas(assign_home, f"{columns}, home bigint")
+        _with_home(points, axes, cuts)
         .groupBy("home")
         .applyInPandas(send_out, f"{columns}, home bigint, cell bigint")
         .groupBy("cell")
@@ -94,26 +90,58 @@ def _search(points: DataFrame, axes: list[str], count: int, cell_size: int) -> D
     )
 
 
+def _with_home(points: DataFrame, axes: list[str], cuts: Cut | int) -> DataFrame:
+    def assign_home(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch.assign(home=_home_cells(cuts, batch[axes].to_numpy()))
+
+    undivided = points.selectExpr("*", "0L AS home")
+    return points.mapInPandas(assign_home, undivided.schema) if isinstance(cuts, Cut) else undivided
+
+
 def _plan_cells(points: DataFrame, axes: list[str], count: int, cell_size: int) -> Cut | int:
-    """Cut a sample at its medians for as long as both sides keep more than ``count`` points."""
+    """Have a task cut up each oversized cell by a sample of it, and repeat while a sample was too small for that.
+
+    Only the cuts are collected.
+    """
     per_cell = max(SAMPLE_PER_CELL, 2 * (count + 1))
-    total = max(points.count(), 1)
-    size = min(MAX_SAMPLE, per_cell * math.ceil(total / cell_size))
-    drawn = points.where(F.pmod(F.xxhash64("point"), F.lit(total)) < size)
-    sample = drawn.select(axes).toArrow().to_pandas().to_numpy()
-    numbers = itertools.count()
 
-    def cut(spots: np.ndarray) -> Cut | int:
+    def cut(spots: np.ndarray) -> tuple | None:
+        """Cut at the medians for as long as both sides keep more than ``count`` points."""
         if len(spots) > per_cell:
             low, middle, high = np.quantile(spots, [0.1, 0.5, 0.9], axis=0)
             for axis in np.argsort(low - high):
                 for at in (middle[axis], np.nextafter(middle[axis], np.inf)):
                     below = spots[:, axis] < at
                     if count < below.sum() < len(spots) - count:
-                        return Cut(int(axis), float(at), cut(spots[below]), cut(spots[~below]))
+                        return int(axis), float(at), cut(spots[below]), cut(spots[~below])
+        return None
+
+    def plan(sample: pd.DataFrame) -> pd.DataFrame:
+        return sample[["home", "wanted"]].head(1).assign(plan=[pickle.dumps(cut(sample[axes].to_numpy()))])
+
+    cuts = 0
+    for depth in itertools.count():
+        placed = _with_home(points, axes, cuts)
+        oversized = placed.groupBy("home").count().where(F.col("count") > 2 * cell_size)
+        needs = oversized.selectExpr("home", "count", f"{per_cell} * ceil(count / {cell_size}) AS wanted")
+        is_drawn = f"pmod(xxhash64(point, {depth}), count) < least(wanted, {MAX_SAMPLE})"
+        samples = spread_join(placed, needs, ["home"]).where(is_drawn).groupBy("home")
+        plans = samples.applyInPandas(plan, "home bigint, wanted bigint, plan binary").collect()
+        finer = {row.home: pickle.loads(row.plan) for row in plans}
+        cuts = _grafted(cuts, finer, itertools.count())
+        if not any(row.wanted > MAX_SAMPLE and finer[row.home] for row in plans):
+            return cuts
+
+
+def _grafted(region: tuple | int | None, finer: dict[int, tuple | None], numbers: Iterator[int]) -> Cut | int:
+    """The region with the ``finer`` cuts in place of their cells, and all cells numbered anew."""
+    if isinstance(region, int):
+        region = finer.get(region)
+    if region is None:
         return next(numbers)
-
-    return cut(sample)
+    axis, at, below, above = region
+    return Cut(axis, at, _grafted(below, finer, numbers), _grafted(above, finer, numbers))
 
 
 def _home_cells(cuts: Cut | int, spots: np.ndarray) -> np.ndarray:

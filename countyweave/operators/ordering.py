@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from countyweave.operators.frames import literal_rows
+from countyweave.operators.skew import spread_join
 from countyweave.storage.scratch import materialize
 
 TOP_SALTS = 256
@@ -41,7 +42,7 @@ def top_per_group(
     return rows
 
 
-def _sorted_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+def sorted_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Sort across the cluster, noting each row's ``_slice`` and a ``_serial`` that counts up within it.
 
     The result is written down because range boundaries are sampled and would differ on a second run.
@@ -56,17 +57,22 @@ def _slice_extents(sliced: DataFrame, group: Sequence[str] = ()) -> DataFrame:
 
 
 def with_serial_ids(rows: DataFrame, order: Sequence[str], first_id: int = 1) -> DataFrame:
-    """Put an ``id`` in front that numbers all rows in ``order`` without gaps.
+    """Put an ``id`` in front that numbers all rows in ``order`` without gaps."""
+    return number_slices(sorted_slices(rows, order), first_id)
+
+
+def number_slices(sliced: DataFrame, first_id: int = 1) -> DataFrame:
+    """Put an ``id`` in front of :func:`sorted_slices`, or of an unbroken run of their rows.
 
     Only one row per shuffle partition is collected and broadcast.
     """
-    sliced = _sorted_slices(rows, order)
     shifts, next_id = [], first_id
     for number, size, first_serial in sorted(_slice_extents(sliced).collect()):
         shifts.append((number, next_id - first_serial))
         next_id += size
-    shift_of_slice = F.broadcast(literal_rows(rows.sparkSession, shifts, "_slice int, _shift bigint"))
-    return sliced.join(shift_of_slice, "_slice").select(F.expr("_serial + _shift AS id"), *rows.columns)
+    shift_of_slice = F.broadcast(literal_rows(sliced.sparkSession, shifts, "_slice int, _shift bigint"))
+    columns = [name for name in sliced.columns if name not in ("_slice", "_serial")]
+    return sliced.join(shift_of_slice, "_slice").selectExpr("_serial + _shift AS id", *columns)
 
 
 def with_positions(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -74,7 +80,7 @@ def with_positions(rows: DataFrame, group: Sequence[str], order: Sequence[Column
 
     A large group spans many sorted slices; the windows here see just one row per slice.
     """
-    sliced = _sorted_slices(rows, [*group, *order])
+    sliced = sorted_slices(rows, [*group, *order])
     whole_group = Window.partitionBy(*group)
     up_to_slice = F.sum("_rows").over(whole_group.orderBy("_slice"))
     shifts = _slice_extents(sliced, group).select(
@@ -90,12 +96,11 @@ def with_positions(rows: DataFrame, group: Sequence[str], order: Sequence[Column
 def with_mean_ranks(rows: DataFrame, group: Sequence[str], values: Sequence[str]) -> DataFrame:
     """Add ``<value>_rank`` within the group for each of the non-null ``values``. Ties share their mean rank.
 
-    Only the distinct values are sorted, each with its number of rows. There may be nearly as many as
-    rows, so the join back is not salted; adaptive execution splits the rows of a common value.
+    Only the distinct values are sorted, each with its number of rows.
     """
     ranking = [*group, "_column"]
     cells = rows.unpivot(list(group), list(values), "_column", "_value")
-    tallies = _sorted_slices(cells.groupBy(cells.columns).agg(F.expr("count(*) AS _rows")), cells.columns)
+    tallies = sorted_slices(cells.groupBy(cells.columns).agg(F.expr("count(*) AS _rows")), cells.columns)
 
     def rows_before(within: Sequence[str], order: str) -> Column:
         return F.sum("_rows").over(Window.partitionBy(*within).orderBy(order)) - F.col("_rows")
@@ -109,7 +114,8 @@ def with_mean_ranks(rows: DataFrame, group: Sequence[str], values: Sequence[str]
     )
     for name in values:
         of_column = ranks.where(F.col("_column") == name)
-        rows = rows.join(of_column.selectExpr(*group, f"_value AS {name}", f"_rank AS {name}_rank"), [*group, name])
+        of_value = of_column.selectExpr(*group, f"_value AS {name}", f"_rank AS {name}_rank")
+        rows = spread_join(rows, of_value, [*group, name])
     return rows
 
 

@@ -13,7 +13,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from countyweave.operators import allocation, ordering, regression
+from countyweave.operators import allocation, neighbours, ordering, regression, skew
 from countyweave.operators.components import connected_components
 from countyweave.operators.frames import count_tables, literal_rows, side_by_side
 from countyweave.operators.fuzzy import one_edit_matches
@@ -55,7 +55,7 @@ def test_spread_join_parts_identical_copies(spark):
     assert max(Counter(rows_of(joined.selectExpr("spark_partition_id()"))).values()) < 6400 * 2 / 3
 
 
-def test_spread_join_lets_adaptive_execution_split_identical_copies(spark, conf):
+def test_identical_copies_are_split_also_when_joined_to_their_own_totals(spark, conf):
     conf(
         {
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
@@ -63,9 +63,29 @@ def test_spread_join_lets_adaptive_execution_split_identical_copies(spark, conf)
         }
     )
     many = spark.range(0, 200_000, 1, 8).selectExpr("if(id % 2000 = 0, id, 1) AS key")
-    joined = spread_join(many, many.groupBy("key").count(), ["key"], "left").agg(F.sum("count"))
-    joined.collect()
-    assert "skew=true" in plan_of(joined)
+    joined = spread_join(many, many.groupBy("key").count(), ["key"], "left")
+    per_task = joined.selectExpr("spark_partition_id() AS task", "count").toPandas()["task"].value_counts()
+    assert per_task.sum() == 200_000 and per_task.max() < 100_000
+
+
+def test_only_hot_keys_are_repeated_and_they_spread_with_the_cluster(spark, conf):
+    conf({"spark.sql.shuffle.partitions": 64})
+    few = spark.range(6_000).toDF("key")
+    assert "_salt" not in plan_of(spread_join(spark.range(6_000).selectExpr("id % 3000 AS key"), few, ["key"]))
+    many = spark.range(6_000).selectExpr("int(if(id % 3 = 0, 0, id)) AS key", "id AS payload")
+    hot = spread_join(many, few, ["key"]).selectExpr("key", "spark_partition_id() AS task").collect()
+    assert len(hot) == 6_000 and len({row.task for row in hot if row.key == 0}) > 32
+    copies = few.groupBy(F.col("key") == 0).agg(F.max(skew._salts_per_key(many, ["key"])))
+    assert dict(copies.collect()) == {False: 1, True: math.ceil(skew.SALTS_PER_TASK * 64 / 3)}
+
+
+def test_cells_stay_small_when_the_sample_is_too_small(spark, conf, monkeypatch):
+    conf({"spark.sql.execution.arrow.maxRecordsPerBatch": 1_000})
+    monkeypatch.setattr(neighbours, "MAX_SAMPLE", 150)
+    spots = np.random.default_rng(1).normal(size=(3_000, 2))
+    points = literal_rows(spark, [(at, *spot) for at, spot in enumerate(spots)], "point int, x double, y double")
+    cuts = neighbours._plan_cells(points, ["x", "y"], count=3, cell_size=30)
+    assert np.bincount(neighbours._home_cells(cuts, spots)).max() < 100
 
 
 def test_serial_ids_follow_the_order_without_gaps(spark, scores):
