@@ -121,6 +121,11 @@ class Dataset:
         """What reports read, straight from the raw tables."""
         return direct_report_tables(self.with_all_feeds(), self.settings)
 
+    @cached_property
+    def summary_tables(self) -> ReportTables:
+        """The same for summaries. These meet the bridge only through the counts, whose CoCs are all known."""
+        return direct_report_tables(self.with_all_feeds(), self.settings, prune_bridge=False)
+
     @cached_property
     def county_health(self) -> DataFrame:
         """The rows of the health fact with each county's name and state."""

@@ -6,10 +6,12 @@ from countyweave.dataset import Dataset
 from countyweave.plans import health, homelessness, staging
 from countyweave.settings import DEFAULTS, Settings
 from countyweave.sources import raw
+from countyweave.storage.scratch import tidies_up
 from countyweave.storage.store import TableStore
 from countyweave.warehouse import Warehouse
 
 
+@tidies_up
 def backfill_homelessness(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, year: int | None = None
 ) -> DataFrame:
@@ -31,10 +33,18 @@ def homelessness_trend(spark: SparkSession, input_dir: str) -> DataFrame:
     return homelessness.trends(Dataset(spark, input_dir).homelessness_history.accepted)
 
 
+def estimate_unsheltered(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Make totals comparable over the years by estimating the people whom sheltered-only counts leave out."""
+    return homelessness.comparable_totals(Dataset(spark, input_dir).homelessness_history.accepted)
+
+
 def state_homelessness_history(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Follow each state's homelessness over all sheets, with the share of people who have no shelter."""
+    """Follow each state's homelessness over all sheets, with the share of people who have no shelter.
+
+    A CoC counts in its own years, also if it has closed since.
+    """
     data = Dataset(spark, input_dir, settings)
-    bridge, counties = data.geography.bridge_to_any_county.accepted, data.geography.dim_county.accepted
+    bridge, counties = data.geography.unpruned_bridge.accepted, data.geography.dim_county.accepted
     return homelessness.state_estimates(data.homelessness_history.accepted, bridge, counties)
 
 
@@ -45,11 +55,13 @@ def coc_year_profile(spark: SparkSession, input_dir: str, settings: Settings = D
     return homelessness.coc_profiles(history, bridge, data.star.fact_health.accepted, data.price_growth)
 
 
+@tidies_up
 def population_allocation(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Divide each CoC's count among its counties by residents, in whole persons and losing nobody."""
     return homelessness.allocate_by_residents(_inhabited_overlaps(Dataset(spark, input_dir, settings)))
 
 
+@tidies_up
 def iterative_allocation(
     spark: SparkSession, input_dir: str, passes: int = 10, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -57,6 +69,7 @@ def iterative_allocation(
     return homelessness.allocate_by_fitted_rates(_inhabited_overlaps(Dataset(spark, input_dir, settings)), passes)
 
 
+@tidies_up
 def overlap_regions(spark: SparkSession, input_dir: str) -> DataFrame:
     """Group CoCs and counties into the smallest closed regions, which compare without any allocation."""
     return homelessness.closed_regions(Dataset(spark, input_dir).crosswalk)

@@ -3,38 +3,92 @@
 Where the output location has no table yet, a job first writes the state that it starts from.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countyweave.dataset import Dataset
-from countyweave.operators.constraints import Load
+from countyweave.operators.constraints import ORPHAN, Load
+from countyweave.operators.frames import stack, stack_labelled
 from countyweave.plans import health, tables
+from countyweave.session import in_parallel
 from countyweave.settings import DEFAULTS, Settings
 from countyweave.sources import raw
+from countyweave.storage import paths
 from countyweave.storage.keyed import KeyedTable
-from countyweave.storage.scratch import materialize
+from countyweave.storage.scratch import materialize, tidies_up
 from countyweave.storage.store import TableStore
-from countyweave.warehouse import Warehouse
+from countyweave.warehouse import Warehouse, read_star
 
 EARLIER_LOAD = datetime(2024, 7, 1)
 HEALTH_BY_YEAR = "mental_health_by_year"
 CURRENT_HEALTH = "current_health_values"
 
 
+@tidies_up
 def append_fact_health(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, year: int = 2023, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Append a new year to the stored health fact, refusing keys that it holds and continuing its ids.
 
-    The batch reaches back to the year before, so that counties which reported late are picked up.
+    The batch reaches back to the year before, so that counties which reported late are picked up. Its columns
+    are matched by name, whatever their order. Stored dimensions first get the feed's new counties and years.
     """
-    warehouse = Warehouse(spark, output_dir)
-    fact = materialize(Dataset(spark, input_dir, settings).fact_health, "fact-health")
+    data, warehouse = Dataset(spark, input_dir, settings), Warehouse(spark, output_dir)
+    fact = materialize(data.fact_health, "fact-health")
     if not warehouse.has(tables.FACT_HEALTH.name):
         warehouse.publish([Load(tables.FACT_HEALTH, fact.where(F.col("year") < year), keys_are_unique=True)])
-    return warehouse.insert(Load(tables.FACT_HEALTH, fact.where(F.col("year") >= year - 1), keys_are_unique=True))
+    dimensions = (data.geography.dim_county, data.geography.dim_year)
+    warehouse.insert_all([load for load in dimensions if warehouse.has(load.spec.name)])
+    batch = fact.where(F.col("year") >= year - 1).select(sorted(fact.columns))
+    return warehouse.insert(Load(tables.FACT_HEALTH, batch, keys_are_unique=True))
+
+
+@tidies_up
+def append_to_warehouse(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Offer the facts of the raw tables to a warehouse, and say what became of each row.
+
+    Unless the output location has a warehouse, it starts as a copy of the one in the input folder.
+    """
+    data, warehouse = Dataset(spark, input_dir, settings), Warehouse(spark, output_dir)
+    absent = [spec for spec in tables.STAR_TABLES if not warehouse.has(spec.name)]
+    given = read_star(spark, input_dir, absent)
+    in_parallel(spark, lambda spec: warehouse.replace(spec.name, given[spec.name], spec.partition_by), absent)
+    offers = (data.star.fact_health, data.star.fact_housing, data.homelessness_history)
+    batches = in_parallel(spark, lambda offer: materialize(offer.accepted, "batch"), offers)
+    loads = [Load(spec, rows, keys_are_unique=True) for spec, rows in zip(tables.FACTS, batches, strict=True)]
+    return _append_facts(warehouse, loads)
+
+
+@tidies_up
+def append_batches(spark: SparkSession, input_dir: str, warehouse_dir: str) -> DataFrame:
+    """Append the tables ``<fact>.parquet`` of the input folder to a warehouse, and say what became of each row."""
+    offered = [spec for spec in tables.FACTS if paths.exists(spark, raw.table_path(input_dir, spec.name))]
+    if not offered:
+        raise FileNotFoundError(f"{input_dir} holds no table that is named after a fact")
+    loads = [Load(spec, raw.read_table(spark, input_dir, spec.name)) for spec in offered]
+    return _append_facts(Warehouse(spark, warehouse_dir), loads)
+
+
+def _append_facts(warehouse: Warehouse, loads: Sequence[Load]) -> DataFrame:
+    """Each offered row's key and ``outcome``, with the ``id`` under which it was read back if it was appended."""
+    insertions, outcomes = warehouse.insert_all(loads), {}
+    outcome = (
+        F.when(F.isnull("reason"), "appended")
+        .when(F.col("reason") == f"{ORPHAN}: year", "unknown_year")
+        .when(F.col("reason").startswith(ORPHAN), "unknown_place")
+        .otherwise(F.col("reason"))
+    )
+    for spec in (load.spec for load in loads):
+        first_id, rejected = insertions[spec.name]
+        rows = stack([warehouse.table(spec).where(F.col("id") >= first_id), rejected.select(*spec.key, "reason")])
+        place = F.col(spec.key[0]).alias("place_code")
+        outcomes[spec.name] = rows.select(place, "year", outcome.alias("outcome"), "id")
+    return stack_labelled(outcomes, "table_name")
 
 
 def reload_health_year(
@@ -52,6 +106,7 @@ def reload_health_year(
     return store.replace_year(HEALTH_BY_YEAR, data.fact_health, year)
 
 
+@tidies_up
 def upsert_health_corrections(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, cutoff: datetime = EARLIER_LOAD
 ) -> DataFrame:

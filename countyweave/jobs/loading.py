@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from countyweave.dataset import Dataset
 from countyweave.settings import DEFAULTS, Settings
+from countyweave.storage.scratch import tidies_up
 from countyweave.warehouse import Warehouse
 
 
+@tidies_up
 def load_dim_county(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -14,6 +16,7 @@ def load_dim_county(
     return Warehouse(spark, output_dir).reload(Dataset(spark, input_dir, settings).geography.dim_county)
 
 
+@tidies_up
 def load_dim_year(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -21,6 +24,7 @@ def load_dim_year(
     return Warehouse(spark, output_dir).reload(Dataset(spark, input_dir, settings).geography.dim_year)
 
 
+@tidies_up
 def load_dim_coc(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -28,6 +32,7 @@ def load_dim_coc(
     return Warehouse(spark, output_dir).reload(Dataset(spark, input_dir, settings).geography.dim_coc)
 
 
+@tidies_up
 def load_bridge(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -38,6 +43,7 @@ def load_bridge(
     return warehouse.reload(load)
 
 
+@tidies_up
 def load_fact_health(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -45,6 +51,7 @@ def load_fact_health(
     return Warehouse(spark, output_dir).reload(Dataset(spark, input_dir, settings).star.fact_health)
 
 
+@tidies_up
 def load_fact_housing(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -52,6 +59,7 @@ def load_fact_housing(
     return Warehouse(spark, output_dir).reload(Dataset(spark, input_dir, settings).star.fact_housing)
 
 
+@tidies_up
 def load_fact_homelessness(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:

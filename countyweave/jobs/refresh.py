@@ -12,6 +12,7 @@ from countyweave.operators.frames import count_tables, literal_rows, stack
 from countyweave.plans import tables
 from countyweave.settings import DEFAULTS, Settings
 from countyweave.storage.journal import Journal
+from countyweave.storage.scratch import tidies_up
 from countyweave.warehouse import Warehouse
 
 LOAD_TASK = "load"
@@ -27,6 +28,7 @@ class _Stopped(Exception):
     """Ends a run at the point where it was asked to stop."""
 
 
+@tidies_up
 def refresh_warehouse(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -41,6 +43,7 @@ def refresh_warehouse(
     return warehouse.row_counts(rejected_count=validation.rejected)
 
 
+@tidies_up
 def refresh_strict(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -68,6 +71,7 @@ def refresh_strict(
     )
 
 
+@tidies_up
 def refresh_in_tasks(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -82,6 +86,7 @@ def refresh_in_tasks(
     return warehouse.row_counts().join(literal_rows(spark, runs, "table_name string, written_by_run int"), "table_name")
 
 
+@tidies_up
 def refresh_resume(
     spark: SparkSession,
     input_dir: str,

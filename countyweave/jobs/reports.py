@@ -1,6 +1,7 @@
 """Reports: the state summary and the county views behind it."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from countyweave.dataset import Dataset
 from countyweave.plans import reports, requests
@@ -17,21 +18,26 @@ def state_summary(
     year: str | int | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Report health, housing cost and estimated homelessness per state and year, from the raw tables."""
-    filters = requests.parse_arguments(spark, state, year)
-    summary = reports.summarize_states(Dataset(spark, input_dir, settings).report_tables)
-    return requests.filter_summary(summary, *filters)
+    """Report health, housing cost and estimated homelessness per state and year, from the raw tables.
+
+    A year narrows the scans of prices, series and counts. Health is read whole: all years decide a county's name.
+    """
+    state, year = requests.parse_arguments(spark, state, year)
+    star = Dataset(spark, input_dir, settings if year is None else settings.narrowed_to(year)).summary_tables
+    if year is not None:
+        star = star._replace(fact_homelessness=star.fact_homelessness.where(F.col("year") == year))
+    return requests.filter_summary(reports.summarize_states(star), state, year)
 
 
 def state_summary_coverage(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Count the counties behind each figure of the state summary, since a mean may rest on very few."""
-    return reports.summary_coverage(Dataset(spark, input_dir, settings).report_tables)
+    return reports.summary_coverage(Dataset(spark, input_dir, settings).summary_tables)
 
 
 def state_summary_requests(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Check every logged call for the state summary and say how many rows it gets."""
     data = Dataset(spark, input_dir, settings)
-    return requests.answer_requests(data.raw(raw.REPORT_REQUESTS), reports.summarize_states(data.report_tables))
+    return requests.answer_requests(data.raw(raw.REPORT_REQUESTS), reports.summarize_states(data.summary_tables))
 
 
 def state_summary_json(
@@ -39,7 +45,7 @@ def state_summary_json(
 ) -> DataFrame:
     """Export one JSON response per distinct valid filter among the logged calls, one document to a line."""
     data = Dataset(spark, input_dir, settings)
-    summary = reports.summarize_states(data.report_tables)
+    summary = reports.summarize_states(data.summary_tables)
     responses = materialize(requests.build_responses(data.raw(raw.REPORT_REQUESTS), summary), "responses")
     folder = TableStore(spark, output_dir).path("state_summary_json")
     responses.write.options(**requests.JSON_OPTIONS).json(folder, mode="overwrite", encoding="UTF-8")

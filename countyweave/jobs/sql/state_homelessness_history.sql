@@ -6,7 +6,7 @@ FROM (SELECT state_abbr, year, coc_code, overlap_ratio * total_homeless_count AS
              overlap_ratio * sheltered_count AS sheltered,
              count_type_flag = 'Sheltered and Unsheltered Count'
                  AND sheltered_count BETWEEN 0 AND total_homeless_count AS comparable
-      FROM load_bridge
+      FROM unpruned_bridge
       JOIN load_dim_county USING (county_fips)
       JOIN backfill_homelessness USING (coc_code))
 GROUP BY ALL

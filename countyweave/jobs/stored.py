@@ -1,44 +1,106 @@
-"""The stored warehouse: reports, checks and free queries. Their input folder is the output of a refresh."""
+"""The stored warehouse: reports, checks, repairs and free queries.
 
+Their input folder is the output of a refresh, or holds the star schema as tables ``stored_<name>.parquet``.
+None of these jobs changes it.
+"""
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import ParseException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countyweave.operators.frames import count_tables
-from countyweave.plans import checks, reports, requests, tables
-from countyweave.warehouse import Warehouse
+from countyweave.operators.constraints import TableSpec
+from countyweave.operators.frames import count_tables, literal_rows, stack_labelled
+from countyweave.operators.ordering import with_serial_ids
+from countyweave.plans import checks, repair, reports, requests, tables
+from countyweave.session import in_parallel
+from countyweave.settings import DEFAULTS
+from countyweave.sources import raw
+from countyweave.storage.scratch import tidies_up
+from countyweave.warehouse import Warehouse, read_report_tables, read_star
+
+MOST_AFFECTED_COUNTIES = """
+SELECT * FROM (
+    SELECT state_abbr, dense_rank() OVER (PARTITION BY state_abbr ORDER BY poor_mental_health_pct DESC) AS place,
+           county_fips, county_name, poor_mental_health_pct
+    FROM fact_mental_health JOIN dim_county USING (county_fips)
+    WHERE year = :year AND poor_mental_health_pct IS NOT NULL
+) WHERE place <= 3
+"""
 
 
 def stored_state_summary(
     spark: SparkSession, input_dir: str, state: str | None = None, year: str | int | None = None
 ) -> DataFrame:
-    """Report the state summary from a refreshed warehouse, reading only the year that is asked for."""
+    """Report the state summary from a stored warehouse, reading only the year that is asked for.
+
+    Nothing is cleaned: where keys repeat, every combination of matching rows counts.
+    """
     filters = requests.parse_arguments(spark, state, year)
-    return requests.filter_summary(reports.summarize_states(Warehouse(spark, input_dir).report_tables()), *filters)
+    summary = reports.summarize_states(read_report_tables(spark, input_dir), keys_may_repeat=True)
+    return requests.filter_summary(summary, *filters)
+
+
+def stored_sheet_year_summary(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Report the stored state summary of the default sheet year, the one year that has all measures."""
+    return stored_state_summary(spark, input_dir, year=DEFAULTS.sheet_year)
 
 
 def stored_state_response(
     spark: SparkSession, input_dir: str, state: str | None = None, year: str | int | None = None
 ) -> DataFrame:
-    """Answer one call for the state summary as a JSON document of its filters, row count and rows."""
-    summary = stored_state_summary(spark, input_dir, state, year)
-    return requests.as_documents(requests.build_responses(requests.single_request(spark, state, year), summary))
+    """Answer one call for the state summary with a status code and a JSON document.
+
+    The status is 400 for a malformed argument, and 500 if the warehouse cannot be read.
+    """
+    call = requests.distinct_calls(requests.single_request(spark, state, year))
+    if call.first().status != "ok":
+        return requests.refusals(call)
+    try:
+        answer = requests.respond(call, stored_state_summary(spark, input_dir, state, year))
+        return literal_rows(spark, answer.collect(), answer.schema)
+    except (FileNotFoundError, TypeError, ValueError, PySparkException, Py4JJavaError):
+        return requests.failures(call)
+
+
+def stored_state_responses(spark: SparkSession, input_dir: str, requests_dir: str | None = None) -> DataFrame:
+    """Give every distinct logged call its status code and JSON document, refusals included.
+
+    The table ``report_requests`` lies in ``requests_dir``, or else beside the warehouse's tables.
+    """
+    calls = requests.distinct_calls(raw.read_table(spark, requests_dir or input_dir, raw.REPORT_REQUESTS))
+    return requests.respond(calls, stored_state_summary(spark, input_dir))
 
 
 def stored_county_detail(spark: SparkSession, input_dir: str) -> DataFrame:
-    """List the county-years of a refreshed warehouse, once for each CoC that they overlap."""
-    return reports.detail_counties(Warehouse(spark, input_dir).report_tables())
+    """List the county-years of a stored warehouse, once for each CoC that they overlap."""
+    return reports.detail_counties(read_report_tables(spark, input_dir))
 
 
-def query_warehouse(spark: SparkSession, input_dir: str, sql: str) -> DataFrame:
-    """Run your own Spark SQL, with the staging tables and the star schema as temporary views of their names."""
+def query_warehouse(
+    spark: SparkSession,
+    input_dir: str,
+    sql: str = MOST_AFFECTED_COUNTIES,
+    values: tuple[tuple[str, str], ...] = (("year", str(DEFAULTS.sheet_year)),),
+) -> DataFrame:
+    """Run your own read-only Spark SQL over the star schema and any staging tables, as views of their names.
+
+    ``values`` are pairs that bind each marker ``:name``, and never become part of the text. Anything but a
+    single query is refused. That guards against mistakes; what a query may read is for the cluster to limit.
+    """
+    try:
+        spark._jsparkSession.sessionState().sqlParser().parseQuery(sql)
+    except ParseException as error:
+        raise requests.BadArgument("The statement has to be a single read-only query.") from error
     warehouse = Warehouse(spark, input_dir)
-    for name, rows in (warehouse.staging_tables() | warehouse.star_tables()).items():
+    staged = {name: warehouse.read(name) for name in tables.STAGING_SCHEMAS if warehouse.has(name)}
+    for name, rows in (staged | read_star(spark, input_dir)).items():
         rows.createOrReplaceTempView(name)
-    return spark.sql(sql)
+    return spark.sql(sql, dict(values))
 
 
 def warehouse_status(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Say for each table of the star schema whether it is completely written, and how many rows it has."""
+    """Say for each table that a refresh writes to the star schema whether it is complete, and how many rows it has."""
     warehouse = Warehouse(spark, input_dir)
     ready = {spec.name: warehouse.table(spec) for spec in tables.STAR_TABLES if warehouse.has(spec.name)}
     nothing = {spec.name: spark.range(0) for spec in tables.STAR_TABLES}
@@ -46,9 +108,29 @@ def warehouse_status(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def verify_warehouse(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Check every key, reference and column limit on the tables as they are stored.
+    """List the values that break a key, reference or column limit in the tables as stored. None means sound.
 
-    A refresh guarantees them all. Reloading or appending to single tables afterwards can break the
-    references between them.
+    A refresh guarantees them all. Reloading single tables afterwards can break the references between them.
     """
-    return checks.constraint_report(tables.STAR_TABLES, Warehouse(spark, input_dir).star_tables())
+    return checks.stored_violations(tables.STAR_TABLES, read_star(spark, input_dir))
+
+
+@tidies_up
+def repair_warehouse(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write a sound copy of a damaged warehouse, quarantining faulty rows and those that depend on them."""
+    stored, output = read_star(spark, input_dir), Warehouse(spark, output_dir)
+    if output.lies_at(input_dir):
+        raise requests.BadArgument("The repaired warehouse needs a folder of its own.")
+    kept, removed = {}, {}
+
+    def mend(spec: TableSpec) -> None:
+        sound, faulty = repair.repair_table(spec, stored[spec.name], kept)
+        numbered = with_serial_ids(sound, spec.columns) if spec.numbered else sound
+        kept[spec.name] = output.replace(spec.name, numbered, spec.partition_by)
+        removed[spec.name] = repair.removal_counts(output.quarantine(spec.name, faulty))
+
+    in_parallel(spark, mend, [spec for spec in tables.STAR_TABLES if not spec.references])
+    in_parallel(spark, mend, [spec for spec in tables.STAR_TABLES if spec.references])
+    sizes = count_tables(stored_count=stored, kept_count=kept)
+    counts = sizes.join(stack_labelled(removed, "table_name"), "table_name")
+    return counts.select("table_name", "stored_count", *repair.REMOVALS, "kept_count")

@@ -15,7 +15,7 @@ from countyweave.operators.ordering import latest_per_key
 from countyweave.operators.skew import spread_join, with_group_totals
 from countyweave.plans import tables
 from countyweave.plans.star import COUNTY_YEAR
-from countyweave.settings import FULL_COUNT
+from countyweave.settings import FULL_COUNT, SHELTERED_ONLY
 from countyweave.storage.scratch import materialize
 
 PAIR = ["coc_code", "county_fips"]
@@ -71,6 +71,37 @@ def trends(history: DataFrame) -> DataFrame:
     )
 
 
+def comparable_totals(history: DataFrame) -> DataFrame:
+    """Each count with its people without shelter, the total that includes them, and the ``basis`` of both.
+
+    A sheltered-only count takes them from the line between its CoC's nearest full counts, or from the only
+    such neighbour. Estimates never feed other estimates.
+    """
+    is_full = f"count_type_flag = '{FULL_COUNT}' AND sheltered_count BETWEEN 0 AND total_homeless_count"
+    counted = F.expr(f"if({is_full}, struct(year, double(total_homeless_count - sheltered_count) AS people), NULL)")
+    neighbours = {
+        "counted": counted,
+        "earlier": F.max(counted).over(_coc_history()),
+        "later": F.min(counted).over(_coc_history().rowsBetween(0, Window.unboundedFollowing)),
+    }
+    basis = (
+        F.when(F.isnotnull("counted"), "counted")
+        .when(F.expr(f"(count_type_flag = '{SHELTERED_ONLY}' AND sheltered_count >= 0) IS NOT TRUE"), "unknown")
+        .when(F.isnotnull("earlier") & F.isnotnull("later"), "interpolated")
+        .when(F.isnotnull("earlier") | F.isnotnull("later"), "carried")
+        .otherwise("unknown")
+    )
+    on_line = "earlier.people + (later.people - earlier.people) * try_divide(year - earlier.year, span)"
+    people = f"if(basis = 'unknown', NULL, coalesce({on_line}, earlier.people, later.people)) AS unsheltered_count"
+    return (
+        history.withColumns(neighbours)
+        .withColumns({"basis": basis, "span": F.expr("later.year - earlier.year")})
+        .selectExpr("*", people)
+        .withColumn("comparable_total", F.expr("sheltered_count + unsheltered_count"))
+        .select(*COC_YEAR, "total_homeless_count", "unsheltered_count", "comparable_total", "basis")
+    )
+
+
 def state_estimates(history: DataFrame, bridge: DataFrame, dim_county: DataFrame) -> DataFrame:
     """Per state and year, its CoCs, its share of their counts and the part of it that has no shelter.
 
@@ -97,7 +128,7 @@ def state_estimates(history: DataFrame, bridge: DataFrame, dim_county: DataFrame
 def coc_means(bridge: DataFrame, county_years: DataFrame, values: Sequence[str]) -> DataFrame:
     """Per CoC and year, the mean of each value over the counties that have it, weighted by their overlap."""
     means = [weighted_mean(name, "overlap_ratio").alias(name) for name in values]
-    return bridge.join(county_years, "county_fips").groupBy(COC_YEAR).agg(*means)
+    return spread_join(bridge, county_years, ["county_fips"]).groupBy(COC_YEAR).agg(*means)
 
 
 def coc_profiles(history: DataFrame, bridge: DataFrame, fact_health: DataFrame, growth: DataFrame) -> DataFrame:

@@ -45,7 +45,7 @@ def _by_state_and_year(star: ReportTables) -> GroupedData:
     return county_years.groupBy(F.expr("state_abbr AS state"), "year")
 
 
-def summarize_states(star: ReportTables) -> DataFrame:
+def summarize_states(star: ReportTables, keys_may_repeat: bool = False) -> DataFrame:
     """Health, housing cost and estimated homelessness per state and year. A measure without values is null."""
     figures = {
         "average_poor_mental_health_pct": exact_mean("poor_mental_health_pct"),
@@ -56,7 +56,7 @@ def summarize_states(star: ReportTables) -> DataFrame:
         "estimated_homeless_count": F.expr("round(sum(estimated_homeless_count), 2)"),
     }
     return _by_state_and_year(star).agg(
-        F.expr("count(*) AS county_count"),
+        (F.count_distinct("county_fips") if keys_may_repeat else F.count("*")).alias("county_count"),
         *(figure.cast("double").alias(name) for name, figure in figures.items()),
     )
 

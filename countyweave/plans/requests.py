@@ -3,7 +3,7 @@
 Arguments are only ever data. They are parsed by column expressions and matched by joins.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countyweave.operators.frames import literal_rows
@@ -15,6 +15,12 @@ COMPLAINTS = {
     "bad_state": "The state has to be two letters.",
     "bad_year": "The year has to be a whole number.",
 }
+# The texts of refused calls, as clients of the responses know them.
+REFUSALS = {
+    "bad_state": "State must be a two-letter abbreviation, such as MD or CA.",
+    "bad_year": "Year must be a four digits number, such as 2023.",
+}
+UNREADABLE = "The warehouse could not be read."
 JSON_OPTIONS = {"ignoreNullFields": "false"}
 
 # Structs are equal when their fields are equal or both null, so "no filter" joins like any other value.
@@ -61,12 +67,12 @@ def parse_arguments(spark: SparkSession, state: str | None, year: str | int | No
 
 
 def filter_summary(summary: DataFrame, state: str | None, year: int | None) -> DataFrame:
-    """The summary rows that meet the filters, by state and year. Spark moves the filters to the scans."""
+    """The summary rows that meet the filters, by state and year with nulls last."""
     if state is not None:
         summary = summary.where(F.col("state") == state)
     if year is not None:
         summary = summary.where(F.col("year") == year)
-    return summary.orderBy("state", "year")
+    return summary.orderBy(F.asc_nulls_last("state"), F.asc_nulls_last("year"))
 
 
 def _under_each_filter(summary: DataFrame) -> DataFrame:
@@ -76,7 +82,7 @@ def _under_each_filter(summary: DataFrame) -> DataFrame:
         for state in ("state", "string(NULL)")
         for year in ("year", "NULL")
     ]
-    return summary.selectExpr("*", f"explode(array({', '.join(choices)})) AS filters")
+    return summary.selectExpr("*", f"explode(array_distinct(array({', '.join(choices)}))) AS filters")
 
 
 def answer_requests(requests: DataFrame, summary: DataFrame) -> DataFrame:
@@ -103,10 +109,54 @@ def build_responses(requests: DataFrame, summary: DataFrame) -> DataFrame:
     A list holds at most one row per state and year, however many counties stand behind them.
     """
     wanted = parse_requests(requests).where("status = 'ok'").selectExpr(_FILTERS).distinct()
-    rows_in_order = F.sort_array(F.collect_list(F.struct(*summary.columns)))
-    lists = _under_each_filter(summary).groupBy("filters").agg(rows_in_order.alias("data"))
+    return _with_data(wanted, summary).select("filters", "result_count", "data")
+
+
+def distinct_calls(requests: DataFrame) -> DataFrame:
+    """Each pair of arguments, as ``typed``, with its ``request_count``, status and filters."""
+    counted = requests.groupBy("state_arg", "year_arg").agg(F.expr("count(*) AS request_count"))
+    return parse_requests(counted.withColumn("typed", F.struct("state_arg", "year_arg")))
+
+
+def respond(calls: DataFrame, summary: DataFrame) -> DataFrame:
+    """Each of the :func:`distinct_calls` with its ``status_code``, ``error``, ``result_count`` and ``document``."""
+    answered = _with_data(calls.where("status = 'ok'").selectExpr("*", _FILTERS), summary)
+    document = F.to_json(F.struct("filters", "result_count", "data"), JSON_OPTIONS)
+    return _responses(answered, 200, F.lit(None), F.col("result_count"), document).union(refusals(calls))
+
+
+def refusals(calls: DataFrame) -> DataFrame:
+    """The responses to the calls with a malformed argument."""
+    error = F.coalesce(*(F.when(F.col("status") == status, text) for status, text in REFUSALS.items()))
+    return _errors(calls.where("status <> 'ok'"), 400, error)
+
+
+def failures(calls: DataFrame) -> DataFrame:
+    """The responses to calls for which there is no summary to be had."""
+    return _errors(calls, 500, F.lit(UNREADABLE))
+
+
+def _errors(calls: DataFrame, status_code: int, error: Column) -> DataFrame:
+    return _responses(calls, status_code, error, F.lit(None), F.to_json(F.struct(error.alias("error"))))
+
+
+def _responses(calls: DataFrame, status_code: int, error: Column, count: Column, document: Column) -> DataFrame:
+    return calls.select(
+        "typed.*",
+        "request_count",
+        F.lit(status_code).alias("status_code"),
+        error.cast("string").alias("error"),
+        count.cast("bigint").alias("result_count"),
+        document.alias("document"),
+    )
+
+
+def _with_data(wanted: DataFrame, summary: DataFrame) -> DataFrame:
+    """Add the summary rows under each row's ``filters`` as ``data``, in order, and their ``result_count``."""
+    place = F.struct(F.isnull("state"), "state", F.isnull("year"), "year", F.struct(*summary.columns).alias("row"))
+    lists = _under_each_filter(summary).groupBy("filters").agg(F.sort_array(F.collect_list(place)).row.alias("data"))
     answered = wanted.join(lists, "filters", "left").withColumn("data", F.expr("coalesce(data, array())"))
-    return answered.selectExpr("filters", "bigint(size(data)) AS result_count", "data")
+    return answered.withColumn("result_count", F.expr("bigint(size(data))"))
 
 
 def as_documents(responses: DataFrame) -> DataFrame:

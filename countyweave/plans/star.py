@@ -122,6 +122,11 @@ class Geography:
         """Continuums of Care, the regions for which homelessness is counted."""
         return Load(tables.DIM_COC, self.staged.homelessness.select(tables.DIM_COC.columns).distinct())
 
+    @cached_property
+    def unpruned_bridge(self) -> Load:
+        """The bridge with all its places, also the CoCs that the loaded sheet no longer lists."""
+        return Load(tables.BRIDGE, self.staged.crosswalk)
+
     @cached_property
     def bridge_to_any_county(self) -> Load:
         """The bridge before unknown counties are pruned, which is enough to look up known ones."""
@@ -196,7 +201,7 @@ class StarSchema(Geography):
         return in_parallel(spark, Load.materialized, self.loads)
 
 
-def direct_report_tables(staged: Staged, settings: Settings) -> ReportTables:
+def direct_report_tables(staged: Staged, settings: Settings, prune_bridge: bool = True) -> ReportTables:
     """The tables for reports that don't go through a stored warehouse, as one plan that writes nothing.
 
     The bridge and the housing rows aren't pruned against the county and year dimensions. No report can
@@ -206,7 +211,7 @@ def direct_report_tables(staged: Staged, settings: Settings) -> ReportTables:
     housing = county_housing(staged.housing, settings.housing_years)
     return ReportTables(
         county_health(staged.health, settings.value_type),
-        geography.bridge_to_any_county.accepted,
+        (geography.bridge_to_any_county if prune_bridge else geography.unpruned_bridge).accepted,
         Load(tables.FACT_HOUSING, housing, keys_are_unique=True).accepted,
         geography.fact_homelessness.accepted,
     )

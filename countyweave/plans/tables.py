@@ -79,6 +79,7 @@ FACT_HOUSING = TableSpec(
     key=("county_fips", "year"),
     numbered=True,
     partition_by=("year",),
+    key_is_enforced=False,
 )
 FACT_HOMELESSNESS = TableSpec(
     "fact_homelessness",
@@ -87,7 +88,8 @@ FACT_HOMELESSNESS = TableSpec(
     numbered=True,
     partition_by=("year",),
 )
-STAR_TABLES = (DIM_COUNTY, DIM_YEAR, DIM_COC, BRIDGE, FACT_HEALTH, FACT_HOUSING, FACT_HOMELESSNESS)
+FACTS = (FACT_HEALTH, FACT_HOUSING, FACT_HOMELESSNESS)
+STAR_TABLES = (DIM_COUNTY, DIM_YEAR, DIM_COC, BRIDGE, *FACTS)
 
 COUNTY_HEALTH = TableSpec(
     "county_health",

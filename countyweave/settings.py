@@ -1,6 +1,6 @@
 """The choices that decide what a warehouse holds."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 # Labels as the publishers spell them.
@@ -34,5 +34,11 @@ class Settings:
     sheet_year: int = 2023
     housing_years: tuple[int, ...] = (2022, 2023)
 
+    def narrowed_to(self, year: int) -> "Settings":
+        """Settings that give the same housing rows of one year, and read no prices and earlier series beside them."""
+        years = tuple(covered for covered in self.housing_years if covered == year)
+        start_date = max([self.start_date, *(date(covered, 1, 1) for covered in years)])
+        return replace(self, housing_years=years, start_date=start_date)
+
 
 DEFAULTS = Settings()

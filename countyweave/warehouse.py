@@ -1,26 +1,25 @@
 """The stored warehouse: writing staged rows and validated loads into it, and reading its tables back."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countyweave.dataset import Dataset
 from countyweave.operators.constraints import Load, TableSpec
-from countyweave.operators.frames import count_tables, literal_rows, stack
-from countyweave.operators.ordering import with_serial_ids
+from countyweave.operators.frames import count_tables, literal_rows, look_up, require_columns
 from countyweave.plans import audits, tables
 from countyweave.plans.star import ReportTables, StarSchema
 from countyweave.session import in_parallel, together
 from countyweave.settings import Settings
 from countyweave.sources import raw
+from countyweave.storage import paths
 from countyweave.storage.journal import Journal
-from countyweave.storage.scratch import materialize
 from countyweave.storage.store import TableStore
 
-ALREADY_STORED = "already_stored"
+REPORTED = (tables.FACT_HEALTH, tables.DIM_COUNTY, tables.BRIDGE, tables.FACT_HOUSING, tables.FACT_HOMELESSNESS)
 
 
 class StoredStaging(NamedTuple):
@@ -39,6 +38,13 @@ class Validation(NamedTuple):
     rejected: dict[str, DataFrame]
 
 
+class Insertion(NamedTuple):
+    """The id at which a table's appended rows begin, and its quarantined rows."""
+
+    first_id: int
+    rejected: DataFrame
+
+
 class Warehouse(TableStore):
     """A table store that knows the staging tables and the star schema."""
 
@@ -56,9 +62,11 @@ class Warehouse(TableStore):
 
     def report_tables(self) -> ReportTables:
         """The stored tables that reports read."""
-        county_health = self.table(tables.FACT_HEALTH).join(self.table(tables.DIM_COUNTY), "county_fips")
-        looked_up = (tables.BRIDGE, tables.FACT_HOUSING, tables.FACT_HOMELESSNESS)
-        return ReportTables(county_health, *map(self.table, looked_up))
+        return _report_tables({spec.name: self.table(spec) for spec in REPORTED})
+
+    def lies_at(self, location: str) -> bool:
+        """Whether ``location`` is this warehouse's folder."""
+        return paths.qualified(self.spark, self.root) == paths.qualified(self.spark, location)
 
     def create_absent_tables(self, specs: Sequence[TableSpec] = tables.STAR_TABLES) -> None:
         """Create, empty and typed, the tables that aren't there yet."""
@@ -102,7 +110,7 @@ class Warehouse(TableStore):
         load = load.materialized()
         stored, _ = together(
             self.spark,
-            lambda: self._write(load.spec, _final_rows(load)),
+            lambda: self._write(load.spec, load.final_rows()),
             lambda: self.quarantine(load.spec.name, load.rejected),
         )
         return stored
@@ -115,17 +123,31 @@ class Warehouse(TableStore):
         return self.replace_year(load.spec.name, load.accepted, year)
 
     def insert(self, load: Load) -> DataFrame:
-        """Append the accepted rows whose key the table doesn't hold yet, continuing its ids.
+        """Append one load as :meth:`insert_all` does, and return its table."""
+        self.insert_all([load])
+        return self.table(load.spec)
 
-        Stored rows never change, so offering the same rows again adds nothing.
+    def insert_all(self, loads: Sequence[Load]) -> dict[str, Insertion]:
+        """Append the fit rows whose key is new and whose references the stored dimensions hold, continuing the ids.
+
+        All loads are checked before the first is written. Stored rows never change, so offering the same rows
+        again adds nothing. A dimension that the warehouse doesn't have refuses nothing.
         """
-        spec, stored = load.spec, self.table(load.spec)
-        stored_keys = stored.select(*spec.key, F.lit(ALREADY_STORED).alias("reason"))
-        offered = materialize(load.candidates.join(stored_keys, list(spec.key), "left"), spec.name)
-        fresh = replace(load, candidates=offered.where("reason IS NULL").drop("reason"), written=None)
-        self.quarantine(spec.name, stack([fresh.rejected, offered.where("reason IS NOT NULL")]))
-        last_id = stored.agg(F.max("id")).first()[0] if spec.numbered else None
-        return self.append(spec.name, _final_rows(fresh, (last_id or 0) + 1), spec.partition_by)
+
+        def screen(load: Load) -> Load:
+            dimensions = {name: parent for name, parent in load.spec.references.items() if self.has(parent.name)}
+            parents = {name: self.table(parent).select(name).distinct() for name, parent in dimensions.items()}
+            taken = look_up(self.table(load.spec), load.candidates, load.spec.key).select(*load.spec.key).distinct()
+            return replace(load, parents={**load.parents, **parents}, stored_keys=taken, written=None).materialized()
+
+        def write(load: Load) -> tuple[str, Insertion]:
+            spec = load.spec
+            last_id = self.table(spec).agg(F.max("id")).first()[0] if spec.numbered else None
+            first_id = (last_id or 0) + 1
+            self.append(spec.name, load.final_rows(first_id), spec.partition_by)
+            return spec.name, Insertion(first_id, self.quarantine(spec.name, load.rejected))
+
+        return dict(in_parallel(self.spark, write, in_parallel(self.spark, screen, loads)))
 
     def validate(self, settings: Settings) -> Validation:
         """Check all seven loads from the stored staging tables. No table of the star schema is touched."""
@@ -140,7 +162,7 @@ class Warehouse(TableStore):
 
     def publish(self, loads: Sequence[Load], after_table: Callable[[str], None] | None = None) -> None:
         """Replace the tables of validated loads. All rows are numbered before the first table is replaced."""
-        rows = dict(zip(loads, in_parallel(self.spark, _final_rows, loads), strict=True))
+        rows = dict(zip(loads, in_parallel(self.spark, Load.final_rows, loads), strict=True))
 
         def write(load: Load) -> None:
             self._write(load.spec, rows[load])
@@ -157,5 +179,36 @@ class Warehouse(TableStore):
         return self.replace(spec.name, rows, spec.partition_by)
 
 
-def _final_rows(load: Load, first_id: int = 1) -> DataFrame:
-    return with_serial_ids(load.accepted, load.spec.key, first_id) if load.spec.numbered else load.accepted
+def read_star(
+    spark: SparkSession, location: str, specs: Sequence[TableSpec] = tables.STAR_TABLES
+) -> dict[str, DataFrame]:
+    """Tables of a warehouse that a refresh wrote, or that was exported as ``stored_<name>.parquet``.
+
+    An absent table or column is an error, and so is a number column of another type than declared.
+    """
+    warehouse = Warehouse(spark, location)
+
+    def read(spec: TableSpec) -> tuple[str, DataFrame]:
+        if not warehouse.has(spec.name) and paths.exists(spark, raw.table_path(location, f"stored_{spec.name}")):
+            rows = found = raw.read_table(spark, location, f"stored_{spec.name}")
+        else:
+            rows = warehouse.table(spec)
+            found = warehouse.read(spec.name) if rows.inputFiles() else rows
+        names, types = [column.name for column in spec.stored_fields], dict(found.dtypes)
+        require_columns(found, names)
+        for column in spec.stored_fields:
+            if column.type not in ("string", types[column.name]):
+                raise TypeError(f"Column {column.name} of {spec.name} is {types[column.name]}, not {column.type}")
+        return spec.name, rows.select(names)
+
+    return dict(in_parallel(spark, read, specs))
+
+
+def read_report_tables(spark: SparkSession, location: str) -> ReportTables:
+    """The tables that reports read, as :func:`read_star` finds them."""
+    return _report_tables(read_star(spark, location, REPORTED))
+
+
+def _report_tables(star: Mapping[str, DataFrame]) -> ReportTables:
+    health, counties, *looked_up = (star[spec.name] for spec in REPORTED)
+    return ReportTables(health.join(counties, "county_fips"), *looked_up)

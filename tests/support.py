@@ -15,6 +15,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from countyweave.jobs.definitions import definition
+from countyweave.plans.tables import STAR_TABLES
 
 COLUMNS = {
     "health_measures": (
@@ -63,9 +64,9 @@ def records(header: str, *rows: Sequence) -> list[dict]:
 
 
 def connect(input_dir: str | Path) -> duckdb.DuckDBPyConnection:
-    """DuckDB with a view of each raw table in the folder."""
+    """DuckDB with a view of each raw or stored table in the folder."""
     connection = duckdb.connect()
-    for name in COLUMNS:
+    for name in [*COLUMNS, *(f"stored_{spec.name}" for spec in STAR_TABLES)]:
         path = Path(input_dir) / f"{name}.parquet"
         if path.exists():
             connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)

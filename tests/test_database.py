@@ -3,9 +3,9 @@
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from countyweave.jobs.database import database_round_trip, publish_to_database
+from countyweave.jobs.database import database_round_trip, publish_to_database, publish_warehouse
 from countyweave.operators.frames import literal_rows
-from countyweave.plans.tables import STAR_TABLES
+from countyweave.plans.tables import FACT_HOUSING, STAR_TABLES
 from countyweave.sources.database import SETTING_PREFIX, Database
 from countyweave.storage.relational import publish_tables
 from countyweave.warehouse import Warehouse
@@ -55,10 +55,26 @@ def test_rows_that_a_repeated_task_doubled_are_written_anew(spark, database, mon
 
 def test_a_published_warehouse_is_replaced_whole_or_not_at_all(spark, refreshed, database):
     for _ in range(2):
-        assert_same_rows(publish_to_database(spark, refreshed), [(name, len(rows)) for name, rows in STAR.items()])
+        report = publish_warehouse(spark, refreshed).drop("control_total")
+        assert_same_rows(report, [(name, len(rows), True, len(rows)) for name, rows in STAR.items()])
     star = Warehouse(spark, refreshed).star_tables()
     with pytest.raises(Py4JJavaError, match="foreign key"):
         publish_tables(database, STAR_TABLES, star | {"dim_year": star["dim_year"].where("year = 2023")})
     for name, rows in STAR.items():
         assert_same_rows(database.read(name), rows)
         assert not database.has(f"{name}_incoming")
+
+
+def test_null_texts_are_published(spark, loaded, database):
+    national = (9, None, 2023, "national", None, None, None)
+    Warehouse(spark, loaded).append(FACT_HOUSING.name, literal_rows(spark, [national], FACT_HOUSING.schema), ["year"])
+    totals = {row.table_name: row.control_total for row in publish_warehouse(spark, loaded).collect()}
+    assert (totals["dim_year"], totals["dim_coc"], totals["fact_homelessness"]) == (4045, 0, 3 * 2023 + 2250)
+    assert_same_rows(database.read(FACT_HOUSING.name), [*STAR[FACT_HOUSING.name], national])
+
+
+def test_a_damaged_warehouse_is_refused_and_the_earlier_one_stays(spark, data_root, database):
+    report = publish_to_database(spark, str(data_root / "sf0.001")).collect()
+    assert [(row.attempt, row.committed) for row in report] == [(1, True)] * 7 + [(2, False)] * 7
+    assert [row[-2:] for row in report[:7]] == [row[-2:] for row in report[7:]]
+    assert all(row.row_count == row.offered_count > 0 for row in report[:7])

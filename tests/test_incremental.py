@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from countyweave.jobs import homelessness, incremental
+from countyweave.jobs.stored import verify_warehouse
 from countyweave.operators.constraints import Load
 from countyweave.operators.frames import literal_rows
 from countyweave.plans import tables
@@ -38,6 +39,27 @@ def test_appending_again_adds_nothing(spark, input_dir, tmp_path):
         assert_same_rows(stored, defined("append_fact_health", input_dir))
 
 
+def test_an_append_with_new_counties_and_a_new_year_leaves_the_warehouse_sound(spark, loaded, tmp_path):
+    cell = {"data_year": "2024", "state_abbr": "AA", "measure_id": "MHLTH", "data_value_type": CRUDE, "data_value": "9"}
+    rows = [cell | place for place in records("location_id location_name", ("1001", "Alder"), ("77777", "Dogwood"))]
+    stored = incremental.append_fact_health(spark, write_raw(tmp_path / "new", health_measures=rows), loaded, 2024)
+    assert_same_rows(stored.where("year = 2024").select("id", "county_fips"), [(6, "01001"), (7, "77777")])
+    assert verify_warehouse(spark, loaded).isEmpty()
+
+
+def test_no_batch_is_written_unless_all_can_be_checked(spark, loaded, tmp_path):
+    counts = [("AA-500", 2022, 1, 1), ("AA-500", 2023, 1, 1), ("AA-500", 1999, 1, 1), ("ZZ-999", 1999, 1, 1)]
+    columns = "coc_code string, year int, total_homeless_count int, sheltered_count int"
+    for folder in ("faulty", "fit"):
+        literal_rows(spark, counts, columns).write.parquet(str(tmp_path / folder / "fact_homelessness.parquet"))
+    spark.sql("SELECT '01001' county_fips, 2022 year").write.parquet(str(tmp_path / "faulty" / "fact_housing.parquet"))
+    with pytest.raises(ValueError, match="absent"):
+        incremental.append_batches(spark, str(tmp_path / "faulty"), loaded)
+    outcomes = incremental.append_batches(spark, str(tmp_path / "fit"), loaded).select("outcome", "id")
+    refusals = [(reason, None) for reason in ("already_stored", "unknown_year", "unknown_place")]
+    assert_same_rows(outcomes, [("appended", 4), *refusals])
+
+
 def test_reloading_a_year_leaves_the_files_of_other_years_alone(spark, input_dir, tmp_path):
     first = set(incremental.reload_health_year(spark, input_dir, str(tmp_path)).inputFiles())
     again = incremental.reload_health_year(spark, input_dir, str(tmp_path))

@@ -60,6 +60,14 @@ def test_series_years_and_sheets_are_picked_at_the_scan(spark, example_dir):
     assert {"EqualTo(sheet_year,2023)" in scan for scan in scans(plan, "pit_counts")} == {True}
 
 
+@pytest.mark.usefixtures("like_a_cluster")
+def test_a_summary_of_one_year_narrows_its_scans_and_needs_few_shuffles(spark, data_root):
+    plan = plan_of(reports.state_summary(spark, str(data_root / "sf0.1"), year=2023))
+    assert "EqualTo(hpi_year,2023)" in scans(plan, "county_hpi")[0]
+    assert "GreaterThanOrEqual(obs_date,2023-01-01)" in scans(plan, "series_observations")[0]
+    assert len(re.findall(r"\bExchange ", plan)) <= 17
+
+
 def test_first_rows_are_taken_without_sorting_all(spark, example_dir):
     plan = plan_of(reports.county_detail_first(spark, example_dir))
     assert "TakeOrderedAndProject(limit=15" in plan and "rangepartitioning" not in plan

@@ -3,12 +3,15 @@
 import json
 from pathlib import Path
 
+import pytest
+
 from countyweave import cli
-from countyweave.jobs import stored
+from countyweave.jobs import incremental, stored
 from countyweave.operators.frames import literal_rows
 from countyweave.plans import tables
+from countyweave.plans.requests import REFUSALS, BadArgument
 from countyweave.warehouse import Warehouse
-from tests.support import assert_same_rows, defined, plan_of, rows_of
+from tests.support import assert_same_rows, defined, plan_of, records, rows_of, write_raw
 from tests.worked_example import STAR, STATE_SUMMARY
 
 
@@ -50,16 +53,104 @@ def test_status_fails_where_there_is_no_warehouse(spark, tmp_path):
 
 
 def test_a_refreshed_warehouse_is_sound(spark, refreshed):
-    assert_same_rows(stored.verify_warehouse(spark, refreshed), [(name, 0, 0, 0, 0, True) for name in STAR])
+    assert cli.main(["verify_warehouse", refreshed, "--show", "0"]) == 0
 
 
-def test_verification_counts_each_kind_of_damage(spark, loaded):
+@pytest.fixture
+def damaged(spark, loaded) -> str:
     # Made up to break every kind of constraint, and written past the checks of a load.
     damage = {
-        tables.DIM_COUNTY: [("01001", None, "AA"), ("77777", "Dogwood", "AAA")],
-        tables.FACT_HOMELESSNESS: [(1, "ZZ-999", 1999, 5, 5)],
+        tables.DIM_COUNTY: [("01001", None, "AA"), ("77777", "Dogwood", "AAA"), ("01003", "Beech", "AA")],
+        tables.DIM_YEAR: [(2022,), (2022,)],
+        tables.FACT_HOUSING: [(None, "01001", 2022, "county", None, None, None)],
+        tables.FACT_HOMELESSNESS: [(1, "ZZ-999", 1999, 5, 5), (9, "AA-500", 2023, 1000, 600)],
     }
     for spec, rows in damage.items():
         Warehouse(spark, loaded).append(spec.name, literal_rows(spark, rows, spec.schema), spec.partition_by)
-    unsound = stored.verify_warehouse(spark, loaded).where("NOT sound").drop("sound")
-    assert_same_rows(unsound, [("dim_county", 1, 1, 2, 0), ("fact_homelessness", 0, 0, 2, 2)])
+    return loaded
+
+
+def test_verification_names_each_kind_of_damage(spark, damaged, tmp_path):
+    expected = [
+        ("dim_county", "county_name", "missing", None, 1),
+        ("dim_county", "state_abbr", "too_long", "AAA", 1),
+        ("dim_county", "county_fips", "repeated", "01001", 2),
+        ("dim_county", "county_fips", "repeated", "01003", 2),
+        ("dim_year", "year", "repeated", "2022", 3),
+        ("fact_housing", "id", "missing", None, 1),
+        ("fact_homelessness", "id", "repeated", "1", 2),
+        ("fact_homelessness", "coc_code,year", "repeated", "AA-500,2023", 2),
+        ("fact_homelessness", "coc_code", "orphan", "ZZ-999", 1),
+        ("fact_homelessness", "year", "orphan", "1999", 1),
+    ]
+    assert cli.main(["verify_warehouse", damaged, "--save", str(tmp_path / "found")]) == cli.EXIT_FAILED
+    assert_same_rows(spark.read.parquet(str(tmp_path / "found")), expected)
+
+
+def test_a_repair_cascades_and_leaves_a_sound_copy(spark, damaged, tmp_path):
+    expected = [
+        ("dim_county", 6, 2, 0, 0, 2, 2),
+        ("dim_year", 4, 0, 0, 2, 0, 2),
+        ("dim_coc", 3, 0, 0, 0, 0, 3),
+        ("bridge_coc_county", 4, 0, 2, 0, 0, 2),
+        ("fact_mental_health", 5, 0, 1, 0, 0, 4),
+        ("fact_housing", 4, 0, 1, 0, 0, 3),
+        ("fact_homelessness", 5, 0, 1, 1, 0, 3),
+    ]
+    assert_same_rows(stored.repair_warehouse(spark, damaged, str(tmp_path / "sound")), expected)
+    assert stored.verify_warehouse(spark, str(tmp_path / "sound")).isEmpty()
+    with pytest.raises(BadArgument):
+        stored.repair_warehouse(spark, damaged, f"{damaged}/")
+
+
+@pytest.mark.parametrize(("columns", "error"), [("2023L AS year", TypeError), ("2023 AS years", ValueError)])
+def test_a_table_without_its_declared_columns_is_an_error(spark, loaded, columns, error):
+    Warehouse(spark, loaded).replace("dim_year", spark.range(1).selectExpr(columns))
+    with pytest.raises(error, match="year"):
+        stored.verify_warehouse(spark, loaded)
+
+
+@pytest.mark.parametrize(
+    ("job", "statement"),
+    [
+        (stored.verify_warehouse, "stored_violations"),
+        (stored.stored_sheet_year_summary, "summary_of_stored_year"),
+        (incremental.append_to_warehouse, "append_outcomes"),
+    ],
+)
+def test_jobs_on_an_exported_warehouse_match_their_sql(spark, data_root, job, statement):
+    assert_same_rows(job(spark, str(data_root / "sf0.01")), defined(statement, data_root / "sf0.01"))
+
+
+def test_every_distinct_call_gets_a_response(spark, loaded, tmp_path):
+    stateless = literal_rows(spark, [("01003", "Birch", None)], tables.DIM_COUNTY.schema)
+    Warehouse(spark, loaded).append("dim_county", stateless)
+    calls = [(None, "2023"), (None, "2023"), ("", "2023"), ("aa", None), ("ZZ", None), ("A1", "x"), ("AA", "x")]
+    logged = write_raw(tmp_path / "calls", report_requests=records("state_arg year_arg", *calls))
+    responses = {row[:2]: row for row in stored.stored_state_responses(spark, loaded, logged).collect()}
+    assert {call: row[2:6] for call, row in responses.items()} == {
+        (None, "2023"): (2, 200, None, 3),
+        ("", "2023"): (1, 200, None, 3),
+        ("aa", None): (1, 200, None, 2),
+        ("ZZ", None): (1, 200, None, 0),
+        ("A1", "x"): (1, 400, REFUSALS["bad_state"], None),
+        ("AA", "x"): (1, 400, REFUSALS["bad_year"], None),
+    }
+    assert [row["state"] for row in json.loads(responses[None, "2023"].document)["data"]] == ["AA", "BB", None]
+    assert json.loads(responses["AA", "x"].document) == {"error": REFUSALS["bad_year"]}
+
+
+@pytest.mark.parametrize(("state", "status_code"), [("A1", 400), ("AA", 500)])
+def test_a_call_without_a_warehouse_gets_an_error_document(spark, tmp_path, state, status_code):
+    answer = stored.stored_state_response(spark, str(tmp_path), state).first()
+    assert (answer.status_code, json.loads(answer.document)) == (status_code, {"error": answer.error})
+
+
+def test_values_are_bound_and_only_queries_run(spark, refreshed):
+    sql = "SELECT county_fips FROM dim_county WHERE county_name IN (:first, :second)"
+    values = (("first", "Alder"), ("second", "') OR ('1' = '1"))
+    assert rows_of(stored.query_warehouse(spark, refreshed, sql, values)) == [("01001",)]
+    assert stored.query_warehouse(spark, refreshed).count() == 3
+    for statement in ("DROP VIEW dim_year", "FROM dim_year INSERT INTO dim_year SELECT 1", "SELECT 1; SELECT 2"):
+        with pytest.raises(BadArgument):
+            stored.query_warehouse(spark, refreshed, statement)
