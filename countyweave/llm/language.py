@@ -88,16 +88,9 @@ def keep_languages(
 
 
 def profiles(texts: list[str], dimensions: int) -> np.ndarray:
-    """A row with the bundled trigrams of each text. Texts beyond a block's size are bundled a block at a time."""
-    parts = [
-        (owner, text[first : first + BLOCK_CHARACTERS])
-        for owner, text in enumerate(texts)
-        for first in range(0, len(text), BLOCK_CHARACTERS)
-    ]
-    sizes = np.array([max(len(text), BLOCK_CHARACTERS // BLOCK_TEXTS) for _, text in parts])
+    """A row with the bundled trigrams of each text."""
     bundled = np.zeros((len(texts), dimensions))
-    for block in slices(sizes, BLOCK_CHARACTERS):
-        owners, contents = zip(*parts[block], strict=True)
+    for owners, contents in _blocks(texts):
         trigrams, found_in = _trigrams(contents)
         coded = pa.array(trigrams).dictionary_encode()
         distinct = coded.dictionary.to_numpy()
@@ -121,6 +114,17 @@ def trigram_vectors(trigrams: np.ndarray, dimensions: int) -> np.ndarray:
     return (1 - 2 * np.unpackbits(bound, axis=1).view(np.int8)).astype(np.float32)
 
 
+def _blocks(texts: list[str]) -> Iterator[tuple[tuple[int, ...], tuple[str, ...]]]:
+    """Block by block, the places of some texts and their contents. A text beyond a block's size comes in parts."""
+    parts = [
+        (owner, text[first : first + BLOCK_CHARACTERS])
+        for owner, text in enumerate(texts)
+        for first in range(0, len(text), BLOCK_CHARACTERS)
+    ]
+    sizes = np.array([max(len(text), BLOCK_CHARACTERS // BLOCK_TEXTS) for _, text in parts])
+    return (tuple(zip(*parts[block], strict=True)) for block in slices(sizes, BLOCK_CHARACTERS))
+
+
 def _trigrams(texts: Collection[str]) -> tuple[np.ndarray, np.ndarray]:
     """Every letter with its two neighbours, as one number, and the text that it stands in.
 
@@ -154,8 +158,9 @@ def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Re
 def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for language, batch in _by_language(batches):
         for part in text_slices(batch["text"], BLOCK_CHARACTERS):
-            trigrams, counts = pc.value_counts(_trigrams(batch["text"][part].to_pylist())[0]).flatten()
-            yield pa.record_batch({"lang": pa.repeat(language, len(counts)), "trigram": trigrams, "count": counts})
+            for _, contents in _blocks(batch["text"][part].to_pylist()):
+                trigrams, counts = pc.value_counts(_trigrams(contents)[0]).flatten()
+                yield pa.record_batch({"lang": pa.repeat(language, len(counts)), "trigram": trigrams, "count": counts})
 
 
 def _bundle_languages(batches: Iterator[pa.RecordBatch], dimensions: int) -> Iterator[pa.RecordBatch]:
@@ -173,9 +178,10 @@ def _nearest(prototypes: Prototypes) -> Column:
     @F.arrow_udf("struct<language string, score double>")
     def nearest_language(texts: pa.Array) -> pa.Array:
         best, scores = np.full(len(texts), -1), np.zeros(len(texts))
-        for first in range(0, len(texts) if prototypes.languages else 0, BLOCK_TEXTS):
-            some = texts.slice(first, BLOCK_TEXTS).to_pylist()
-            lettered = {at: text for at, text in enumerate(some, first) if text and any(map(str.isalpha, text))}
+        sizes = np.maximum(pc.utf8_length(texts).fill_null(0).to_numpy(), BLOCK_CHARACTERS // BLOCK_TEXTS)
+        for part in slices(sizes, BLOCK_CHARACTERS) if prototypes.languages else ():
+            some = enumerate(texts[part].to_pylist(), part.start)
+            lettered = {at: text for at, text in some if text and any(map(str.isalpha, text))}
             bundled = profiles(list(lettered.values()), prototypes.vectors.shape[1])
             cosines = (_unit_rows(bundled) @ prototypes.vectors.T).round(9)
             best[list(lettered)], scores[list(lettered)] = cosines.argmax(axis=1), cosines.max(axis=1).clip(0, 1)
