@@ -5,8 +5,20 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 SLICE_BYTES = 2 * 2**20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def keep_batches_small(spark: SparkSession) -> None:
+    """Have Spark hand texts to Python about a slice at a time, unless the session has its own limit.
+
+    Its default batches hold tens of megabytes of text, and their copies on either side of the socket lie outside
+    the executor's heap. The setting has to outlast the call, because Spark reads it when a plan is run.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, SLICE_BYTES * 7 // 8)
 
 
 def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from countyweave.llm.batches import slices, text_slices
+from countyweave.llm.batches import keep_batches_small, slices, text_slices
 from countyweave.llm.records import boxed, unboxed
 
 UNDETERMINED = "und"
@@ -28,9 +28,9 @@ MAX_LANGUAGES = 1000
 CODE_POINT_BITS = 21
 WEIGHT_STEPS = 4
 # What a task works on at once: so many characters, from at most so many texts, against so many trigrams.
-BLOCK_CHARACTERS = 2**20
+BLOCK_CHARACTERS = 2**19
 BLOCK_TEXTS = 512
-BLOCK_TRIGRAMS = 2048
+BLOCK_TRIGRAMS = 512
 
 
 class Prototypes(NamedTuple):
@@ -48,6 +48,7 @@ def learn_languages(docs: DataFrame, dimensions: int = 2048) -> Prototypes:
     """
     if dimensions < 32 or dimensions % 8:
         raise ValueError("The dimensions must be a multiple of 8, and at least 32.")
+    keep_batches_small(docs.sparkSession)
     labelled = docs.select("lang", "text").dropna()
     counts = labelled.mapInArrow(_count_trigrams, "lang string, trigram long, count long")
     totals = counts.groupBy("lang", "trigram").agg(F.sum("count").alias("count"))
@@ -68,6 +69,7 @@ def identify_languages(docs: DataFrame, prototypes: Prototypes) -> DataFrame:
     if no language was learned. Of languages that tie, the first wins. Repeated rows get the same answer, and an
     empty table gives no rows.
     """
+    keep_batches_small(docs.sparkSession)
     judged = boxed(docs, _nearest(prototypes).alias("nearest"))
     return unboxed(judged, lang_pred=F.col("nearest.language"), score=F.col("nearest.score"))
 
@@ -82,6 +84,7 @@ def keep_languages(
     """
     if not prototypes.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
+    keep_batches_small(docs.sparkSession)
     nearest = _nearest(prototypes)
     wanted = list(prototypes.languages if languages is None else languages)
     return docs.where(nearest.language.isin(wanted) & (nearest.score >= min_score))

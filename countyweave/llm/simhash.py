@@ -9,6 +9,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from countyweave.llm.batches import keep_batches_small
 from countyweave.llm.bloom import sparse_join
 from countyweave.llm.linking import collisions, verified_components
 from countyweave.llm.records import boxed, identity, unboxed
@@ -95,6 +96,7 @@ def link_fingerprints(fingerprints: DataFrame, distance: int = 3, block_size: in
 
 @tidies_up
 def _classified(docs: DataFrame, shingle_words: int, distance: int, block_size: int) -> DataFrame:
+    keep_batches_small(docs.sparkSession)
     fingerprint = simhash(F.col("text"), shingle_words).alias("fingerprint")
     prints = materialize(docs.select("doc_id", *identity(), fingerprint), "fingerprints")
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct")

@@ -13,11 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from countyweave.llm.batches import bounds_of, cut_bytes, text_bytes, text_slices
+from countyweave.llm.batches import bounds_of, cut_bytes, keep_batches_small, text_bytes, text_slices
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
-SLICE_BYTES = 4 * 2**20
-LONGEST_WORD = 256
+LONGEST_WORD = 1024
 # How byte-level tokenizers split a text before they merge bytes.
 BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The UTF-8 lead bytes of the white space beyond ASCII.
@@ -41,6 +40,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, max_length:
     """
     if max_length < 1:
         raise ValueError("A piece must have room for a token.")
+    keep_batches_small(docs.sparkSession)
     definition = Path(tokenizer_file).read_text("utf-8")
     cut = partial(_piece_batches, definition=definition, end_id=end_id, max_length=max_length)
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, PIECES)
@@ -50,14 +50,13 @@ class BatchEncoder:
     """Gives the ids that a ``tokenizers`` definition gives, but encodes each distinct word of a batch only once.
 
     A plain byte-level BPE never merges across the start of a space that a word follows, so a text can be cut
-    there. The distinct words are merged by ``tiktoken``, which is faster, from the same vocabulary. What is not
-    such a word, and every text under any other kind of tokenizer, goes through ``tokenizers`` itself.
+    there. The distinct words are merged by ``tiktoken``, which is faster, from the same vocabulary. Very long
+    stretches, and every text under any other kind of tokenizer, go through ``tokenizers`` itself.
     """
 
     def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+        self.definition = definition
+        self._tokenizer = None
         parsed = json.loads(definition)
         ranks = _byte_ranks(parsed)
         self.merger = None
@@ -71,6 +70,15 @@ class BatchEncoder:
         opens = [bytes([byte]).isalnum() or (byte >= 0xC0 and byte not in BLANK_LEADS) for byte in range(256)]
         self.opens_word = np.array(opens)
 
+    @property
+    def tokenizer(self) -> Tokenizer:
+        """The definition's own tokenizer, which takes its memory only once it is needed."""
+        if self._tokenizer is None:
+            self._tokenizer = Tokenizer.from_str(self.definition)
+            self._tokenizer.no_truncation()
+            self._tokenizer.no_padding()
+        return self._tokenizer
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the places at which each text's begin and the last one's end."""
         if self.merger is None:
@@ -99,7 +107,12 @@ class BatchEncoder:
         return pa.LargeListArray.from_arrays(np.searchsorted(bounds_of(self.token_bytes[ids]), bounds), ids)
 
     def _encode_each(self, texts: pa.Array) -> pa.Array:
-        encoded = [self.tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
+        encoded = [
+            self.merger.encode(text, allowed_special="all")
+            if self.merger is not None and len(text) <= LONGEST_WORD
+            else self.tokenizer.encode(text, add_special_tokens=False).ids
+            for text in texts.to_pylist()
+        ]
         return pa.array(encoded, pa.large_list(pa.uint32()))
 
 
@@ -134,7 +147,7 @@ def _piece_batches(
     encoder = None
     for batch in batches:
         encoder = encoder or BatchEncoder(definition)
-        for part in text_slices(batch["text"], SLICE_BYTES):
+        for part in text_slices(batch["text"]):
             ids, bounds = encoder.encode(batch["text"][part])
             totals = np.diff(bounds) + 1
             counts = -(-totals // max_length)
