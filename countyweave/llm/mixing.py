@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from countyweave.llm.bloom import sparse_join
+from countyweave.llm.bloom import filter_of_keys
 from countyweave.llm.records import BLANKS, boxed, text_or_empty, unboxed, uniform
 from countyweave.operators.frames import stack
 from countyweave.operators.ordering import with_positions
@@ -180,5 +180,8 @@ def _duel(state: Column, challenger: Column) -> Column:
 
 
 def _with_copies(rows: DataFrame, plan: _Plan) -> DataFrame:
-    rated = sparse_join(spread_join(rows, plan.quotas, ["pool"]), plan.raised, ["unit", "pool"], "left")
-    return rated.withColumn("copies", F.expr("int(floor(rate)) + coalesce(extra, 0)"))
+    """Only rows that may be rounded up are shuffled. That list grows with the corpus, so it is never broadcast."""
+    rated = spread_join(rows, plan.quotas, ["pool"])
+    lowered, candidates = filter_of_keys(plan.raised, "unit").split(rated, "unit")
+    looked_up = candidates.join(plan.raised.hint("shuffle_hash"), ["unit", "pool"], "left")
+    return stack([looked_up, lowered]).withColumn("copies", F.expr("int(floor(rate)) + coalesce(extra, 0)"))

@@ -66,7 +66,8 @@ def pack(pieces: DataFrame, capacity: int, partition_pieces: int = 32_768, excha
 
     settled = stack([*(turn.where(~is_loose) for turn in turns[:-1]), turns[-1]]).select("item", "bin", "offset")
     is_full = F.col("length").eqNullSafe(capacity)
-    placed = items.where(~is_full).join(settled, "item", "left")
+    # The places grow with the corpus, so they are never broadcast. Hashing them spares sorting the wide pieces.
+    placed = items.where(~is_full).join(settled.hint("shuffle_hash"), "item", "left")
     placed = placed.unionByName(items.where(is_full).selectExpr("*", "item AS bin", "0L AS offset"))
     places = {"bin": "sequence_id", "offset": "offset"}
     names = {alias: name for alias, name in carried.items() if name.lower() not in places.values()} | places
