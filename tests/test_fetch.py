@@ -91,6 +91,6 @@ def test_landed_files_are_unchanged_and_ready_to_ingest(spark, tmp_path):
     observations = ingest.ingest_series_json(spark, str(tmp_path / "out put" / "landing"))
     assert_same_rows(observations.groupBy("series_id").count(), [("_RENT/A 1", 3)])
     landed = ingest.audit_source_files(spark, str(tmp_path / "out put" / "landing"))
-    assert_same_rows(landed.select("feed", "record_count"), [("series", 3)])
+    assert_same_rows(landed.select("feed", "record_count"), [("series", 3), ("hpi", 0)])
     assert cli.main(["fetch_payloads", input_dir]) == cli.EXIT_FAILED
     assert cli.main(["fetch_payloads", write_raw(tmp_path / "fine", source_addresses=addresses[:2])]) == 0
