@@ -16,23 +16,21 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
 
 from countyweave.llm import shingles
-from countyweave.llm.batches import text_slices
+from countyweave.llm.batches import keep_batches_small, text_slices
 from countyweave.llm.bloom import sparse_join
+from countyweave.llm.cutting import cut_marked
 from countyweave.llm.linking import collisions, verified_components
-from countyweave.llm.records import LARGEST_ID, boxed, identity, unboxed
+from countyweave.llm.records import boxed, identity, unboxed
 from countyweave.operators.skew import spread_join, with_group_totals
 from countyweave.storage.scratch import materialize, tidies_up
 
 TEXT_KEY = ["doc", "version"]
 # Places are counted in words. Paragraphs have bands; anchors have a setting, the hash of the words around them.
 UNITS = "doc long, version long, start int, end int, digest long, setting int, bands array<long>"
-OUTCOME = "text string, removed array<struct<start long, end long, kept_in long>>, removed_words long, shared long"
 
 
 @dataclass(frozen=True)
@@ -83,6 +81,7 @@ def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules
     Null, empty and short texts stay as they are; long ones are read whole. A text may end up empty. Rows that
     repeat in id and text are one document and get the same answer. An empty table gives no rows.
     """
+    keep_batches_small(docs.sparkSession)
     banding = shingles.tune_banding(rules.similarity, rules.recall, rules.max_hashes)
     texts = docs.select(*identity(), "text")
     units = materialize(texts.mapInArrow(partial(_units, rules=rules, banding=banding), UNITS), "units")
@@ -98,7 +97,8 @@ def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules
     marks = _marks(occurrences, _keepers(firsts, roots), excerpts)
 
     marked = sparse_join(boxed(docs, *identity()), marks, TEXT_KEY, "left")
-    cut = marked.select("row", _cut(F.when(F.isnotnull("marks"), F.col("row.text")), rules).alias("outcome"))
+    affected = F.when(F.isnotnull("marks"), F.col("row.text"))
+    cut = marked.select("row", cut_marked(affected, F.col("marks"), rules.anchor_words, rules.reach).alias("outcome"))
     return unboxed(
         cut,
         text=F.coalesce("outcome.text", "row.text"),
@@ -154,7 +154,7 @@ def _marks(occurrences: DataFrame, keepers: DataFrame, excerpts: DataFrame) -> D
         "start",
         "end",
         F.expr("setting IS NOT NULL AS is_anchor"),
-        F.expr(f"nullif(keeper.doc, {LARGEST_ID}) AS kept_in"),
+        F.expr("keeper.doc AS kept_in"),
         F.expr("keeper.doc = doc AND keeper.version = version AS kept_here"),
         F.expr("keeper.start AS kept_at"),
         F.expr("if(setting <> keeper.setting, content, NULL) AS kept_words"),
@@ -221,90 +221,3 @@ def _similar(contents: list[bytes], probes: np.ndarray, targets: np.ndarray, rul
     paragraphs = (np.frombuffer(content, np.uint32) for content in contents)
     sets = [np.unique(shingles.shingle_hashes(words, rules.shingle_words)) for words in paragraphs]
     return shingles.jaccard(sets, probes, targets) >= rules.similarity
-
-
-def _cut(text: Column, rules: PassageRules) -> Column:
-    schema = StructType.fromDDL(OUTCOME)
-    outcome_type = to_arrow_type(schema)
-
-    @F.arrow_udf(schema)
-    def cut_passages(texts: pa.Array, marks: pa.Array) -> pa.Array:
-        outcomes = []
-        for part in text_slices(texts):
-            words = shingles.split_words(texts[part])
-            for at, (text, own) in enumerate(zip(texts[part].to_pylist(), marks[part].to_pylist(), strict=True)):
-                outcomes.append(own and _outcome(text.encode(), words, at, own, rules))
-        return pa.array(outcomes, outcome_type)
-
-    return cut_passages(text, "marks")
-
-
-def _outcome(text: bytes, words: shingles.Words, at: int, marks: list[dict], rules: PassageRules) -> dict:
-    """Apply the ``marks`` to the text that is number ``at`` among ``words``."""
-    own = slice(*words.text_bounds[at : at + 2])
-    shared, surplus = [], []
-    for mark in marks:
-        start, end = _widened(mark, words.hashes[own], rules.reach)
-        shared.append((start, end, None))
-        if mark["kept_here"]:
-            if mark["kept_at"] == mark["start"]:
-                continue
-            start = max(start, mark["kept_at"] + rules.anchor_words)
-        surplus.append((start, end, mark["kept_in"]))
-
-    starts, ends = words.starts[own] - words.text_offsets[at], words.ends[own] - words.text_offsets[at]
-    cuts = _merged(surplus)
-    remains, removed, done, position = [], [], 0, 0
-    for start, end, kept_in in cuts:
-        remains.append(text[done : starts[start]].decode())
-        first, done = position + len(remains[-1]), ends[end - 1]
-        position = first + len(text[starts[start] : done].decode())
-        removed.append({"start": first, "end": position, "kept_in": kept_in})
-    return {
-        "text": _rejoined([*remains, text[done:].decode()]) if cuts else None,
-        "removed": removed,
-        "removed_words": sum(end - start for start, end, _ in cuts),
-        "shared": len(_merged(shared)),
-    }
-
-
-def _widened(mark: dict, own: np.ndarray, reach: int) -> tuple[int, int]:
-    """The words of a unit and, for an anchor, those around it that its keeper has as well."""
-    start, end = mark["start"], mark["end"]
-    if not mark["is_anchor"]:
-        return start, end
-    before, after = max(start - reach, 0), min(end + reach, len(own))
-    if mark["kept_words"] is None:
-        return before, after
-    theirs, lead = np.frombuffer(mark["kept_words"], np.uint32), min(mark["kept_at"], reach)
-    back = _agreeing(own[before:start][::-1], theirs[:lead][::-1])
-    return start - back, end + _agreeing(own[end:after], theirs[lead + end - start :])
-
-
-def _agreeing(first: np.ndarray, second: np.ndarray) -> int:
-    pairs = list(zip(first.tolist(), second.tolist(), strict=False))
-    return next((count for count, (one, other) in enumerate(pairs) if one != other), len(pairs))
-
-
-def _merged(spans: list[tuple]) -> list[list]:
-    """Unite spans that touch. Each union names the keeper of its first span."""
-    unions = []
-    for start, end, kept_in in sorted(spans, key=lambda span: (*span[:2], span[2] is None, span[2])):
-        if unions and start <= unions[-1][1]:
-            unions[-1][1] = max(unions[-1][1], end)
-        else:
-            unions.append([start, end, kept_in])
-    return unions
-
-
-def _rejoined(remains: list[str]) -> str:
-    """Close each cut with a line break if there was one beside it, and otherwise with a space."""
-    parts, gap = [], ""
-    for remain in remains:
-        core = remain.strip(" \t\n\v\f\r")
-        lead, _, trail = remain.partition(core) if core else (remain, "", "")
-        gap += lead
-        if core:
-            parts += ["\n" if "\n" in gap else " ", core]
-            gap = trail
-    return "".join(parts[1:])
