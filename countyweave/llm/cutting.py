@@ -113,7 +113,8 @@ def _applied(texts: pa.Array, words: Words, cuts: Spans) -> tuple[pa.Array, pa.L
     for at, (first, last) in enumerate(pairwise(bounds.tolist())):
         if first < last:
             places = [offsets[at], *edges[first:last].ravel().tolist(), offsets[at + 1]]
-            shortened[at] = _rejoined([encoded[start:end] for start, end in zip(places[::2], places[1::2], strict=True)])
+            remains = zip(places[::2], places[1::2], strict=True)
+            shortened[at] = _rejoined([encoded[start:end] for start, end in remains])
 
     continuation_bytes = np.flatnonzero(content >> 6 == 0b10)
     points, origins = (places - np.searchsorted(continuation_bytes, places) for places in (edges, offsets))
