@@ -39,7 +39,8 @@ def assign_shards(docs: DataFrame, weights: Mapping[int, float], key: str = "doc
     """Add each document's ``shard``, which its column ``key`` decides, and its ``slot`` there, gapless from 0.
 
     Slots follow the hash of ``doc_id``, which shuffles each shard the same way on every run. They are counted
-    within runs of that hash and the runs' sizes added up, so neither a shard nor a hot key meets in one task.
+    within runs of that hash and the runs' sizes added up, so neither a shard nor a key that many documents share
+    meets in one task. Rows with one and the same id, or with none, do.
 
     Null keys share a shard. Repeated rows and rows that share an id get neighbouring slots. The text is not
     looked at, and an empty table gives no rows.

@@ -78,7 +78,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The document with the smallest id of each of the :func:`near_duplicate_classes`, with all its columns.
 
-    Rows that repeat that document, id and all, stay with it. Texts without a near duplicate are not shuffled.
+    All rows of the class that have this id stay, repeated or not. Texts without a near duplicate are not shuffled.
     """
     classes = _classified(docs, shingle_words, distance, block_size)
     surplus = materialize(classes.where("NOT doc_id <=> component_id").select("doc", "version"), "surplus")
