@@ -2,13 +2,12 @@
 
 Masking an identifier is not enough if the words around it give it away. An entity that ``n`` of ``N`` documents
 hold has the information content ``log(N / n)``. What a term tells about it is their pointwise mutual information,
-as the corpus shows it: the documents with the term near the entity, among all that have the term. The ratio of
-the two is the term's disclosure, which is 1 if the term never occurs away from the entity.
+as the corpus shows it: the documents that hold both, however far apart, among all that have the term. The ratio of
+the two is the term's disclosure, which is 1 if the term never occurs without the entity.
 """
 
 import re
-from bisect import bisect_left
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import partial
@@ -21,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from countyweave.llm.batches import text_slices
+from countyweave.llm.batches import keep_batches_small, text_slices
 from countyweave.llm.bloom import filter_of_keys, sparse_join
 from countyweave.llm.identifiers import Span, find_identifiers
 from countyweave.llm.records import boxed, identity, unboxed
@@ -31,7 +30,7 @@ from countyweave.storage.scratch import materialize, tidies_up
 TERM = re.compile(r"\w+")
 # A task passes on its counts of terms whenever it holds this many.
 COUNTED_TERMS = 400_000
-MENTIONS = "doc long, version long, entity long, terms array<long>"
+MENTIONS = "doc long, version long, entities array<long>, terms array<long>"
 OUTCOME = "text string, spans array<struct<kind string, start long, end long, replacement string>>"
 
 
@@ -40,15 +39,14 @@ class Policy:
     """What is protected, and how much a term may tell.
 
     Protected are all direct identifiers and the lower-case ``protected_terms``, such as names or diagnoses.
-    A term reveals one of them if its disclosure reaches ``max_disclosure`` and it stands within ``context_words``
-    of it in ``min_texts`` different texts. One text is enough by default, because most people are mentioned just
+    A term reveals one of them if its disclosure reaches ``max_disclosure`` and the two stand together, at any
+    distance, in ``min_texts`` different texts. One text is enough by default, because most people are mentioned just
     once, and a surname that occurs nowhere else singles them out all the same. The term is then generalised: to
     its entry in ``broader_terms``, or else to its first ``prefix_length`` characters. If that form reveals an
     entity of the text too, the term is removed.
     """
 
     max_disclosure: float = 0.9
-    context_words: int = 10
     min_texts: int = 1
     prefix_length: int = 2
     protected_terms: frozenset[str] = frozenset()
@@ -78,11 +76,12 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     count as documents but as one text, and get the same answer whatever their ids, null too. An entity that every
     document holds cannot be revealed. An empty table gives no rows.
     """
-    texts = docs.select(*identity(), "text")
+    keep_batches_small(docs.sparkSession)
+    texts, total = docs.select(*identity(), "text"), docs.count()
     mentions = materialize(texts.mapInArrow(partial(_mentions, policy=policy), MENTIONS), "mentions")
-    contexts = materialize(mentions.groupBy("entity", "version", "terms").count(), "contexts")
-    revealing = _revealing_terms(docs.select("text"), contexts, policy)
-    findings = materialize(_findings(mentions, contexts, revealing), "findings")
+    contents = materialize(mentions.groupBy("version", "entities", "terms").count(), "contents")
+    pairs = _candidate_pairs(docs.select("text"), contents, total, policy)
+    findings = materialize(_findings(mentions, pairs, _revealing_terms(pairs, total, policy)), "findings")
 
     found = sparse_join(boxed(docs, *identity()), findings, ["doc", "version"], "left")
     outcome = _rewrite(F.when(F.isnotnull("revealing"), F.col("row.text")), policy)
@@ -90,33 +89,66 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     return unboxed(rewritten, text=F.coalesce("outcome.text", "row.text"), spans=F.coalesce("outcome.spans", F.array()))
 
 
-def _revealing_terms(texts: DataFrame, contexts: DataFrame, policy: Policy) -> DataFrame:
-    """The pairs of an ``entity`` and a ``term`` that discloses too much of it."""
+def _discloses(with_both: Column, with_entity: Column, total: int, policy: Policy) -> Column:
+    """Whether a term that ``with_term`` of all ``total`` documents hold tells too much about an entity."""
+    content = F.log(total / with_entity)
+    mutual = content + F.log(with_both / F.col("with_term"))
+    return (content > 0) & (mutual >= policy.max_disclosure * content)
+
+
+def _entities(held: DataFrame, total: int, policy: Policy) -> DataFrame:
+    """The entities that can be revealed, each with its number of documents.
+
+    Entities with the very same texts are revealed by the same terms, so one stands for all. That keeps a long
+    list of addresses and names from pairing each with each.
+    """
+    counted = held.groupBy("entity").agg(
+        F.count("*").alias("texts"),
+        F.sum("count").alias("with_entity"),
+        F.bit_xor(F.xxhash64("version")).alias("versions"),
+    )
+    exposed = counted.where((F.col("texts") >= policy.min_texts) & (F.col("with_entity") < total))
+    distinct = exposed.groupBy("versions", "with_entity").agg(F.min("entity").alias("entity"))
+    return materialize(distinct.drop("versions"), "with_entity")
+
 
-    def supported(rows: DataFrame, name: str, *keys: str) -> DataFrame:
-        counted = rows.groupBy(*keys).agg(F.count("*").alias("texts"), F.sum("count").alias(name))
-        return materialize(counted.where(F.col("texts") >= policy.min_texts).drop("texts"), name)
+def _candidate_pairs(texts: DataFrame, contents: DataFrame, total: int, policy: Policy) -> DataFrame:
+    """Per text, each ``entity`` with each ``term`` that is rare enough to reveal it, and their numbers of documents.
 
-    together = supported(_neighbours(contexts), "with_both", "entity", "term")
+    A term is left out only if it would stay below the threshold even in all of the entity's documents.
+    """
+
+    def may_disclose(with_entity: Column) -> Column:
+        return _discloses(with_entity, with_entity, total, policy)
+
+    held = contents.select("version", "count", F.explode("entities").alias("entity"))
+    entities = _entities(held, total, policy)
+    commonest = entities.agg(F.max("with_entity")).first()[0]
+
+    terms = contents.select("version", "count", F.explode("terms").alias("term"))
     counts = texts.mapInArrow(partial(_count_terms, policy=policy), "term long, count long")
-    _, wanted = filter_of_keys(together, "term").split(counts, "term")
-    frequencies = materialize(wanted.groupBy("term").agg(F.sum("count").alias("with_term")), "with_term")
-    pairs = spread_join(together, supported(contexts, "with_entity", "entity"), ["entity"])
-    pairs = spread_join(pairs, frequencies, ["term"])
-
-    content = F.log(texts.count() / F.col("with_entity"))
-    mutual = content + F.log(F.col("with_both") / F.col("with_term"))
-    telling = pairs.where((content > 0) & (mutual >= policy.max_disclosure * content))
-    return materialize(telling.select("term", "entity"), "revealing")
+    _, wanted = filter_of_keys(materialize(terms.select("term").distinct(), "terms"), "term").split(counts, "term")
+    frequencies = wanted.groupBy("term").agg(F.sum("count").alias("with_term"))
+    rare = materialize(frequencies.where(may_disclose(F.lit(commonest).cast("long"))), "with_term")
 
+    pairs = sparse_join(terms, rare, ["term"], "inner", hot_keys=True).join(
+        spread_join(held.drop("count"), entities, ["entity"]), "version"
+    )
+    return materialize(pairs.where(may_disclose(F.col("with_entity"))), "pairs")
 
-def _neighbours(contexts: DataFrame) -> DataFrame:
-    return contexts.select("entity", "version", "count", F.explode("terms").alias("term"))
+
+def _revealing_terms(pairs: DataFrame, total: int, policy: Policy) -> DataFrame:
+    """The pairs of an ``entity`` and a ``term`` that discloses too much of it."""
+    figures = F.count("*").alias("texts"), F.sum("count").alias("with_both")
+    together = pairs.groupBy("term", "entity", "with_term", "with_entity").agg(*figures)
+    supported = together.where(F.col("texts") >= policy.min_texts)
+    telling = supported.where(_discloses(F.col("with_both"), F.col("with_entity"), total, policy))
+    return materialize(telling.select("term", "entity"), "revealing")
 
 
-def _findings(mentions: DataFrame, contexts: DataFrame, revealing: DataFrame) -> DataFrame:
-    """Every document that holds a protected entity, with the terms near those entities that are ``revealing``."""
-    telling = sparse_join(_neighbours(contexts), revealing, ["term", "entity"], "left_semi", hot_keys=True)
+def _findings(mentions: DataFrame, pairs: DataFrame, revealing: DataFrame) -> DataFrame:
+    """Every document that holds a protected entity, with all its terms that are ``revealing`` of one that it holds."""
+    telling = sparse_join(pairs, revealing, ["term", "entity"], "left_semi", hot_keys=True)
     of_text = telling.groupBy("version").agg(F.collect_set("term").alias("revealing"))
     holders = spread_join(mentions.select("doc", "version").distinct(), of_text, ["version"], "left")
     return holders.withColumn("revealing", F.coalesce("revealing", F.array()))
@@ -126,40 +158,57 @@ def _hashes(values: Iterable[str]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, map(str.encode, values)), np.uint64).view(np.int64)
 
 
+def _gaps(text: str, identifiers: list[Span]) -> Iterator[tuple[int, int]]:
+    """The ranges of a text before, between and after its identifiers."""
+    done = 0
+    for identifier in identifiers:
+        yield done, identifier.start
+        done = max(done, identifier.end)
+    yield done, len(text)
+
+
 def _read(text: str, policy: Policy) -> tuple[list[Span], list[Span]]:
-    """A text's protected entities and, if it has any, the terms outside them."""
+    """A text's protected entities and the terms outside them."""
     entities = find_identifiers(text)
-    if not entities and not policy.protected_terms:
-        return [], []
-    terms, done = [], 0
-    for start, end in [*((entity.start, entity.end) for entity in entities), (len(text), len(text))]:
-        terms += [Span("term", *match.span(), match[0].lower()) for match in TERM.finditer(text, done, start)]
-        done = max(done, end)
+    matches = (match for gap in _gaps(text, entities) for match in TERM.finditer(text, *gap))
+    terms = [Span("term", *match.span(), match[0].lower()) for match in matches]
     entities += [term._replace(kind="protected") for term in terms if term.value in policy.protected_terms]
     return entities, [term for term in terms if term.value not in policy.protected_terms]
 
 
+def _terms_outside(text: str, identifiers: list[Span]) -> set[str]:
+    return set().union(*(map(str.lower, TERM.findall(text, *gap)) for gap in _gaps(text, identifiers)))
+
+
+def _held_terms(text: str, identifiers: list[Span], policy: Policy) -> set[str]:
+    """What a text counts for, alone and with an entity: its terms, in identifiers too, and their broader forms."""
+    terms = _terms_outside(text, identifiers)
+    for identifier in identifiers:
+        terms.update(map(str.lower, TERM.findall(text, identifier.start, identifier.end)))
+    return policy.with_broader_forms(terms)
+
+
 def _mentions(batches: Iterator[pa.RecordBatch], policy: Policy) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in text_slices(batch["text"]):
             rows = [
-                {"doc": doc, "version": version, "entity": _hashes([entity])[0], "terms": np.sort(_hashes(terms))}
+                {"doc": doc, "version": version} | contents
                 for doc, version, text in zip(*batch[part].to_pydict().values(), strict=True)
-                for entity, terms in _contexts(text or "", policy).items()
+                if (contents := _contents(text or "", policy))
             ]
             if rows:
                 yield pa.RecordBatch.from_pylist(rows)
 
 
-def _contexts(text: str, policy: Policy) -> dict[str, set[str]]:
-    """The terms near each entity of a text. They grow with its mentions, not with its length times its entities."""
-    entities, terms = _read(text, policy)
-    near = defaultdict(set)
-    for entity in entities:
-        after = bisect_left(terms, entity.start, key=lambda term: term.start)
-        around = terms[max(after - policy.context_words, 0) : after + policy.context_words]
-        near[f"{entity.kind}:{entity.value}"].update(term.value for term in around)
-    return {entity: policy.with_broader_forms(values) for entity, values in near.items()}
+def _contents(text: str, policy: Policy) -> dict[str, np.ndarray]:
+    """The hashes of a text's ``entities`` and of all its ``terms``, or nothing if it holds no entity."""
+    identifiers = find_identifiers(text)
+    entities = {f"{identifier.kind}:{identifier.value}" for identifier in identifiers}
+    if policy.protected_terms:
+        entities.update(f"protected:{term}" for term in _terms_outside(text, identifiers) & policy.protected_terms)
+    if not entities:
+        return {}
+    return {"entities": np.sort(_hashes(entities)), "terms": np.sort(_hashes(_held_terms(text, identifiers, policy)))}
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch], policy: Policy) -> Iterator[pa.RecordBatch]:
@@ -171,8 +220,8 @@ def _count_terms(batches: Iterator[pa.RecordBatch], policy: Policy) -> Iterator[
         return counted
 
     for batch in batches:
-        for text in batch["text"].drop_null():
-            counts.update(policy.with_broader_forms(set(map(str.lower, TERM.findall(text.as_py())))))
+        for text in map(str, batch["text"].drop_null()):
+            counts.update(_held_terms(text, find_identifiers(text), policy))
             if len(counts) >= COUNTED_TERMS:
                 yield drained()
     yield drained()

@@ -1,7 +1,11 @@
 """Personal data. Every address, number, name and diagnosis here is made up."""
 
 import hashlib
+import math
+import random
 import re
+from collections import Counter
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -93,6 +97,44 @@ def test_clean_and_odd_rows_stay_as_they_are(sanitised):
     assert_carried(sanitised)
 
 
+FILLER = "the lesson is about a medicine " * 5
+
+
+def among_plain_documents(spark, texts, plain):
+    rows = sanitise(documents(spark, enumerate([*texts, *[FILLER] * plain]))).collect()
+    return sorted(rows)[: len(texts)]
+
+
+def test_a_name_in_the_heading_reveals_the_address_in_the_signature(spark):
+    rows = among_plain_documents(spark, [f"Thornbury\n{FILLER}\nann@mail.example"] * 3, plain=30)
+    assert [row.text for row in rows] == [f"th*\n{FILLER}\n[EMAIL]"] * 3
+
+
+def test_a_name_within_an_address_counts_as_occurring_with_it(spark):
+    texts = ["Thornbury: thornbury@mail.example", *[f"{FILLER}thornbury@mail.example"] * 5]
+    assert among_plain_documents(spark, texts, plain=30)[0].text == "th*: [EMAIL]"
+
+
+def test_changed_terms_are_those_found_by_scoring_every_pair(spark, like_a_cluster):
+    chance, texts = random.Random(1), []
+    for _ in range(150):
+        people = [int(chance.paretovariate(0.6)) for _ in range(chance.randint(0, 3))]
+        words = [f"name{person}" for person in people if chance.random() < 0.7]
+        words += [f"word{int(chance.paretovariate(0.5))}" for _ in range(30)]
+        texts += [" ".join([*words, *(f"p{person}@mail.example" for person in people)])] * chance.randint(1, 2)
+    held = [set(text.split()) for text in texts]
+    alone = Counter(word for words in held for word in words)
+    together = Counter(pair for words in held for pair in product(words, words))
+
+    def reveals(term, entity):
+        return 1 + math.log(together[term, entity] / alone[term]) / math.log(len(texts) / alone[entity]) >= 0.9
+
+    for text, words, row in zip(texts, held, among_plain_documents(spark, texts, plain=0), strict=True):
+        entities = {word for word in words if "@" in word}
+        expected = {term for term, entity in product(words, entities) if reveals(term, entity)}
+        assert {text[span.start : span.end] for span in row.spans} == expected
+
+
 def test_no_documents(spark):
     assert sanitise(documents(spark, [])).isEmpty()
 
