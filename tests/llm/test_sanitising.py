@@ -110,6 +110,14 @@ def test_a_name_in_the_heading_reveals_the_address_in_the_signature(spark):
     assert [row.text for row in rows] == [f"th*\n{FILLER}\n[EMAIL]"] * 3
 
 
+def test_a_revealing_term_is_changed_in_every_text_with_its_entity_and_in_no_other(spark):
+    texts = [*["Thornbury ann@mail.example"] * 9, f"Thornbury {FILLER}ann@mail.example", f"Thornbury {FILLER}"]
+    *near, far, alone = among_plain_documents(spark, texts, plain=500)
+    assert [row.text for row in near] == ["th* [EMAIL]"] * 9
+    assert (far.text, far.spans[0]) == (f"th* {FILLER}[EMAIL]", ("generalised", 0, 9, "th*"))
+    assert (alone.text, alone.spans) == (texts[-1], [])
+
+
 def test_a_name_within_an_address_counts_as_occurring_with_it(spark):
     texts = ["Thornbury: thornbury@mail.example", *[f"{FILLER}thornbury@mail.example"] * 5]
     assert among_plain_documents(spark, texts, plain=30)[0].text == "th*: [EMAIL]"
