@@ -8,11 +8,19 @@ alike. So each text also offers anchors: runs of words that are chosen by their
 and Pibiri, 2024), such that two texts which share a passage share an anchor within it. Equal anchors are
 grouped along with equal paragraphs and then widened, word by word, to where the text parts from the first
 one that has the anchor.
+
+A near copy of such a passage may be changed within every anchor, but it still shares a seed, which is a shorter
+run chosen in the same way. The words around a seed are held against those around its first occurrence, whatever
+their line breaks, and are cut only as far as they form a passage whose exact Jaccard similarity is high enough.
 """
 
+import math
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import islice
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +37,20 @@ from countyweave.operators.skew import spread_join, with_group_totals
 from countyweave.storage.scratch import materialize, tidies_up
 
 TEXT_KEY = ["doc", "version"]
-# Places are counted in words. Paragraphs have bands; anchors have a setting, the hash of the words around them.
-UNITS = "doc long, version long, start int, end int, digest long, setting int, bands array<long>"
+# Places are counted in words. Paragraphs have bands; anchors and seeds a setting, the hash of the words around them.
+UNITS = "doc long, version long, start int, end int, digest long, setting int, is_seed boolean, bands array<long>"
+NEAR_COPIES = "doc long, version long, start long, end long, kept_in long, kept_here boolean, kept_at long"
+
+
+class Seed(NamedTuple):
+    """A seed's words in one text, the text and place that have it first, and the hashed words around it there."""
+
+    start: int
+    end: int
+    doc: int
+    version: int
+    kept_at: int
+    content: bytes
 
 
 @dataclass(frozen=True)
@@ -41,6 +61,7 @@ class PassageRules:
     Jaccard ``similarity``. The bands are tuned, within ``max_hashes``, to find ``recall`` of the pairs that only
     just do; closer pairs are found more surely still. Verbatim runs of ``min_words`` are found wherever they
     stand. Shorter runs may be found too, but never any below :attr:`anchor_words`, which is about two thirds.
+    Near copies of ``min_words`` that span lines or fill only part of one are held to the same ``similarity``.
     """
 
     min_words: int = 50
@@ -69,6 +90,18 @@ class PassageRules:
         """How far a shared passage can extend beyond its outermost anchors."""
         return self.stride - 1
 
+    @property
+    def seed_stride(self) -> int:
+        """The greatest distance between neighbouring seeds: a third of the shingles that near copies share in a row.
+
+        Each break between shared runs spoils shingles on both sides, so more breaks need more shingles in common.
+        """
+        count, spoilt = self.min_words - self.shingle_words + 1, 2 * (self.shingle_words - 1)
+        common = 2 * count * self.similarity / (1 + self.similarity)
+        per_break = spoilt * self.similarity / (1 - self.similarity) if self.similarity < 1 else 2 * count
+        in_a_row = min(max(common, breaks * per_break) / (breaks + 1) for breaks in range(count))
+        return max(math.ceil(in_a_row) // 3, 1)
+
 
 @tidies_up
 def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
@@ -94,7 +127,8 @@ def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules
 
     members = colliding.join(excerpts.withColumnRenamed("digest", "node"), "node")
     roots = verified_components(members, partial(_similar, rules=rules), rules.block_size)
-    marks = _marks(occurrences, _keepers(firsts, roots), excerpts)
+    near_copies = _near_copies(texts, occurrences.where("is_seed"), firsts.where("first.is_seed"), excerpts, rules)
+    marks = _marks(occurrences.where("NOT is_seed"), _keepers(firsts, roots), excerpts, near_copies)
 
     marked = sparse_join(boxed(docs, *identity()), marks, TEXT_KEY, "left")
     affected = F.when(F.isnotnull("marks"), F.col("row.text"))
@@ -109,9 +143,11 @@ def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules
 
 
 def _occurrences(units: DataFrame, colliding: DataFrame) -> DataFrame:
-    """The units that occur more than once or that ``collide`` with another paragraph."""
-    repeated = units.groupBy("digest").count().where("count > 1").selectExpr("digest", "false AS collides")
-    either = repeated.union(colliding.selectExpr("node", "true"))
+    """The units that occur more than once, seeds in different settings, or that ``collide`` with another paragraph."""
+    repeated = units.where("NOT is_seed").groupBy("digest").agg(F.expr("count(*) > 1 AS recurs"))
+    seeds = units.where("is_seed").groupBy("digest").agg(F.expr("min(setting) < max(setting) AS recurs"))
+    recurring = repeated.union(seeds).where("recurs").selectExpr("digest", "false AS collides")
+    either = recurring.union(colliding.selectExpr("node", "true"))
     wanted = materialize(either.groupBy("digest").agg(F.max("collides").alias("collides")), "repeated")
     return materialize(sparse_join(units, wanted, ["digest"], "inner", hot_keys=True), "occurrences")
 
@@ -120,7 +156,7 @@ def _first_occurrences(occurrences: DataFrame) -> DataFrame:
     """Per digest: where it stands ``first``, whether it ``recurs`` elsewhere, and whether its words are ``needed``."""
     place = "xxhash64(doc, version, start)"
     figures = (
-        F.expr("min(struct(doc, version, start, end, setting)) AS first"),
+        F.expr("min(struct(doc, version, start, end, setting, is_seed)) AS first"),
         F.expr(f"min({place}) < max({place}) AS recurs"),
         F.expr("max(collides) OR min(setting) < max(setting) AS needed"),
     )
@@ -128,8 +164,8 @@ def _first_occurrences(occurrences: DataFrame) -> DataFrame:
 
 
 def _excerpts(texts: DataFrame, firsts: DataFrame, rules: PassageRules) -> DataFrame:
-    """The hashed words, as ``content``, of colliding paragraphs and around anchors whose settings differ."""
-    margin = f"if(first.setting IS NULL, 0, {rules.reach})"
+    """The hashed words, as ``content``, of colliding paragraphs and around anchors and seeds in several settings."""
+    margin = f"if(first.setting IS NULL, 0, if(first.is_seed, {rules.min_words}, {rules.reach}))"
     wish = f"struct(digest, greatest(first.start - {margin}, 0) AS start, first.end + {margin} AS end)"
     wishes = firsts.where("needed").groupBy("first.doc", "first.version").agg(F.expr(f"collect_list({wish}) AS wishes"))
     holders = sparse_join(texts, materialize(wishes, "wishes"), TEXT_KEY, "inner").dropDuplicates(TEXT_KEY)
@@ -141,11 +177,27 @@ def _keepers(firsts: DataFrame, roots: DataFrame) -> DataFrame:
     paragraphs = firsts.where("first.setting IS NULL").join(roots.toDF("digest", "root"), "digest", "left")
     rooted = materialize(paragraphs.withColumn("root", F.coalesce("root", "digest")), "paragraphs")
     kept = with_group_totals(rooted, ["root"], F.min("first").alias("keeper"), F.count("*").alias("variants"))
-    anchors = firsts.where("first.setting IS NOT NULL AND recurs").select("digest", "first")
+    anchors = firsts.where("first.setting IS NOT NULL AND NOT first.is_seed AND recurs").select("digest", "first")
     return kept.where("recurs OR variants > 1").select("digest", "keeper").union(anchors)
 
 
-def _marks(occurrences: DataFrame, keepers: DataFrame, excerpts: DataFrame) -> DataFrame:
+def _near_copies(
+    texts: DataFrame, seeds: DataFrame, firsts: DataFrame, excerpts: DataFrame, rules: PassageRules
+) -> DataFrame:
+    """A ``mark`` for each passage around a seed that is like one around its first occurrence, and for that one."""
+    sources = firsts.join(excerpts, "digest").select("digest", "first", "content")
+    paired = spread_join(seeds, sources, ["digest"]).where("setting <> first.setting")
+    seed = F.expr("struct(start, end, first.doc, first.version, first.start AS kept_at, content)")
+    of_text = paired.groupBy(TEXT_KEY).agg(F.collect_set(seed).alias("seeds"))
+    holders = sparse_join(texts, materialize(of_text, "seeds"), TEXT_KEY, "inner")
+    return holders.mapInArrow(partial(_near_copy_batches, rules=rules), NEAR_COPIES).selectExpr(
+        *TEXT_KEY,
+        "struct(int(start) AS start, int(end) AS end, false AS is_anchor, kept_in, kept_here,"
+        " int(kept_at) AS kept_at, binary(NULL) AS kept_words) AS mark",
+    )
+
+
+def _marks(occurrences: DataFrame, keepers: DataFrame, excerpts: DataFrame, near_copies: DataFrame) -> DataFrame:
     """Per text, its repeated units. An anchor in another setting than its keeper's gets the words around that one."""
     sources = keepers.join(excerpts, "digest", "left").selectExpr(
         "digest", "keeper", "if(keeper.setting IS NULL, NULL, content) AS content"
@@ -159,7 +211,7 @@ def _marks(occurrences: DataFrame, keepers: DataFrame, excerpts: DataFrame) -> D
         F.expr("keeper.start AS kept_at"),
         F.expr("if(setting <> keeper.setting, content, NULL) AS kept_words"),
     )
-    marked = spread_join(occurrences, sources, ["digest"]).select(*TEXT_KEY, mark.alias("mark"))
+    marked = spread_join(occurrences, sources, ["digest"]).select(*TEXT_KEY, mark.alias("mark")).union(near_copies)
     return materialize(marked.groupBy(TEXT_KEY).agg(F.collect_set("mark").alias("marks")), "marks")
 
 
@@ -181,26 +233,28 @@ def _units_of(batch: pa.RecordBatch, rules: PassageRules, banding: shingles.Band
     def digests(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return (sums[ends - overhang] - sums[starts]).view(np.int64)
 
-    def rows(starts: np.ndarray, ends: np.ndarray, setting: pa.Array, bands: pa.Array) -> pa.RecordBatch:
+    def rows(starts: np.ndarray, ends: np.ndarray, setting: pa.Array, bands: pa.Array, is_seed: bool) -> pa.RecordBatch:
         owner = owners[starts]
         start, end = ((places - words.text_bounds[owner]).astype(np.int32) for places in (starts, ends))
-        named = {"start": start, "end": end, "digest": digests(starts, ends), "setting": setting, "bands": bands}
+        named = {"start": start, "end": end, "digest": digests(starts, ends) ^ is_seed, "setting": setting}
+        named |= {"is_seed": np.full(len(starts), is_seed), "bands": bands}
         return pa.record_batch({name: batch[name].take(owner) for name in TEXT_KEY} | named)
 
     long_lines = np.flatnonzero(np.diff(words.line_bounds) >= rules.min_words)
     starts, ends = words.line_bounds[long_lines], words.line_bounds[long_lines + 1]
     keys = shingles.band_hashes(hashes, starts, ends - overhang, banding)
     bands = pa.FixedSizeListArray.from_arrays(keys.ravel(), banding.bands).cast(pa.list_(pa.int64()))
-    yield rows(starts, ends, pa.nulls(len(starts), pa.int32()), bands)
+    yield rows(starts, ends, pa.nulls(len(starts), pa.int32()), bands, is_seed=False)
 
-    minima = shingles.window_minima(hashes, 3 * rules.stride)
-    windows = np.flatnonzero(owners[: len(minima)] == owners[len(owners) - len(minima) :])
-    starts = np.flatnonzero(np.bincount(windows + (minima[windows] - windows) % rules.stride))
-    ends = starts + rules.anchor_words
-    before = np.maximum(starts - rules.reach, words.text_bounds[owners[starts]])
-    after = np.minimum(ends + rules.reach, words.text_bounds[owners[starts] + 1])
-    setting = (digests(before, after) + starts - before).astype(np.int32)
-    yield rows(starts, ends, pa.array(setting), pa.nulls(len(starts), bands.type))
+    for stride, reach, is_seed in (rules.stride, rules.reach, False), (rules.seed_stride, rules.min_words, True):
+        minima = shingles.window_minima(hashes, 3 * stride)
+        windows = np.flatnonzero(owners[: len(minima)] == owners[len(owners) - len(minima) :])
+        starts = np.flatnonzero(np.bincount(windows + (minima[windows] - windows) % stride))
+        ends = starts + 2 * stride + rules.shingle_words
+        before = np.maximum(starts - reach, words.text_bounds[owners[starts]])
+        after = np.minimum(ends + reach, words.text_bounds[owners[starts] + 1])
+        setting = (digests(before, after) + starts - before).astype(np.int32)
+        yield rows(starts, ends, pa.array(setting), pa.nulls(len(starts), bands.type), is_seed)
 
 
 def _excerpt_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -217,6 +271,72 @@ def _excerpt_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             )
 
 
+def _near_copy_batches(batches: Iterator[pa.RecordBatch], rules: PassageRules) -> Iterator[pa.RecordBatch]:
+    names = [column.split()[0] for column in NEAR_COPIES.split(",")]
+    for batch in batches:
+        for part in text_slices(batch["text"]):
+            words, marks = shingles.split_words(batch["text"][part]), set()
+            texts = np.split(words.hashes, words.text_bounds[1:-1])
+            listed = batch["seeds"][part]
+            fields = (field.to_numpy(zero_copy_only=False).tolist() for field in listed.flatten().flatten())
+            seeds, counts = map(Seed, *fields), listed.value_lengths().to_pylist()
+            keys = zip(*(batch[name][part].to_pylist() for name in TEXT_KEY), strict=True)
+            for here, hashes, count in zip(keys, texts, counts, strict=True):
+                marks.update(_near_copy_marks(here, hashes, sorted(islice(seeds, count)), rules))
+            if marks:
+                yield pa.record_batch([list(column) for column in zip(*marks, strict=True)], names=names)
+
+
+def _near_copy_marks(here: tuple, words: np.ndarray, seeds: list[Seed], rules: PassageRules) -> Iterator[tuple]:
+    """Rows of ``NEAR_COPIES`` for one text. A seed is spared once every word within its reach is known to go."""
+    own, covered = shingles.shingle_hashes(words, rules.shingle_words).tolist(), defaultdict(set)
+    # Growing only uncovered seeds first leaves little for the others to add.
+    for in_order, margin in (seeds, 0), (seeds[::-1], rules.min_words):
+        for seed in in_order:
+            there = seed.doc, seed.version
+            if covered[there].issuperset(range(max(seed.start - margin, 0), min(seed.end + margin, len(words)))):
+                continue
+            for start, end, kept_at, kept_end in _grown(own, seed, here == there, rules):
+                covered[there].update(range(start, end))
+                yield *here, start, end, seed.doc, here == there, kept_at
+                yield *there, kept_at, kept_end, seed.doc, True, kept_at
+
+
+def _grown(own: list[int], seed: Seed, kept_here: bool, rules: PassageRules) -> Iterator[tuple[int, int, int, int]]:
+    """The widest near copies around a seed among a text's ``own`` shingles: their words' ranges here and as kept."""
+    overhang, reach = rules.shingle_words - 1, rules.min_words
+    theirs = shingles.shingle_hashes(np.frombuffer(seed.content, np.uint32), rules.shingle_words).tolist()
+    start, end, origin = seed.start, seed.end - overhang, max(seed.kept_at - reach, 0)
+    kept_start, kept_end = seed.kept_at - origin, seed.kept_at - origin + end - start
+    onwards, reached = _shared_edges(own[end : end + reach], theirs[kept_end:]), -1
+    for back, kept_back in _shared_edges(own[max(start - reach, 0) : start][::-1], theirs[:kept_start][::-1]):
+        for onward, kept_onward in onwards:
+            one, other = own[start - back : end + onward], theirs[kept_start - kept_back : kept_end + kept_onward]
+            kept_until = origin + kept_end + kept_onward + overhang
+            is_short = min(len(one), len(other)) + overhang < rules.min_words
+            if onward <= reached or is_short or (kept_here and start - back < kept_until):
+                continue
+            if one == other or len(set(one).intersection(other)) / len({*one, *other}) >= rules.similarity:
+                reached = onward
+                yield start - back, end + onward + overhang, origin + kept_start - kept_back, kept_until
+
+
+def _shared_edges(own: list[int], theirs: list[int]) -> list[tuple[int, int]]:
+    """How far into either list each run of shared shingles extends, the farthest first."""
+    if own == theirs:
+        return [(len(own), len(own))]
+    nearest = dict(zip(reversed(theirs), range(len(theirs), 0, -1), strict=True))
+    edges = [(0, 0)]
+    for at, shingle in enumerate(own):
+        if shingle in nearest:
+            last, kept = edges[-1]
+            if last == at:
+                edges.pop()
+            follows = theirs[kept : kept + 1] == [shingle]
+            edges.append((at + 1, kept + 1 if follows else max(kept, nearest[shingle])))
+    return edges[::-1]
+
+
 def _similar(contents: list[bytes], probes: np.ndarray, targets: np.ndarray, rules: PassageRules) -> np.ndarray:
     paragraphs = (np.frombuffer(content, np.uint32) for content in contents)
     sets = [np.unique(shingles.shingle_hashes(words, rules.shingle_words)) for words in paragraphs]

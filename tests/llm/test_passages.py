@@ -88,6 +88,32 @@ def test_odd_rows(cleaned):
     assert_carried(cleaned)
 
 
+def test_near_copies_are_cut_wherever_their_line_breaks_fall(spark):
+    def wrapped(words, width):
+        return "\n".join(" ".join(words[at : at + width]) for at in range(0, len(words), width))
+
+    # Words in the passage, words per line in it and in its copy, the words replaced and how many stand in for them.
+    cases = [(60, 20, 20, 30, 31, 1), (60, 60, 7, 30, 31, 1), (60, 9, 13, 28, 29, 0), (60, 1, 60, 31, 31, 2)]
+    cases += [(50, 11, 17, at, at + 1, 1) for at in range(5, 45)]
+    cases += [(49, 20, 20, 24, 25, 1), (60, 20, 20, 28, 32, 4)]
+    rows, expected = [], []
+    for at, (count, width, copy_width, start, end, added) in enumerate(cases):
+        original = prose(("original", at), count)
+        copy = [*original[:start], *prose(("edit", at), added), *original[end:]]
+        before, after = text(("before", at), 3), text(("after", at), 4)
+        first = f"{text(('title', at), 8)}\n{wrapped(original, width)}"
+        second = f"{before} {wrapped(copy, copy_width)}\n{after}"
+        one, other = (set(runs(" ".join(words), 5)) for words in (original, copy))
+        is_copy = count >= 50 and len(one & other) / len(one | other) >= 0.8
+        rows += [(2 * at, first), (2 * at + 1, second)]
+        expected += [(first, [], int(is_copy)), (f"{before}\n{after}", [2 * at], 1) if is_copy else (second, [], 0)]
+    twice = prose("twice", 60)
+    rows.append((999, f"{wrapped(twice, 20)}\n{wrapped(reworded(twice, {30}).split(), 15)}"))
+    expected.append((wrapped(twice, 20), [999], 1))
+    found = sorted(remove_repeated_passages(documents(spark, rows)).collect())
+    assert [(row.text, [cut.kept_in for cut in row.removed], row.shared_passages) for row in found] == expected
+
+
 def test_no_documents(spark):
     assert remove_repeated_passages(documents(spark, [])).isEmpty()
 
