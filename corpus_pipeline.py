@@ -13,9 +13,10 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter or resemble none of the languages that ``lang`` names.
 
+    A text is held against what its nearest language's own texts of that length score.
     If no document has a ``lang``, every text with a letter stays.
     """
-    return language.keep_languages(docs, language.learn_languages(docs))
+    return language.keep_languages(docs, language.calibrate(docs, language.learn_languages(docs)))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -6,6 +6,9 @@ prototype. The language whose prototype makes the smallest angle with the profil
 
 Trigrams weigh by the square root of their count, so that neither a few common words nor a much copied document
 drowns out the rest. Weights are whole numbers, which makes every sum exact however the rows are partitioned.
+
+A text's cosine grows with its length, which is taken as its breadth: the sum of its trigrams' weights over their
+norm. That is about the square root of the number of different trigrams, so repeating a text doesn't change it.
 """
 
 import hashlib
@@ -31,13 +34,19 @@ WEIGHT_STEPS = 4
 BLOCK_CHARACTERS = 2**19
 BLOCK_TEXTS = 512
 BLOCK_TRIGRAMS = 512
+# So many different texts of about one length are needed to say what score is usual for it.
+TEXTS_PER_LENGTH = 8
 
 
 class Prototypes(NamedTuple):
-    """The learned ``languages`` in code point order, and a row of unit length for each in ``vectors``."""
+    """The learned ``languages`` in code point order, and a row of unit length for each in ``vectors``.
+
+    ``floors`` come from :func:`calibrate`: for each language a row of rising breadths and a row of their least scores.
+    """
 
     languages: tuple[str, ...]
     vectors: np.ndarray
+    floors: tuple[np.ndarray, ...] = ()
 
 
 def learn_languages(docs: DataFrame, dimensions: int = 2048) -> Prototypes:
@@ -62,6 +71,30 @@ def learn_languages(docs: DataFrame, dimensions: int = 2048) -> Prototypes:
     return Prototypes(tuple(language for language, _ in learned), _unit_rows(vectors))
 
 
+def calibrate(docs: DataFrame, prototypes: Prototypes, share: float = 0.6) -> Prototypes:
+    """Add ``floors``: the ``share`` of the median score that each language's own texts reach, by their length.
+
+    An unlearned language in the same script scores well above chance, but far below a learned one at equal length.
+    Three standard errors of the random vectors are taken off, which spares texts of a few words. Copies count once.
+    Floors are interpolated between the lengths that have enough texts, fall away below them and stay level above
+    them. A language with too few texts has no floor.
+    """
+    if not prototypes.languages:
+        return prototypes
+    keep_batches_small(docs.sparkSession)
+    judged = docs.select("lang", "text").dropna().select("lang", _nearest(prototypes).alias("nearest"))
+    # Filtering on the answer instead would have Spark judge every text twice.
+    own = judged.selectExpr("if(lang = nearest.language, lang, NULL) AS lang", "nearest.breadth", "nearest.score")
+    lengths = own.distinct().groupBy("lang", F.expr("floor(2 * log2(breadth))"))
+    medians = F.expr("median(round(breadth, 1)) AS breadth"), F.expr("median(round(score, 3)) AS score")
+    chance = 3 / np.sqrt(prototypes.vectors.shape[1])
+    points = {language: [(0.0, -chance)] for language in prototypes.languages}
+    for row in lengths.agg(F.count("*").alias("texts"), *medians).collect():
+        if row.lang in points and row.texts >= TEXTS_PER_LENGTH:
+            points[row.lang].append((row.breadth, share * row.score - chance))
+    return prototypes._replace(floors=tuple(np.array(sorted(curve)).T for curve in points.values()))
+
+
 def identify_languages(docs: DataFrame, prototypes: Prototypes) -> DataFrame:
     """Add ``lang_pred``, judged by the whole text alone, and as ``score`` its cosine with that prototype, 0 to 1.
 
@@ -80,6 +113,7 @@ def keep_languages(
     """The documents, unchanged, that are identified as one of ``languages``, by default any learned one.
 
     The default ``min_score`` lies just above what chance gives a text in an unknown script at 2,048 dimensions.
+    To reject unlearned languages in a known script too, :func:`calibrate` the prototypes; their floors then apply.
     If no language was learned there is nothing to judge by, and every text with a letter stays.
     """
     if not prototypes.languages:
@@ -87,12 +121,17 @@ def keep_languages(
     keep_batches_small(docs.sparkSession)
     nearest = _nearest(prototypes)
     wanted = list(prototypes.languages if languages is None else languages)
-    return docs.where(nearest.language.isin(wanted) & (nearest.score >= min_score))
+    return docs.where(nearest.language.isin(wanted) & (nearest.score >= F.greatest(nearest.floor, F.lit(min_score))))
 
 
 def profiles(texts: list[str], dimensions: int) -> np.ndarray:
     """A row with the bundled trigrams of each text."""
-    bundled = np.zeros((len(texts), dimensions))
+    return _weighed_profiles(texts, dimensions)[0]
+
+
+def _weighed_profiles(texts: list[str], dimensions: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's profile, and the sum of the weights that went into it."""
+    bundled, totals = np.zeros((len(texts), dimensions)), np.zeros(len(texts))
     for owners, contents in _blocks(texts):
         trigrams, found_in = _trigrams(contents)
         coded = pa.array(trigrams).dictionary_encode()
@@ -104,7 +143,8 @@ def profiles(texts: list[str], dimensions: int) -> np.ndarray:
             inside = slice(*np.searchsorted(cells, [first * len(owners), first * len(owners) + weights.size]))
             weights.flat[cells[inside] - first * len(owners)] = _damped(counts[inside])
             bundled[list(owners)] += weights.T @ vectors
-    return bundled
+            totals[list(owners)] += weights.sum(axis=0)
+    return bundled, totals
 
 
 def trigram_vectors(trigrams: np.ndarray, dimensions: int) -> np.ndarray:
@@ -178,16 +218,20 @@ def _bundle_languages(batches: Iterator[pa.RecordBatch], dimensions: int) -> Ite
 def _nearest(prototypes: Prototypes) -> Column:
     names = np.array([*prototypes.languages, UNDETERMINED], object)
 
-    @F.arrow_udf("struct<language string, score double>")
+    @F.arrow_udf("struct<language string, score double, breadth double, floor double>")
     def nearest_language(texts: pa.Array) -> pa.Array:
-        best, scores = np.full(len(texts), -1), np.zeros(len(texts))
+        best, (scores, breadths, floors) = np.full(len(texts), -1), np.zeros((3, len(texts)))
         sizes = np.maximum(pc.utf8_length(texts).fill_null(0).to_numpy(), BLOCK_CHARACTERS // BLOCK_TEXTS)
         for part in slices(sizes, BLOCK_CHARACTERS) if prototypes.languages else ():
             some = enumerate(texts[part].to_pylist(), part.start)
             lettered = {at: text for at, text in some if text and any(map(str.isalpha, text))}
-            bundled = profiles(list(lettered.values()), prototypes.vectors.shape[1])
+            bundled, weights = _weighed_profiles(list(lettered.values()), prototypes.vectors.shape[1])
             cosines = (_unit_rows(bundled) @ prototypes.vectors.T).round(9)
             best[list(lettered)], scores[list(lettered)] = cosines.argmax(axis=1), cosines.max(axis=1).clip(0, 1)
-        return pa.StructArray.from_arrays([pa.array(names[best], pa.string()), scores], ["language", "score"])
+            breadths[list(lettered)] = weights / np.maximum(np.sqrt(np.square(bundled).mean(axis=1)), 1)
+        for at, curve in enumerate(prototypes.floors):
+            floors[best == at] = np.interp(breadths[best == at], *curve)
+        columns = [pa.array(names[best], pa.string()), scores, breadths, floors]
+        return pa.StructArray.from_arrays(columns, ["language", "score", "breadth", "floor"])
 
     return nearest_language("text")

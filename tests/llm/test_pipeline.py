@@ -2,11 +2,20 @@
 
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
+from countyweave.llm.queries import read_documents
 from countyweave.storage.scratch import materialize
 from tests.llm.corpus import ODD_ROWS, documents, text, with_clashing_columns
 
 MORE_COLUMNS = "lang string, source string"
+LOREM_IPSUM = (
+    "Lorem ipsum dolor sit amet, consectetur adipiscing elit, sed do eiusmod tempor incididunt ut labore et dolore "
+    "magna aliqua. Ut enim ad minim veniam, quis nostrud exercitation ullamco laboris nisi ut aliquip ex ea commodo "
+    "consequat. Duis aute irure dolor in reprehenderit in voluptate velit esse cillum dolore eu fugiat nulla pariatur. "
+    "Excepteur sint occaecat cupidatat non proident, sunt in culpa qui officia deserunt mollit anim id est laborum."
+)
 
 
 def test_every_stage_acts_on_what_the_one_before_kept(spark):
@@ -34,6 +43,18 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark):
     assert Counter(row.doc_id for row in docs.where("piece = 0").collect()) == mixed
 
 
+def test_an_unlearned_language_in_a_known_script_goes_and_learned_ones_stay_at_any_length(spark, data_root):
+    labelled = read_documents(spark, str(data_root / "sf0.01")).select("doc_id", "text", "lang")
+    longest = labelled.groupBy("lang").agg(F.expr("max_by(text, length(text)) AS text")).collect()
+    known = [" ".join(row.text.split()[:count]) for row in longest for count in (15, 70, 1_000)]
+    known.append(f"{known[0]}\n" * 200)
+    unlabelled = [(-1, content, None) for content in [LOREM_IPSUM, *known]]
+    kept = corpus_pipeline.keep_known_languages(spark, labelled.union(documents(spark, unlabelled, "lang string")), "")
+    rows = kept.collect()
+    assert sorted(row.text for row in rows if row.doc_id == -1) == sorted(known)
+    assert len(rows) - len(known) >= 0.99 * labelled.count()
+
+
 def test_no_documents_give_no_pieces_and_leave_one_table(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("countyweave.storage.scratch.shared_folder", lambda spark: str(tmp_path / "shared"))
     documents(spark, [], MORE_COLUMNS).write.parquet(str(tmp_path / "documents.parquet"))
