@@ -1,13 +1,15 @@
 """CSV files that are too large for one task.
 
-One pass streams through each file to check it and to note where records end, which quoted line breaks make
-impossible to tell from the middle. The ranges between those places are then read and parsed in parallel.
+Quoted line breaks make it impossible to tell from the middle of a file where records end. So fixed byte ranges
+are scanned in parallel, each for every state of quoting that it could open in, and their summaries are chained
+from the file's start. The parts between the true record ends are then read and parsed in parallel too.
 """
 
 import codecs
 import csv
+import io
 import re
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Collection, Iterable, Iterator, Mapping
 from itertools import pairwise
 from typing import BinaryIO
 
@@ -27,6 +29,10 @@ LONGEST_HEADER = 2**17
 _BODY = rb'(?:[^"\r\n]++|(?<![^,\r\n])"(?:[^"]++|"")*+"|(?<=[^,\r\n])")*+'
 _RECORD = re.compile(_BODY)
 _ENDED_RECORDS = re.compile(rb"(?:" + _BODY + rb"[\r\n])*+")
+_CHARACTER_TAIL = re.compile(rb"[\x80-\xbf]{0,3}")
+# Bytes that stand for each state: at the start of a cell, in a plain cell, in a quotation and just after one.
+_OPENINGS = (b"", b"x", b'"', b'"x"')
+_SCAN = "file_id bigint, start bigint, end bigint, decodes boolean, cuts array<bigint>, closings array<bigint>"
 
 
 class UnreadableFile(Exception):
@@ -36,12 +42,19 @@ class UnreadableFile(Exception):
 def parse_large_csv(listed: DataFrame, columns: Mapping[str, str], encoding: str, part_bytes: int) -> DataFrame:
     """What ``parse_csv`` gives for the files at each ``address``, with no task holding more than a part of one."""
 
-    def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (part for batch in batches for part in batch.to_pylist()):
+            with open_file(part["address"]) as stream:
+                summary = scan_range(stream, part["start"], encoding, part_bytes)
+            yield pa.RecordBatch.from_pylist([{"file_id": part["file_id"], **summary}])
+
+    def divide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for index, address in enumerate(batch["address"].to_pylist()):
                 try:
                     with open_file(address) as stream:
-                        reason, (header, ends) = None, find_parts(stream, columns, encoding, part_bytes)
+                        scans = batch["scans"][index].as_py()
+                        reason, (header, ends) = None, find_parts(stream, columns, encoding, part_bytes, scans)
                 except UnreadableFile as fault:
                     reason, header, ends = str(fault), b"", [0, 0]
                 file = {name: batch[name][index : index + 1] for name in described}
@@ -49,33 +62,66 @@ def parse_large_csv(listed: DataFrame, columns: Mapping[str, str], encoding: str
                 yield from (pa.record_batch(file | {"start": [start], "end": [end]}) for start, end in pairwise(ends))
 
     described = [*FILE_COLUMNS, "address"]
-    files = deal_out(listed.select(described), "file_id")
-    schema = f"{files.schema.toDDL()}, reason string, lead binary, start bigint, end bigint"
-    parts = materialize(files.mapInArrow(survey, schema), "file-parts")
+    starts = F.explode(F.expr(f"sequence(0L, greatest(length - 1, 0), {part_bytes}L)")).alias("start")
+    ranges = listed.select("file_id", "address", starts).withColumn("part", F.xxhash64("file_id", "start"))
+    scanned = deal_out(ranges, "part").mapInArrow(scan, _SCAN)
+    summaries = scanned.groupBy("file_id").agg(F.sort_array(F.collect_list(F.struct("*"))).alias("scans"))
+    files = deal_out(listed.select(described).join(summaries, "file_id"), "file_id")
+    schema = f"{listed.select(described).schema.toDDL()}, reason string, lead binary, start bigint, end bigint"
+    parts = materialize(files.mapInArrow(divide, schema), "file-parts")
     readable = parts.where("reason IS NULL").withColumn("part", F.xxhash64("file_id", "start"))
     records = parse_csv(read_ranges(deal_out(readable, "part")), columns, encoding)
     return stack([records, parts.where("reason IS NOT NULL").select(*FILE_COLUMNS, "reason")])
 
 
-def find_parts(stream: BinaryIO, headers: Collection[str], encoding: str, part_bytes: int) -> tuple[bytes, list[int]]:
-    """A file's header line, and offsets about ``part_bytes`` apart that cut the rest into whole records."""
+def scan_range(stream: BinaryIO, start: int, encoding: str, part_bytes: int) -> dict:
+    """Whether the ``part_bytes`` from ``start`` decode, and what follows from each state that they could open in.
+
+    ``cuts`` are the offsets after the last record that ends in the range, or 0, and ``closings`` the states at its end.
+    """
+    stream.seek(0)
+    skipped = len(codecs.BOM_UTF8) if stream.read(len(codecs.BOM_UTF8)) == codecs.BOM_UTF8 else 0
+    first = max(start, skipped)
+    size = max(start + part_bytes - first, 0)
+    stream.seek(first)
+    content = stream.read(size + 3)
+    block, cuts, closings = content[:size], [], []
+    for opening in _OPENINGS:
+        text = opening + block
+        rest = text[_ENDED_RECORDS.match(text).end() :]
+        cuts.append(first + len(block) - len(rest) if len(rest) < len(block) else 0)
+        closings.append(_OPENINGS.index(_abridged(rest)))
+    # A character that straddles two ranges belongs to the one in which it begins.
+    inherited = _CHARACTER_TAIL.match(content).end() if first > skipped else 0
+    try:
+        content[inherited : _CHARACTER_TAIL.match(content, len(block)).end()].decode(encoding)
+        decodes = True
+    except UnicodeDecodeError:
+        decodes = False
+    return {"start": start, "end": first + len(block), "decodes": decodes, "cuts": cuts, "closings": closings}
+
+
+def find_parts(
+    stream: BinaryIO, headers: Collection[str], encoding: str, part_bytes: int, scans: Iterable[dict] | None = None
+) -> tuple[bytes, list[int]]:
+    """A file's header line, and offsets about ``part_bytes`` apart that cut the rest into whole records.
+
+    Given the ``scans`` of all its ranges in order, only the file's opening is read.
+    """
     opening = stream.read(LONGEST_HEADER)
     lines = opening.removeprefix(codecs.BOM_UTF8).lstrip(b"\r\n")
     header, position = _RECORD.match(lines)[0], len(opening) - len(lines)
-    stream.seek(position)
-    decoder, ends, unfinished = codecs.getincrementaldecoder(encoding)(), [position + len(header)], b""
-    try:
-        while block := stream.read(part_bytes):
-            decoder.decode(block)
-            position, text = position + len(block), unfinished + block
-            rest = text[_ENDED_RECORDS.match(text).end() :]
-            if len(rest) < len(block) and position - len(rest) > ends[-1]:
-                ends.append(position - len(rest))
-            unfinished = _abridged(rest)
-        decoder.decode(b"", final=True)
-    except UnicodeDecodeError as error:
-        raise UnreadableFile(UNDECODABLE) from error
-    if not _RECORD.fullmatch(unfinished):
+    if scans is None:
+        starts = range(0, stream.seek(0, io.SEEK_END), part_bytes)
+        scans = (scan_range(stream, start, encoding, part_bytes) for start in starts)
+    ends, state = [position + len(header)], 0
+    for scan in scans:
+        if not scan["decodes"]:
+            raise UnreadableFile(UNDECODABLE)
+        if scan["cuts"][state] > ends[-1]:
+            ends.append(scan["cuts"][state])
+        position, state = scan["end"], scan["closings"][state]
+    if _OPENINGS[state] == b'"':
         raise UnreadableFile(OPEN_QUOTE)
     if not set(headers) <= set(next(csv.reader([header.decode(encoding, "replace")]))):
         raise UnreadableFile(MISSING_HEADER)
@@ -87,5 +133,5 @@ def _abridged(unfinished: bytes) -> bytes:
     if not _RECORD.fullmatch(unfinished):
         return b'"'
     if not unfinished.endswith(b'"'):
-        return unfinished[-1:]
+        return b"" if unfinished[-1:] in b",\r\n" else b"x"
     return b"x" if _RECORD.fullmatch(unfinished + b'"') else b'"x"'

@@ -10,7 +10,7 @@ import pytest
 from countyweave.operators.frames import literal_rows
 from countyweave.sources.delimited import NULL_TOKENS, UTF_8, WINDOWS_1252, parse_csv
 from countyweave.sources.files import read_folder
-from countyweave.sources.large_files import UnreadableFile, find_parts, parse_large_csv
+from countyweave.sources.large_files import LONGEST_HEADER, UnreadableFile, find_parts, parse_large_csv, scan_range
 from countyweave.sources.payloads import parse_series
 from countyweave.sources.workbooks import UnreadableWorkbook, parse_workbooks, read_sheet
 from tests.support import assert_same_rows, sheet_xml, workbook
@@ -170,6 +170,22 @@ def test_parts_hold_whole_records_wherever_the_blocks_end():
             assert [row for start, end in pairwise(ends) for row in records(content[start:end])] == records(content)[1:]
 
 
+def test_record_ends_follow_from_separate_scans_without_reading_the_file_through():
+    record = '"é\n""𝔴""",5" pipe\n'.encode()
+    content = b"a,b\n" + record * 20_000
+    scans = [scan_range(io.BytesIO(content), start, UTF_8, 1_009) for start in range(0, len(content), 1_009)]
+    _, ends = find_parts(io.BytesIO(content[:LONGEST_HEADER]), A_AND_B, UTF_8, 1_009, scans)
+    assert len(ends) > len(scans) and ends[-1] == len(content)
+    assert all((end - len(b"a,b\n")) % len(record) == 0 for end in ends[1:])
+
+
+def test_undecodable_bytes_are_found_wherever_the_ranges_end():
+    # The damaged characters are made up for the test.
+    for damage, part_bytes in product((b"\x80", b"\xc3", "𝔴".encode() + b"\x80", b"\xf0\x9d\x94x"), range(1, 12)):
+        with pytest.raises(UnreadableFile, match="undecodable"):
+            find_parts(io.BytesIO(b"a,b\n1," + damage), A_AND_B, UTF_8, part_bytes)
+
+
 def test_one_large_file_is_parsed_by_several_tasks(spark, tmp_path):
     rows = [(f'line\r\n"{at}" é', str(at)) for at in range(500)]
     with (tmp_path / "large.csv").open("w", encoding="utf-8-sig", newline="") as file:
