@@ -1,13 +1,16 @@
 """Removing repeated passages."""
 
 import random
+from pathlib import Path
+from urllib.parse import urlsplit
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from countyweave.llm import queries, shingles
+from countyweave.llm import passages, queries, shingles
 from countyweave.llm.passages import PassageRules, remove_repeated_passages
+from countyweave.storage.scratch import materialize
 from tests.llm.corpus import ODD_ROWS, assert_carried, documents, prose, text, with_clashing_columns
 
 PASSAGE = text("passage", 51)
@@ -114,6 +117,29 @@ def test_near_copies_are_cut_wherever_their_line_breaks_fall(spark):
     assert [(row.text, [cut.kept_in for cut in row.removed], row.shared_passages) for row in found] == expected
 
 
+def test_long_near_copies_need_little_scratch_space(spark, conf, monkeypatch):
+    conf({"spark.sql.autoBroadcastJoinThreshold": -1})
+    cleanup = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    sizes, files, standing, drops_shuffles = {}, {}, {}, set()
+
+    def measured(rows, label):
+        table = materialize(rows, label)
+        sizes[label], files[label] = table.toArrow().nbytes, Path(urlsplit(table.inputFiles()[0]).path)
+        standing[label] = {name for name, file in files.items() if file.exists()}
+        drops_shuffles.add(spark.conf.get(cleanup))
+        return table
+
+    monkeypatch.setattr(passages, "materialize", measured)
+    original = prose("long", 3_000)
+    copies = [reworded(original, range(30 + at, 2_950, 80)).replace(" ", "\n") for at in range(5)]
+    rows = list(enumerate([" ".join(original), *copies]))
+    found = sorted(remove_repeated_passages(documents(spark, rows)).collect())
+    assert [row.removed_words for row in found] == [0] + [3_000] * 5
+    assert max(sizes.values()) < 3 * sum(len(content) for _, content in rows)
+    assert "units" not in standing["firsts"]
+    assert drops_shuffles == {"true"} and spark.conf.get(cleanup, None) is None
+
+
 def test_no_documents(spark):
     assert remove_repeated_passages(documents(spark, [])).isEmpty()
 
