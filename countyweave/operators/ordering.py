outcome_correlations: shuffle the pairs only to sort them

Symptom: On 0.05 GB of input the job wrote 364 MB of shuffle and read 409 MB.
Evidence: About 280 MB went to ranking 1.5 million pairs: values were tallied, sorted and joined back twice, and counting hot keys ran the first join again. Another 28 MB moved rows already multiplied by lags and outcomes.
Fix: Pairs are formed after the join and ranked where a range sort puts them. Only slice offsets and the ties that span slices are joined back, so a hot value still spreads over many tasks.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 961 -> 762 s, shuffle 3.25 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 1.69 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 235 -> 210 MB; at 6 GB of input CPU 3596 -> 2436 s, shuffle 16.10 -> 6.49 GB, spill 0.87 -> 0.00 GB, read 4.54 -> 9.10 GB, longest task 46 -> 14 s, peak JVM execution memory of a task 973 -> 638 MB; with hot keys, at 1 GB of input CPU 432 -> 515 s, shuffle 0.77 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.35 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -42,13 +42,19 @@ def top_per_group(
     return rows
 
 
-def sorted_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+def sorted_slices(rows: DataFrame, order: Sequence[Column | str], tie: Sequence[str] = ()) -> DataFrame:
     """Sort across the cluster, noting each row's ``_slice`` and a ``_serial`` that counts up within it.
 
     The result is written down because range boundaries are sampled and would differ on a second run.
+    If ``tie`` names the first columns of ``order``, a ``_mirror`` counts like ``_serial``, but backwards
+    through rows that are equal in them. Halfway between the two lies the middle of such a run.
     """
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     noted = ordered.selectExpr("*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _serial")
+    if tie:
+        # A window over the tied rows would shuffle them again whenever one of the columns is a double.
+        noted = noted.sortWithinPartitions(*tie, F.desc("_serial"))
+        noted = noted.withColumn("_mirror", F.monotonically_increasing_id())
     return materialize(noted, "sorted")
 
 
@@ -96,29 +102,47 @@ def with_positions(rows: DataFrame, group: Sequence[str], order: Sequence[Column
 def with_mean_ranks(rows: DataFrame, group: Sequence[str], values: Sequence[str]) -> DataFrame:
     """Add ``<value>_rank`` within the group for each of the non-null ``values``. Ties share their mean rank.
 
-    Only the distinct values are sorted, each with its number of rows.
+    The rows are shuffled once per value, with all their columns, and get their rank where that sort puts them.
     """
-    ranking = [*group, "_column"]
-    cells = rows.unpivot(list(group), list(values), "_column", "_value")
-    tallies = sorted_slices(cells.groupBy(cells.columns).agg(F.expr("count(*) AS _rows")), cells.columns)
-
-    def rows_before(within: Sequence[str], order: str) -> Column:
-        return F.sum("_rows").over(Window.partitionBy(*within).orderBy(order)) - F.col("_rows")
-
-    of_slice = [*ranking, "_slice"]
-    sizes = tallies.groupBy(of_slice).agg(F.expr("sum(_rows) AS _rows"))
-    ranks = (
-        tallies.withColumn("_in_slice", rows_before(of_slice, "_value"))
-        .join(sizes.select(*of_slice, rows_before(ranking, "_slice").alias("_earlier")), of_slice)
-        .selectExpr(*cells.columns, "_earlier + _in_slice + (_rows + 1) / 2 AS _rank")
-    )
     for name in values:
-        of_column = ranks.where(F.col("_column") == name)
-        of_value = of_column.selectExpr(*group, f"_value AS {name}", f"_rank AS {name}_rank")
-        rows = spread_join(rows, of_value, [*group, name])
+        rows = _with_mean_rank(rows, group, name)
+    for name in values:
+        rows = rows.where(F.isnotnull(name))
     return rows
 
 
+def _with_mean_rank(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+    tie, of_slice = [*group, value], [*group, "_slice"]
+    # Sorting also by the task that a row comes from lets a hot value span many slices.
+    sliced = sorted_slices(rows.withColumn("_source", F.spark_partition_id()), [*tie, "_source"], tie)
+    ends = sliced.groupBy(of_slice).agg(
+        F.expr("count(*) AS _rows"),
+        F.expr(f"min_by({value}, _serial) AS _low"),
+        F.expr("min(_serial) AS _low_from"),
+        F.expr("min_by(_mirror, _serial) AS _low_to"),
+        F.expr(f"max_by({value}, _serial) AS _high"),
+        F.expr("max_by(_mirror, _serial) AS _high_from"),
+        F.expr("max(_serial) AS _high_to"),
+    )
+    up_to_slice = F.sum("_rows").over(Window.partitionBy(*group).orderBy("_slice"))
+    ends = materialize(ends.withColumn("_shift", up_to_slice - F.col("_high_to")), "slice-ends")
+
+    # Only a slice's lowest and highest value can go on in another, so there are fewer such ties than slices.
+    runs = f"stack(2, _low, _low_from, _low_to, _high, _high_from, _high_to) AS ({value}, _from, _to)"
+    spanning = (
+        ends.selectExpr(*of_slice, "_shift", runs)
+        .groupBy(tie)
+        .agg(
+            F.expr("(min(_from + _shift) + max(_to + _shift)) / 2 AS _shared_rank"),
+            F.expr("min(_slice) < max(_slice) AS _spans"),
+        )
+        .where("_spans")
+    )
+    placed = spread_join(sliced, ends.select(*of_slice, "_shift"), of_slice).join(F.broadcast(spanning), tie, "left")
+    rank = f"coalesce(_shared_rank, (_serial + _mirror + 2 * _shift) / 2) AS {value}_rank"
+    return placed.select(*rows.columns, F.expr(rank))
+
+
 def median_and_deviation(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     """Per group, the exact ``median`` of a narrow decimal column and the ``median_deviation`` from it.
 

@@ -99,24 +99,31 @@ def _long_outcomes(panel: DataFrame, *carry: str) -> DataFrame:
 
 def lagged_correlations(panel: DataFrame, growth: DataFrame, lags: Sequence[int]) -> DataFrame:
     """Per outcome, lag and year, the Pearson and Spearman correlation with price growth that many years before."""
-    earlier_growth = (
-        growth.where("growth_pct IS NOT NULL")
-        .withColumn("lag_years", F.explode(F.lit(list(lags))))
-        .selectExpr("county_fips", "year + lag_years AS year", "lag_years", "growth_pct")
+    earlier = growth.where("growth_pct IS NOT NULL").selectExpr("county_fips", "year AS growth_year", "growth_pct")
+    # Growth comes partitioned by county, and a county has one row a year. Joining on the county alone leaves
+    # growth where it is, and moves the panel before it is multiplied by lags and outcomes.
+    lagged = (
+        panel.select(*COUNTY_YEAR, *OUTCOMES)
+        .join(earlier, "county_fips")
+        .withColumn("lag_years", F.expr("year - growth_year"))
+        .where(F.col("lag_years").isin(list(lags)))
     )
-    outcomes = _long_outcomes(panel).withColumn("settled", F.round("value", SETTLE_PLACES))
-    pairs = materialize(outcomes.join(earlier_growth, COUNTY_YEAR), "pairs")
+    outcomes = _long_outcomes(lagged, "lag_years", "growth_pct").withColumn("settled", F.round("value", SETTLE_PLACES))
     group = ["outcome", "lag_years", "year"]
-    defined = F.expr("count(*) >= 3") & varies("growth_pct") & varies("settled")
-    return (
-        with_mean_ranks(pairs, group, ["growth_pct", "settled"])
-        .groupBy(group)
-        .agg(
-            F.expr("count(*) AS county_count"),
-            F.when(defined, pearson("growth_pct", "value")).alias("pearson"),
-            F.when(defined, pearson("growth_pct_rank", "settled_rank")).alias("spearman"),
-        )
+    pairs = materialize(outcomes.select(*group, "growth_pct", "value", "settled"), "pairs")
+
+    # Ranking shuffles whole rows, so each value is dropped as soon as its rank is known.
+    ranks = pairs.drop("value")
+    for name in ("growth_pct", "settled"):
+        ranks = with_mean_ranks(ranks, group, [name]).drop(name)
+    of_ranks = ranks.groupBy(group).agg(pearson("growth_pct_rank", "settled_rank").alias("spearman"))
+    of_values = pairs.groupBy(group).agg(
+        F.expr("count(*) AS county_count"),
+        pearson("growth_pct", "value").alias("pearson"),
+        (F.expr("count(*) >= 3") & varies("growth_pct") & varies("settled")).alias("defined"),
     )
+    correlations = [f"if(defined, {name}, NULL) AS {name}" for name in ("pearson", "spearman")]
+    return of_values.join(of_ranks, group).selectExpr(*group, "county_count", *correlations)
 
 
 def growth_and_mental_health(health: DataFrame, growth: DataFrame) -> DataFrame:

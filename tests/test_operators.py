@@ -107,6 +107,29 @@ def test_tied_values_share_their_mean_rank(spark, scores):
     assert_same_rows(ranked.select("member", "score_rank"), list(zip(scores["member"], expected, strict=True)))
 
 
+def test_mean_ranks_of_copies_nulls_and_special_doubles(spark, chance):
+    in_order = [None, -math.inf, -1.5, 0.0, 1e-300, 2.0, math.inf, math.nan]
+    picks = [(chance.choice(["a", "a", "b", None]), chance.randrange(8), chance.randrange(8)) for _ in range(400)]
+    rows = [(team, x, y, in_order[x], -0.0 if y == 3 and x % 2 else in_order[y]) for team, x, y in picks]
+    frame = literal_rows(spark, rows, "team string, x_at int, y_at int, x double, y double").repartition(5)
+    places = pd.DataFrame(picks, columns=["team", "x_at", "y_at"]).dropna()
+    expected = places.join(places.groupby("team").rank(), rsuffix="_rank").query("x_at > 0 and y_at > 0")
+    ranked = ordering.with_mean_ranks(frame, ["team"], ["x", "y"])
+    assert_same_rows(ranked.select(*places.columns, "x_rank", "y_rank"), list(expected.itertuples(index=False)))
+    assert ordering.with_mean_ranks(frame.limit(0), ["team"], ["x"]).isEmpty()
+
+
+def test_a_hot_value_is_ranked_in_many_slices_and_not_shuffled_again(spark, conf):
+    conf({"spark.sql.autoBroadcastJoinThreshold": "16k"})
+    rows = spark.range(0, 40_000, 1, 32).selectExpr("'a' AS team", "double(if(id % 2 = 0, 20000, id)) AS score")
+    ranked = ordering.with_mean_ranks(rows, ["team"], ["score"])
+    assert "SortMergeJoin" not in plan_of(ranked)
+    slices = spark.read.parquet(*(file for file in ranked.inputFiles() if "/sorted-" in file))
+    assert max(size for _, size in slices.groupBy("_slice").count().collect()) < 10_000
+    found = ranked.toPandas()
+    assert len(found) == 40_000 and found["score_rank"].equals(found["score"].rank())
+
+
 @pytest.mark.parametrize(("group_limit", "reduction"), [(1000, "4, Partial"), (3, "xxhash64")])
 def test_top_per_group_keeps_the_best_of_each_without_gathering_it(spark, conf, scores, group_limit, reduction):
     conf({ordering.GROUP_LIMIT_SETTING: group_limit})

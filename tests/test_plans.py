@@ -5,6 +5,8 @@ import re
 import pytest
 
 from countyweave.jobs import analysis, audits, homelessness, housing, reports
+from countyweave.operators import ordering
+from countyweave.plans import panel
 from countyweave.plans.health import latest_releases, newer_releases
 from countyweave.sources import raw
 from countyweave.storage.scratch import materialize
@@ -78,3 +80,20 @@ def test_a_few_corrections_are_looked_up_without_shuffling_the_stored_table(spar
     rows = raw.read_table(spark, str(data_root / "sf0.01"), raw.HEALTH_MEASURES)
     arrived, stored = (materialize(latest_releases(part), "releases") for part in (rows.where("row_id < 9"), rows))
     assert re.search("BroadcastHashJoin .* LeftSemi", plan_of(newer_releases(arrived, stored)))
+
+
+def test_correlated_pairs_are_shuffled_only_to_be_sorted(spark, conf, data_root, monkeypatch):
+    conf({"spark.sql.autoBroadcastJoinThreshold": "16k"})
+    plans = []
+
+    def noting_the_plan(rows, label):
+        plans.append(plan_of(rows))
+        return materialize(rows, label)
+
+    for module in (panel, ordering):
+        monkeypatch.setattr(module, "materialize", noting_the_plan)
+    plans.append(plan_of(analysis.outcome_correlations(spark, str(data_root / "sf0.01"))))
+    pairing = plans[0]
+    assert "Exchange" not in pairing[: pairing.index("Expand")]
+    assert "".join(plans).count("Exchange rangepartitioning") == 2
+    assert not re.search("SortMergeJoin.*(growth_pct|settled|_slice)#", "".join(plans))
