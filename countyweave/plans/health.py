sample_staged_health: shuffle ids instead of whole rows

Symptom: On 0.04 GB of input the job wrote 59 MB of shuffle and read 118 MB, to return 1,159 rows.
Evidence: Dropping copies shuffled all eight columns of 1.4 million rows, and both the group count and the draw read that shuffle.
Fix: One pass over state, measure and id counts each group and finds a hash that no drawn row can exceed. A second scan keeps only the rows up to it, and just those are deduplicated and sorted. A seed draws the same rows as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 270 -> 213 s, shuffle 0.63 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.32 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 436 -> 202 MB; at 6 GB of input CPU 999 -> 525 s, shuffle 3.78 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 1.92 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 503 -> 604 MB; with hot keys, at 1 GB of input CPU 282 -> 189 s, shuffle 0.61 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.34 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 436 -> 202 MB.

@@ -12,6 +12,7 @@ from countyweave.operators.ordering import latest_per_key, median_and_deviation,
 from countyweave.operators.skew import spread_join
 from countyweave.plans.star import COUNTY_YEAR, without_nation
 from countyweave.settings import AGE_ADJUSTED, CRUDE
+from countyweave.storage.scratch import materialize
 
 CELL = ["county_fips", "year", "measure_id", "data_value_type"]
 RELEASE_ORDER = ["released_at", "row_id"]
@@ -177,12 +178,23 @@ def value_quantiles(health: DataFrame, percentiles: Sequence[int]) -> DataFrame:
 
 
 def draw_sample(identified: DataFrame, count: int, seed: int) -> DataFrame:
-    """``count`` random rows per state and measure out of distinct staged rows that carry a ``row_id``.
+    """``count`` random rows per state and measure out of staged rows whose ``row_id`` only copies share.
 
     The draw orders rows by a hash of seed and id, so neither input order nor a retried task changes it.
+    A first pass over the ids alone counts each group and finds a ticket that no winner's can exceed.
+    Only the few rows up to that ticket are then compared and sorted whole.
     """
-    group = ["state_abbr", "measure_id"]
+    group, ticket, lots = ["state_abbr", "measure_id"], F.expr(f"xxhash64({seed:d}L, row_id)"), max(count, 1)
     rows = identified.dropna(subset=group)
-    drawn = top_per_group(rows, group, [F.expr(f"xxhash64({seed:d}L, row_id)"), "row_id"], count, "row_id")
-    sizes = rows.groupBy(group).agg(F.expr("count(*) AS group_rows"))
-    return drawn.join(sizes, group).select(*rows.columns, "group_rows")
+    # If each of ``count`` lots has a best ticket, that many rows are at least as good as the worst of those.
+    per_group = (
+        rows.select(*group, "row_id")
+        .distinct()
+        .groupBy(*group, F.pmod(ticket, F.lit(lots)))
+        .agg(F.expr("count(*) AS _rows"), F.min(ticket).alias("_best"))
+        .groupBy(group)
+        .agg(F.expr("sum(_rows) AS group_rows"), F.expr(f"if(count(*) = {lots:d}, max(_best), NULL) AS _limit"))
+    )
+    sized = spread_join(rows, materialize(per_group, "group-sizes"), group)
+    candidates = sized.where(F.isnull("_limit") | (ticket <= F.col("_limit"))).distinct()
+    return top_per_group(candidates, group, [ticket, "row_id"], count, "row_id").select(*rows.columns, "group_rows")

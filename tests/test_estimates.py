@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from countyweave.jobs import analysis, health
+from countyweave.operators.frames import literal_rows
 from countyweave.plans.health import draw_sample
 from countyweave.plans.panel import OUTCOMES
 from tests import awkward
@@ -65,6 +66,22 @@ def test_draws_are_even_and_depend_on_the_seed_alone(spark):
     assert drawn(rows.repartition(5), 1) == first != drawn(rows, 2)
 
 
+@pytest.mark.parametrize("count", [0, 1, 5, 1500])
+@pytest.mark.usefixtures("like_a_cluster")
+def test_a_draw_takes_the_lowest_tickets_whatever_the_copies_and_nulls(spark, count):
+    groups = [("hot", "m")] * 2000 + [(f"s{size}", "m") for size in range(1, 15) for _ in range(size)]
+    groups += [(None, "m"), ("hot", None), ("", "")]
+    rows = [((at - 50) * 7**15, *group, None if at % 3 else "name") for at, group in enumerate(groups)]
+    columns = "row_id bigint, state_abbr string, measure_id string, county_name string"
+    delivered = literal_rows(spark, rows + rows[::2] + rows[-1:] * 500, columns)
+    queues = {}
+    for _, *row in sorted(set(rows_of(delivered.selectExpr("xxhash64(3L, row_id)", "*")))):
+        if None not in row[1:3]:
+            queues.setdefault(tuple(row[1:3]), []).append(row)
+    expected = [(*row, len(queue)) for queue in queues.values() for row in queue[:count]]
+    assert_same_rows(draw_sample(delivered, count, 3), expected)
+
+
 def test_fixed_effects_equal_a_regression_on_dummies(spark, input_dir):
     rows = defined("panel_outcomes", input_dir).to_pandas().dropna()
     rows = rows.rename(columns={"county_fips": "unit", "year": "period", "growth_pct": "x", "value": "y"})

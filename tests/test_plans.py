@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from countyweave.jobs import analysis, audits, homelessness, housing, reports
+from countyweave.jobs import analysis, audits, health, homelessness, housing, reports
 from countyweave.operators import ordering
 from countyweave.plans import panel
 from countyweave.plans.health import latest_releases, newer_releases
@@ -97,3 +97,9 @@ def test_correlated_pairs_are_shuffled_only_to_be_sorted(spark, conf, data_root,
     assert "Exchange" not in pairing[: pairing.index("Expand")]
     assert "".join(plans).count("Exchange rangepartitioning") == 2
     assert not re.search("SortMergeJoin.*(growth_pct|settled|_slice)#", "".join(plans))
+
+
+def test_a_sample_drops_losing_rows_before_it_shuffles_whole_ones(spark, example_dir):
+    plan = plan_of(health.sample_staged_health(spark, example_dir))
+    before_any_shuffle = plan[plan.rindex("Exchange hashpartitioning") :]
+    assert re.search(r"BroadcastHashJoin .*xxhash64\(.* <= ", before_any_shuffle)
