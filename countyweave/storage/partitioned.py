@@ -1,11 +1,13 @@
 """Upserts that read and compact only the partitions that they touch."""
 
+import math
 from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from countyweave.operators.frames import literal_rows
+from countyweave.operators.skew import shuffle_partitions
 from countyweave.storage import paths
 from countyweave.storage.keyed import CHANGES, SNAPSHOT, KeyedTable
 
@@ -13,6 +15,12 @@ from countyweave.storage.keyed import CHANGES, SNAPSHOT, KeyedTable
 BUCKETS = 8
 # Like a snapshot, but only of the partitions that have changed since the one before.
 PATCH = "patch"
+# The columns that say into which partition, and by which task, a gathered row will be written.
+PLACE = ("part", "_task")
+# Every task writes a file per year, so a bucket is not divided among tasks for fewer rows than this.
+MIN_TASK_ROWS = 100_000
+# The share of a task's rows that may be repeats of a key, which take up memory until they are merged.
+MAX_REPEATS = 0.25
 
 
 class PartitionedTable(KeyedTable):
@@ -25,9 +33,34 @@ class PartitionedTable(KeyedTable):
         """Like ``read``, but only the partitions into which ``rows`` fall."""
         return self._merged_parts(self._live_versions(before), self._parts_of(rows))
 
+    def plan_tasks(self, rows: DataFrame) -> tuple[int, Column | None]:
+        """The number of tasks to ``gather`` the rows in, and a condition for those to reduce first, if any.
+
+        One job counts rows and keys in a lot per shuffle partition. A hot key fills its lot with repeats.
+        Reducing such lots takes another scan, which fewer repeats than the rows of one task aren't worth.
+        """
+        lots = shuffle_partitions(rows)
+        lot = self._bucket(lots)
+        counts = rows.groupBy(lot).agg(F.count("*"), F.approx_count_distinct(F.xxhash64(*self.key))).collect()
+        wanted = min(lots, 1 + sum(size for _, size, _ in counts) // MIN_TASK_ROWS)
+        repeats = {number: size - keys for number, size, keys in counts if size - keys > MAX_REPEATS * size}
+        crowded = lot.isin(list(repeats)) if sum(repeats.values()) >= MIN_TASK_ROWS else None
+        return BUCKETS * math.ceil(wanted / BUCKETS), crowded
+
+    def gather(self, rows: DataFrame, tasks: int) -> DataFrame:
+        """Send rows to the tasks that will write them, each a share of one bucket, and add their ``PLACE``.
+
+        Grouped by that and by the key, they become a snapshot without another shuffle.
+        """
+        placed = rows.withColumns({"part": self._part, "_task": self._bucket(tasks).cast("int")})
+        return placed.repartitionById(tasks, "_task")
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(self.key[0]), F.lit(buckets))
+
     @property
     def _part(self) -> Column:
-        return F.col("year") * BUCKETS + F.pmod(F.xxhash64(self.key[0]), F.lit(BUCKETS))
+        return F.col("year") * BUCKETS + self._bucket(BUCKETS)
 
     def _parts_of(self, rows: DataFrame) -> list[int]:
         return [part for (part,) in rows.select(self._part).distinct().collect()]
@@ -46,7 +79,9 @@ class PartitionedTable(KeyedTable):
         if kind == CHANGES:
             return super()._write(rows, version, kind)
         folder = self._folder(version, kind)
-        divided = rows.select(*self.schema.names, self._part.alias("part")).hint("rebalance", "part")
+        if not set(PLACE) <= set(rows.columns):
+            rows = rows.select(*self.schema.names, self._part.alias("part")).hint("rebalance", "part")
+        divided = rows.select(*self.schema.names, "part")
         divided.write.options(**paths.MARK_COMPLETE).parquet(folder, mode="overwrite", partitionBy="part")
         return folder
 

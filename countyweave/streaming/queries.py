@@ -4,6 +4,8 @@ None has a watermark, since corrections arrive years late and must still count.
 built-in aggregates, which reduce a hot key before the shuffle.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from countyweave.plans.homelessness import COC_YEAR
 from countyweave.plans.series import REVISION_ORDER
 from countyweave.plans.star import COUNTY_YEAR
 from countyweave.settings import HEALTH_MEASURES
+from countyweave.storage.partitioned import PLACE
 from countyweave.storage.scratch import materialize
 from countyweave.streaming.runner import Rollup, StreamTarget
 
@@ -53,10 +56,20 @@ class AnnualMeans(Rollup):
         days = observations.selectExpr("*", "year(day) AS year", "value AS lowest", "value AS highest")
         super().__init__(days, target)
 
-    def merge(self, details: DataFrame) -> DataFrame:
+    def merge(self, details: DataFrame, place: Sequence[str] = ()) -> DataFrame:
         """A date's latest release, with the range of all values that it ever had."""
-        extremes = {"lowest": F.min("lowest"), "highest": F.max("highest")}
-        return latest_per_key(details, self.detail_key, REVISION_ORDER, **extremes)
+        extremes = {"lowest": F.min(F.coalesce("lowest", "value")), "highest": F.max(F.coalesce("highest", "value"))}
+        return latest_per_key(details, [*place, *self.detail_key], REVISION_ORDER, **extremes)
+
+    def merge_first(self, details: DataFrame) -> DataFrame:
+        """The whole history so far, merged by the tasks that store it so that it is shuffled only once."""
+        tasks, crowded = self.details.plan_tasks(details)
+        # The range of a single release is just its value, which need not be shuffled three times.
+        details = details.withColumns(dict.fromkeys(["lowest", "highest"], F.expr("double(NULL)")))
+        if crowded is not None:
+            details = details.where(~crowded).unionByName(self.merge(details.where(crowded)))
+        gathered = self.details.gather(details, tasks).drop("year")
+        return self.merge(gathered, PLACE).withColumn("year", F.year("day"))
 
     def revise(self, changed: DataFrame) -> DataFrame:
         """The years of the series in which a date has changed."""

@@ -1,14 +1,16 @@
 """Streams reach the batch result across shuffled files, several micro-batches, a stop and a repeated batch."""
 
 import random
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from countyweave.jobs import streams
 from countyweave.streaming.runner import STATE_STORE_SETTING, Pace
 from tests import awkward, worked_example
-from tests.support import COLUMNS, assert_same_rows, defined, raw_table, rows_of
+from tests.support import COLUMNS, assert_same_rows, defined, plan_of, raw_table, records, rows_of, write_raw
 
 
 @pytest.mark.parametrize(
@@ -50,6 +52,40 @@ def test_stream_resumes_without_losing_or_repeating_rows(spark, conf, tmp_path,
     assert spark.streams.active == []
 
 
+@pytest.mark.parametrize(("hot_rows", "shuffles"), [(0, 1), (500, 1), (120_000, 2)])
+def test_history_is_shuffled_once_but_a_hot_date_is_reduced_first(spark, tmp_path, monkeypatch, hot_rows, shuffles):
+    early, late = datetime(2021, 1, 1), datetime(2022, 1, 1)
+    days = [f"{year}-{month:02d}-01" for year in (2019, 2020) for month in range(1, 13)]
+    ordinary = [(f"S{at}", day, str(at + step), early) for at in range(40) for step, day in enumerate(days)]
+    revised = [("S0", days[0], "7", late), ("S0", days[0], "9", early), ("S1", days[0], "1.0", late)]
+    # These broken cells are made up for the test.
+    odd = [("S2", None, "1", late), ("S2", days[0], None, late), ("S2", "", ".", late), (None, days[0], "3", late)]
+    hot = [("S3", days[0], str(at), late) for at in range(hot_rows)]
+    rows = [(at, *row) for at, row in enumerate(ordinary + revised + odd + hot)]
+    observations = records("row_id series_id obs_date obs_value released_at", *rows, *rows[::100])
+    input_dir, output = write_raw(tmp_path / "in", series_observations=observations), tmp_path / "out"
+    plans, write = [], DataFrameWriter.parquet
+
+    def noting_the_plan(writer, *arguments, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_the_plan)
+    means = streams.stream_annual_means(spark, input_dir, str(output))
+    assert_same_rows(means, defined("stream_annual_means", input_dir))
+    assert plans[0].count("Exchange") == shuffles and "REBALANCE" not in plans[0]
+    assert {len(list(part.glob("*.parquet"))) for part in output.glob("*_details/*/part=*")} == {1}
+
+
+def test_annual_means_go_on_after_a_first_batch_without_usable_rows(spark, tmp_path):
+    landing = tmp_path / "series_observations.parquet"
+    landing.mkdir()
+    for number, (value, expected) in enumerate([(None, []), ("2", [("S", 2020, 2.0, 1, 0)])]):
+        rows = records("row_id series_id obs_date obs_value", (number, "S", "2020-01-01", value))
+        pq.write_table(raw_table("series_observations", rows), landing / f"{number}.parquet")
+        assert_same_rows(streams.stream_annual_means(spark, str(tmp_path), str(tmp_path / "out")), expected)
+
+
 def test_county_estimates_follow_a_changed_bridge(spark, conf, tmp_path):
     conf({"spark.sql.shuffle.partitions": 2})
     input_dir, output = worked_example.write_tables(tmp_path / "in"), str(tmp_path / "out")
