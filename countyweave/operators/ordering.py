outcome_correlations: keep the ranking sorts spread out

Symptom: On large input with many ties, a ranking task needed more memory than before and spilled.
Evidence: Tied rows compress well, so adaptive execution merged the second sort into a few large tasks.
Fix: The ranking sorts keep the session's number of shuffle partitions. Other sorts are unchanged.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 961 -> 762 s, shuffle 3.25 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 1.69 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 235 -> 210 MB; at 6 GB of input CPU 3596 -> 2436 s, shuffle 16.10 -> 6.49 GB, spill 0.87 -> 0.00 GB, read 4.54 -> 9.10 GB, longest task 46 -> 14 s, peak JVM execution memory of a task 973 -> 638 MB; with hot keys, at 1 GB of input CPU 432 -> 515 s, shuffle 0.77 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.35 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from countyweave.operators.frames import literal_rows
-from countyweave.operators.skew import spread_join
+from countyweave.operators.skew import shuffle_partitions, spread_join
 from countyweave.storage.scratch import materialize
 
 TOP_SALTS = 256
@@ -49,7 +49,9 @@ def sorted_slices(rows: DataFrame, order: Sequence[Column | str], tie: Sequence[
     If ``tie`` names the first columns of ``order``, a ``_mirror`` counts like ``_serial``, but backwards
     through rows that are equal in them. Halfway between the two lies the middle of such a run.
     """
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    # Tied rows compress so well that adaptive execution would merge their slices into a few large tasks.
+    slices = [shuffle_partitions(rows)] if tie else []
+    ordered = rows.repartitionByRange(*slices, *order).sortWithinPartitions(*order)
     noted = ordered.selectExpr("*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _serial")
     if tie:
         # A window over the tied rows would shuffle them again whenever one of the columns is a double.
